@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import parity_bitmap
+from starweave.functions.numbers import denoised
 from starweave.operators.sets import (
     SIMILAR_FROM,
     filter_similar,
@@ -121,7 +122,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> Data
     return (
         shared_members(candidates, unit.select("id", "member", "value"))
         .groupBy("id_1", "id_2")
-        .agg(F.least(F.sum(F.col("value_1") * F.col("value_2")), F.lit(1.0)).alias("cosine"))
+        .agg(denoised(F.sum(F.col("value_1") * F.col("value_2"))).alias("cosine"))
         .where(F.col("cosine") >= threshold)
     )
 
