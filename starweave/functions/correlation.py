@@ -5,8 +5,8 @@ With ``x`` and ``y`` a common rater's stars minus each business's *overall* mean
 ``corr`` differs: it centres on the common raters' mean.
 
 Whether ``sum(x*y)`` is positive decides who is a neighbour, and it is often exactly zero, so
-floating-point noise must not decide it. Deviations are therefore formed in decimal arithmetic
-and without dividing, and a sum counts as positive only if it exceeds its own error bound.
+floating-point noise must not decide it. Deviations are therefore formed from whole numbers and
+without dividing, and a result counts as nonzero only if it exceeds its own rounding error.
 """
 
 from __future__ import annotations
@@ -16,32 +16,35 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stars to 15 decimals and counts up to 10**13; their product still fits Spark's 38 digits.
-EXACT_STARS = "decimal(23,15)"
-EXACT_COUNT = "decimal(13,0)"
+# Stars with up to six decimals are a whole number of ticks, and add up exactly.
+TICKS_PER_STAR = 1_000_000
 
-# Each term adds at most one unit of rounding error. Over long sums these mostly cancel.
+# Each term of a sum adds at most one unit of rounding error. Over long sums these mostly cancel.
 MAX_ERROR_UNITS = 4096
 
 
-def exact_stars(stars: Column) -> Column:
-    """Stars as a decimal, or null if they are too large for one."""
-    return stars.try_cast(EXACT_STARS)
+def _relative_error(n_terms: str) -> str:
+    return f"least({n_terms} + 2, {MAX_ERROR_UNITS}) * {sys.float_info.epsilon}D"
 
 
-def scaled_deviation(stars: Column, totals: Column) -> Column:
-    """``stars - mean``, times the business's rating count; the factor cancels in the weight.
+def in_ticks(stars: str) -> Column:
+    """Stars as a number of ticks, whole if they have at most six decimals."""
+    scaled = f"{stars} * {TICKS_PER_STAR}"
+    return F.expr(f"if(rint({scaled}) / {TICKS_PER_STAR} = {stars}, rint({scaled}), {scaled})")
 
-    ``totals`` is the business's struct of ``n``, ``total`` and ``exact_total``.
+
+def scaled_deviation(ticks: str, totals: str) -> Column:
+    """A rating less its business's mean, times a factor per business that cancels in the weight.
+
+    ``totals`` is the business's struct of ``n``, its number of ratings, and their summed ``ticks``.
     """
-    exact = totals["n"].cast(EXACT_COUNT) * exact_stars(stars) - totals["exact_total"]
-    return F.coalesce(exact.cast("double"), totals["n"] * stars - totals["total"])
+    deviation = f"{totals}.n * {ticks} - {totals}.ticks"
+    noise = f"{_relative_error(f'{totals}.n')} * abs({totals}.ticks)"
+    return F.expr(f"if(abs({deviation}) > {noise}, {deviation}, 0)")
 
 
-def pearson_weight(x: Column, y: Column) -> Column:
-    """Aggregate over common raters' deviations: the weight, between 0 and 1."""
-    product = F.sum(x * y)
-    norms = F.sqrt(F.sum(x * x) * F.sum(y * y))
-    error_bound = F.least(F.count("*") + 2, F.lit(MAX_ERROR_UNITS)) * sys.float_info.epsilon * norms
-    weight = F.least(F.try_divide(product, norms), F.lit(1.0))
-    return F.when(product > error_bound, weight).otherwise(0.0)
+def pearson_weight(x: str, y: str) -> Column:
+    """Aggregate over the common raters' deviations: the weight, between 0 and 1."""
+    product, norms = f"sum({x} * {y})", f"sqrt(sum({x} * {x}) * sum({y} * {y}))"
+    noise = f"{_relative_error('count(*)')} * {norms}"
+    return F.expr(f"if({product} > {noise}, least(try_divide({product}, {norms}), 1), 0)")

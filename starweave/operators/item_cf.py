@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from starweave.functions.correlation import pearson_weight, scaled_deviation
 from starweave.functions.numbers import denoised
+from starweave.operators.intersection import shared_entries
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.pearson import ITEM_PAIR, N_NEIGHBOURS, weights_around
-from starweave.operators.sets import shared_members
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup, top_k
 from starweave.operators.stats import POPULAR_ABOVE
 from starweave.schemas import PAIR
+from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
 # The prediction when nothing is known, and the fewest neighbours that are trusted.
@@ -63,8 +64,8 @@ def open_pairs(described: DataFrame, popular_above: int = POPULAR_ABOVE) -> Data
 
 
 def _seen_pairs(described: DataFrame) -> DataFrame:
-    seen = described.where(F.col("degree").isNotNull() & F.col("n_raters").isNotNull())
-    return seen.select(*PAIR, "degree").distinct()
+    seen = described.where("user_mean IS NOT NULL AND item_mean IS NOT NULL")
+    return seen.select(*PAIR, "degree", "totals").distinct()
 
 
 def _shared_histories(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -74,35 +75,30 @@ def _shared_histories(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     shorter of the two histories, so a huge one costs nothing, whether it is the asking user's or
     a rater's.
     """
-    raters = matrix.cells.select("business_id", F.col("user_id").alias("id_2"), "stars")
-    degrees = matrix.users.select(F.col("user_id").alias("id_2"), F.col("degree").alias("size_2"))
+    raters = matrix.cells.selectExpr("business_id", "user_id AS id_2", "stars", "ticks")
+    degrees = matrix.users.selectExpr("user_id AS id_2", "degree AS size_2")
     askers = pairs.withColumnsRenamed({"user_id": "id_1", "degree": "size_1"})
     links = lookup(lookup(askers, raters, "business_id"), degrees, "id_2", hot=matrix.hot)
-    histories = matrix.cells.select(
-        F.col("user_id").alias("id"),
-        F.col("business_id").alias("member"),
-        F.struct("stars", "n_ratings").alias("value"),
-    )
-    return shared_members(links, histories).select(
-        F.col("id_1").alias("user_id"),
+    links = links.withColumn("deviation", scaled_deviation("ticks", "totals")).drop("ticks", "totals")
+    return shared_entries(links, matrix.histories).where("member != business_id").selectExpr(
+        "id_1 AS user_id",
         "business_id",
-        F.col("member").alias("other_id"),
+        "member AS other_id",
         "value_1.stars",
         "value_1.n_ratings",
-        F.col("id_2").alias("rater_id"),
-        F.col("stars").alias("rater_stars"),
-        F.col("value_2.stars").alias("rater_other_stars"),
-    ).where(F.col("other_id") != F.col("business_id"))
+        "id_2 AS rater_id",
+        "stars AS rater_stars",
+        "deviation",
+        "value_2 AS rater_other",
+    )
 
 
 def co_ratings(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Both ratings of every common rater, for the business pairs that the open ``pairs`` need."""
-    return _shared_histories(matrix, pairs).select(
-        *ITEM_PAIR,
-        F.col("rater_id").alias("user_id"),
-        F.col("rater_stars").alias("stars"),
-        F.col("rater_other_stars").alias("other_stars"),
-    ).distinct()
+    rows = _shared_histories(matrix, pairs).selectExpr(
+        *ITEM_PAIR, "rater_id AS user_id", "rater_stars AS stars", "rater_other.stars AS other_stars"
+    )
+    return rows.distinct()
 
 
 def positive_neighbours(
@@ -124,26 +120,20 @@ def positive_neighbours(
 
 
 def _neighbours_per_request(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    totals = matrix.items.select("business_id", "totals")
-    shared = lookup(_shared_histories(matrix, pairs), totals, "business_id")
-    shared = lookup(shared, totals.toDF("other_id", "other_totals"), "other_id", hot=matrix.hot)
-    deviations = shared.withColumns(
-        {
-            "x": scaled_deviation(F.col("rater_stars"), F.col("totals")),
-            "y": scaled_deviation(F.col("rater_other_stars"), F.col("other_totals")),
-        }
-    )
+    totals = matrix.items.selectExpr("business_id AS other_id", "totals")
     return (
-        deviations.groupBy(*PAIR, "other_id", "stars", "n_ratings")
-        .agg(pearson_weight(F.col("x"), F.col("y")).alias("weight"))
+        lookup(_shared_histories(matrix, pairs), totals, "other_id", hot=matrix.hot)
+        .withColumn("other_deviation", scaled_deviation("rater_other.ticks", "totals"))
+        .groupBy(*PAIR, "other_id", "stars", "n_ratings")
+        .agg(pearson_weight("deviation", "other_deviation").alias("weight"))
         .where("weight > 0")
     )
 
 
 def _neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     weights = weights_around(matrix, pairs.select("business_id").distinct()).where("weight > 0")
-    rated = lookup(pairs, matrix.cells.withColumnRenamed("business_id", "other_id"), "user_id")
-    return lookup(rated, weights.drop("n_common"), ITEM_PAIR)
+    histories = matrix.cells.selectExpr("user_id", "business_id AS other_id", "stars", "n_ratings")
+    return lookup(lookup(pairs, histories, "user_id"), weights.drop("n_common"), ITEM_PAIR)
 
 
 def _choose_routes(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -181,7 +171,9 @@ def gather_evidence(
     matrix: RatingMatrix, requests: DataFrame, popular_above: int = POPULAR_ABOVE
 ) -> DataFrame:
     """Described requests, with ``n_neighbours`` and ``score`` for the open ones that have any."""
-    described = describe_requests(matrix, requests)
+    described, _ = concurrently(
+        requests.sparkSession, lambda: describe_requests(matrix, requests), lambda: matrix.histories
+    )
     neighbours = positive_neighbours(matrix, open_pairs(described, popular_above), popular_above)
     return lookup(described, weighted_ratings(neighbours), PAIR, "left")
 
@@ -193,7 +185,7 @@ def apply_fallbacks(
     default: float = DEFAULT_STARS,
 ) -> DataFrame:
     """Add the ``rule`` that answers each request of :func:`gather_evidence`, and its ``prediction``."""
-    user_mean, item_mean, known = F.col("user_mean"), _item_mean(), F.col("known_stars")
+    user_mean, item_mean, known = F.col("user_mean"), F.col("item_mean"), F.col("known_stars")
     too_few = F.col("score").isNull() | (F.col("n_neighbours") < min_neighbours)
     cases = [
         (Rule.BOTH_UNSEEN, user_mean.isNull() & item_mean.isNull(), F.lit(default)),
@@ -212,10 +204,6 @@ def apply_fallbacks(
     )
 
 
-def _item_mean() -> Column:
-    return F.col("totals.total") / F.col("totals.n")
-
-
 def predict_item_cf(
     matrix: RatingMatrix,
     requests: DataFrame,
@@ -240,7 +228,7 @@ def predict_top_k_cf(matrix: RatingMatrix, requests: DataFrame, k: int = N_NEIGH
     strongest = top_k(neighbours, PAIR, [denoised("weight").desc(), "other_id"], k)
     scores = weighted_ratings(strongest.withColumn("n_ratings", F.lit(1)))
     trusted = F.when(F.col("n_neighbours") >= MIN_NEIGHBOURS, F.col("score"))
-    prediction = F.coalesce("known_stars", trusted, "user_mean", _item_mean(), F.lit(DEFAULT_STARS))
+    prediction = F.coalesce("known_stars", trusted, "user_mean", "item_mean", F.lit(DEFAULT_STARS))
     return lookup(described, scores, PAIR, "left").select(
         *requests.columns,
         F.zeroifnull("n_neighbours").cast("int").alias("n_neighbours"),

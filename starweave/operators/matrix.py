@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.correlation import exact_stars, scaled_deviation
+from starweave.functions.correlation import TICKS_PER_STAR, in_ticks, scaled_deviation
+from starweave.operators.intersection import pack
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup
 from starweave.schemas import PAIR
 from starweave.session import concurrently
@@ -24,34 +25,29 @@ class RatingMatrix:
     """
 
     cells: DataFrame
-    """``user_id``, ``business_id``, last ``stars`` and ``n_ratings``."""
+    """``user_id``, ``business_id``, ``n_ratings``, and the last one's ``stars``, also in ``ticks``."""
     users: DataFrame
     """``user_id``, ``user_mean`` and ``degree``, the number of distinct businesses rated."""
     items: DataFrame
-    """``business_id``, ``n_raters``, and ``totals`` of its ratings' number and stars."""
+    """``business_id``, ``item_mean``, and the ``totals`` that deviations are formed from."""
     hot: HotKeys
     """The users and businesses with very many cells."""
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
         """Summarise valid ratings, reading them once."""
-        cells = ratings.groupBy(*PAIR).agg(
+        ticked = ratings.withColumn("ticks", in_ticks("stars"))
+        cells = ticked.groupBy(*PAIR).agg(
             F.max_by("stars", "rating_id").alias("stars"),
             F.count("*").alias("n_ratings"),
-            F.sum("stars").alias("total"),
-            _sum_if_all_exact(exact_stars(F.col("stars"))).alias("exact_total"),
-        )
-        cells = materialize(cells, "cells")
-        users = cells.groupBy("user_id").agg(
-            (F.sum("total") / F.sum("n_ratings")).alias("user_mean"), F.count("*").alias("degree")
-        )
-        totals = F.struct(
-            F.sum("n_ratings").alias("n"),
-            F.sum("total").alias("total"),
-            _sum_if_all_exact(F.col("exact_total")).alias("exact_total"),
+            F.sum("ticks").alias("summed_ticks"),
         )
+        cells = materialize(cells.withColumn("ticks", in_ticks("stars")), "cells")
+        n, ticks = F.sum("n_ratings"), F.sum("summed_ticks")
+        mean = ticks / TICKS_PER_STAR / n
+        users = cells.groupBy("user_id").agg(mean.alias("user_mean"), F.count("*").alias("degree"))
         items = cells.groupBy("business_id").agg(
-            F.count("*").alias("n_raters"), totals.alias("totals")
+            mean.alias("item_mean"), F.struct(n.alias("n"), ticks.alias("ticks")).alias("totals")
         )
         margins = concurrently(
             ratings.sparkSession,
@@ -59,7 +55,16 @@ class RatingMatrix:
             lambda: materialize(items, "items"),
             lambda: find_hot_keys(cells, *PAIR),
         )
-        return cls(cells.select(*PAIR, "stars", "n_ratings"), *margins)
+        return cls(cells.drop("summed_ticks"), *margins)
+
+    @cached_property
+    def histories(self) -> DataFrame:
+        """Each user's cells, packed for :mod:`starweave.operators.intersection`."""
+        vectors = self.cells.selectExpr(
+            "user_id AS id", "business_id AS member", "struct(stars, ticks, n_ratings) AS value"
+        )
+        sizes = self.users.selectExpr("user_id AS id", "degree AS size")
+        return materialize(pack(vectors, sizes, self.hot), "histories")
 
     @cached_property
     def deviations(self) -> DataFrame:
@@ -67,10 +72,6 @@ class RatingMatrix:
         centred = lookup(self.cells, self.items, "business_id", hot=self.hot).select(
             F.col("business_id").alias("id"),
             F.col("user_id").alias("member"),
-            scaled_deviation(F.col("stars"), F.col("totals")).alias("value"),
+            scaled_deviation("ticks", "totals").alias("value"),
         )
         return materialize(centred, "deviations")
-
-
-def _sum_if_all_exact(exact: Column) -> Column:
-    return F.when(F.count(exact) == F.count("*"), F.sum(exact).try_cast("decimal(37,15)"))

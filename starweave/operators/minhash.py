@@ -20,14 +20,9 @@ from starweave.functions.hashing import (
     seeded_signature,
 )
 from starweave.operators import skew
+from starweave.operators.intersection import jaccard_scores
 from starweave.operators.numbering import number_rows
-from starweave.operators.sets import (
-    SIMILAR_FROM,
-    collapse_copies,
-    jaccard_scores,
-    mark_touched,
-    side,
-)
+from starweave.operators.sets import SIMILAR_FROM, collapse_copies, mark_touched, side
 from starweave.operators.skew import find_hot_keys, lookup, running_sum, tiled_join
 from starweave.operators.stats import distinct_ids
 from starweave.operators.threshold_join import similar_sets, verify

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starweave.functions.correlation import pearson_weight
 from starweave.functions.numbers import denoised
+from starweave.operators.intersection import shared_members, with_sizes
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import Measure, top_partners
-from starweave.operators.sets import mark_touched, shared_members, side, with_sizes
+from starweave.operators.sets import mark_touched, side
 from starweave.operators.skew import lookup, tiled_join
 from starweave.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ def top_item_neighbours(
     Ties go to more common raters, then to the smaller id. A single common rater always gives
     weight 0 or 1, which says nothing, hence ``min_common``.
     """
-    weight = pearson_weight(F.col("value_1"), F.col("value_2"))
+    weight = pearson_weight("value_1", "value_2")
     measure = Measure(weight, [denoised("score").desc(), F.desc("n_common")], min_common)
     return top_partners(matrix.deviations, measure, k).select(
         F.col("id_1").alias("business_id"),
@@ -77,5 +78,5 @@ def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
 def _weigh(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(F.col("id_1").alias("business_id"), F.col("id_2").alias("other_id")).agg(
         F.count("*").alias("n_common"),
-        pearson_weight(F.col("value_1"), F.col("value_2")).alias("weight"),
+        pearson_weight("value_1", "value_2").alias("weight"),
     )

@@ -1,8 +1,8 @@
 """Sets and sparse vectors in long form, and the steps that all similarity searches share.
 
 A ``members`` table has one row per set ``id`` and distinct ``member``; a vector adds a ``value``.
-No set is ever gathered into one row, so a set may be as large as the table. A pair of sets has
-the columns of both, suffixed ``_1`` and ``_2``.
+A set may be as large as the table. A pair of sets has the columns of both, suffixed ``_1`` and
+``_2``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import fingerprint
-from starweave.functions.scores import jaccard
 from starweave.functions.validity import has_ids
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup
 from starweave.sources.scratch import materialize
@@ -64,57 +63,6 @@ def pairs_touching(pairs: DataFrame, ends: Sequence[str], touching: DataFrame) -
     return marked.where(F.coalesce(*[f"_{end}_touched" for end in ends])).select(*pairs.columns)
 
 
-def shared_members(
-    pairs: DataFrame, members: DataFrame, hot: HotKeys = HotKeys(), keep_unshared: bool = False
-) -> DataFrame:
-    """One row per pair and common ``member``, with that member's ``value_1`` and ``value_2``.
-
-    ``pairs`` has ``id_1``, ``size_1``, ``id_2`` and ``size_2``. Each member of the smaller set is
-    looked up in the larger, so comparing a huge set with a small one costs only the small one.
-    With ``keep_unshared``, the smaller set's other members stay too, with one value null.
-    """
-    first_is_smaller = F.col("size_1") <= F.col("size_2")
-
-    def pick(first: str, second: str) -> Column:
-        return F.when(first_is_smaller, F.col(first)).otherwise(F.col(second))
-
-    walked = lookup(
-        pairs.withColumn("id", pick("id_1", "id_2")),
-        members.withColumnRenamed("value", "_in_smaller"),
-        "id",
-    )
-    found = lookup(
-        walked.withColumn("id", pick("id_2", "id_1")),
-        members.withColumnRenamed("value", "_in_larger"),
-        ["id", "member"],
-        "left" if keep_unshared else "inner",
-        hot,
-    )
-    return found.select(
-        *pairs.columns,
-        "member",
-        pick("_in_smaller", "_in_larger").alias("value_1"),
-        pick("_in_larger", "_in_smaller").alias("value_2"),
-    )
-
-
-def with_sizes(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``size_1`` and ``size_2``. Pairs with a set that has no members are left out."""
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
-    return lookup(lookup(pairs, side(sizes, 1), "id_1"), side(sizes, 2), "id_2")
-
-
-def jaccard_scores(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the exact ``n_common`` and ``similarity`` to distinct pairs that have their sizes."""
-    present = members.select("id", "member", F.lit(True).alias("value"))
-    return (
-        shared_members(pairs, present, keep_unshared=True)
-        .groupBy(*pairs.columns)
-        .agg(F.count_if(F.col("value_1") & F.col("value_2")).alias("n_common"))
-        .withColumn("similarity", jaccard(F.col("n_common"), F.col("size_1"), F.col("size_2")))
-    )
-
-
 def filter_similar(pairs: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
     """Keep the pairs whose ``similarity`` is at or above the threshold."""
     return pairs.where(F.col("similarity") >= threshold)

@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 
 from starweave.functions.hashing import parity_bitmap
 from starweave.functions.numbers import denoised
-from starweave.operators.sets import (
-    SIMILAR_FROM,
-    filter_similar,
-    jaccard_scores,
-    mark_touched,
-    shared_members,
-    side,
-)
+from starweave.operators.intersection import jaccard_scores, shared_members
+from starweave.operators.sets import SIMILAR_FROM, filter_similar, mark_touched, side
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup, running_sum, tiled_join
 from starweave.sources.scratch import materialize
 
@@ -120,7 +114,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> Data
         F.when(in_order, F.col("size_2")).otherwise(F.col("size_1")).alias("size_2"),
     ).distinct()
     return (
-        shared_members(candidates, unit.select("id", "member", "value"))
+        shared_members(candidates, unit)
         .groupBy("id_1", "id_2")
         .agg(denoised(F.sum(F.col("value_1") * F.col("value_2"))).alias("cosine"))
         .where(F.col("cosine") >= threshold)
