@@ -17,6 +17,7 @@ VERBATIM_CSV = {
     "header": "true",
     "quote": "",
     "comment": ",",
+    "emptyValue": "",
     "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -69,7 +70,7 @@ def write_predictions(
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a CSV result, naming and typing its columns by position."""
-    return spark.read.options(**VERBATIM_CSV).csv(path, schema, mode="FAILFAST")
+    return spark.read.options(**VERBATIM_CSV).csv(path, schema, mode="FAILFAST").fillna("")
 
 
 def _write_csv(rows: DataFrame, path: str, header: str) -> None:

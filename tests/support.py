@@ -1,20 +1,78 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starweave.operators import intersection, minhash, nearest, skew
 from starweave.schemas import TABLES
 
 
+@contextmanager
+def lowered_limits():
+    """Make a handful of rows take the paths meant for hot keys and huge sets."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_KEY_ROWS", 12)
+        patch.setattr(skew, "TILE_ROWS", 5)
+        patch.setattr(intersection, "BLOCK_SIZE", 4)
+        patch.setattr(minhash, "MAX_BUCKET_SIZE", 3)
+        patch.setattr(nearest, "PAIRS_PER_ROW", 1)
+        patch.setattr(nearest, "SHORTLIST_FACTOR", 1)
+        yield
+
+
+@contextmanager
+def session_settings(spark, settings):
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+def final_plan(rows):
+    """The physical plan as adaptive execution left it after running the query."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def arrow_table(rows, schema):
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
+def write_tables(folder, tables):
+    """A data folder with the given rows; the other tables are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_lines(path, lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8", newline="")
+    return str(path)
+
+
+def result_lines(folder):
+    """The header and the data lines of a CSV result, in the order of its part files."""
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("part-*"))]
+    (header,) = {lines[0] for lines in parts}
+    return header, [line for lines in parts for line in lines[1:]]
+
+
 def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
@@ -24,6 +82,11 @@ def ratings_frame(spark, triples):
     return frame(spark, [(n, *triple) for n, triple in enumerate(triples)], TABLES["ratings"])
 
 
+def members_frame(spark, sets):
+    rows = [(name, member) for name, members in sets.items() for member in members]
+    return frame(spark, rows, "id string, member string")
+
+
 def tuples(rows):
     """The rows of a DataFrame or an Arrow table as tuples."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
@@ -46,7 +109,8 @@ def _close(actual, expected):
     if isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(expected, float) and actual is not None:
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 

@@ -1,0 +1,77 @@
+"""Approximate summaries stay within their stated error, also when their sketches overflow."""
+
+import pytest
+
+from starweave.operators import sketches
+from starweave.plans import exports, exports_sql, profiles, profiles_sql
+from starweave.plans.common_sql import overlaps
+from tests.support import assert_same_rows, run_sql, tuples
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_small_audiences_are_counted_exactly(spark, data_dir):
+    exact = """
+        SELECT business_id, period, count(*), count(DISTINCT user_id)
+        FROM (SELECT *, unnest([strftime(written_at, '%Y-%m'), 'all']) AS period FROM reviews)
+        WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND written_at IS NOT NULL GROUP BY ALL"""
+    assert_same_rows(profiles.approx_monthly_audience(spark, data_dir), run_sql(exact, data_dir))
+
+
+def test_a_large_audience_counts_returning_users_once(spark):
+    reviews = spark.range(400_000).selectExpr(
+        "string(id div 2) AS user_id",
+        "'b' AS business_id",
+        "make_timestamp_ntz(2024, int(1 + id % 2), 1, 0, 0, 0) AS written_at",
+    )
+    estimates = dict(tuples(sketches.monthly_audience(reviews).select("period", "n_users")))
+    assert estimates == pytest.approx(dict.fromkeys(["2024-01", "2024-02", "all"], 200_000), rel=0.03)
+
+
+def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
+    sources = {
+        "training": run_sql(profiles_sql.TRAINING_FEATURES, data_dir).to_pandas(),
+        "scoring": run_sql(profiles_sql.SCORING_FEATURES, data_dir).to_pandas(),
+    }
+    rows = tuples(profiles.approx_feature_quantiles(spark, data_dir))
+    assert len(rows) == 4 * 9 * sum(not table.empty for table in sources.values())
+    for source, feature, pct, n_rows, value in rows:
+        values = sources[source][feature]
+        assert n_rows == len(values) and (values == value).any()
+        assert 100 * (values < value).mean() <= pct + 0.5
+        assert 100 * (values <= value).mean() >= pct - 0.5
+
+
+def test_heavy_keys_of_the_stored_tables(spark, data_dir):
+    exact = """
+        SELECT source, kind, id, sum(count(*)) OVER (PARTITION BY source, kind)::BIGINT, count(*)
+        FROM (SELECT source, unnest(['user', 'business']) AS kind, unnest([user_id, business_id]) AS id
+              FROM (SELECT 'ratings' AS source, user_id, business_id FROM ratings
+                    UNION ALL SELECT 'requests', user_id, business_id FROM requests))
+        WHERE id IS NOT NULL GROUP BY source, kind, id"""
+    counts = {row[:4]: row[4] for row in tuples(run_sql(exact, data_dir))}
+    reported = {row[:4]: row[4] for row in tuples(profiles.approx_heavy_keys(spark, data_dir))}
+    assert {key for key, n in counts.items() if n >= 0.002 * key[3]} <= set(reported)
+    for key, estimate in reported.items():
+        assert counts[key] >= 0.001 * key[3] >= abs(estimate - counts[key])
+
+
+def test_heavy_keys_stand_out_among_more_ids_than_the_sketch_tracks(spark):
+    rows = spark.range(500_000, numPartitions=8).selectExpr(
+        "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1100 = 1 THEN 'light' ELSE string(id) END AS user_id",
+        "string(NULL) AS business_id",
+    )
+    assert tuples(sketches.heavy_keys(rows)) == [("user", "heavy", 500_000, pytest.approx(1000, abs=500))]
+
+
+def test_the_similar_items_job_finds_nearly_all_pairs_and_no_false_one(spark, data_dir):
+    raters = f"""(SELECT DISTINCT user_id, business_id FROM {exports_sql.CHECKED_RATING_LINES}
+                  WHERE status IN ('accepted', 'bad_stars'))"""
+    exact = f"SELECT id_1, id_2, similarity FROM {overlaps(raters)} WHERE id_1 < id_2 AND similarity >= 0.5"
+    true, found = set(tuples(run_sql(exact, data_dir))), tuples(exports.similar_items(spark, data_dir))
+    assert len(found) == len(set(found)) and set(found) <= true
+    missed = true - set(found)
+    assert len(missed) <= 2 and all(similarity < 1 for *_, similarity in missed)
