@@ -10,7 +10,7 @@ can hold its members, and comparing a huge set with a small one costs only the s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import jaccard
@@ -19,7 +19,7 @@ from starweave.operators.skew import HotKeys, lookup
 from starweave.sources.scratch import materialize
 
 # A block holds about this many members at most.
-BLOCK_SIZE = 256
+BLOCK_SIZE = 128
 
 
 def with_sizes(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -28,9 +28,34 @@ def with_sizes(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, side(sizes, 1), "id_1"), side(sizes, 2), "id_2")
 
 
-def _block_of(member: str, size: str) -> str:
-    n_blocks = f"shiftleft(1L, int(ceil(log2(greatest({size} / {BLOCK_SIZE}, 1)))))"
-    return f"coalesce(xxhash64({member}) & ({n_blocks} - 1), 0)"
+def jaccard_scores(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the exact ``n_common`` and ``similarity`` to distinct pairs."""
+    return (
+        _meet_blocks(*_with_own_blocks(pairs, members.select("id", "member")))
+        .groupBy(*pairs.columns)
+        .agg(F.zeroifnull(F.sum(F.array_size(_common_members()))).alias("n_common"))
+        .withColumn("similarity", jaccard(F.col("n_common"), F.col("size_1"), F.col("size_2")))
+    )
+
+
+def shared_members(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One row per pair and common ``member``, with that member's ``value_1`` and ``value_2``."""
+    return shared_entries(*_with_own_blocks(pairs, vectors.select("id", "member", "value")))
+
+
+def shared_entries(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """:func:`shared_members` for vectors that are already packed."""
+    smaller, larger = (
+        f"get({block}.value, int(array_position({block}.member, member)) - 1)"
+        for block in ("smaller", "larger")
+    )
+    met = _meet_blocks(pairs, blocks).withColumn("member", F.explode(_common_members()))
+    return met.selectExpr(
+        *pairs.columns,
+        "member",
+        f"if(size_1 <= size_2, {smaller}, {larger}) AS value_1",
+        f"if(size_1 <= size_2, {larger}, {smaller}) AS value_2",
+    )
 
 
 def pack(members: DataFrame, sizes: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
@@ -48,61 +73,35 @@ def pack(members: DataFrame, sizes: DataFrame, hot: HotKeys = HotKeys()) -> Data
     return blocks.selectExpr("id", "block", f"struct({arrays}) AS entries")
 
 
-def _meet_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """A row per pair and two blocks that may overlap, as ``entries_1`` and ``entries_2``."""
+def _block_of(member: str, size: str) -> str:
+    n_blocks = f"shiftleft(1L, int(ceil(log2(greatest({size} / {BLOCK_SIZE}, 1)))))"
+    return f"coalesce(xxhash64({member}) & ({n_blocks} - 1), 0)"
 
-    def pick(first: str, second: str) -> str:
-        return f"if(size_1 <= size_2, {first}, {second})"
 
-    smaller = lookup(
-        pairs.withColumn("id", F.expr(pick("id_1", "id_2"))),
+def _with_own_blocks(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs as a scratch table, and the blocks of just the sets that they name."""
+    pairs = materialize(pairs, "pairs")
+    named = pairs.selectExpr("stack(2, id_1, size_1, id_2, size_2) AS (id, size)").distinct()
+    return pairs, pack(members, named)
+
+
+def _meet_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A row per pair and two blocks that may overlap, from its ``smaller`` and ``larger`` set."""
+    with_smaller = lookup(
+        pairs.selectExpr("*", "if(size_1 <= size_2, id_1, id_2) AS id"),
         blocks.selectExpr("id", "entries AS smaller"),
         "id",
     )
     larger_size = "greatest(size_1, size_2)"
     reached = f"array_distinct(transform(smaller.member, m -> {_block_of('m', larger_size)}))"
-    visits = smaller.selectExpr(
+    visits = with_smaller.selectExpr(
         *pairs.columns,
         "smaller",
-        f"{pick('id_2', 'id_1')} AS id",
+        "if(size_1 <= size_2, id_2, id_1) AS id",
         f"explode(if({larger_size} <= {BLOCK_SIZE}, array(0L), {reached})) AS block",
     )
-    return lookup(visits, blocks, ["id", "block"], "left").selectExpr(
-        *pairs.columns,
-        f"{pick('smaller', 'entries')} AS entries_1",
-        f"{pick('entries', 'smaller')} AS entries_2",
-    )
+    return lookup(visits, blocks.withColumnRenamed("entries", "larger"), ["id", "block"], "left")
 
 
-def _with_own_blocks(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs as a scratch table, and the blocks of just the sets that they name."""
-    pairs = materialize(pairs, "pairs")
-    named = pairs.selectExpr("stack(2, id_1, size_1, id_2, size_2) AS (id, size)").distinct()
-    return pairs, pack(members, named)
-
-
-def shared_entries(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """:func:`shared_members` for vectors that are already packed."""
-    common = "explode(array_intersect(entries_1.member, entries_2.member)) AS member"
-    values = [
-        f"get(entries_{n}.value, int(array_position(entries_{n}.member, member)) - 1) AS value_{n}"
-        for n in (1, 2)
-    ]
-    met = _meet_blocks(pairs, blocks).selectExpr("*", common)
-    return met.selectExpr(*pairs.columns, "member", *values)
-
-
-def shared_members(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One row per pair and common ``member``, with that member's ``value_1`` and ``value_2``."""
-    return shared_entries(*_with_own_blocks(pairs, vectors.select("id", "member", "value")))
-
-
-def jaccard_scores(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the exact ``n_common`` and ``similarity`` to distinct pairs."""
-    n_common = F.array_size(F.array_intersect("entries_1.member", "entries_2.member"))
-    return (
-        _meet_blocks(*_with_own_blocks(pairs, members.select("id", "member")))
-        .groupBy(*pairs.columns)
-        .agg(F.zeroifnull(F.sum(n_common)).alias("n_common"))
-        .withColumn("similarity", jaccard(F.col("n_common"), F.col("size_1"), F.col("size_2")))
-    )
+def _common_members() -> Column:
+    return F.array_intersect("larger.member", "smaller.member")

@@ -12,11 +12,14 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.correlation import pearson_weight, scaled_deviation
 from starweave.functions.numbers import denoised
-from starweave.operators.intersection import shared_entries
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.pearson import ITEM_PAIR, N_NEIGHBOURS, weights_around
+from starweave.operators.neighbours import (
+    count_neighbours_of_rated,
+    positive_neighbours,
+    positive_neighbours_per_business,
+    split_by_cost,
+)
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup, top_k
 from starweave.operators.stats import POPULAR_ABOVE
 from starweave.schemas import PAIR
@@ -27,7 +30,7 @@ from starweave.sources.scratch import materialize
 DEFAULT_STARS = 2.5
 MIN_NEIGHBOURS = 2
 
-# Up to this many raters per business, working request by request is always cheap enough.
+# Up to this many raters per business, finding neighbours per request is always cheap enough.
 FEW_RATERS = 50
 
 
@@ -43,6 +46,43 @@ class Rule(IntEnum):
     WEIGHTED = 7
 
 
+def predict_item_cf(
+    matrix: RatingMatrix,
+    requests: DataFrame,
+    popular_above: int = POPULAR_ABOVE,
+    min_neighbours: int = MIN_NEIGHBOURS,
+    default: float = DEFAULT_STARS,
+) -> DataFrame:
+    """Every request, repeats kept, with its ``known_stars``, ``rule`` and ``prediction``."""
+    evidence = gather_evidence(matrix, requests, popular_above)
+    answered = apply_fallbacks(evidence, popular_above, min_neighbours, default)
+    return answered.select(*requests.columns, "known_stars", "rule", "prediction")
+
+
+def predict_top_k_cf(matrix: RatingMatrix, requests: DataFrame, k: int = 20) -> DataFrame:
+    """Every request with ``n_neighbours`` and a ``prediction`` from its ``k`` strongest ones.
+
+    Unlike :func:`predict_item_cf`, this personalises popular businesses too, always trusts a known
+    rating, and counts a business as one neighbour however often the user rated it.
+    """
+    described = describe_requests(matrix, requests)
+    per_request, per_business = _split_by_cost(matrix, _seen_pairs(described))
+    unrated = per_request.where("known_stars IS NULL")
+    neighbours = _find_both_ways(matrix, unrated, per_business)
+    strongest = top_k(neighbours, PAIR, [denoised("weight").desc(), "other_id"], k)
+    scores = weighted_ratings(strongest.withColumn("n_ratings", F.lit(1))).unionByName(
+        count_neighbours_of_rated(matrix, per_request.where("known_stars IS NOT NULL")),
+        allowMissingColumns=True,
+    )
+    trusted = F.when(F.col("n_neighbours") >= MIN_NEIGHBOURS, F.col("score"))
+    prediction = F.coalesce("known_stars", trusted, "user_mean", "item_mean", F.lit(DEFAULT_STARS))
+    return lookup(described, scores, PAIR, "left").select(
+        *requests.columns,
+        F.least(F.zeroifnull("n_neighbours"), F.lit(k)).cast("int").alias("n_neighbours"),
+        prediction.alias("prediction"),
+    )
+
+
 def known_ratings(cells: DataFrame, requests: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
     """Add ``known_stars``: the pair's stars in ``cells``, which has one row per pair, or null."""
     known = cells.select(*PAIR, F.col("stars").alias("known_stars"))
@@ -63,98 +103,6 @@ def open_pairs(described: DataFrame, popular_above: int = POPULAR_ABOVE) -> Data
     return _seen_pairs(described.where(is_open))
 
 
-def _seen_pairs(described: DataFrame) -> DataFrame:
-    seen = described.where("user_mean IS NOT NULL AND item_mean IS NOT NULL")
-    return seen.select(*PAIR, "degree", "totals").distinct()
-
-
-def _shared_histories(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """A row per pair, ``rater_id`` of its business, and ``other_id`` that both users rated.
-
-    This yields every common rater of the business and each of the user's businesses. It walks the
-    shorter of the two histories, so a huge one costs nothing, whether it is the asking user's or
-    a rater's.
-    """
-    raters = matrix.cells.selectExpr("business_id", "user_id AS id_2", "stars", "ticks")
-    degrees = matrix.users.selectExpr("user_id AS id_2", "degree AS size_2")
-    askers = pairs.withColumnsRenamed({"user_id": "id_1", "degree": "size_1"})
-    links = lookup(lookup(askers, raters, "business_id"), degrees, "id_2", hot=matrix.hot)
-    links = links.withColumn("deviation", scaled_deviation("ticks", "totals")).drop("ticks", "totals")
-    return shared_entries(links, matrix.histories).where("member != business_id").selectExpr(
-        "id_1 AS user_id",
-        "business_id",
-        "member AS other_id",
-        "value_1.stars",
-        "value_1.n_ratings",
-        "id_2 AS rater_id",
-        "stars AS rater_stars",
-        "deviation",
-        "value_2 AS rater_other",
-    )
-
-
-def co_ratings(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """Both ratings of every common rater, for the business pairs that the open ``pairs`` need."""
-    rows = _shared_histories(matrix, pairs).selectExpr(
-        *ITEM_PAIR, "rater_id AS user_id", "rater_stars AS stars", "rater_other.stars AS other_stars"
-    )
-    return rows.distinct()
-
-
-def positive_neighbours(
-    matrix: RatingMatrix, pairs: DataFrame, max_raters: int | None = POPULAR_ABOVE
-) -> DataFrame:
-    """For each pair, every ``other_id`` the user rated whose ``weight`` to the business is positive.
-
-    ``stars`` and ``n_ratings`` are the user's for that other business. ``max_raters`` is the most
-    raters that a business of ``pairs`` can have, if known. It only guides the plan.
-    """
-    if max_raters is not None and max_raters <= FEW_RATERS:
-        return _neighbours_per_request(matrix, pairs)
-    routed = _choose_routes(matrix, pairs)
-    per_business = routed.where("per_business").select(*PAIR)
-    per_request = routed.where(~F.col("per_business")).drop("per_business")
-    return _neighbours_per_request(matrix, per_request).unionByName(
-        _neighbours_per_business(matrix, per_business)
-    )
-
-
-def _neighbours_per_request(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    totals = matrix.items.selectExpr("business_id AS other_id", "totals")
-    return (
-        lookup(_shared_histories(matrix, pairs), totals, "other_id", hot=matrix.hot)
-        .withColumn("other_deviation", scaled_deviation("rater_other.ticks", "totals"))
-        .groupBy(*PAIR, "other_id", "stars", "n_ratings")
-        .agg(pearson_weight("deviation", "other_deviation").alias("weight"))
-        .where("weight > 0")
-    )
-
-
-def _neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    weights = weights_around(matrix, pairs.select("business_id").distinct()).where("weight > 0")
-    histories = matrix.cells.selectExpr("user_id", "business_id AS other_id", "stars", "n_ratings")
-    return lookup(lookup(pairs, histories, "user_id"), weights.drop("n_common"), ITEM_PAIR)
-
-
-def _choose_routes(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """Add ``per_business``: whether computing all weights of the business once is the cheaper way.
-
-    That costs the business's ``reach``, the summed history lengths of its raters, and then the
-    user's history per request. The other way costs at most the shorter history per request and
-    rater.
-    """
-    demand = pairs.groupBy("business_id").agg(F.sum("degree").alias("demand"))
-    raters = lookup(matrix.cells.select(*PAIR), demand, "business_id", hot=matrix.hot)
-    costs = (
-        lookup(raters, matrix.users, "user_id", hot=matrix.hot)
-        .groupBy("business_id")
-        .agg(F.sum("degree").alias("reach"), (F.avg("degree") <= F.max("demand")).alias("pays"))
-    )
-    per_business = F.col("pays") & (F.col("degree") <= F.col("reach"))
-    routed = lookup(pairs, costs, "business_id", hot=matrix.hot)
-    return materialize(routed.select(*pairs.columns, per_business.alias("per_business")), "routes")
-
-
 def weighted_ratings(neighbours: DataFrame) -> DataFrame:
     """Each pair's ``n_neighbours`` and ``score``, the weighted mean of their raw stars.
 
@@ -174,7 +122,11 @@ def gather_evidence(
     described, _ = concurrently(
         requests.sparkSession, lambda: describe_requests(matrix, requests), lambda: matrix.histories
     )
-    neighbours = positive_neighbours(matrix, open_pairs(described, popular_above), popular_above)
+    pairs = open_pairs(described, popular_above)
+    if popular_above <= FEW_RATERS:
+        neighbours = positive_neighbours(matrix, pairs)
+    else:
+        neighbours = _find_both_ways(matrix, *_split_by_cost(matrix, pairs))
     return lookup(described, weighted_ratings(neighbours), PAIR, "left")
 
 
@@ -184,7 +136,7 @@ def apply_fallbacks(
     min_neighbours: int | Column = MIN_NEIGHBOURS,
     default: float = DEFAULT_STARS,
 ) -> DataFrame:
-    """Add the ``rule`` that answers each request of :func:`gather_evidence`, and its ``prediction``."""
+    """Add the answering ``rule`` and its ``prediction`` to the rows of :func:`gather_evidence`."""
     user_mean, item_mean, known = F.col("user_mean"), F.col("item_mean"), F.col("known_stars")
     too_few = F.col("score").isNull() | (F.col("n_neighbours") < min_neighbours)
     cases = [
@@ -204,33 +156,25 @@ def apply_fallbacks(
     )
 
 
-def predict_item_cf(
-    matrix: RatingMatrix,
-    requests: DataFrame,
-    popular_above: int = POPULAR_ABOVE,
-    min_neighbours: int = MIN_NEIGHBOURS,
-    default: float = DEFAULT_STARS,
-) -> DataFrame:
-    """Every request, repeats kept, with its ``known_stars``, ``rule`` and ``prediction``."""
-    evidence = gather_evidence(matrix, requests, popular_above)
-    answered = apply_fallbacks(evidence, popular_above, min_neighbours, default)
-    return answered.select(*requests.columns, "known_stars", "rule", "prediction")
+def _seen_pairs(described: DataFrame) -> DataFrame:
+    seen = described.where("user_mean IS NOT NULL AND item_mean IS NOT NULL")
+    return seen.select(*PAIR, "degree", "totals", "known_stars").distinct()
 
 
-def predict_top_k_cf(matrix: RatingMatrix, requests: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
-    """Every request with ``n_neighbours`` and a ``prediction`` from its ``k`` strongest ones.
+def _split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_by_cost`, while the tables that the two ways need are written."""
+    split, *_ = concurrently(
+        pairs.sparkSession,
+        lambda: split_by_cost(matrix, pairs),
+        lambda: matrix.histories,
+        lambda: matrix.deviations,
+    )
+    return split
 
-    Unlike :func:`predict_item_cf`, this personalises popular businesses too, and a business is
-    one neighbour however often the user rated it.
-    """
-    described = describe_requests(matrix, requests)
-    neighbours = positive_neighbours(matrix, _seen_pairs(described), max_raters=None)
-    strongest = top_k(neighbours, PAIR, [denoised("weight").desc(), "other_id"], k)
-    scores = weighted_ratings(strongest.withColumn("n_ratings", F.lit(1)))
-    trusted = F.when(F.col("n_neighbours") >= MIN_NEIGHBOURS, F.col("score"))
-    prediction = F.coalesce("known_stars", trusted, "user_mean", "item_mean", F.lit(DEFAULT_STARS))
-    return lookup(described, scores, PAIR, "left").select(
-        *requests.columns,
-        F.zeroifnull("n_neighbours").cast("int").alias("n_neighbours"),
-        prediction.alias("prediction"),
+
+def _find_both_ways(
+    matrix: RatingMatrix, per_request: DataFrame, per_business: DataFrame
+) -> DataFrame:
+    return positive_neighbours(matrix, per_request).unionByName(
+        positive_neighbours_per_business(matrix, per_business)
     )

@@ -13,7 +13,8 @@ from starweave.operators.intersection import pack
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup
 from starweave.schemas import PAIR
 from starweave.session import concurrently
-from starweave.sources.scratch import materialize
+from starweave.sources.scratch import materialize, scratch_path
+from starweave.sources.writers import write_table
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,13 @@ class RatingMatrix:
     """``business_id``, ``item_mean``, and the ``totals`` that deviations are formed from."""
     hot: HotKeys
     """The users and businesses with very many cells."""
+    folder: str
+    """Scratch space for the tables built on first use, which must last as long as the others."""
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
         """Summarise valid ratings, reading them once."""
+        spark = ratings.sparkSession
         ticked = ratings.withColumn("ticks", in_ticks("stars"))
         cells = ticked.groupBy(*PAIR).agg(
             F.max_by("stars", "rating_id").alias("stars"),
@@ -50,12 +54,12 @@ class RatingMatrix:
             mean.alias("item_mean"), F.struct(n.alias("n"), ticks.alias("ticks")).alias("totals")
         )
         margins = concurrently(
-            ratings.sparkSession,
+            spark,
             lambda: materialize(users, "users"),
             lambda: materialize(items, "items"),
             lambda: find_hot_keys(cells, *PAIR),
         )
-        return cls(cells.drop("summed_ticks"), *margins)
+        return cls(cells.drop("summed_ticks"), *margins, scratch_path(spark, "matrix"))
 
     @cached_property
     def histories(self) -> DataFrame:
@@ -64,7 +68,7 @@ class RatingMatrix:
             "user_id AS id", "business_id AS member", "struct(stars, ticks, n_ratings) AS value"
         )
         sizes = self.users.selectExpr("user_id AS id", "degree AS size")
-        return materialize(pack(vectors, sizes, self.hot), "histories")
+        return write_table(pack(vectors, sizes, self.hot), f"{self.folder}/histories")
 
     @cached_property
     def deviations(self) -> DataFrame:
@@ -74,4 +78,4 @@ class RatingMatrix:
             F.col("user_id").alias("member"),
             scaled_deviation("ticks", "totals").alias("value"),
         )
-        return materialize(centred, "deviations")
+        return write_table(centred, f"{self.folder}/deviations")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.numbers import denoised
 from starweave.jobs.models import publish_neighbours
-from starweave.operators import evaluation, hybrid, item_cf, pearson, recommend
+from starweave.operators import evaluation, hybrid, item_cf, neighbours, pearson, recommend
 from starweave.operators.evaluation import hold_out_last
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.stats import latest_ratings
@@ -38,7 +38,7 @@ def known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ratings of every common rater, for just the business pairs that the requests need."""
-    return item_cf.co_ratings(*_with_open_pairs(spark, data_dir))
+    return neighbours.co_ratings(*_with_open_pairs(spark, data_dir))
 
 
 def pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each collaborative prediction."""
-    return item_cf.positive_neighbours(*_with_open_pairs(spark, data_dir))
+    return neighbours.positive_neighbours(*_with_open_pairs(spark, data_dir))
 
 
 def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
