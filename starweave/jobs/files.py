@@ -13,13 +13,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.operators import item_cf
-from starweave.operators.boosting import TreeSettings, fit_rating_model, score_rating_model
-from starweave.operators.features import FeatureTables
-from starweave.operators.hybrid import fit_and_predict_hybrid
-from starweave.operators.matrix import RatingMatrix
-from starweave.operators.minhash import lsh_similar_sets
-from starweave.operators.sets import SIMILAR_FROM, name_pair, rater_sets
+from starweave import api
+from starweave.operators.boosting import TreeSettings
+from starweave.operators.sets import SIMILAR_FROM
 from starweave.session import concurrently
 from starweave.sources import layouts, readers
 from starweave.sources.scratch import materialize
@@ -52,8 +48,7 @@ def find_similar_items(
     """Write the pairs of businesses rated by mostly the same users, sorted. Stars do not matter."""
     read_raters = partial(readers.read_records, layout=layouts.RATERS)
     (rows,) = _read_inputs(spark, output, quarantine, strict, ratings=(read_raters, ratings_path))
-    found = lsh_similar_sets(rater_sets(rows), threshold).drop("n_common")
-    pairs = materialize(name_pair(found, "business_id"), "similar-items")
+    pairs = materialize(api.similar_items(rows, threshold), "similar-items")
     write_similar_pairs(pairs, output)
     return pairs
 
@@ -75,7 +70,7 @@ def predict_item_cf(
         ratings=(readers.read_ratings, ratings_path),
         requests=(readers.read_pairs, requests_path),
     )
-    return _deliver(item_cf.predict_item_cf(RatingMatrix.of(ratings), requests), output)
+    return _deliver(api.predict_item_cf(ratings, requests), output)
 
 
 def predict_model_based(
@@ -99,9 +94,8 @@ def predict_model_based(
         businesses=(readers.read_businesses, f"{folder}/{names.businesses}"),
         requests=(readers.read_pairs, requests_path),
     )
-    features = FeatureTables.from_reviews(ratings, reviews, businesses)
-    model = fit_rating_model(ratings, features, settings)
-    return _deliver(score_rating_model(model, features, requests), output)
+    predictions = api.predict_model_based(ratings, reviews, businesses, requests, settings)
+    return _deliver(predictions, output)
 
 
 def predict_hybrid(
@@ -125,7 +119,7 @@ def predict_hybrid(
         businesses=(readers.read_businesses, f"{folder}/{names.businesses}"),
         requests=(readers.read_pairs, requests_path),
     )
-    _, predictions = fit_and_predict_hybrid(ratings, users, businesses, requests, settings)
+    predictions = api.predict_hybrid(ratings, users, businesses, requests, settings)
     return _deliver(predictions, output)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numbers import is_finite
-from starweave.operators.skew import find_hot_keys, lookup
+from starweave.operators.skew import find_hot_keys, lookup, restrict
 from starweave.operators.stats import ids_by_kind, overall_mean, user_mean_ratings, user_row_counts
 from starweave.schemas import PAIR
 from starweave.session import concurrently
@@ -79,6 +79,12 @@ class FeatureTables:
         )
         return cls(*parts)
 
+    def around(self, requests: DataFrame) -> FeatureTables:
+        """The features of just the ids in a written batch of requests."""
+        users = restrict(self.users, requests, "user_id")
+        businesses = restrict(self.businesses, requests, "business_id")
+        return FeatureTables(users, businesses, self.fill_mean)
+
     def attach(self, rows: DataFrame, on_missing: Literal["fill", "error"] = "fill") -> DataFrame:
         """Add the four features to ratings or requests, which are read twice.
 

@@ -1,6 +1,6 @@
 """Iterative algorithms on the graph of users and businesses.
 
-Every iteration ends in a scratch table, so plans stay short and a lost executor costs one step.
+Iterations end in scratch tables, so plans stay short and a lost executor costs only a few steps.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.operators.numbering import Encoded
 from starweave.operators.sets import SIMILAR_FROM, collapse_copies, side
 from starweave.operators.skew import find_hot_keys, lookup
 from starweave.operators.stats import ids_by_kind
@@ -16,6 +17,7 @@ from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
+# Steps within one query share their shuffles of the graph; a scratch table ends the lineage.
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -102,19 +104,17 @@ def walk_rank(members: DataFrame, steps: int = 10, restart: float = 0.15) -> Dat
     at every step. Scores add up to 1. It passes through the members, so the graph of sets that
     share one is never built.
     """
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
-    n_sets, hot = concurrently(
-        members.sparkSession, sizes.count, lambda: find_hot_keys(members, "id", "member")
-    )
-    uniform = 1 / max(n_sets, 1)
-    scores = sizes.withColumn("score", F.lit(uniform))
+    graph = Encoded.of(members, "id", "member")
+    uniform = 1 / max(graph.books["id"].count(), 1)
+    size = F.count("*").alias("size")
+    scores = graph.rows.groupBy("id").agg(size, F.lit(uniform).alias("score"))
     for step in range(steps):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "walk-scores")
-        sent = scores.select("id", (F.col("score") / F.col("size")).alias("share"))
-        passed_on = lookup(members, sent, "id", hot=hot).groupBy("member").agg(F.avg("share").alias("share"))
-        scores = lookup(members, passed_on, "member", hot=hot).groupBy("id").agg(
-            F.count("*").alias("size"),
-            (restart * uniform + (1 - restart) * F.sum("share")).alias("score"),
-        )
-    return scores
+        sent = scores.selectExpr("id", "score / size AS share")
+        at_members = lookup(graph.rows, sent, "id", hot=graph.hot).groupBy("member")
+        passed_on = at_members.agg(F.avg("share").alias("share"))
+        at_sets = lookup(graph.rows, passed_on, "member", hot=graph.hot).groupBy("id")
+        score = restart * uniform + (1 - restart) * F.sum("share")
+        scores = at_sets.agg(size, score.alias("score"))
+    return graph.decode(scores, "id")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starweave.functions.correlation import TICKS_PER_STAR, in_ticks, scaled_deviation
 from starweave.operators.intersection import pack
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup
+from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict
+from starweave.operators.stats import POPULAR_ABOVE
 from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize, scratch_path
@@ -61,6 +62,21 @@ class RatingMatrix:
         )
         return cls(cells.drop("summed_ticks"), *margins, scratch_path(spark, "matrix"))
 
+    def around(self, requests: DataFrame, popular_above: int = POPULAR_ABOVE) -> RatingMatrix:
+        """The part of the matrix that answers a written batch of requests just as the whole does.
+
+        It has the cells of the asking users, and of everyone who rated a requested business that
+        is not popular. Finding it takes scans but, for a small batch, no shuffle of the matrix.
+        """
+        requested = materialize(restrict(self.items, requests, "business_id"), "requested")
+        niche = requested.where(F.col("totals.n") <= popular_above)
+        raters = restrict(self.cells, niche, "business_id", self.hot)
+        people = materialize(raters.select("user_id").union(requests.select("user_id")), "people")
+        cells = materialize(restrict(self.cells, people, "user_id", self.hot), "cells")
+        named = cells.select("business_id").union(requested.select("business_id"))
+        users, items = restrict(self.users, people, "user_id"), restrict(self.items, named, "business_id")
+        return RatingMatrix(cells, users, items, self.hot, scratch_path(cells.sparkSession, "matrix"))
+
     @cached_property
     def histories(self) -> DataFrame:
         """Each user's cells, packed for :mod:`starweave.operators.intersection`."""

@@ -23,7 +23,7 @@ from starweave.operators import skew
 from starweave.operators.intersection import jaccard_scores
 from starweave.operators.numbering import number_rows
 from starweave.operators.sets import SIMILAR_FROM, collapse_copies, mark_touched, side
-from starweave.operators.skew import find_hot_keys, lookup, running_sum, tiled_join
+from starweave.operators.skew import find_hot_keys, lookup, restrict, running_sum, tiled_join
 from starweave.operators.stats import distinct_ids
 from starweave.operators.threshold_join import similar_sets, verify
 from starweave.session import concurrently
@@ -216,8 +216,7 @@ def lsh_similar_sets(
         "id", "size", "bitmap", "touched", F.xxhash64("band", "hashes").alias("bucket")
     )
     if touching is not None:
-        visited = entries.where("touched").select("bucket").distinct()
-        entries = materialize(lookup(entries, visited, "bucket", "left_semi"), "buckets")
+        entries = materialize(restrict(entries, entries.where("touched"), "bucket"), "buckets")
 
     def pair_up(rows: DataFrame) -> DataFrame:
         candidates = side(rows, 1, "bucket").join(side(rows, 2, "bucket"), "bucket")
@@ -227,7 +226,7 @@ def lsh_similar_sets(
     if crowded.isEmpty():
         return pair_up(entries)
     crowded = materialize(crowded.select("bucket"), "crowded-buckets")
-    crowd = lookup(entries, crowded, "bucket", "left_semi").select("id").distinct()
-    crowd_members = lookup(members, crowd, "id", "left_semi", find_hot_keys(members, "id"))
+    crowd = restrict(entries, crowded, "bucket")
+    crowd_members = restrict(members, crowd, "id", find_hot_keys(members, "id"))
     exact = similar_sets(materialize(crowd_members, "members"), threshold, touching=touching)
     return pair_up(lookup(entries, crowded, "bucket", "left_anti")).unionByName(exact).distinct()

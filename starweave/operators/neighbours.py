@@ -21,7 +21,7 @@ from starweave.functions.correlation import pearson_weight, scaled_deviation
 from starweave.operators.intersection import shared_entries
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.pearson import ITEM_PAIR, weights_around
-from starweave.operators.skew import lookup
+from starweave.operators.skew import lookup, restrict
 from starweave.schemas import PAIR
 from starweave.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def positive_neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
 
 def positive_neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The same rows as :func:`positive_neighbours`, found per business. Pairs may be rated."""
-    weights = weights_around(matrix, pairs.select("business_id").distinct()).where("weight > 0")
+    weights = weights_around(matrix, pairs).where("weight > 0")
     histories = matrix.cells.selectExpr("user_id", "business_id AS other_id", "stars", "n_ratings")
     candidates = lookup(pairs.select(*PAIR), histories, "user_id")
     return lookup(candidates, weights.drop("n_common"), ITEM_PAIR)
@@ -61,8 +61,7 @@ def split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, Da
 
     ``pairs`` also has ``known_stars``, which is null for an unrated pair.
     """
-    requested = pairs.select("business_id").distinct()
-    raters = lookup(matrix.cells.select(*PAIR), requested, "business_id", "left_semi", matrix.hot)
+    raters = restrict(matrix.cells.select(*PAIR), pairs, "business_id", matrix.hot)
     audiences = (
         lookup(raters, matrix.users, "user_id", hot=matrix.hot)
         .groupBy("business_id")

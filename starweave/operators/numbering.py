@@ -1,12 +1,16 @@
-"""Dense, reproducible row numbers without a single-task window."""
+"""Numbers in place of rows and ids, assigned without a single-task window."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.operators.skew import HotKeys, find_hot_keys, lookup
+from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
 
@@ -26,3 +30,42 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
     number = F.col("_local") + F.get(F.expr(f"array({listed})"), F.col("_partition"))
     return placed.select(*rows.columns, number.alias(name)), total
+
+
+@dataclass(frozen=True)
+class Encoded:
+    """Rows whose string ids are replaced by 64-bit codes, for algorithms that join them many times.
+
+    A code takes a quarter of an id's space in a shuffle, and is much faster to hash and compare.
+    """
+
+    rows: DataFrame
+    hot: HotKeys
+    """The hot codes."""
+    books: dict[str, DataFrame]
+    """For each encoded column, its distinct ids with their ``code``."""
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> Encoded:
+        """Encode some id columns of ``rows``, which are read several times."""
+
+        def write_book(column: str) -> DataFrame:
+            ids = rows.select(column).distinct()
+            return materialize(ids.withColumn("code", F.monotonically_increasing_id()), "codes")
+
+        hot, *books = concurrently(
+            rows.sparkSession,
+            partial(find_hot_keys, rows, *columns),
+            *[partial(write_book, column) for column in columns],
+        )
+        coded = rows
+        for column, book in zip(columns, books):
+            coded = lookup(coded, book, column, hot=hot).drop(column)
+            coded = coded.withColumnRenamed("code", column)
+        coded = materialize(coded, "encoded")
+        return cls(coded, find_hot_keys(coded, *columns) if hot else hot, dict(zip(columns, books)))
+
+    def decode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Put the ids back into one encoded column of ``rows``."""
+        named = lookup(rows.withColumnRenamed(column, "code"), self.books[column], "code")
+        return named.select(*rows.columns)

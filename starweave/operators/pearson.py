@@ -14,7 +14,7 @@ from starweave.operators.intersection import shared_members, with_sizes
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import Measure, top_partners
 from starweave.operators.sets import mark_touched, side
-from starweave.operators.skew import lookup, tiled_join
+from starweave.operators.skew import restrict, tiled_join
 from starweave.sources.scratch import materialize
 
 ITEM_PAIR = ("business_id", "other_id")
@@ -37,9 +37,9 @@ def pearson_weights(matrix: RatingMatrix, item_pairs: DataFrame | None = None) -
 
 
 def weights_around(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
-    """The weight from each of some distinct businesses to every other that shares a rater."""
+    """The weight from each of some businesses to every other that shares a rater."""
     chosen = businesses.select(F.col("business_id").alias("id"))
-    vectors = lookup(matrix.deviations, chosen, "id", "left_semi", matrix.hot)
+    vectors = restrict(matrix.deviations, chosen, "id", matrix.hot)
     return _weigh(_meetings(vectors, matrix.deviations).where("id_1 != id_2"))
 
 

@@ -45,6 +45,15 @@ def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def _piece(rows: DataFrame, n_pieces: Column) -> Column:
+    """A row's piece, from a hash of its columns, so that a retried task picks the same one.
+
+    Floating-point columns are left out, as a recomputed sum may differ in its last bit.
+    """
+    stable = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.pmod(F.hash(*stable), n_pieces)
+
+
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Count the values of some id columns in one pass and return the hot ones."""
     largest = (
@@ -78,13 +87,24 @@ def lookup(
     keys = _names(on)
     if hot:
         salts = F.when(hot.match(*keys), hot.salts).otherwise(1)
-        rows = rows.withColumn("_route", F.pmod(F.hash(*rows.columns), salts))
+        rows = rows.withColumn("_route", _piece(rows, salts))
         table = table.withColumn("_route", F.explode(F.sequence(F.lit(0), salts - 1)))
     else:
         rows, table = (side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, table))
     return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
+def restrict(
+    table: DataFrame, rows: DataFrame, on: str | Sequence[str], hot: HotKeys = HotKeys()
+) -> DataFrame:
+    """The part of ``table`` whose keys occur in ``rows``.
+
+    If ``rows`` is a small written table, Spark knows that beforehand and merely scans ``table``.
+    Restricting first thus keeps a small batch from shuffling all the stored data that it joins.
+    """
+    return lookup(table, rows.select(*_names(on)).distinct(), on, "left_semi", hot)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
@@ -110,10 +130,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(F.col(f"_n{name}"), F.lit(1)) for name in (own, other))
-        columns = side.drop("_key").columns
         return side.join(plan, "_key", "left").select(
-            *columns,
-            F.pmod(F.hash(*columns), n_own).alias(own),
+            *side.drop("_key").columns,
+            _piece(side, n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
 

@@ -16,7 +16,14 @@ from starweave.functions.hashing import parity_bitmap
 from starweave.functions.numbers import denoised
 from starweave.operators.intersection import jaccard_scores, shared_members
 from starweave.operators.sets import SIMILAR_FROM, filter_similar, mark_touched, side
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup, running_sum, tiled_join
+from starweave.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    lookup,
+    restrict,
+    running_sum,
+    tiled_join,
+)
 from starweave.sources.scratch import materialize
 
 
@@ -141,7 +148,7 @@ def _with_remaining(rows: DataFrame, members: DataFrame, weight: Column, hot: Ho
 
 def _within_reach(members: DataFrame, touching: DataFrame, bound: float, hot: HotKeys) -> DataFrame:
     """Members of the touched sets, and of the sets that share enough with them to be similar."""
-    touched = lookup(members, touching.select("id"), "id", "left_semi", hot)
+    touched = restrict(members, touching, "id", hot)
     sizes = touched.groupBy("id").agg(F.count("*").alias("size"))
     reached = lookup(touched, sizes, "id", hot=hot).groupBy("member").agg(F.min("size").alias("met"))
     close = (
@@ -150,4 +157,4 @@ def _within_reach(members: DataFrame, touching: DataFrame, bound: float, hot: Ho
         .agg((F.count("met") >= bound * F.greatest(F.count("*"), F.min("met"))).alias("is_close"))
         .where("is_close")
     )
-    return materialize(lookup(members, close, "id", "left_semi", hot), "within-reach")
+    return materialize(restrict(members, close, "id", hot), "within-reach")

@@ -12,7 +12,7 @@ from starweave.operators.changes import (
     request_events,
     with_outcomes,
 )
-from starweave.operators.skew import lookup
+from starweave.operators.skew import restrict
 from starweave.schemas import PAIR
 from starweave.sources.scratch import materialize
 from starweave.sources.versioned import AppendTable, KeyedTable
@@ -62,5 +62,5 @@ def track_request_outcomes(
 def _near(events: DataFrame, anchors: DataFrame, first_day: int, last_day: int) -> DataFrame:
     """The events of an anchor's pair that fall within a range of days counted from the anchor's."""
     days = F.explode(F.sequence(day_number() + first_day, day_number() + last_day))
-    covered = anchors.select(*PAIR, days.alias("day")).distinct()
-    return lookup(events.withColumn("day", day_number()), covered, [*PAIR, "day"], "left_semi").drop("day")
+    covered = anchors.select(*PAIR, days.alias("day"))
+    return restrict(events.withColumn("day", day_number()), covered, covered.columns).drop("day")

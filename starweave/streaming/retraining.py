@@ -85,7 +85,7 @@ def retrain_rating_model(
     if history.last_version() < 0:
         first, _, n_train = train(current_ratings(table, 0))
         record(0, first, (n_train, 0, None, None), promoted=True)
-    query = for_each_batch(latest_changes(changes), compete, history.path, interval, aggregated=True)
+    query = for_each_batch(latest_changes(changes), compete, history.path, interval, mode="update")
     return RunningJob([query], history.read)
 
 

@@ -54,22 +54,24 @@ def for_each_batch(
     apply: Callable[[DataFrame, int], None],
     path: str,
     interval: str | None,
-    aggregated: bool = False,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number, to maintain the table at ``path``.
 
-    After a stop, the last batch may come again under the same number. A batch of an ``aggregated``
-    stream holds the groups that changed. Scratch tables made by ``apply`` end with their batch.
+    After a stop, the last batch may come again under the same number. In "update" ``mode``, a
+    batch holds the groups of an aggregation that changed.
+
+    The batch is first written as a scratch table. That lets Spark plan joins from its size, and
+    advances an aggregation's state even if ``apply`` skips a repeated batch. Scratch tables are
+    removed when their batch ends.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            # Spark's state advances only if a batch is computed in full, even a repeated one.
-            apply(materialize(batch, "batch", spark) if aggregated else batch, number)
+            apply(materialize(batch, "batch", spark), number)
 
-    writer = stream.writeStream.outputMode("update" if aggregated else "append")
-    return _start(writer.foreachBatch(run), path, interval)
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(run), path, interval)
 
 
 def mirror(aggregation: DataFrame, table: KeyedTable, interval: str | None) -> RunningJob:
@@ -78,4 +80,5 @@ def mirror(aggregation: DataFrame, table: KeyedTable, interval: str | None) -> R
     def merge(groups: DataFrame, number: int) -> None:
         table.merge(groups, version=number)
 
-    return RunningJob([for_each_batch(aggregation, merge, table.path, interval, aggregated=True)], table.read)
+    query = for_each_batch(aggregation, merge, table.path, interval, mode="update")
+    return RunningJob([query], table.read)

@@ -1,7 +1,8 @@
 """Streams that answer requests from fixed ratings.
 
 Predictions are appended to ``<folder>/predictions``, and requests that lack an id to
-``<folder>/quarantine``. The rating matrix and the features are prepared once, not per batch.
+``<folder>/quarantine``. The rating matrix and the features are prepared once, and each batch
+works on just the part of them that it needs.
 """
 
 from __future__ import annotations
@@ -31,7 +32,11 @@ def serve_item_cf(
 ) -> RunningJob:
     """Answer each request with its collaborative-filtering ``rule`` and ``prediction``."""
     matrix = RatingMatrix.of(ratings)
-    return _serve(requests, lambda batch: predict_item_cf(matrix, batch), CF_PREDICTIONS, folder, interval)
+
+    def predict(batch: DataFrame) -> DataFrame:
+        return predict_item_cf(matrix.around(batch), batch)
+
+    return _serve(requests, predict, CF_PREDICTIONS, folder, interval)
 
 
 def serve_hybrid(
@@ -59,7 +64,7 @@ def serve_hybrid(
     model, matrix = concurrently(spark, load_or_train, lambda: RatingMatrix.of(ratings))
 
     def predict(batch: DataFrame) -> DataFrame:
-        return predict_hybrid(matrix, model, features, batch)
+        return predict_hybrid(matrix.around(batch), model, features.around(batch), batch)
 
     return _serve(requests, predict, HYBRID_PREDICTIONS, folder, interval)
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starweave.functions.validity import has_ids
 from starweave.operators.minhash import extend_sketches, lsh_similar_sets, sketch_sets
-from starweave.operators.sets import SIMILAR_FROM, name_pair, pairs_touching
+from starweave.operators.sets import SIMILAR_FROM, name_pair, pairs_touching, rater_rows
 from starweave.schemas import BUSINESS_PAIR, SIMILAR_ITEMS
 from starweave.sources.versioned import AppendTable, KeyedTable
 from starweave.streaming.runner import RunningJob, for_each_batch
@@ -29,14 +28,14 @@ def track_similar_items(
     pairs = KeyedTable(spark, f"{folder}/similar-items", SIMILAR_ITEMS, BUSINESS_PAIR)
 
     def add(batch: DataFrame, number: int) -> None:
-        unseen = batch.distinct().join(raters.read(number - 1), ["id", "member"], "left_anti")
-        raters.append(unseen, number)
+        known = restrict(raters.read(number - 1), batch, batch.columns)
+        raters.append(batch.distinct().join(known, batch.columns, "left_anti"), number)
         added = raters.added_in(number)
-        sketches.merge(extend_sketches(sketch_sets(added), sketches.read(number - 1)), version=number)
+        earlier = restrict(sketches.read(number - 1), added, "id")
+        sketches.merge(extend_sketches(sketch_sets(added), earlier), version=number)
         grown = added.select("id").distinct()
         found = lsh_similar_sets(raters.read(), threshold, sketches=sketches.read(), touching=grown)
         stale = pairs_touching(pairs.read(), BUSINESS_PAIR, grown)
         pairs.revise(stale, name_pair(found, "business_id"), number)
 
-    members = ratings.where(has_ids()).select("business_id", "user_id").toDF("id", "member")
-    return RunningJob([for_each_batch(members, add, pairs.path, interval)], pairs.read)
+    return RunningJob([for_each_batch(rater_rows(ratings), add, pairs.path, interval)], pairs.read)

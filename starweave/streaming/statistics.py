@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.numbers import is_finite
 from starweave.functions.validity import is_valid_rating
-from starweave.operators.skew import top_k
+from starweave.operators.skew import restrict, top_k
 from starweave.operators.stats import POPULAR_ABOVE
 from starweave.sources.versioned import KeyedTable
 from starweave.streaming.runner import RunningJob, for_each_batch, mirror
@@ -34,7 +34,8 @@ def track_item_stats(
     def add(batch: DataFrame, number: int) -> None:
         sums = {"n_ratings": F.count("*"), "total": F.sum(stars), "squares": F.sum(stars * stars)}
         earliest = top_k(batch, "business_id", ["rating_id"], needed).groupBy("business_id")
-        stored = table.read().select("business_id", F.struct(*sums, "first_ids").alias("old"))
+        old = F.struct(*sums, "first_ids").alias("old")
+        stored = restrict(table.read(), batch, "business_id").select("business_id", old)
         both = (
             batch.groupBy("business_id")
             .agg(*[value.alias(name) for name, value in sums.items()])
