@@ -33,7 +33,7 @@ def similar_items(ratings: DataFrame, threshold: float = SIMILAR_FROM) -> DataFr
 
 
 def predict_item_cf(ratings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's ``prediction`` by item-based collaborative filtering, and the ``rule`` used."""
+    """Each request's ``prediction`` by item-based collaborative filtering, and its ``rule``."""
     return item_cf.predict_item_cf(RatingMatrix.of(_usable(ratings)), requests.where(has_ids()))
 
 
@@ -66,8 +66,8 @@ def predict_hybrid(
 
     ``accounts`` has ``average_stars`` for each distinct ``user_id``.
     """
-    answerable = requests.where(has_ids())
-    _, blended = fit_and_predict_hybrid(_usable(ratings), accounts, businesses, answerable, settings)
+    ratings, requests = _usable(ratings), requests.where(has_ids())
+    _, blended = fit_and_predict_hybrid(ratings, accounts, businesses, requests, settings)
     return blended
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def every_combination(**settings: Iterable[int]) -> Column:
-    """A generator that repeats a row once per combination of settings, as columns of those names."""
+    """A generator that repeats a row per combination of settings, as columns of those names."""
     rows = [
         F.struct(*[F.lit(value).alias(name) for name, value in zip(settings, values)])
         for values in product(*settings.values())

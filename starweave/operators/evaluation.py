@@ -1,28 +1,21 @@
-"""Held-out error of the predictors, and searches over their settings."""
+"""How well the predictors and recommendation lists do on ratings that they have not seen."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starweave.functions.literals import every_combination, small_table
+from starweave.functions.literals import every_combination
 from starweave.functions.numbers import denoised
-from starweave.functions.scores import blend, is_blended, rmse
-from starweave.operators.boosting import (
-    RatingModel,
-    TrainingSet,
-    TreeSettings,
-    fit_rating_model,
-    score_rating_model,
-)
+from starweave.functions.scores import rmse
+from starweave.operators.boosting import fit_rating_model, score_rating_model
 from starweave.operators.changes import rating_events, request_events, with_outcomes
 from starweave.operators.features import FeatureTables
 from starweave.operators.hybrid import fit_and_predict_hybrid
-from starweave.operators.item_cf import Rule, apply_fallbacks, gather_evidence, predict_item_cf
+from starweave.operators.item_cf import Rule, predict_item_cf
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.pearson import top_item_neighbours
 from starweave.operators.recommend import recommend_top_items
@@ -108,23 +101,7 @@ def cross_validate_item_cf(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
     )
 
 
-def tune_item_cf(
-    split: Split,
-    popular_above: Sequence[int] = (5, 20, 100, 1000),
-    min_neighbours: Sequence[int] = (1, 2, 5),
-) -> DataFrame:
-    """The error of every combination of settings. Neighbours are found once, for the widest."""
-    matrix = RatingMatrix.of(split.training)
-    evidence = gather_evidence(matrix, split.held_out.select(*PAIR, "stars"), max(popular_above))
-    settings = {"popular_above": popular_above, "min_neighbours": min_neighbours}
-    trials = evidence.select("*", every_combination(**settings))
-    answered = apply_fallbacks(trials, F.col("popular_above"), F.col("min_neighbours"))
-    return _per_setting(answered, settings).agg(
-        F.count("stars").alias("n_ratings"), _n_weighted(), rmse("prediction").alias("rmse")
-    )
-
-
-def _per_setting(trials: DataFrame, settings: dict[str, Sequence[int]]):
+def per_setting(trials: DataFrame, settings: Mapping[str, Sequence[int]]) -> GroupedData:
     """Group trials by their settings, with an all-null row so that every setting has a group."""
     blanks = trials.sparkSession.range(1, numPartitions=1).select(every_combination(**settings))
     return trials.unionByName(blanks, allowMissingColumns=True).groupBy(*settings)
@@ -149,7 +126,7 @@ def evaluate_recommendations(split: Split, lengths: Sequence[int] = (1, 5, 10))
         )
     )
     users, n_hits = F.lit(n_users).cast("bigint"), F.zeroifnull(F.sum("n_hits"))
-    return _per_setting(listed, {"k": lengths}).agg(
+    return per_setting(listed, {"k": lengths}).agg(
         users.alias("n_users"),
         n_hits.alias("n_hits"),
         F.try_divide(n_hits, users).alias("hit_rate"),
@@ -176,12 +153,6 @@ def daily_prediction_error(
     )
 
 
-def _held_out_hybrid(split: Split, accounts: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Held-out ratings with ``train_mean``, ``cf_score``, ``model_score`` and their blend."""
-    model, blended = fit_and_predict_hybrid(split.training, accounts, businesses, split.held_out)
-    return blended.withColumn("train_mean", F.lit(model.fill_mean))
-
-
 def compare_predictors(
     split: Split, reviews: DataFrame, accounts: DataFrame, businesses: DataFrame
 ) -> DataFrame:
@@ -193,8 +164,10 @@ def compare_predictors(
         scored = score_rating_model(model, features, split.held_out, "reviews_score")
         return scored.select("rating_id", "reviews_score")
 
-    hybrid, reviews_scores = concurrently(
-        split.training.sparkSession, lambda: _held_out_hybrid(split, accounts, businesses), by_reviews
+    (hybrid_model, hybrid), reviews_scores = concurrently(
+        split.training.sparkSession,
+        lambda: fit_and_predict_hybrid(split.training, accounts, businesses, split.held_out),
+        by_reviews,
     )
     popularity = item_stats(split.training).select("business_id", "is_popular")
     own_segment = F.when(F.col("is_popular"), "popular").otherwise("niche")
@@ -204,82 +177,10 @@ def compare_predictors(
         .groupBy("segment")
         .agg(
             F.count("*").alias("n_ratings"),
-            rmse("train_mean").alias("rmse_mean"),
+            rmse(F.lit(hybrid_model.fill_mean)).alias("rmse_mean"),
             rmse("cf_score").alias("rmse_cf"),
             rmse("model_score").alias("rmse_profiles"),
             rmse("reviews_score").alias("rmse_reviews"),
             rmse("prediction").alias("rmse_hybrid"),
         )
     )
-
-
-def tune_blend(
-    split: Split,
-    accounts: DataFrame,
-    businesses: DataFrame,
-    cf_percent: Sequence[int] = (0, 15, 50, 100),
-    gap_tenths: Sequence[int] = (3, 6, 12),
-) -> DataFrame:
-    """The hybrid's error for every collaborative share and gate width, and which ``is_best``."""
-    settings = {"cf_percent": cf_percent, "gap_tenths": gap_tenths}
-    trials = _held_out_hybrid(split, accounts, businesses).select("*", every_combination(**settings))
-    cf, model, gap = F.col("cf_score"), F.col("model_score"), F.col("gap_tenths") / 10
-    report = _per_setting(trials, settings).agg(
-        F.count("stars").alias("n_ratings"),
-        rmse(cf).alias("rmse_cf"),
-        F.count_if(is_blended(cf, model, gap)).alias("n_blended"),
-        rmse(blend(cf, model, F.col("cf_percent") / 100, gap)).alias("rmse"),
-    )
-    return _mark_best(report, "rmse", *settings)
-
-
-def tune_rating_model(
-    split: Split,
-    features: FeatureTables,
-    depths: Sequence[int] = (3, 6),
-    tree_counts: Sequence[int] = (10, 30),
-    settings: TreeSettings = TreeSettings(),
-) -> DataFrame:
-    """The model's error for every depth and tree count, and which ``is_best``.
-
-    A smaller ensemble is the start of a larger one, so one model per depth is trained.
-    """
-    spark = split.training.sparkSession
-    training, held_out = concurrently(
-        spark,
-        lambda: TrainingSet.of(features.attach(split.training)),
-        lambda: None if split.held_out.isEmpty() else TrainingSet.of(features.attach(split.held_out)),
-    )
-
-    def trials(depth: int) -> list[tuple]:
-        model = RatingModel.fit(training, replace(settings, max_depth=depth, n_trees=max(tree_counts)))
-        on_training = model.errors_by_tree(training)
-        on_held_out = held_out and model.errors_by_tree(held_out)
-        return [
-            (
-                depth,
-                n_trees,
-                training.n_rows,
-                held_out.n_rows if held_out else 0,
-                held_out and math.sqrt(held_out.variance + (held_out.mean - training.mean) ** 2),
-                math.sqrt(on_training[n_trees - 1]),
-                held_out and math.sqrt(on_held_out[n_trees - 1]),
-            )
-            for n_trees in tree_counts
-        ]
-
-    per_depth = concurrently(spark, *[lambda depth=depth: trials(depth) for depth in depths])
-    report = small_table(
-        spark,
-        [row for rows in per_depth for row in rows],
-        "max_depth int, n_trees int, n_train bigint, n_held_out bigint, "
-        "rmse_mean double, rmse_train double, rmse_held_out double",
-    )
-    return _mark_best(report, "rmse_held_out", "max_depth", "n_trees")
-
-
-def _mark_best(report: DataFrame, *order: str) -> DataFrame:
-    """Add ``is_best`` to a report that has one row per setting: true for the first in ``order``."""
-    entry = F.struct(F.struct(*order).alias("merit"), F.struct(*report.columns).alias("row"))
-    ranked = report.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return ranked.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") == 0).alias("is_best"))

@@ -26,7 +26,8 @@ def feature_importance(model: RatingModel, training: TrainingSet) -> DataFrame:
 
 def typical_features(rows: DataFrame) -> dict[str, float]:
     """The approximate median of each feature."""
-    return rows.agg(*[F.percentile_approx(name, 0.5).alias(name) for name in FEATURES]).first().asDict()
+    medians = [F.percentile_approx(name, 0.5).alias(name) for name in FEATURES]
+    return rows.agg(*medians).first().asDict()
 
 
 def explain_predictions(
@@ -39,30 +40,34 @@ def explain_predictions(
     its actual value, averaged over every order of switching the four. The 16 mixtures are scored
     once per distinct combination of features. ``rows`` is read twice.
     """
-    n = len(FEATURES)
+    mixtures = [
+        _mixture(actual, baseline)
+        for size in range(len(FEATURES) + 1)
+        for actual in combinations(FEATURES, size)
+    ]
+    cases = rows.select(*FEATURES).distinct()
+    mixed = cases.select(F.struct(*FEATURES).alias("actual"), F.inline(F.array(*mixtures)))
 
-    def mixture(actual: tuple[str, ...]) -> Column:
-        def share(name: str) -> float:
-            if name in actual:
-                return 1 / (n * comb(n - 1, len(actual) - 1))
-            return -1 / (n * comb(n - 1, len(actual)))
+    output, n_actual = F.col("output"), F.col("n_actual")
+    parts = {"base_value": F.max(F.when(n_actual == 0, output))}
+    for index, name in enumerate(FEATURES):
+        parts[f"{name}_contribution"] = F.sum(output * F.get("shares", index))
+    parts["prediction"] = F.max(F.when(n_actual == len(FEATURES), output))
+    explained = (
+        model.score(mixed, "output")
+        .groupBy(*[F.col(f"actual.{name}").alias(name) for name in FEATURES])
+        .agg(*[part.alias(name) for name, part in parts.items()])
+    )
+    return lookup(rows, explained, FEATURES).select(*rows.columns, *parts)
 
-        return F.struct(
-            *[(F.col(f) if f in actual else F.lit(baseline[f])).cast("double").alias(f) for f in FEATURES],
-            F.lit([share(name) for name in FEATURES]).alias("shares"),
-            F.lit(len(actual)).alias("n_actual"),
-        )
 
-    mixtures = [mixture(actual) for size in range(n + 1) for actual in combinations(FEATURES, size)]
-    cases = rows.select(*FEATURES).distinct()
-    mixed = cases.select(F.struct(*FEATURES).alias("case"), F.inline(F.array(*mixtures)))
-    output = F.col("output")
-    parts = model.score(mixed, "output").groupBy(*[F.col("case")[f].alias(f) for f in FEATURES]).agg(
-        F.max(F.when(F.col("n_actual") == 0, output)).alias("base_value"),
-        *[
-            F.sum(output * F.get("shares", index)).alias(f"{name}_contribution")
-            for index, name in enumerate(FEATURES)
-        ],
-        F.max(F.when(F.col("n_actual") == n, output)).alias("prediction"),
-    )
-    return lookup(rows, parts, FEATURES).select(*rows.columns, *parts.columns[n:])
+def _mixture(actual: tuple[str, ...], baseline: dict[str, float]) -> Column:
+    """Features of which only some are ``actual``, and this case's share in each contribution."""
+    n = len(FEATURES)
+    values, shares = [], []
+    for name in FEATURES:
+        value = F.col(name) if name in actual else F.lit(baseline[name])
+        values.append(value.cast("double").alias(name))
+        n_other_actual = len(set(actual) - {name})
+        shares.append((1 if name in actual else -1) / (n * comb(n - 1, n_other_actual)))
+    return F.struct(*values, F.lit(shares).alias("shares"), F.lit(len(actual)).alias("n_actual"))

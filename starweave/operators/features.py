@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numbers import is_finite
@@ -96,7 +97,7 @@ class FeatureTables:
         joined = lookup(rows, self.users, "user_id", "left", hot)
         joined = lookup(joined, self.businesses, "business_id", "left", hot)
 
-        def stand_in(name: str):
+        def stand_in(name: str) -> Column:
             if on_missing == "error":
                 return F.raise_error(F.format_string(f"no {name} for (%s, %s)", *PAIR))
             return F.lit(self.fill_mean if name in AVERAGES else 0)
@@ -117,7 +118,7 @@ def audit_missing_features(
     accounts: DataFrame,
     businesses: DataFrame,
 ) -> DataFrame:
-    """Each ``id`` whose features would be filled in: per ``source`` and ``problem``, its ``n_rows``.
+    """Each ``id`` whose features would be filled in, with its ``n_rows`` per source and problem.
 
     All five tables are counted per id in one aggregation, so nothing is joined.
     """
@@ -134,10 +135,9 @@ def audit_missing_features(
     }
     needs = {"ratings": "user", "reviews": "user", "account": "user", "listing": "business"}
 
-    first, *rest = (rows.withColumn("table", F.lit(name)) for name, rows in tables.items())
-    for rows in rest:
-        first = first.unionByName(rows)
-    counts = first.groupBy("kind", "id").agg(
+    tagged = [rows.withColumn("table", F.lit(name)) for name, rows in tables.items()]
+    every_mention = reduce(lambda first, second: first.unionByName(second), tagged)
+    counts = every_mention.groupBy("kind", "id").agg(
         *[F.count_if(F.col("table") == name).alias(name) for name in tables]
     )
     problems = [

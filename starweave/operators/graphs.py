@@ -9,68 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.numbering import Encoded
-from starweave.operators.sets import SIMILAR_FROM, collapse_copies, side
 from starweave.operators.skew import find_hot_keys, lookup
 from starweave.operators.stats import ids_by_kind
-from starweave.operators.threshold_join import similar_sets
 from starweave.schemas import PAIR
 from starweave.session import concurrently
-from starweave.sources.scratch import materialize
+from starweave.sources.scratch import RollingTable, materialize
 
 # Steps within one query share their shuffles of the graph; a scratch table ends the lineage.
 STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``id`` in the links ``id_1``, ``id_2`` with a ``label``, one id of its component.
-
-    Each step merges every node into the neighbour with the least hash, under a fresh hash. That
-    removes a constant share of the nodes however the graph is shaped, so even long chains take
-    logarithmically many steps (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
-    """
-    links = materialize(links.select("id_1", "id_2"), "links")
-    merges = []
-    while not merges or not links.isEmpty():
-        first, second = (F.xxhash64(end, F.lit(len(merges))) for end in ("id_1", "id_2"))
-        choices = links.select(
-            F.explode(F.array("id_1", "id_2")).alias("id"),
-            F.when(first <= second, F.col("id_1")).otherwise(F.col("id_2")).alias("label"),
-            F.least(first, second).alias("draw"),
-        )
-        merge = materialize(choices.groupBy("id").agg(F.min_by("label", "draw").alias("label")), "merges")
-        merges.append(merge)
-        ends = lookup(lookup(links, side(merge, 1), "id_1"), side(merge, 2), "id_2")
-        remaining = ends.where("label_1 != label_2").select(
-            F.least("label_1", "label_2").alias("id_1"), F.greatest("label_1", "label_2").alias("id_2")
-        )
-        links = materialize(remaining.distinct(), "links")
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = lookup(merge, labels.toDF("label", "final"), "label", "left")
-        labels = followed.select("id", F.coalesce("final", "label").alias("label"))
-    return labels
-
-
-def similar_set_clusters(members: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
-    """Group sets joined by chains of similar sets: ``id``, ``cluster_id`` and ``cluster_size``.
-
-    A cluster is named after its smallest id. Identical sets are merged first, so a large group
-    of copies is never paired up.
-    """
-    distinct, groups = collapse_copies(members)
-    components = connected_components(similar_sets(distinct, threshold))
-    labelled = lookup(groups, components.toDF("representative", "label"), "representative", "left")
-    labelled = materialize(
-        labelled.select("id", F.coalesce("label", "representative").alias("label")), "labels"
-    )
-    clusters = labelled.groupBy("label").agg(
-        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return lookup(labelled, clusters, "label").drop("label")
-
-
 def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     """The largest part of the matrix in which everyone has ``min_degree`` partners.
 
@@ -78,22 +26,25 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     once. Each step removes the members that fell short and lowers only their partners' degrees.
     """
     pairs = materialize(ratings.select(*PAIR).distinct(), "pairs")
+    state, frontier = RollingTable("degrees"), RollingTable("leaving")
     degrees = ids_by_kind(pairs).groupBy("kind", "id").agg(F.count("*").alias("degree"))
     nodes, hot = concurrently(
-        ratings.sparkSession, lambda: materialize(degrees, "degrees"), lambda: find_hot_keys(pairs, *PAIR)
+        ratings.sparkSession, lambda: state.write(degrees), lambda: find_hot_keys(pairs, *PAIR)
     )
-    is_user, is_short = F.col("kind") == "user", F.col("degree") < min_degree
-    while not (leaving := nodes.where(is_short)).isEmpty():
-        gone = leaving.select("id", F.col("kind").alias("leaving_kind"))
-        broken = lookup(ids_by_kind(pairs, *PAIR), gone, "id", hot=hot).where("kind = leaving_kind")
-        losses = broken.select(
-            F.when(is_user, "business").otherwise("user").alias("kind"),
-            F.when(is_user, F.col("business_id")).otherwise(F.col("user_id")).alias("id"),
-            F.lit(-1).alias("degree"),
+    is_short = F.col("degree") < min_degree
+    while not nodes.where(is_short).isEmpty():
+        # Once written, few leavers are known to be few, and the pairs are scanned, not shuffled.
+        leaving = frontier.write(nodes.where(is_short).selectExpr("id", "kind AS leaving_kind"))
+        broken = lookup(ids_by_kind(pairs, *PAIR), leaving, "id", hot=hot)
+        losses = broken.where("kind = leaving_kind").selectExpr(
+            "if(kind = 'user', 'business', 'user') AS kind",
+            "if(kind = 'user', business_id, user_id) AS id",
+            "-1 AS degree",
         )
+        updates = nodes.where(~is_short).unionByName(losses)
+        degrees = updates.groupBy("kind", "id").agg(F.sum("degree").alias("degree"))
         # Members that left earlier only collect losses, so they never have a positive degree.
-        updated = nodes.where(~is_short).unionByName(losses).groupBy("kind", "id")
-        nodes = materialize(updated.agg(F.sum("degree").alias("degree")).where("degree > 0"), "degrees")
+        nodes = state.write(degrees.where("degree > 0"))
     return nodes
 
 

@@ -27,7 +27,7 @@ class RatingMatrix:
     """
 
     cells: DataFrame
-    """``user_id``, ``business_id``, ``n_ratings``, and the last one's ``stars``, also in ``ticks``."""
+    """``user_id``, ``business_id``, ``n_ratings``, and the last ``stars``, also as ``ticks``."""
     users: DataFrame
     """``user_id``, ``user_mean`` and ``degree``, the number of distinct businesses rated."""
     items: DataFrame
@@ -74,8 +74,10 @@ class RatingMatrix:
         people = materialize(raters.select("user_id").union(requests.select("user_id")), "people")
         cells = materialize(restrict(self.cells, people, "user_id", self.hot), "cells")
         named = cells.select("business_id").union(requested.select("business_id"))
-        users, items = restrict(self.users, people, "user_id"), restrict(self.items, named, "business_id")
-        return RatingMatrix(cells, users, items, self.hot, scratch_path(cells.sparkSession, "matrix"))
+        users = restrict(self.users, people, "user_id")
+        items = restrict(self.items, named, "business_id")
+        folder = scratch_path(cells.sparkSession, "matrix")
+        return RatingMatrix(cells, users, items, self.hot, folder)
 
     @cached_property
     def histories(self) -> DataFrame:

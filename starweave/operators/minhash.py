@@ -129,7 +129,9 @@ def compare_band_widths(
     width. Identical sets are counted by arithmetic rather than paired.
     """
     signatures, (distinct, groups) = concurrently(
-        members.sparkSession, lambda: minhash_signatures(members), lambda: collapse_copies(members)
+        members.sparkSession,
+        lambda: minhash_signatures(members),
+        lambda: collapse_copies(members, find_hot_keys(members, "id")),
     )
     copies = groups.groupBy(F.col("representative").alias("id")).agg(F.count("*").alias("copies"))
     signatures, similar = concurrently(
@@ -216,7 +218,8 @@ def lsh_similar_sets(
         "id", "size", "bitmap", "touched", F.xxhash64("band", "hashes").alias("bucket")
     )
     if touching is not None:
-        entries = materialize(restrict(entries, entries.where("touched"), "bucket"), "buckets")
+        visited = materialize(entries.where("touched").select("bucket"), "touched-buckets")
+        entries = materialize(restrict(entries, visited, "bucket"), "buckets")
 
     def pair_up(rows: DataFrame) -> DataFrame:
         candidates = side(rows, 1, "bucket").join(side(rows, 2, "bucket"), "bucket")

@@ -13,8 +13,8 @@ from starweave.functions.numbers import denoised
 from starweave.operators.intersection import shared_members, with_sizes
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import Measure, top_partners
-from starweave.operators.sets import mark_touched, side
-from starweave.operators.skew import restrict, tiled_join
+from starweave.operators.sets import join_on_members, mark_touched
+from starweave.operators.skew import restrict
 from starweave.sources.scratch import materialize
 
 ITEM_PAIR = ("business_id", "other_id")
@@ -30,7 +30,7 @@ def pearson_weights(matrix: RatingMatrix, item_pairs: DataFrame | None = None) -
     """
     vectors = matrix.deviations
     if item_pairs is None:
-        return _weigh(_meetings(vectors, vectors).where("id_1 < id_2"))
+        return _weigh(join_on_members(vectors, vectors).where("id_1 < id_2"))
     wanted = item_pairs.select(*ITEM_PAIR).distinct()
     weights = _weigh(shared_members(with_sizes(wanted.toDF("id_1", "id_2"), vectors), vectors))
     return wanted.join(weights, list(ITEM_PAIR), "left").fillna(0, ["n_common", "weight"])
@@ -40,14 +40,14 @@ def weights_around(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
     """The weight from each of some businesses to every other that shares a rater."""
     chosen = businesses.select(F.col("business_id").alias("id"))
     vectors = restrict(matrix.deviations, chosen, "id", matrix.hot)
-    return _weigh(_meetings(vectors, matrix.deviations).where("id_1 != id_2"))
+    return _weigh(join_on_members(vectors, matrix.deviations).where("id_1 != id_2"))
 
 
 def weights_touching(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
     """The rows of :func:`pearson_weights` that involve one of some distinct businesses."""
     chosen = businesses.select(F.col("business_id").alias("id"))
     vectors = materialize(mark_touched(matrix.deviations, chosen, matrix.hot), "deviations")
-    once = _meetings(vectors.where("touched"), vectors).where("id_1 < id_2 OR NOT touched_2")
+    once = join_on_members(vectors.where("touched"), vectors).where("id_1 < id_2 OR NOT touched_2")
     ends = ("id_1", "id_2")
     return _weigh(once.withColumns({"id_1": F.least(*ends), "id_2": F.greatest(*ends)}))
 
@@ -71,12 +71,8 @@ def top_item_neighbours(
     )
 
 
-def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    return tiled_join(side(left, 1, "member"), side(right, 2, "member"), "member")
-
-
 def _weigh(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(F.col("id_1").alias("business_id"), F.col("id_2").alias("other_id")).agg(
-        F.count("*").alias("n_common"),
-        pearson_weight("value_1", "value_2").alias("weight"),
+    weights = meetings.groupBy("id_1", "id_2").agg(
+        F.count("*"), pearson_weight("value_1", "value_2")
     )
+    return weights.toDF(*ITEM_PAIR, "n_common", "weight")

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import fingerprint
 from starweave.functions.validity import has_ids
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup
+from starweave.operators.skew import HotKeys, lookup, tiled_join
 from starweave.sources.scratch import materialize
 
 # Two sets are similar from this Jaccard similarity on, inclusive.
@@ -41,12 +41,23 @@ def side(rows: DataFrame, number: int, *shared: str) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"{name}_{number}" for name in rows.columns])
 
 
+def join_on_members(left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
+    """A row per set of ``left``, set of ``right`` and member of both.
+
+    A member yields the product of its frequencies in rows, spread over tasks by tiles.
+    """
+    keys = ("member", *also_on)
+    return tiled_join(side(left, 1, *keys), side(right, 2, *keys), keys)
+
+
 def name_pair(pairs: DataFrame, id_name: str) -> DataFrame:
     """Name a pair's id columns after what they hold, such as ``business_id_1``."""
     return pairs.withColumnsRenamed({"id_1": f"{id_name}_1", "id_2": f"{id_name}_2"})
 
 
-def mark_touched(rows: DataFrame, touching: DataFrame | None, hot: HotKeys = HotKeys()) -> DataFrame:
+def mark_touched(
+    rows: DataFrame, touching: DataFrame | None, hot: HotKeys = HotKeys()
+) -> DataFrame:
     """Add ``touched``: whether the row's ``id`` is in ``touching``; all are if that is None."""
     if touching is None:
         return rows.withColumn("touched", F.lit(True))
@@ -55,7 +66,7 @@ def mark_touched(rows: DataFrame, touching: DataFrame | None, hot: HotKeys = Hot
 
 
 def pairs_touching(pairs: DataFrame, ends: Sequence[str], touching: DataFrame) -> DataFrame:
-    """The pairs that have one of the distinct ``id`` values of ``touching`` in a column of ``ends``."""
+    """The pairs that have one of ``touching``'s distinct ids in any of the columns ``ends``."""
     marked = pairs
     for end in ends:
         flags = touching.select(F.col("id").alias(end), F.lit(True).alias(f"_{end}_touched"))
@@ -68,7 +79,7 @@ def filter_similar(pairs: DataFrame, threshold: float = SIMILAR_FROM) -> DataFra
     return pairs.where(F.col("similarity") >= threshold)
 
 
-def collapse_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def collapse_copies(members: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Let the smallest id stand for each group of identical sets.
 
     Returns the members of those representatives, and every ``id`` with its ``representative``.
@@ -77,4 +88,4 @@ def collapse_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = digests.groupBy("digest").agg(F.min("id").alias("representative"))
     groups = materialize(lookup(digests, firsts, "digest").drop("digest"), "copies")
     surplus = groups.where(F.col("id") != F.col("representative")).select("id")
-    return lookup(members, surplus, "id", "left_anti", find_hot_keys(members, "id")), groups
+    return lookup(members, surplus, "id", "left_anti", hot), groups

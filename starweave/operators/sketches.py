@@ -46,40 +46,39 @@ def monthly_audience(reviews: DataFrame, log2_registers: int = 14) -> DataFrame:
 def feature_quantiles(
     rows: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Per ``feature`` and ``pct``, a ``value`` it takes whose rank is off by at most ``rank_error``."""
+    """Per ``feature`` and ``pct``, a ``value`` whose rank is off by at most ``rank_error``."""
     fractions = [pct / 100 for pct in percentiles]
     accuracy = math.ceil(1 / rank_error)
-    summary = rows.agg(
-        F.count("*").alias("n_rows"),
-        *[F.percentile_approx(F.col(f).cast("double"), fractions, accuracy).alias(f) for f in FEATURES],
-    )
+    quantiles = [
+        F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias(name)
+        for name in FEATURES
+    ]
     return (
-        summary.unpivot("n_rows", list(FEATURES), "feature", "values")
+        rows.agg(F.count("*").alias("n_rows"), *quantiles)
+        .unpivot("n_rows", list(FEATURES), "feature", "values")
         .select("feature", "n_rows", F.posexplode("values").alias("index", "value"))
         .select("feature", F.get(F.lit(list(percentiles)), "index").alias("pct"), "n_rows", "value")
     )
 
 
 def heavy_keys(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """Users and businesses that dominate ``rows``: ``kind``, ``id``, ``n_total``, estimated ``n_rows``.
+    """The ids that dominate ``rows``: ``kind``, ``id``, exact ``n_total`` and estimated ``n_rows``.
 
     Every id with ``min_share`` of its kind's rows is reported, and none with under half of that.
     The frequent-items sketch is sized to err by less than a quarter of ``min_share``.
     """
     tracked, reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    partial = (
+    sketch = F.expr(f"approx_top_k_accumulate(id, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    return (
         ids_by_kind(rows)
         .where(F.col("id").isNotNull())
         .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("kind", "group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("sketch"))
-    )
-    merged = partial.groupBy("kind").agg(
-        F.sum("n").alias("n_total"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
-    )
-    return (
-        merged.select("kind", "n_total", F.inline("top").alias("id", "n_rows"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .groupBy("kind")
+        .agg(F.sum("n").alias("n_total"), top.alias("top"))
+        .select("kind", "n_total", F.inline("top").alias("id", "n_rows"))
         .where(F.col("n_rows") >= 0.75 * min_share * F.col("n_total"))
         .select("kind", "id", "n_total", "n_rows")
     )

@@ -176,13 +176,11 @@ def running_sum(
 
     if not hot:
         return rows.withColumn(name, within(group))
+    keys = (group, "_stretch")
     cut = rows.withColumn("_stretch", F.when(hot.match(group), stretch))
-    earlier = Window.partitionBy(group).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        cut.where(hot.match(group))
-        .groupBy(group, "_stretch")
-        .agg(F.sum(value).alias("_total"))
-        .select(group, "_stretch", F.sum("_total").over(earlier).alias("_offset"))
-    )
-    summed = lookup(cut.withColumn(name, within(group, "_stretch")), offsets, [group, "_stretch"], "left")
-    return summed.select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
+    in_order = Window.partitionBy(group).orderBy("_stretch")
+    offset = F.sum("_total").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    totals = cut.where(hot.match(group)).groupBy(*keys).agg(F.sum(value).alias("_total"))
+    offsets = totals.select(*keys, offset.alias("_offset"))
+    summed = lookup(cut.withColumn(name, within(*keys)), offsets, keys, "left")
+    return summed.select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))

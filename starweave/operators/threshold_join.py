@@ -15,15 +15,8 @@ from pyspark.sql import functions as F
 from starweave.functions.hashing import parity_bitmap
 from starweave.functions.numbers import denoised
 from starweave.operators.intersection import jaccard_scores, shared_members
-from starweave.operators.sets import SIMILAR_FROM, filter_similar, mark_touched, side
-from starweave.operators.skew import (
-    HotKeys,
-    find_hot_keys,
-    lookup,
-    restrict,
-    running_sum,
-    tiled_join,
-)
+from starweave.operators.sets import SIMILAR_FROM, filter_similar, join_on_members, mark_touched
+from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict, running_sum
 from starweave.sources.scratch import materialize
 
 
@@ -34,8 +27,8 @@ def _loosened(threshold: float) -> float:
     return threshold * (1 - 1e-9)
 
 
-def could_be_similar(threshold: float) -> Column:
-    """Rule out a pair by its ``size`` and ``bitmap`` columns alone; a similar pair always passes."""
+def _could_be_similar(threshold: float) -> Column:
+    """Rule out a pair by its sizes and bitmaps alone; a similar pair always passes."""
     bound = _loosened(threshold)
     size_1, size_2 = F.col("size_1"), F.col("size_2")
     differing = F.bit_count(F.col("bitmap_1").bitwiseXOR(F.col("bitmap_2")))
@@ -47,7 +40,7 @@ def could_be_similar(threshold: float) -> Column:
 def verify(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Score candidates exactly and keep the similar ones. A pair may repeat, but not reversed."""
     plausible = candidates.where(
-        (F.col("touched_1") | F.col("touched_2")) & could_be_similar(threshold)
+        (F.col("touched_1") | F.col("touched_2")) & _could_be_similar(threshold)
     )
     distinct = plausible.select("id_1", "size_1", "id_2", "size_2").distinct()
     return filter_similar(jaccard_scores(distinct, members), threshold).select(
@@ -69,25 +62,42 @@ def similar_sets(
     Sets with fewer than ``min_size`` members take no part. With ``touching``, a table of distinct
     ids, only pairs that involve one of them are sought, among the sets close enough to qualify.
     """
-    bound = _loosened(threshold)
     hot = find_hot_keys(members, "id", "member")
     if touching is not None:
-        members = _within_reach(members, touching, bound, hot)
+        members = _within_reach(members, touching, _loosened(threshold), hot)
+    prefixes = set_prefixes(members, threshold, hot, min_size, touching)
+    return verify(prefix_candidates(prefixes, prefixes, threshold), members, threshold)
+
+
+def set_prefixes(
+    members: DataFrame,
+    threshold: float,
+    hot: HotKeys,
+    min_size: int = 1,
+    touching: DataFrame | None = None,
+) -> DataFrame:
+    """The rarest members of each set, one of which any similar set has too, as a scratch table."""
     sets = members.groupBy("id").agg(
         F.count("*").alias("size"), parity_bitmap("member").alias("bitmap")
     )
     sets = mark_touched(sets.where(F.col("size") >= min_size), touching)
     ranked = _with_remaining(lookup(members, sets, "id", hot=hot), members, F.lit(1), hot)
+    is_early = F.col("remaining") >= _loosened(threshold) * F.col("size")
+    return materialize(ranked.where(is_early), "prefixes")
+
 
-    remaining, size = F.col("remaining"), F.col("size")
-    prefixes = materialize(ranked.where(remaining >= bound * size), "prefixes")
+def prefix_candidates(
+    smaller: DataFrame, larger: DataFrame, threshold: float, *also_on: str
+) -> DataFrame:
+    """Pairs whose :func:`set_prefixes` meet early enough, with the smaller set first."""
+    bound = _loosened(threshold)
+    common_share = bound / (1 + bound)
+    needed = common_share * (F.col("size_1") + F.col("size_2"))
     # The smaller set of a pair must share more of itself, so its prefix is shorter still.
-    smaller = prefixes.where(remaining * (1 + bound) >= 2 * bound * size)
-    needed = (F.col("size_1") + F.col("size_2")) * (bound / (1 + bound))
-    candidates = tiled_join(side(smaller, 1, "member"), side(prefixes, 2, "member"), "member").where(
+    shortened = smaller.where(F.col("remaining") >= 2 * common_share * F.col("size"))
+    return join_on_members(shortened, larger, *also_on).where(
         (F.least("remaining_1", "remaining_2") >= needed) & _precedes("size")
     )
-    return verify(candidates, members, threshold)
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
@@ -110,7 +120,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> Data
 
     longer = unit.drop("value").where(F.col("remaining") >= bound * bound)
     shorter = longer.where(F.col("remaining") >= bound)
-    meetings = tiled_join(side(longer, 1, "member"), side(shorter, 2, "member"), "member").where(
+    meetings = join_on_members(longer, shorter).where(
         (F.col("remaining_1") * F.col("remaining_2") >= bound * bound) & _precedes("remaining")
     )
     in_order = F.col("id_1") < F.col("id_2")
@@ -150,7 +160,8 @@ def _within_reach(members: DataFrame, touching: DataFrame, bound: float, hot: Ho
     """Members of the touched sets, and of the sets that share enough with them to be similar."""
     touched = restrict(members, touching, "id", hot)
     sizes = touched.groupBy("id").agg(F.count("*").alias("size"))
-    reached = lookup(touched, sizes, "id", hot=hot).groupBy("member").agg(F.min("size").alias("met"))
+    smallest_met = F.min("size").alias("met")
+    reached = lookup(touched, sizes, "id", hot=hot).groupBy("member").agg(smallest_met)
     close = (
         lookup(members, reached, "member", "left", hot)
         .groupBy("id")

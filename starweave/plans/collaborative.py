@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.numbers import denoised
 from starweave.jobs.models import publish_neighbours
-from starweave.operators import evaluation, hybrid, item_cf, neighbours, pearson, recommend
+from starweave.operators import evaluation, hybrid, item_cf, neighbours, pearson, recommend, tuning
 from starweave.operators.evaluation import hold_out_last
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.stats import latest_ratings
@@ -32,7 +32,8 @@ def _with_open_pairs(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix,
 
 def known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the user's own last rating of that business, if there is one."""
-    known = item_cf.known_ratings(latest_ratings(load_ratings(spark, data_dir)), load_requests(spark, data_dir))
+    cells = latest_ratings(load_ratings(spark, data_dir))
+    known = item_cf.known_ratings(cells, load_requests(spark, data_dir))
     return known.select("request_id", *PAIR, "known_stars")
 
 
@@ -70,8 +71,8 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_top_k_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's prediction from the user's 20 strongest neighbours, popular or not."""
-    predicted = item_cf.predict_top_k_cf(load_matrix(spark, data_dir), load_requests(spark, data_dir))
-    return predicted.drop(*PAIR)
+    requests = load_requests(spark, data_dir)
+    return item_cf.predict_top_k_cf(load_matrix(spark, data_dir), requests).drop(*PAIR)
 
 
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +82,11 @@ def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: load_features(spark, data_dir),
         lambda: hybrid.with_cf_score(load_matrix(spark, data_dir), load_requests(spark, data_dir)),
     )
-    stand_in = (F.col("user_average") + F.col("business_average")) / 2
+    listed_mean = (F.col("user_average") + F.col("business_average")) / 2
     scores = features.attach(scored).select(
-        "request_id", denoised("cf_score").alias("cf_score"), denoised(stand_in).alias("model_score")
+        "request_id",
+        denoised("cf_score").alias("cf_score"),
+        denoised(listed_mean).alias("model_score"),
     )
     return hybrid.blend_predictions(scores)
 
@@ -117,7 +120,7 @@ def cross_validate_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of several popularity cut-offs and minimum neighbour counts."""
-    return evaluation.tune_item_cf(hold_out_last(load_ratings(spark, data_dir)))
+    return tuning.tune_item_cf(hold_out_last(load_ratings(spark, data_dir)))
 
 
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ of the Spark operators' pruning. That makes them a check on those, and fit for s
 
 from __future__ import annotations
 
+_DECIMAL = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+
 HAS_IDS = "user_id IS NOT NULL AND business_id IS NOT NULL"
 VALID_RATINGS = f"(SELECT * FROM ratings WHERE {HAS_IDS} AND isfinite(stars))"
 VALID_REQUESTS = f"(SELECT request_id, user_id, business_id FROM requests WHERE {HAS_IDS})"
@@ -103,7 +105,7 @@ def predictions(ratings: str, requests: str, popular_above: int = 20, fewest: st
 def finite_number(text: str) -> str:
     """The finite decimal number that a text expression spells, or null."""
     return f"""
-        CASE WHEN regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+        CASE WHEN regexp_full_match({text}, '{_DECIMAL}')
                   AND isfinite(try_cast({text} AS DOUBLE))
              THEN try_cast({text} AS DOUBLE) END"""
 

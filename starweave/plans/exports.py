@@ -36,7 +36,9 @@ def unpack(spark: SparkSession, data_dir: str, *tables: str) -> tuple[str, list[
     return folder, concurrently(spark, *restores)
 
 
-def _read(reader: Callable[..., DataFrame], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _read(
+    reader: Callable[..., DataFrame], spark: SparkSession, data_dir: str, table: str
+) -> DataFrame:
     folder, (path,) = unpack(spark, data_dir, table)
     return reader(spark, path, quarantine=f"{folder}/rejected")
 
@@ -110,4 +112,5 @@ def match_new_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: rater_sets(read_ratings(spark, data_dir)),
         lambda: rater_sets(load_table(spark, data_dir, "ratings")),
     )
-    return match_new_sets(arriving, stored).toDF("business_id", "n_raters", "match_id", "similarity")
+    matches = match_new_sets(arriving, stored)
+    return matches.toDF("business_id", "n_raters", "match_id", "similarity")

@@ -45,7 +45,8 @@ LATEST_USER_AVERAGES = f"""
 
 REVIEW_AUTHORS = f"SELECT user_id FROM {_json_fields('review_lines', 'user_id')}"
 
-USER_REVIEW_COUNTS = f"SELECT user_id, count(*) AS n_user_review FROM ({REVIEW_AUTHORS}) GROUP BY ALL"
+USER_REVIEW_COUNTS = f"""
+    SELECT user_id, count(*) AS n_user_review FROM ({REVIEW_AUTHORS}) GROUP BY ALL"""
 
 LINES_WITHOUT_HEADERS = "SELECT * FROM rating_lines WHERE line <> 'user_id,business_id,stars'"
 

@@ -28,7 +28,11 @@ MERGED_RATINGS = _upserted(
 )
 
 MERGED_BUSINESSES = _upserted(
-    "businesses", f"({LATEST_LISTINGS})", ["business_id"], ["stars", "review_count"], "business_name"
+    "businesses",
+    f"({LATEST_LISTINGS})",
+    ["business_id"],
+    ["stars", "review_count"],
+    "business_name",
 )
 
 MERGED_USER_ACCOUNTS = _upserted(

@@ -66,7 +66,8 @@ def load_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def load_features(spark: SparkSession, data_dir: str) -> FeatureTables:
     """Features from the stored profiles and all stored ratings."""
-    return FeatureTables.from_profiles(load_ratings(spark, data_dir), *load_profiles(spark, data_dir))
+    ratings = load_ratings(spark, data_dir)
+    return FeatureTables.from_profiles(ratings, *load_profiles(spark, data_dir))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:

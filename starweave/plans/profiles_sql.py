@@ -81,5 +81,6 @@ MISSING_FEATURES = f"""
         SELECT source, 'no_account', user_id
         FROM used ANTI JOIN (FROM user_accounts WHERE isfinite(average_stars)) USING (user_id)
         UNION ALL
-        SELECT source, 'no_listing', business_id FROM used ANTI JOIN {_LISTINGS} USING (business_id))
+        SELECT source, 'no_listing', business_id
+        FROM used ANTI JOIN {_LISTINGS} USING (business_id))
     GROUP BY ALL"""

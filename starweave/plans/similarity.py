@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.operators import graphs, minhash, sets
+from starweave.operators import clusters, graphs, minhash, sets
 from starweave.operators.nearest import top_similar_sets
 from starweave.operators.sets import history_sets, name_pair, rater_sets
 from starweave.operators.stats import latest_ratings
@@ -121,8 +121,8 @@ def approx_cosine_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses grouped by chains of similar audiences, such as duplicate listings of a place."""
-    clusters = graphs.similar_set_clusters(_raters(spark, data_dir))
-    return clusters.withColumnRenamed("id", "business_id")
+    clustered = clusters.similar_set_clusters(_raters(spark, data_dir))
+    return clustered.withColumnRenamed("id", "business_id")
 
 
 def item_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ CHARACTERISTIC_MATRIX = f"""
           FROM {RATERS} JOIN ({USER_INDEX}) USING (user_id))
     GROUP BY ALL"""
 
-_PRIMES = "list_filter(range(2, 200), lambda n: len(list_filter(range(2, n), lambda d: n % d = 0)) = 0)"
+_PRIMES = "[n FOR n IN range(2, 200) IF [d FOR d IN range(2, n) IF n % d = 0] = []]"
 
 MINHASH_SIGNATURES = f"""
     SELECT business_id, list(lowest ORDER BY a) AS signature FROM (
@@ -54,7 +54,7 @@ LSH_BUCKETS = f"""
 CANDIDATE_PAIRS = f"""
     {_WITH_SIGNATURES}
     SELECT id_1 AS business_id_1, id_2 AS business_id_2, n_bands,
-           len(list_filter(range(1, 47), lambda i: a.signature[i] = b.signature[i])) / 46 AS estimate,
+           len([i FOR i IN range(1, 47) IF a.signature[i] = b.signature[i]]) / 46 AS estimate,
            coalesce(similarity, 0) AS similarity
     FROM {_candidates(2)}
     LEFT JOIN {overlaps(RATERS)} USING (id_1, id_2)

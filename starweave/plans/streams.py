@@ -16,7 +16,8 @@ def _folder(spark: SparkSession) -> str:
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each line of the ratings export."""
-    return ingest.ingest_ratings(stream_table(spark, data_dir, "rating_lines"), _folder(spark)).wait()
+    lines = stream_table(spark, data_dir, "rating_lines")
+    return ingest.ingest_ratings(lines, _folder(spark)).wait()
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's mean and norm, and the rating that made it popular."""
-    return statistics.track_item_stats(stream_table(spark, data_dir, "ratings"), _folder(spark)).wait()
+    ratings = stream_table(spark, data_dir, "ratings")
+    return statistics.track_item_stats(ratings, _folder(spark)).wait()
 
 
 def stream_user_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:

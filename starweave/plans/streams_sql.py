@@ -15,7 +15,8 @@ LATEST_RATINGS = f"SELECT * FROM {DECIDING_CHANGES}"
 
 RUNNING_ITEM_STATS = f"""
     SELECT business_id, count(*) AS n_ratings, avg(stars) AS mean,
-           sqrt(sum(stars * stars)) AS l2_norm, list(rating_id ORDER BY rating_id)[21] AS popular_since
+           sqrt(sum(stars * stars)) AS l2_norm,
+           list(rating_id ORDER BY rating_id)[21] AS popular_since
     FROM {VALID_RATINGS} GROUP BY ALL"""
 
 DISTINCT_REVIEW_COUNTS = """

@@ -4,7 +4,9 @@ PAIR = ("user_id", "business_id")
 BUSINESS_PAIR = ("business_id_1", "business_id_2")
 
 SIMILAR_ITEMS = "business_id_1 string, business_id_2 string, similarity double"
-CF_PREDICTIONS = "request_id bigint, user_id string, business_id string, rule int, prediction double"
+CF_PREDICTIONS = (
+    "request_id bigint, user_id string, business_id string, rule int, prediction double"
+)
 HYBRID_PREDICTIONS = (
     "request_id bigint, user_id string, business_id string, "
     "cf_score double, model_score double, prediction double"

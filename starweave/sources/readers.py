@@ -63,9 +63,10 @@ def read_records(
     The text is parsed once, into a scratch table that keeps the text of rejected lines only.
     """
     is_rejected = ~F.col("status").isin(ACCEPTED, HEADER)
-    checked = layout.check(read_lines(spark, path)).withColumn("line", F.when(is_rejected, F.col("line")))
+    checked = layout.check(read_lines(spark, path))
+    checked = checked.withColumn("line", F.when(is_rejected, F.col("line")))
     checked = materialize(checked, "checked-lines")
-    rejected = checked.where(is_rejected).select("position.file", "line", F.col("status").alias("reason"))
+    rejected = checked.where(is_rejected).selectExpr("position.file", "line", "status AS reason")
     if quarantine:
         require_apart(spark, quarantine, path)
         rejected = write_table(rejected, quarantine)
@@ -85,7 +86,7 @@ def read_ratings(
 def read_pairs(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """User-business pairs to score from CSV, repeats kept. ``request_id`` is the line's position."""
+    """Pairs to score from CSV, repeats kept. ``request_id`` is the line's position."""
     records = read_records(spark, path, layouts.PAIRS, quarantine, strict)
     return records.withColumnRenamed("position", "request_id")
 

@@ -47,11 +47,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return it, in their session or in ``spark``."""
+    """Compute ``rows`` once into a scratch table, and read it in their session or in ``spark``."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(spark, label), spark)
+
+
+class RollingTable:
+    """The state of an iteration. Writing a state removes the one before, so they do not pile up."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; ``rows`` is the last use of the previous state."""
+        spark = rows.sparkSession
+        previous, self._path = self._path, scratch_path(spark, self._label)
+        state = _write_and_read(rows, self._path, spark)
+        if previous:
+            _remove(spark, previous)
+        return state
 
 
 @contextmanager
@@ -67,5 +82,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            system, location = locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
+
+
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named in this run."""
+    system, location = locate(spark, own_path)
+    system.delete(location, True)

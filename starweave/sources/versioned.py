@@ -108,7 +108,7 @@ class KeyedTable(_VersionedTable):
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Insert or replace ``upserts`` and remove the keys of ``deletes``; a key may occur once."""
+        """Insert or replace ``upserts`` and remove the keys of ``deletes``. No key may repeat."""
         changes = upserts.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))

@@ -12,11 +12,10 @@ from starweave.sources.files import list_names, overlap
 SIMILAR_PAIRS_HEADER = "business_id_1, business_id_2, similarity"
 PREDICTIONS_HEADER = "user_id,business_id,prediction"
 
-# Write every field as it is. No field starts with a comma, so none is quoted as a comment.
+# Every field as it is, like the inputs. So an id cannot hold a comma or a line break.
 VERBATIM_CSV = {
     "header": "true",
     "quote": "",
-    "comment": ",",
     "emptyValue": "",
     "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",
@@ -76,4 +75,5 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _write_csv(rows: DataFrame, path: str, header: str) -> None:
     require_replaceable(rows.sparkSession, path)
     titled = rows.select(*[rows[title.strip()].alias(title) for title in header.split(",")])
-    titled.write.options(**VERBATIM_CSV).csv(path, mode="overwrite")
+    # A first field that starts with the comment character gets quoted, and none starts with ",".
+    titled.write.options(**VERBATIM_CSV, comment=",").csv(path, mode="overwrite")

@@ -21,7 +21,8 @@ def ingest_ratings(lines: DataFrame, folder: str, interval: str | None = None) -
     checked = RATINGS.check(lines)
     origin, fields = lines.drop("line").columns, RATINGS.schema.names
     is_accepted = F.col("status") == ACCEPTED
-    ratings = append_to(checked.where(is_accepted).select(*origin, *fields), f"{folder}/ratings", interval)
+    valid = checked.where(is_accepted).select(*origin, *fields)
+    ratings = append_to(valid, f"{folder}/ratings", interval)
     others = checked.where(~is_accepted).select(*origin, "line", F.col("status").alias("reason"))
     quarantine = append_to(others, f"{folder}/quarantine", interval)
 
@@ -33,7 +34,9 @@ def ingest_ratings(lines: DataFrame, folder: str, interval: str | None = None) -
     return RunningJob([*ratings.queries, *quarantine.queries], every_line)
 
 
-def track_latest_ratings(changes: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
+def track_latest_ratings(
+    changes: DataFrame, folder: str, interval: str | None = None
+) -> RunningJob:
     """Keep each pair's deciding change in ``<folder>/latest-ratings``.
 
     A deleted pair keeps its row, so an older upsert that arrives late cannot revive it. Changes

@@ -73,7 +73,9 @@ def retrain_rating_model(
             return
         others = current_ratings(table, version).join(recent, list(PAIR), "left_anti")
         (candidate, features, n_train), serving = concurrently(
-            spark, lambda: train(materialize(others, "training")), lambda: serving_model(spark, folder)
+            spark,
+            lambda: train(materialize(others, "training")),
+            lambda: serving_model(spark, folder),
         )
 
         def error(model: RatingModel) -> float:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starweave.sources.scratch import materialize, scratch_scope
 from starweave.sources.versioned import KeyedTable
 
+# PySpark sets up its callbacks on the first use of foreachBatch, which is not thread-safe.
+_callback_setup = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -71,7 +75,9 @@ def for_each_batch(
         with scratch_scope(spark):
             apply(materialize(batch, "batch", spark), number)
 
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(run), path, interval)
+    with _callback_setup:
+        writer = stream.writeStream.outputMode(mode).foreachBatch(run)
+    return _start(writer, path, interval)
 
 
 def mirror(aggregation: DataFrame, table: KeyedTable, interval: str | None) -> RunningJob:

@@ -83,4 +83,5 @@ def _serve(
 
     answerable = requests.where(has_ids()).select("request_id", *PAIR)
     answering = RunningJob([for_each_batch(answerable, answer, table.path, interval)], table.read)
-    return answering.alongside(append_to(requests.where(~has_ids()), f"{folder}/quarantine", interval))
+    quarantine = append_to(requests.where(~has_ids()), f"{folder}/quarantine", interval)
+    return answering.alongside(quarantine)

@@ -44,7 +44,8 @@ def track_item_stats(
         )
         ids = F.sort_array(F.concat("first_ids", F.coalesce("old.first_ids", F.array())))
         merged = {name: F.col(name) + F.zeroifnull(f"old.{name}") for name in sums}
-        table.merge(both.withColumns({**merged, "first_ids": F.slice(ids, 1, needed)}), version=number)
+        merged["first_ids"] = F.slice(ids, 1, needed)
+        table.merge(both.withColumns(merged), version=number)
 
     def statistics() -> DataFrame:
         return table.read().select(

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 NAN, INF = float("nan"), float("inf")
 
@@ -44,7 +45,7 @@ def awkward_tables(seed=7):
 
     asked = [pair() for _ in range(200)] + [(user, "crowded") for user in USERS[:20]]
     asked += [("guest", business) for business in [*BUSINESSES[:15], "unknown"]]
-    asked += [(user, name) for user in ("busy", "u4", "u9") for name in ("chain2", "copy3", "flat", "unknown")]
+    asked += product(["busy", "u4", "u9"], ["chain2", "copy3", "flat", "unknown"])
     requests = [(n * 2, *ids, sometimes(moment(), None)) for n, ids in enumerate(asked)]
 
     edits = [(*pair(), moment()) for _ in range(80)]
@@ -74,10 +75,12 @@ def awkward_tables(seed=7):
         user, business = draw.choice(USERS), draw.choice([*BUSINESSES, "new1", "new2", "new3"])
         rating = sometimes(draw.choice(STARS), " 4 ", "4e0", "3,5", "NaN", "inf", "4d", "", "1e999")
         line = f"{user},{business},{rating}"
-        return sometimes(line, "user_id,business_id,stars", "user_id,business_id", "", "u1", ",b1,3")
+        headers = ["user_id,business_id,stars", "user_id,business_id"]
+        return sometimes(line, *headers, "", "u1", ",b1,3")
 
     def json_line(**fields):
-        line = json.dumps({key: sometimes(value, None, str(value), "") for key, value in fields.items()})
+        record = {key: sometimes(value, None, str(value), "") for key, value in fields.items()}
+        line = json.dumps(record)
         return sometimes(line, line[:-1], line.upper(), "null", "[]", "", f"{line} x")
 
     categories = [None, [], ["cafe"], ["cafe", "cafe", None], ["Cafe", "gym"]]
@@ -95,11 +98,12 @@ def awkward_tables(seed=7):
         "rating_lines": numbered([csv_line() for _ in range(450)] + ["stranger,new4,3"]),
         "request_lines": numbered(csv_line() for _ in range(150)),
         "business_lines": numbered(
-            json_line(business_id=draw.choice([*BUSINESSES, "new1"]), stars=4.0, review_count=n % 90)
+            json_line(business_id=draw.choice([*BUSINESSES, "new1"]), stars=4.0, review_count=n)
             for n in range(80)
         ),
         "user_lines": numbered(
-            json_line(user_id=draw.choice(USERS), average_stars=draw.choice(STARS)) for _ in range(80)
+            json_line(user_id=draw.choice(USERS), average_stars=draw.choice(STARS))
+            for _ in range(80)
         ),
         "review_lines": numbered(json_line(user_id=draw.choice(USERS)) for _ in range(120)),
     }

@@ -6,6 +6,9 @@ from starweave.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import lowered_limits, write_tables
 
+# The tests run many tiny queries, which the JVM's optimising compiler only slows down.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,7 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",

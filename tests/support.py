@@ -2,6 +2,7 @@
 
 import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starweave.operators import intersection, minhash, nearest, skew
+from starweave.operators import clusters, intersection, minhash, nearest, skew
 from starweave.schemas import TABLES
 
 
@@ -22,6 +23,8 @@ def lowered_limits():
         patch.setattr(skew, "HOT_KEY_ROWS", 12)
         patch.setattr(skew, "TILE_ROWS", 5)
         patch.setattr(intersection, "BLOCK_SIZE", 4)
+        patch.setattr(clusters, "CROWD_SIZE", 2)
+        patch.setattr(clusters, "N_HUBS", 1)
         patch.setattr(minhash, "MAX_BUCKET_SIZE", 3)
         patch.setattr(nearest, "PAIRS_PER_ROW", 1)
         patch.setattr(nearest, "SHORTLIST_FACTOR", 1)
@@ -40,6 +43,19 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def computed_ahead(spark, data_dir, queries):
+    """Run queries a few at a time, to save time, and yield a function from query to result."""
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        futures = {query: pool.submit(run, query) for query in queries}
+        yield lambda query: futures[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def final_plan(rows):
     """The physical plan as adaptive execution left it after running the query."""
     rows.collect()
@@ -68,7 +84,7 @@ def write_lines(path, lines):
 
 def result_lines(folder):
     """The header and the data lines of a CSV result, in the order of its part files."""
-    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("part-*"))]
+    parts = [part.read_text("utf-8").splitlines() for part in sorted(folder.glob("part-*"))]
     (header,) = {lines[0] for lines in parts}
     return header, [line for lines in parts for line in lines[1:]]
 
@@ -101,7 +117,7 @@ def run_sql(statement, data_dir):
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, (float, list)) and value is not None]
+    exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import starweave
 from starweave.operators import item_cf, pearson
 from starweave.operators.hybrid import blend_predictions
 from starweave.operators.item_cf import Rule
@@ -41,8 +42,9 @@ def worked(spark):
 def random_triples(seed):
     draw = random.Random(seed)
     tenths = [0.1, 0.2, 0.3, 1.1, 3.7]
-    triples = [(f"u{draw.randrange(12)}", f"b{draw.randrange(70)}", draw.choice(tenths)) for _ in range(260)]
-    return triples + [(user, f"b{n}", draw.choice(tenths)) for user in ("x", "y") for n in range(50)]
+    pairs = [(f"u{draw.randrange(12)}", f"b{draw.randrange(70)}") for _ in range(260)]
+    pairs += [(user, f"b{n}") for user in ("x", "y") for n in range(50)]
+    return [(*pair, draw.choice(tenths)) for pair in pairs]
 
 
 def test_weights_of_chosen_pairs(spark, worked):
@@ -78,8 +80,17 @@ def test_every_rule_and_its_boundaries(spark, worked):
 
 def test_the_limits_and_the_default_can_be_changed(spark, worked):
     requests = frame(spark, [("new", "Z"), ("p1", "P"), ("u3", "A")], PAIRS)
-    predicted = item_cf.predict_item_cf(worked, requests, popular_above=500, min_neighbours=1, default=3)
-    assert dict(tuples(predicted.select("user_id", "prediction"))) == {"new": 3.0, "p1": 1.0, "u3": 3.0}
+    limits = {"popular_above": 500, "min_neighbours": 1, "default": 3}
+    predicted = item_cf.predict_item_cf(worked, requests, **limits).select("user_id", "prediction")
+    assert dict(tuples(predicted)) == {"new": 3.0, "p1": 1.0, "u3": 3.0}
+
+
+def test_plain_tables_without_an_order_or_validation_are_accepted(spark):
+    given = [("u", "b", 5), ("u", "b", 2), ("u", "c", None), (None, "b", 1)]
+    ratings = frame(spark, given, f"{PAIRS}, stars int")
+    requests = frame(spark, [("u", "b"), ("u", "c"), ("u", None)], PAIRS)
+    predicted = starweave.predict_item_cf(ratings, requests)
+    assert_same_rows(predicted.select("business_id", "prediction"), [("b", 5.0), ("c", 3.5)])
 
 
 def test_the_sign_of_a_weight_is_exact_for_stars_that_doubles_cannot_hold(spark):

@@ -11,10 +11,18 @@ from starweave.operators.features import FEATURES
 from starweave.plans import maintenance_sql
 from starweave.sources.readers import RejectedLineError
 from starweave.sources.tables import load_ratings, load_requests, load_table
-from tests.support import assert_same_rows, ratings_frame, result_lines, run_sql, tuples, write_lines
+from tests.support import (
+    assert_same_rows,
+    ratings_frame,
+    result_lines,
+    run_sql,
+    tuples,
+    write_lines,
+)
 
 # Made-up exports; "broken" stands for a corrupted line.
-RATINGS = ["user_id,business_id,stars", "u1,a,5", "u1,b,1", "u1,b,4", "u2,a,1", "u2,b,2", "u2,c,?", "broken"]
+HEADER = "user_id,business_id,stars"
+RATINGS = [HEADER, "u1,a,5", "u1,b,1", "u1,b,4", "u2,a,1", "u2,b,2", "u2,c,?", "broken"]
 REQUESTS = ["u2,z", "u1,b", "new,a", "new,z", "u1,b"]
 
 
@@ -26,7 +34,8 @@ def exports(tmp_path):
     write_lines(tmp_path / "in" / "ratings.csv", RATINGS)
     write_lines(tmp_path / "in" / "requests.csv", REQUESTS)
     write_json("businesses.json", {"business_id": "a", "stars": 4.5, "review_count": 70})
-    write_json("users.json", {"user_id": "u1", "average_stars": 4.2}, {"user_id": "new", "average_stars": 1})
+    accounts = [{"user_id": "u1", "average_stars": 4.2}, {"user_id": "new", "average_stars": 1}]
+    write_json("users.json", *accounts)
     write_json("reviews.json", *[{"user_id": "u2"}] * 5, {"user_id": "new"})
     return tmp_path / "in"
 
@@ -65,7 +74,7 @@ def test_input_files_can_have_other_names(spark, exports, tmp_path):
     ("job", "u1", "u2"),
     [(files.predict_model_based, (2.6, 0), (1.5, 5)), (files.predict_hybrid, (4.2, 3), (2.6, 0))],
 )
-def test_each_model_job_takes_user_features_from_its_own_sources(spark, exports, tmp_path, job, u1, u2):
+def test_each_model_job_has_its_own_user_features(spark, exports, tmp_path, job, u1, u2):
     paths = [str(exports), f"{exports}/requests.csv", f"{tmp_path}/out"]
     rows = job(spark, *paths, settings=TreeSettings(n_trees=2))
     filled = (2.6, 0)
@@ -73,7 +82,7 @@ def test_each_model_job_takes_user_features_from_its_own_sources(spark, exports,
     assert_same_rows(rows.select(*FEATURES), expected)
     written = [line.split(",") for line in result_lines(tmp_path / "out")[1]]
     assert [f"{user},{business}" for user, business, _ in written] == REQUESTS
-    assert {float(stars) for *_, stars in written} == {stars for (stars,) in tuples(rows.select("prediction"))}
+    assert_same_rows(rows.select("prediction"), [(float(stars),) for *_, stars in written])
 
 
 def test_merging_an_export_twice_changes_nothing_more(spark, exports, tmp_path):
@@ -81,16 +90,22 @@ def test_merging_an_export_twice_changes_nothing_more(spark, exports, tmp_path):
     reports = []
     for _ in range(2):
         table = upserts.open_ratings_table(f"{tmp_path}/table", stored)
-        report = upserts.merge_rating_export(table, f"{exports}/ratings.csv", f"{tmp_path}/rejected")
+        report = upserts.merge_rating_export(table, f"{exports}/ratings.csv", f"{tmp_path}/bad")
         reports.append(sorted(tuples(report.drop("change_id"))))
-    assert [status for *_, status in reports[0]] == ["unchanged", "updated", "inserted", "inserted", "unchanged"]
+    statuses = [status for *_, status in reports[0]]
+    assert statuses == ["unchanged", "updated", "inserted", "inserted", "unchanged"]
     assert reports[1] == [(*row[:-1], "unchanged") for row in reports[0]]
 
 
 @pytest.mark.parametrize(
     ("job", "statement", "columns", "condition"),
     [
-        (refresh.refresh_item_stats, maintenance_sql.REFRESHED_ITEM_STATS, "business_id mean_after", "n_after > 0"),
+        (
+            refresh.refresh_item_stats,
+            maintenance_sql.REFRESHED_ITEM_STATS,
+            "business_id mean_after",
+            "n_after > 0",
+        ),
         (
             refresh.refresh_similar_items,
             maintenance_sql.REFRESHED_SIMILAR_ITEMS,
@@ -103,11 +118,18 @@ def test_merging_an_export_twice_changes_nothing_more(spark, exports, tmp_path):
             "business_id other_id weight_after",
             "status <> 'removed'",
         ),
-        (refresh.refresh_predictions, maintenance_sql.REFRESHED_PREDICTIONS, "request_id prediction_after", "true"),
+        (
+            refresh.refresh_predictions,
+            maintenance_sql.REFRESHED_PREDICTIONS,
+            "request_id prediction_after",
+            "true",
+        ),
     ],
     ids=["statistics", "pairs", "weights", "predictions"],
 )
-def test_repeating_a_refresh_leaves_the_same_table(spark, awkward_dir, tmp_path, job, statement, columns, condition):
+def test_repeating_a_refresh_leaves_the_same_table(
+    spark, awkward_dir, tmp_path, job, statement, columns, condition
+):
     changes = load_table(spark, awkward_dir, "rating_changes")
     extra = [load_requests(spark, awkward_dir)] if job is refresh.refresh_predictions else []
     for _ in range(2):
@@ -116,5 +138,5 @@ def test_repeating_a_refresh_leaves_the_same_table(spark, awkward_dir, tmp_path,
         report = job(f"{tmp_path}/derived", update, *extra)
     expected = run_sql(f"FROM ({statement}) WHERE {condition}", awkward_dir)
     assert_same_rows(report.select(*columns.split()), expected.select(columns.split()))
-    reasons = tuples(spark.read.parquet(f"{tmp_path}/rejected").select("reason").distinct())
-    assert {reason for (reason,) in reasons} == {"missing_id", "missing_time", "bad_stars", "unknown_type"}
+    reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/rejected").collect()}
+    assert reasons == {"missing_id", "missing_time", "bad_stars", "unknown_type"}

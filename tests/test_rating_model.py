@@ -15,7 +15,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, frame, ratings_frame, tuples
 
 SETTINGS = TreeSettings(n_trees=4, max_depth=2)
-SCHEMA = "user_average double, n_user_review bigint, business_average double, n_business_review bigint"
+SCHEMA = (
+    "user_average double, n_user_review bigint, business_average double, n_business_review bigint"
+)
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,8 @@ def test_no_feature_matters_if_all_stars_are_equal(rows):
 
 def test_contributions_are_the_effects_of_leaving_the_baseline(spark, model):
     baseline = dict(zip(FEATURES, (2.0, 1, 4.0, 7)))
-    explained = explain.explain_predictions(model, frame(spark, [(4.0, 50, 2.0, 7)] * 2, SCHEMA), baseline)
+    requests = frame(spark, [(4.0, 50, 2.0, 7)] * 2, SCHEMA)
+    explained = explain.explain_predictions(model, requests, baseline)
     assert_same_rows(explained.drop(*FEATURES), [(4.0, 2.0, 0.0, -1.0, 0.0, 5.0)] * 2)
 
 
@@ -74,7 +77,7 @@ def test_training_needs_ratings(rows):
         TrainingSet.of(rows.limit(0))
 
 
-def test_a_saved_model_replaces_an_earlier_one_and_scores_alike(spark, rows, training, model, tmp_path):
+def test_a_saved_model_replaces_an_earlier_one(spark, rows, training, model, tmp_path):
     path = tmp_path / "model"
     RatingModel.fit(training, replace(SETTINGS, n_trees=1, max_depth=1)).save(spark, str(path))
     shutil.copytree(path / "manifest", tmp_path / "mixed" / "manifest")

@@ -12,7 +12,8 @@ HEADER = "user_id,business_id,stars"
 
 def checked(spark, layout, lines):
     rows = layout.check(frame(spark, [(line,) for line in lines], "line string"))
-    return {line: tuple(rest) for line, *rest in tuples(rows.select("line", "status", *layout.schema.names))}
+    results = tuples(rows.select("line", "status", *layout.schema.names))
+    return {result[0]: result[1:] for result in results}
 
 
 def test_rating_lines_are_split_verbatim_and_stars_must_be_finite_decimals(spark):
@@ -55,7 +56,8 @@ def test_a_json_line_must_be_exactly_one_well_formed_object(spark):
 
 def test_review_counts_must_be_whole_numbers_within_64_bits(spark):
     largest = 2**63 - 1
-    whole = {"12": 12, "12.0": 12, '"12"': 12, "1.2e1": 12, "0": 0, '"-0.0"': 0, str(largest): largest}
+    whole = {"12": 12, "12.0": 12, '"12"': 12, "1.2e1": 12, "0": 0, '"-0.0"': 0}
+    whole[str(largest)] = largest
     others = ["12.5", '"1e-999999999"', '"1e999999999"', str(largest + 1), "null", '"n/a"', "true"]
 
     def line(count):
@@ -73,7 +75,8 @@ def test_requests_need_two_fields_and_may_have_either_header(spark, tmp_path):
 
 def test_the_last_accepted_line_of_an_id_wins(spark, tmp_path):
     lines = [f'{{"user_id":"u","average_stars":{stars}}}' for stars in ("5", "2", '"NaN"')]
-    assert tuples(readers.read_users(spark, write_lines(tmp_path / "in.json", lines))) == [("u", 2.0)]
+    path = write_lines(tmp_path / "in.json", lines)
+    assert tuples(readers.read_users(spark, path)) == [("u", 2.0)]
 
 
 def test_positions_follow_line_order_across_splits_files_and_compression(spark, tmp_path):
@@ -98,7 +101,13 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "reader",
-    [readers.read_ratings, readers.read_pairs, readers.read_businesses, readers.read_users, readers.read_reviews],
+    [
+        readers.read_ratings,
+        readers.read_pairs,
+        readers.read_businesses,
+        readers.read_users,
+        readers.read_reviews,
+    ],
 )
 def test_strict_mode_names_a_rejected_line(spark, tmp_path, reader):
     with pytest.raises(readers.RejectedLineError, match="nonsense"):

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from starweave.operators import graphs, minhash
+from starweave.operators import clusters, graphs, minhash
 from starweave.operators.intersection import jaccard_scores, with_sizes
 from starweave.operators.nearest import top_similar_sets
 from starweave.operators.threshold_join import similar_sets
@@ -22,7 +22,8 @@ def varied_sets(seed=3):
     for n in range(30):
         base = set(draw.sample(users, draw.choice([1, 2, 3, 6, 12, 40]))) | {"everywhere"}
         sets[f"b{n}"] = base
-        sets[f"near{n}"] = {user for user in sorted(base) if draw.random() < 0.7} | {draw.choice(users)}
+        kept = {user for user in sorted(base) if draw.random() < 0.7}
+        sets[f"near{n}"] = kept | {draw.choice(users)}
     return sets
 
 
@@ -50,7 +51,13 @@ def test_the_exact_join_misses_nothing(spark, tiny_limits, threshold):
     assert_same_rows(found, brute_force.similar_pairs(SETS, threshold))
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(st.sets(st.sampled_from("abcdefghij"), min_size=1), min_size=25, max_size=40))
 def test_the_exact_join_on_arbitrary_sets(spark, drawn):
     sets = {f"s{n}": members for n, members in enumerate(drawn)}
@@ -78,10 +85,12 @@ def test_a_search_can_be_limited_to_pairs_with_a_touched_set(spark):
 
 
 def test_given_pairs_are_scored_exactly_whatever_their_sizes(spark, any_limits):
-    sets = {"huge": set(map(str, range(2000))), "big": set(map(str, range(1700, 2300))), "few": {"5", "x"}}
+    sets = {"huge": set(map(str, range(2000))), "big": set(map(str, range(1700, 2300)))}
+    sets["few"] = {"5", "x"}
     pairs = [("huge", "big"), ("few", "huge"), ("big", "few")]
     members = members_frame(spark, sets)
-    scored = jaccard_scores(with_sizes(frame(spark, pairs, "id_1 string, id_2 string"), members), members)
+    sized = with_sizes(frame(spark, pairs, "id_1 string, id_2 string"), members)
+    scored = jaccard_scores(sized, members)
     expected = [(a, b, brute_force.jaccard(sets[a], sets[b])) for a, b in pairs]
     assert_same_rows(scored.select("id_1", "id_2", "similarity"), expected)
 
@@ -109,15 +118,28 @@ def test_one_user_who_rated_everything_pairs_nobody_up(spark):
     assert_same_rows(partners, [("b00000", 1 / 3, 59_999), ("b00001", 1 / 3, 1)])
 
 
-def test_a_large_group_of_copies_is_clustered_without_pairing_it_up(spark):
-    members = spark.range(60_000).selectExpr("string(id) AS id", "explode(array('a', 'b')) AS member")
-    clusters = graphs.similar_set_clusters(members).groupBy("cluster_id", "cluster_size").count()
-    assert tuples(clusters) == [("0", 60_000, 60_000)]
+def test_large_groups_of_copies_and_near_copies_are_clustered_without_pairing_them_up(spark):
+    """Two groups of 30,000 sets each, which hold 900 million similar pairs."""
+    members = spark.range(60_000).selectExpr(
+        "string(id) AS id",
+        "explode(if(id % 2 = 0, array('a', 'b'), array('c', 'd', 'e', string(id)))) AS member",
+    )
+    found = clusters.similar_set_clusters(members).groupBy("cluster_id", "cluster_size").count()
+    assert_same_rows(found, [("0", 30_000, 30_000), ("1", 30_000, 30_000)])
+
+
+def test_clusters_miss_no_link_when_crowds_are_tied_to_hubs(spark, tiny_limits):
+    cluster_of = {name: {name} for name in SETS}
+    for first, second, *_ in brute_force.similar_pairs(SETS, 0.3):
+        merged = cluster_of[first] | cluster_of[second]
+        cluster_of |= dict.fromkeys(merged, merged)
+    expected = [(name, min(cluster), len(cluster)) for name, cluster in cluster_of.items()]
+    assert_same_rows(clusters.similar_set_clusters(members_frame(spark, SETS), 0.3), expected)
 
 
 def test_components_span_long_chains(spark):
     links = [(f"{chain}{n:03d}", f"{chain}{n + 1:03d}") for chain in "ab" for n in range(200)]
-    labels = tuples(graphs.connected_components(frame(spark, links, "id_1 string, id_2 string")))
+    labels = tuples(clusters.connected_components(frame(spark, links, "id_1 string, id_2 string")))
     assert len(labels) == 402 and len({label for _, label in labels}) == 2
     assert all(name[0] == label[0] for name, label in labels)
 
@@ -126,4 +148,5 @@ def test_removing_one_member_can_unravel_a_whole_tail_of_the_core(spark):
     core = [(user, business, 3.0) for user in ("u0", "v") for business in ("a", "b")]
     tail = [(f"u{n + step}", f"t{n}", 3.0) for n in range(4) for step in (0, 1)]
     expected = [("user", "u0", 2), ("user", "v", 2), ("business", "a", 2), ("business", "b", 2)]
-    assert_same_rows(graphs.dense_core(ratings_frame(spark, core + core + tail), min_degree=2), expected)
+    ratings = ratings_frame(spark, core + core + tail)
+    assert_same_rows(graphs.dense_core(ratings, min_degree=2), expected)

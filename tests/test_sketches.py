@@ -17,7 +17,8 @@ def test_small_audiences_are_counted_exactly(spark, data_dir):
     exact = """
         SELECT business_id, period, count(*), count(DISTINCT user_id)
         FROM (SELECT *, unnest([strftime(written_at, '%Y-%m'), 'all']) AS period FROM reviews)
-        WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND written_at IS NOT NULL GROUP BY ALL"""
+        WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND written_at IS NOT NULL
+        GROUP BY ALL"""
     assert_same_rows(profiles.approx_monthly_audience(spark, data_dir), run_sql(exact, data_dir))
 
 
@@ -28,7 +29,8 @@ def test_a_large_audience_counts_returning_users_once(spark):
         "make_timestamp_ntz(2024, int(1 + id % 2), 1, 0, 0, 0) AS written_at",
     )
     estimates = dict(tuples(sketches.monthly_audience(reviews).select("period", "n_users")))
-    assert estimates == pytest.approx(dict.fromkeys(["2024-01", "2024-02", "all"], 200_000), rel=0.03)
+    expected = dict.fromkeys(["2024-01", "2024-02", "all"], 200_000)
+    assert estimates == pytest.approx(expected, rel=0.03)
 
 
 def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
@@ -48,7 +50,8 @@ def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
 def test_heavy_keys_of_the_stored_tables(spark, data_dir):
     exact = """
         SELECT source, kind, id, sum(count(*)) OVER (PARTITION BY source, kind)::BIGINT, count(*)
-        FROM (SELECT source, unnest(['user', 'business']) AS kind, unnest([user_id, business_id]) AS id
+        FROM (SELECT source, unnest(['user', 'business']) AS kind,
+                     unnest([user_id, business_id]) AS id
               FROM (SELECT 'ratings' AS source, user_id, business_id FROM ratings
                     UNION ALL SELECT 'requests', user_id, business_id FROM requests))
         WHERE id IS NOT NULL GROUP BY source, kind, id"""
@@ -61,17 +64,20 @@ def test_heavy_keys_of_the_stored_tables(spark, data_dir):
 
 def test_heavy_keys_stand_out_among_more_ids_than_the_sketch_tracks(spark):
     rows = spark.range(500_000, numPartitions=8).selectExpr(
-        "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1100 = 1 THEN 'light' ELSE string(id) END AS user_id",
+        "if(id % 500 = 0, 'heavy', if(id % 1100 = 1, 'light', string(id))) AS user_id",
         "string(NULL) AS business_id",
     )
-    assert tuples(sketches.heavy_keys(rows)) == [("user", "heavy", 500_000, pytest.approx(1000, abs=500))]
+    expected = [("user", "heavy", 500_000, pytest.approx(1000, abs=500))]
+    assert tuples(sketches.heavy_keys(rows)) == expected
 
 
 def test_the_similar_items_job_finds_nearly_all_pairs_and_no_false_one(spark, data_dir):
     raters = f"""(SELECT DISTINCT user_id, business_id FROM {exports_sql.CHECKED_RATING_LINES}
                   WHERE status IN ('accepted', 'bad_stars'))"""
-    exact = f"SELECT id_1, id_2, similarity FROM {overlaps(raters)} WHERE id_1 < id_2 AND similarity >= 0.5"
-    true, found = set(tuples(run_sql(exact, data_dir))), tuples(exports.similar_items(spark, data_dir))
+    exact = f"""SELECT id_1, id_2, similarity FROM {overlaps(raters)}
+                WHERE id_1 < id_2 AND similarity >= 0.5"""
+    true = set(tuples(run_sql(exact, data_dir)))
+    found = tuples(exports.similar_items(spark, data_dir))
     assert len(found) == len(set(found)) and set(found) <= true
     missed = true - set(found)
     assert len(missed) <= 2 and all(similarity < 1 for *_, similarity in missed)

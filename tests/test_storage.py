@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starweave.schemas import SIMILAR_ITEMS
 from starweave.session import concurrently
 from starweave.sources import versioned, writers
-from starweave.sources.scratch import materialize, scratch_scope, shared_folder
+from starweave.sources.scratch import RollingTable, materialize, scratch_scope, shared_folder
 from starweave.sources.versioned import AppendTable, KeyedTable
 from tests.support import frame, result_lines, session_settings, tuples, write_lines
 
@@ -52,7 +52,8 @@ def test_a_merge_inserts_updates_and_deletes_and_keeps_earlier_versions(spark, t
 def test_a_revision_writes_only_what_differs(spark, table):
     table.revise(stale=table.read(), fresh=rows(spark, a=1.0, c=None, d=4.0))
     assert dict(tuples(table.read())) == {"a": 1.0, "c": None, "d": 4.0}
-    assert sorted(tuples(spark.read.parquet(f"{table.path}/data/*merge*").select("key"))) == [("b",), ("d",)]
+    written = spark.read.parquet(f"{table.path}/data/*merge*")
+    assert sorted(tuples(written.select("key"))) == [("b",), ("d",)]
 
 
 def test_a_committed_version_is_not_applied_again(spark, table, tmp_path):
@@ -79,7 +80,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_merges_are_folded_into_a_whole_table_now_and_then(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PENDING_MERGES", 2)
     for n in range(4):
-        table.merge(rows(spark, a=float(n), **{f"k{n}": 0.0}), deletes=rows(spark, **{f"k{n - 1}": None}))
+        added, removed = {f"k{n}": 0.0}, {f"k{n - 1}": None}
+        table.merge(rows(spark, a=float(n), **added), deletes=rows(spark, **removed))
     assert dict(tuples(table.read())) == {"a": 3.0, "b": 2.0, "c": None, "k3": 0.0}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
@@ -96,6 +98,14 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     assert outside.resolve().is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    state = RollingTable("state")
+    first = state.write(rows(spark, a=1.0))
+    first_file = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert tuples(state.write(first.withColumn("value", F.col("value") * 2))) == [("a", 2.0)]
+    assert not first_file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
