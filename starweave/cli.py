@@ -1,30 +1,70 @@
-"""The command line of the four file-to-file jobs."""
+"""The command line: the four file-to-file jobs, and any ready-made query."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.sql import SparkSession
+
 from starweave.jobs import files
 from starweave.operators.boosting import TreeSettings
 from starweave.operators.sets import SIMILAR_FROM
+from starweave.plans import (
+    collaborative,
+    exports,
+    maintenance,
+    models,
+    profiles,
+    similarity,
+    streams,
+)
 from starweave.session import build_session
 from starweave.sources.scratch import scratch_scope
+from starweave.sources.writers import require_apart, require_replaceable, write_table
+
+QUERIES = {
+    name: query
+    for module in (exports, profiles, similarity, collaborative, models, maintenance, streams)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 
 PATH_HELP = {
     "ratings_path": "CSV of user_id,business_id,stars",
     "folder": "folder that holds the ratings and the JSON-lines files",
     "requests_path": "CSV of user_id,business_id",
-    "output": "folder for the CSV result; an earlier result there is replaced",
+    "data_dir": "folder that holds the stored Parquet tables",
+    "output": "folder for the result; an earlier result there is replaced",
 }
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and remove its scratch tables afterwards."""
+    options = vars(_parser().parse_args(arguments))
+    job = options.pop("job")
+    if "folder" in options:
+        for name, group in (("names", files.FileNames), ("settings", TreeSettings)):
+            options[name] = group(**{field: options.pop(field) for field in asdict(group())})
+    spark = build_session()
+    with scratch_scope(spark):
+        job(spark, **options)
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+    """Run a ready-made query over a data folder and write its result as Parquet."""
+    require_apart(spark, output, data_dir)
+    require_replaceable(spark, output)
+    write_table(QUERIES[name](spark, data_dir), output)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starweave", description=files.__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="starweave", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job, *paths: str) -> argparse.ArgumentParser:
+    def file_job(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         for path in (*paths, "output"):
@@ -33,26 +73,25 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--strict", action="store_true", help="fail on a rejected line")
         return options
 
-    similar = command("similar-items", files.find_similar_items, "ratings_path")
+    similar = file_job("similar-items", files.find_similar_items, "ratings_path")
     similar.add_argument("--threshold", type=float, default=SIMILAR_FROM, help="(%(default)s)")
-    command("item-cf", files.predict_item_cf, "ratings_path", "requests_path")
+    file_job("item-cf", files.predict_item_cf, "ratings_path", "requests_path")
     for name, job in (("model-based", files.predict_model_based), ("hybrid", files.predict_hybrid)):
-        options = command(name, job, "folder", "requests_path")
+        options = file_job(name, job, "folder", "requests_path")
         for table, default in asdict(files.FileNames()).items():
             options.add_argument(f"--{table}", default=default, help="file name (%(default)s)")
         for setting, default in asdict(TreeSettings()).items():
             flag = "--" + setting.replace("_", "-")
             options.add_argument(flag, type=type(default), default=default, help="(%(default)s)")
-    return parser
-
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and remove its scratch tables afterwards."""
-    options = vars(_parser().parse_args(arguments))
-    job = options.pop("job")
-    if "folder" in options:
-        for name, group in (("names", files.FileNames), ("settings", TreeSettings)):
-            options[name] = group(**{field: options.pop(field) for field in asdict(group())})
-    spark = build_session()
-    with scratch_scope(spark):
-        job(spark, **options)
+    query = commands.add_parser(
+        "query",
+        help=run_query.__doc__,
+        epilog="\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.set_defaults(job=run_query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
+    for path in ("data_dir", "output"):
+        query.add_argument(path, help=PATH_HELP[path])
+    return parser

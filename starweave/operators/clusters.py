@@ -31,7 +31,7 @@ def similar_set_clusters(members: DataFrame, threshold: float = SIMILAR_FROM) ->
     clusters = labels.groupBy("label").agg(
         F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(labels, clusters, "label").drop("label")
+    return lookup(labels, clusters, "label", hot=find_hot_keys(labels, "label")).drop("label")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

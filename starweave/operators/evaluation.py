@@ -19,7 +19,7 @@ from starweave.operators.item_cf import Rule, predict_item_cf
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.pearson import top_item_neighbours
 from starweave.operators.recommend import recommend_top_items
-from starweave.operators.skew import lookup
+from starweave.operators.skew import find_hot_keys, lookup
 from starweave.operators.stats import item_stats, overall_mean
 from starweave.schemas import PAIR
 from starweave.session import concurrently
@@ -53,10 +53,6 @@ def _absolute_error() -> Column:
     return F.abs(F.col("prediction") - F.col("stars"))
 
 
-def _n_weighted() -> Column:
-    return F.count_if(F.col("rule") == Rule.WEIGHTED.value).alias("n_weighted")
-
-
 def evaluate_item_cf(split: Split) -> DataFrame:
     """Collaborative filtering's error per answering ``rule``, and overall as rule 0."""
     matrix, mean = concurrently(
@@ -94,7 +90,7 @@ def cross_validate_item_cf(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
         .groupBy("fold")
         .agg(
             F.count("*").alias("n_ratings"),
-            _n_weighted(),
+            F.count_if(F.col("rule") == Rule.WEIGHTED.value).alias("n_weighted"),
             rmse("prediction").alias("rmse"),
             F.avg(_absolute_error()).alias("mae"),
         )
@@ -171,8 +167,9 @@ def compare_predictors(
     )
     popularity = item_stats(split.training).select("business_id", "is_popular")
     own_segment = F.when(F.col("is_popular"), "popular").otherwise("niche")
+    hot = find_hot_keys(split.held_out, "business_id")
     return (
-        lookup(hybrid.join(reviews_scores, "rating_id"), popularity, "business_id", "left")
+        lookup(hybrid.join(reviews_scores, "rating_id"), popularity, "business_id", "left", hot)
         .withColumn("segment", F.explode(F.array(F.lit("all"), own_segment)))
         .groupBy("segment")
         .agg(

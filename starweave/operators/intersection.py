@@ -10,12 +10,15 @@ can hold its members, and comparing a huge set with a small one costs only the s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import jaccard
 from starweave.operators.sets import side
-from starweave.operators.skew import HotKeys, lookup
+from starweave.operators.skew import HotKeys, find_hot_keys, lookup
+from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
 # A block holds about this many members at most.
@@ -80,9 +83,13 @@ def _block_of(member: str, size: str) -> str:
 
 def _with_own_blocks(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pairs as a scratch table, and the blocks of just the sets that they name."""
-    pairs = materialize(pairs, "pairs")
+    pairs, hot = concurrently(
+        pairs.sparkSession,
+        partial(materialize, pairs, "pairs"),
+        partial(find_hot_keys, members, "id"),
+    )
     named = pairs.selectExpr("stack(2, id_1, size_1, id_2, size_2) AS (id, size)").distinct()
-    return pairs, pack(members, named)
+    return pairs, pack(members, named, hot)
 
 
 def _meet_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:

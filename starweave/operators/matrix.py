@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.correlation import TICKS_PER_STAR, in_ticks, scaled_deviation
 from starweave.operators.intersection import pack
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict
+from starweave.operators.skew import HotKeys, hot_among, lookup, restrict
 from starweave.operators.stats import POPULAR_ABOVE
 from starweave.schemas import PAIR
 from starweave.session import concurrently
@@ -54,13 +54,12 @@ class RatingMatrix:
         items = cells.groupBy("business_id").agg(
             mean.alias("item_mean"), F.struct(n.alias("n"), ticks.alias("ticks")).alias("totals")
         )
-        margins = concurrently(
-            spark,
-            lambda: materialize(users, "users"),
-            lambda: materialize(items, "items"),
-            lambda: find_hot_keys(cells, *PAIR),
+        users, items = concurrently(
+            spark, partial(materialize, users, "users"), partial(materialize, items, "items")
         )
-        return cls(cells.drop("summed_ticks"), *margins, scratch_path(spark, "matrix"))
+        counts = users.select("user_id", "degree").union(items.select("business_id", "totals.n"))
+        folder = scratch_path(spark, "matrix")
+        return cls(cells.drop("summed_ticks"), users, items, hot_among(counts), folder)
 
     def around(self, requests: DataFrame, popular_above: int = POPULAR_ABOVE) -> RatingMatrix:
         """The part of the matrix that answers a written batch of requests just as the whole does.

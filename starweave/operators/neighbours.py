@@ -52,7 +52,7 @@ def positive_neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) ->
     """The same rows as :func:`positive_neighbours`, found per business. Pairs may be rated."""
     weights = weights_around(matrix, pairs).where("weight > 0")
     histories = matrix.cells.selectExpr("user_id", "business_id AS other_id", "stars", "n_ratings")
-    candidates = lookup(pairs.select(*PAIR), histories, "user_id")
+    candidates = lookup(histories, pairs.select(*PAIR), "user_id", hot=matrix.hot)
     return lookup(candidates, weights.drop("n_common"), ITEM_PAIR)
 
 
@@ -117,7 +117,7 @@ def _shared_histories(matrix: RatingMatrix, pairs: DataFrame, *kept: str) -> Dat
     raters = matrix.cells.selectExpr("business_id", "user_id AS id_2", "stars", "ticks")
     degrees = matrix.users.selectExpr("user_id AS id_2", "degree AS size_2")
     links = (
-        lookup(askers, raters, "business_id")
+        lookup(raters, askers, "business_id", hot=matrix.hot)
         .where("id_1 != id_2")
         .withColumn("deviation", scaled_deviation("ticks", "totals"))
         .drop("ticks", "totals")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 20_000
 MAX_SALTS = 4096
 # Only the largest keys are tracked; any other holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+MAX_HOT_KEYS = 2000
 
 # One task of a many-to-many join sees about this many rows of a key from each side.
 TILE_ROWS = 512
@@ -41,33 +41,15 @@ class HotKeys:
         return F.expr(" AND ".join(f"xxhash64(`{key}`) IN ({listed})" for key in keys))
 
 
-def _names(columns: str | Sequence[str]) -> list[str]:
-    return [columns] if isinstance(columns, str) else list(columns)
-
-
-def _piece(rows: DataFrame, n_pieces: Column) -> Column:
-    """A row's piece, from a hash of its columns, so that a retried task picks the same one.
-
-    Floating-point columns are left out, as a recomputed sum may differ in its last bit.
-    """
-    stable = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    return F.pmod(F.hash(*stable), n_pieces)
-
-
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Count the values of some id columns in one pass and return the hot ones."""
-    largest = (
-        rows.select(F.explode(F.array(*[F.xxhash64(name) for name in columns])).alias("hash"))
-        .groupBy("hash")
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > HOT_KEY_ROWS)
-        .orderBy(F.desc("n_rows"), "hash")
-        .take(MAX_HOT_KEYS * len(columns))
-    )
-    if not largest:
-        return HotKeys()
-    salts = min(math.ceil(largest[0].n_rows / HOT_KEY_ROWS), MAX_SALTS)
-    return HotKeys(tuple(row.hash for row in largest), salts)
+    hashes = F.explode(F.array(*[F.xxhash64(name) for name in columns]))
+    return _hottest(rows.select(hashes.alias("hash")).groupBy("hash").count())
+
+
+def hot_among(counts: DataFrame) -> HotKeys:
+    """The hot ids of a table that has already counted them, as an id and a count per row."""
+    return _hottest(counts.toDF("id", "count").select(F.xxhash64("id").alias("hash"), "count"))
 
 
 def lookup(
@@ -184,3 +166,25 @@ def running_sum(
     offsets = totals.select(*keys, offset.alias("_offset"))
     summed = lookup(cut.withColumn(name, within(*keys)), offsets, keys, "left")
     return summed.select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
+
+
+def _hottest(counts: DataFrame) -> HotKeys:
+    hot = counts.where(F.col("count") > HOT_KEY_ROWS)
+    largest = hot.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
+    if not largest:
+        return HotKeys()
+    salts = min(math.ceil(largest[0]["count"] / HOT_KEY_ROWS), MAX_SALTS)
+    return HotKeys(tuple(row["hash"] for row in largest), salts)
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
+def _piece(rows: DataFrame, n_pieces: Column) -> Column:
+    """A row's piece, from a hash of its columns, so that a retried task picks the same one.
+
+    Floating-point columns are left out, as a recomputed sum may differ in its last bit.
+    """
+    stable = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.pmod(F.hash(*stable), n_pieces)

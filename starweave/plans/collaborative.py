@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starweave.functions.numbers import denoised
 from starweave.jobs.models import publish_neighbours
 from starweave.operators import evaluation, hybrid, item_cf, neighbours, pearson, recommend, tuning
-from starweave.operators.evaluation import hold_out_last
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.skew import find_hot_keys
 from starweave.operators.stats import latest_ratings
-from starweave.plans.profiles import load_features
+from starweave.plans.inputs import load_features, load_matrix, load_split
 from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources import writers
@@ -19,11 +19,6 @@ from starweave.sources.scratch import materialize, scratch_path
 from starweave.sources.tables import load_ratings, load_requests, load_table
 
 
-def load_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
-    """The matrix of all stored ratings."""
-    return RatingMatrix.of(load_ratings(spark, data_dir))
-
-
 def _with_open_pairs(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, DataFrame]:
     matrix = load_matrix(spark, data_dir)
     described = item_cf.describe_requests(matrix, load_requests(spark, data_dir))
@@ -33,7 +28,8 @@ def _with_open_pairs(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix,
 def known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the user's own last rating of that business, if there is one."""
     cells = latest_ratings(load_ratings(spark, data_dir))
-    known = item_cf.known_ratings(cells, load_requests(spark, data_dir))
+    requests = load_requests(spark, data_dir)
+    known = item_cf.known_ratings(cells, requests, find_hot_keys(requests, *PAIR))
     return known.select("request_id", *PAIR, "known_stars")
 
 
@@ -110,7 +106,7 @@ def recommend_for_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on each user's last rating, overall and by the rule that answered."""
-    return evaluation.evaluate_item_cf(hold_out_last(load_ratings(spark, data_dir)))
+    return evaluation.evaluate_item_cf(load_split(spark, data_dir))
 
 
 def cross_validate_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +116,12 @@ def cross_validate_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of several popularity cut-offs and minimum neighbour counts."""
-    return tuning.tune_item_cf(hold_out_last(load_ratings(spark, data_dir)))
+    return tuning.tune_item_cf(load_split(spark, data_dir))
 
 
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the lists hold the business that a user rated next, and how many they reach."""
-    return evaluation.evaluate_recommendations(hold_out_last(load_ratings(spark, data_dir)))
+    return evaluation.evaluate_recommendations(load_split(spark, data_dir))
 
 
 def daily_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,29 +10,11 @@ from starweave.jobs import files
 from starweave.operators.nearest import match_new_sets
 from starweave.operators.sets import rater_sets
 from starweave.operators.stats import user_row_counts
+from starweave.plans.inputs import load_rater_sets, unpack
 from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources import readers
-from starweave.sources.scratch import scratch_path
-from starweave.sources.tables import load_table, restore_text_file
-
-FILE_OF_TABLE = {
-    "rating_lines": files.FileNames.ratings,
-    "business_lines": files.FileNames.businesses,
-    "user_lines": files.FileNames.users,
-    "review_lines": files.FileNames.reviews,
-    "request_lines": "requests.csv",
-}
-
-
-def unpack(spark: SparkSession, data_dir: str, *tables: str) -> tuple[str, list[str]]:
-    """Restore line tables as text files in a new folder; returns the folder and their paths."""
-    folder = scratch_path(spark, "export")
-    restores = [
-        partial(restore_text_file, spark, data_dir, table, f"{folder}/{FILE_OF_TABLE[table]}")
-        for table in tables
-    ]
-    return folder, concurrently(spark, *restores)
+from starweave.sources.tables import load_table
 
 
 def _read(
@@ -110,7 +91,7 @@ def match_new_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     arriving, stored = concurrently(
         spark,
         lambda: rater_sets(read_ratings(spark, data_dir)),
-        lambda: rater_sets(load_table(spark, data_dir, "ratings")),
+        lambda: load_rater_sets(spark, data_dir),
     )
     matches = match_new_sets(arriving, stored)
     return matches.toDF("business_id", "n_raters", "match_id", "similarity")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starweave.functions.validity import has_ids
 from starweave.operators import features, sketches, stats
-from starweave.operators.features import FEATURES, FeatureTables
+from starweave.operators.features import FEATURES
+from starweave.plans.inputs import load_features, load_profiles
 from starweave.schemas import PAIR
 from starweave.sources.tables import load_ratings, load_requests, load_table
 
@@ -59,17 +60,6 @@ def user_features_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame
     return features.user_features_from_profiles(load_ratings(spark, data_dir), accounts)
 
 
-def load_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored user accounts and business directory."""
-    return load_table(spark, data_dir, "user_accounts"), load_table(spark, data_dir, "businesses")
-
-
-def load_features(spark: SparkSession, data_dir: str) -> FeatureTables:
-    """Features from the stored profiles and all stored ratings."""
-    ratings = load_ratings(spark, data_dir)
-    return FeatureTables.from_profiles(ratings, *load_profiles(spark, data_dir))
-
-
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its four features, singly and as an array, and its label."""
     attached = load_features(spark, data_dir).attach(load_ratings(spark, data_dir))

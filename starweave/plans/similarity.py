@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.operators import clusters, graphs, minhash, sets
+from starweave.operators import clusters, graphs, intersection, minhash, sets
 from starweave.operators.nearest import top_similar_sets
-from starweave.operators.sets import history_sets, name_pair, rater_sets
+from starweave.operators.pearson import ITEM_PAIR, top_item_neighbours
+from starweave.operators.sets import history_sets, name_pair
 from starweave.operators.stats import latest_ratings
 from starweave.operators.threshold_join import similar_sets, similar_vectors
+from starweave.plans.inputs import load_matrix, load_rater_sets
 from starweave.schemas import SIMILAR_ITEMS
+from starweave.session import concurrently
 from starweave.sources import writers
 from starweave.sources.scratch import materialize, scratch_path
 from starweave.sources.tables import load_ratings, load_table
@@ -20,10 +23,6 @@ N_SIMILAR = 10
 MIN_HISTORY = 5
 
 
-def _raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rater_sets(load_table(spark, data_dir, "ratings"))
-
-
 def index_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's place, from 0, among all users in id order."""
     index, _ = minhash.index_members(sets.rater_rows(load_table(spark, data_dir, "ratings")))
@@ -32,13 +31,13 @@ def index_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def characteristic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's raters, as ids and as user numbers, in chunks of 1,000."""
-    chunks = minhash.characteristic_matrix(_raters(spark, data_dir))
+    chunks = minhash.characteristic_matrix(load_rater_sets(spark, data_dir))
     return chunks.toDF("business_id", "chunk", "raters", "user_idxs")
 
 
 def item_rater_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's distinct raters, one row per rater."""
-    return _raters(spark, data_dir).toDF("business_id", "user_id")
+    return load_rater_sets(spark, data_dir).toDF("business_id", "user_id")
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,27 +62,29 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All business pairs that share a bucket, with estimated and exact similarity."""
-    return name_pair(minhash.candidate_pairs(_raters(spark, data_dir)), "business_id")
+    return name_pair(minhash.candidate_pairs(load_rater_sets(spark, data_dir)), "business_id")
 
 
 def jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact similarity of every candidate pair."""
-    return candidate_pairs(spark, data_dir).drop("n_bands", "estimate")
-
-
-def filter_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate pairs that are truly similar."""
-    return sets.filter_similar(jaccard_scores(spark, data_dir))
+    """How much of their audience each business shares with its most correlated neighbours."""
+    raters, neighbours = concurrently(
+        spark,
+        lambda: load_rater_sets(spark, data_dir),
+        lambda: top_item_neighbours(load_matrix(spark, data_dir)),
+    )
+    pairs = intersection.with_sizes(neighbours.select(*ITEM_PAIR).toDF("id_1", "id_2"), raters)
+    scored = intersection.jaccard_scores(pairs, raters)
+    return scored.selectExpr("id_1 AS business_id", "id_2 AS other_id", "n_common", "similarity")
 
 
 def tune_lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate volume and recall of five band widths."""
-    return minhash.compare_band_widths(_raters(spark, data_dir))
+    return minhash.compare_band_widths(load_rater_sets(spark, data_dir))
 
 
 def exact_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of businesses that share at least half of their combined raters."""
-    return name_pair(similar_sets(_raters(spark, data_dir)), "business_id")
+    return name_pair(similar_sets(load_rater_sets(spark, data_dir)), "business_id")
 
 
 def sort_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +101,17 @@ def write_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business, the ten with the most similar audience."""
-    best = top_similar_sets(_raters(spark, data_dir), N_SIMILAR)
+    best = top_similar_sets(load_rater_sets(spark, data_dir), N_SIMILAR)
     return best.select("id_1", "rank", "id_2", "n_common", "score").toDF(
         "business_id", "rank", "other_id", "n_common", "similarity"
     )
 
 
+def filter_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of each business's ten closest, those that share at least half of their combined raters."""
+    return sets.filter_similar(top_similar_items(spark, data_dir))
+
+
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of users with five or more businesses who rated mostly the same ones."""
     histories = history_sets(load_table(spark, data_dir, "ratings"))
@@ -121,13 +127,14 @@ def approx_cosine_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses grouped by chains of similar audiences, such as duplicate listings of a place."""
-    clustered = clusters.similar_set_clusters(_raters(spark, data_dir))
+    clustered = clusters.similar_set_clusters(load_rater_sets(spark, data_dir))
     return clustered.withColumnRenamed("id", "business_id")
 
 
 def item_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each business is in the graph of shared raters."""
-    return graphs.walk_rank(_raters(spark, data_dir)).toDF("business_id", "n_raters", "score")
+    ranked = graphs.walk_rank(load_rater_sets(spark, data_dir))
+    return ranked.toDF("business_id", "n_raters", "score")
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:

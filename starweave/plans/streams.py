@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.plans.profiles import load_features, load_profiles
+from starweave.plans.inputs import load_features, load_profiles
 from starweave.sources.scratch import scratch_path
 from starweave.sources.tables import load_ratings, stream_table
 from starweave.streaming import ingest, outcomes, retraining, serving, similarity, statistics

@@ -129,7 +129,8 @@ class KeyedTable(_VersionedTable):
         if not whole:
             self.replace(changes.where(~F.col("_deleted")), version)
         elif len(pending) >= MAX_PENDING_MERGES:
-            self.replace(self._apply(whole, self._changes(pending).unionByName(changes)), version)
+            every_change = self._changes(pending).unionByName(changes)
+            self.replace(self._apply(whole, every_change, len(pending) + 1), version)
         else:
             self._commit(changes, "merge", version)
 
@@ -138,7 +139,7 @@ class KeyedTable(_VersionedTable):
         whole, pending = self._live_commits(version)
         if not pending:
             return self._scan(whole, self.schema)
-        return self._apply(whole, self._changes(pending))
+        return self._apply(whole, self._changes(pending), len(pending))
 
     def _live_commits(self, version: int | None) -> tuple[list[_Commit], list[_Commit]]:
         """The latest whole table, if any, and the merges since."""
@@ -150,10 +151,11 @@ class KeyedTable(_VersionedTable):
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_order", "integer")
         return self._scan(merges, schema)
 
-    def _apply(self, whole: Sequence[_Commit], changes: DataFrame) -> DataFrame:
+    def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_order"))
-        current = changes.withColumn("_age", F.row_number().over(newest_first)).where(
-            (F.col("_age") == 1) & ~F.col("_deleted")
-        )
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+
+    def _apply(self, whole: Sequence[_Commit], changes: DataFrame, n_merges: int) -> DataFrame:
+        current = (self._newest(changes) if n_merges > 1 else changes).where("NOT _deleted")
         untouched = self._scan(whole, self.schema).join(changes, self.keys, "left_anti")
         return untouched.select(*self.schema.names).unionByName(current.select(*self.schema.names))

@@ -107,3 +107,33 @@ def awkward_tables(seed=7):
         ),
         "review_lines": numbered(json_line(user_id=draw.choice(USERS)) for _ in range(120)),
     }
+
+
+def learnable_tables(seed=11):
+    """The awkward tables, outweighed by ratings that follow each user's and business's average."""
+    draw, tables = random.Random(seed), awkward_tables()
+    leniency = {f"user{n}": draw.uniform(2, 5) for n in range(400)}
+    quality = {f"place{n}": draw.choice([2.0, 2.5, 3.0, 4.0, 4.5, 5.0]) for n in range(120)}
+    triples = [
+        (user, place, float(round(leniency[user] + quality[place] - 3.5 + draw.gauss(0, 0.4))))
+        for user in leniency
+        for place in draw.sample(sorted(quality), 8)
+    ]
+
+    def add(name, rows):
+        tables[name] += [(10_000 + n, *row) for n, row in enumerate(rows)]
+
+    def add_json(name, keys, rows):
+        add(name, [(json.dumps(dict(zip(keys, row))),) for row in rows])
+
+    listings = [(place, stars, 30) for place, stars in quality.items()]
+    tables["businesses"] += [(*listing, None, None) for listing in listings]
+    tables["user_accounts"] += [(user, average, None) for user, average in leniency.items()]
+    add("ratings", triples)
+    add("requests", [(user, place, START) for user, place, _ in triples[::5]])
+    add("rating_lines", [(f"{user},{place},{stars}",) for user, place, stars in triples])
+    add("request_lines", [(f"{user},{place}",) for user, place, _ in triples[::5]])
+    add_json("business_lines", ["business_id", "stars", "review_count"], listings)
+    add_json("user_lines", ["user_id", "average_stars"], leniency.items())
+    add_json("review_lines", ["user_id"], leniency.items())
+    return tables

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from starweave.session import build_session
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, learnable_tables
 from tests.support import lowered_limits, write_tables
 
 # The tests run many tiny queries, which the JVM's optimising compiler only slows down.
@@ -39,6 +39,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,12 +1,16 @@
-"""Approximate summaries stay within their stated error, also when their sketches overflow."""
+"""Approximate results stay within their stated error, also when their sketches overflow."""
 
 import pytest
 
 from starweave.operators import sketches
-from starweave.plans import exports, exports_sql, profiles, profiles_sql
-from starweave.plans.common_sql import overlaps
+from starweave.plans import exports, exports_sql, profiles, profiles_sql, streams
+from starweave.plans.common_sql import RATERS, overlaps
 from tests.support import assert_same_rows, run_sql, tuples
 
+EXPORTED_RATERS = f"""(
+    SELECT DISTINCT user_id, business_id FROM {exports_sql.CHECKED_RATING_LINES}
+    WHERE status IN ('accepted', 'bad_stars'))"""
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -71,13 +75,16 @@ def test_heavy_keys_stand_out_among_more_ids_than_the_sketch_tracks(spark):
     assert tuples(sketches.heavy_keys(rows)) == expected
 
 
-def test_the_similar_items_job_finds_nearly_all_pairs_and_no_false_one(spark, data_dir):
-    raters = f"""(SELECT DISTINCT user_id, business_id FROM {exports_sql.CHECKED_RATING_LINES}
-                  WHERE status IN ('accepted', 'bad_stars'))"""
+@pytest.mark.parametrize(
+    ("query", "raters"),
+    [(exports.similar_items, EXPORTED_RATERS), (streams.stream_similar_items, RATERS)],
+    ids=["job", "stream"],
+)
+def test_hashing_finds_nearly_all_similar_items_and_no_false_ones(spark, data_dir, query, raters):
     exact = f"""SELECT id_1, id_2, similarity FROM {overlaps(raters)}
                 WHERE id_1 < id_2 AND similarity >= 0.5"""
     true = set(tuples(run_sql(exact, data_dir)))
-    found = tuples(exports.similar_items(spark, data_dir))
+    found = tuples(query(spark, data_dir))
     assert len(found) == len(set(found)) and set(found) <= true
     missed = true - set(found)
     assert len(missed) <= 2 and all(similarity < 1 for *_, similarity in missed)

@@ -8,7 +8,7 @@ from starweave.cli import main
 from starweave.jobs import files, refresh, upserts
 from starweave.operators.boosting import TreeSettings
 from starweave.operators.features import FEATURES
-from starweave.plans import maintenance_sql
+from starweave.plans import maintenance_sql, profiles_sql
 from starweave.sources.readers import RejectedLineError
 from starweave.sources.tables import load_ratings, load_requests, load_table
 from tests.support import (
@@ -70,6 +70,14 @@ def test_input_files_can_have_other_names(spark, exports, tmp_path):
     assert result_lines(tmp_path / "out")[1] == [f"{request},2.0" for request in REQUESTS]
 
 
+def test_a_ready_made_query_can_be_written_anywhere_but_into_its_data(spark, awkward_dir, tmp_path):
+    main(["query", "item_stats", awkward_dir, str(tmp_path)])
+    expected = run_sql(profiles_sql.ITEM_STATS, awkward_dir)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    with pytest.raises(ValueError, match="overlaps"):
+        main(["query", "item_stats", awkward_dir, f"{awkward_dir}/ratings.parquet"])
+
+
 @pytest.mark.parametrize(
     ("job", "u1", "u2"),
     [(files.predict_model_based, (2.6, 0), (1.5, 5)), (files.predict_hybrid, (4.2, 3), (2.6, 0))],

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from starweave.operators import explain
 from starweave.operators.boosting import RatingModel, TrainingSet, TreeSettings, score_rating_model
 from starweave.operators.features import FEATURES, FeatureTables
+from starweave.plans.models import fit_rating_model
 from starweave.schemas import TABLES
 from tests import brute_force
-from tests.support import assert_same_rows, frame, ratings_frame, tuples
+from tests.awkward import learnable_tables
+from tests.support import assert_same_rows, frame, ratings_frame, tuples, write_tables
 
 SETTINGS = TreeSettings(n_trees=4, max_depth=2)
 SCHEMA = (
@@ -72,6 +74,17 @@ def test_contributions_are_the_effects_of_leaving_the_baseline(spark, model):
     assert_same_rows(explained.drop(*FEATURES), [(4.0, 2.0, 0.0, -1.0, 0.0, 5.0)] * 2)
 
 
+def test_held_out_stars_and_row_order_never_influence_the_model(spark, tmp_path_factory):
+    def predictions(tables):
+        data_dir = write_tables(tmp_path_factory.mktemp("tables"), tables)
+        return dict(tuples(fit_rating_model(spark, data_dir).select("rating_id", "prediction")))
+
+    tables = learnable_tables()
+    original = predictions(tables)
+    changed = [(*row[:3], 50.0) if row[0] in original else row for row in tables["ratings"]]
+    assert predictions(tables | {"ratings": changed[::-1]}) == pytest.approx(original)
+
+
 def test_training_needs_ratings(rows):
     with pytest.raises(ValueError, match="no ratings"):
         TrainingSet.of(rows.limit(0))
