@@ -33,13 +33,13 @@ def in_ticks(stars: str) -> Column:
     return F.expr(f"if(rint({scaled}) / {TICKS_PER_STAR} = {stars}, rint({scaled}), {scaled})")
 
 
-def scaled_deviation(ticks: str, totals: str) -> Column:
+def scaled_deviation(ticks: str, n_ratings: str, total_ticks: str) -> Column:
     """A rating less its business's mean, times a factor per business that cancels in the weight.
 
-    ``totals`` is the business's struct of ``n``, its number of ratings, and their summed ``ticks``.
+    ``n_ratings`` and ``total_ticks`` are the count and the sum of all the business's ratings.
     """
-    deviation = f"{totals}.n * {ticks} - {totals}.ticks"
-    noise = f"{_relative_error(f'{totals}.n')} * abs({totals}.ticks)"
+    deviation = f"{n_ratings} * {ticks} - {total_ticks}"
+    noise = f"{_relative_error(n_ratings)} * abs({total_ticks})"
     return F.expr(f"if(abs({deviation}) > {noise}, {deviation}, 0)")
 
 

@@ -17,7 +17,7 @@ from starweave.operators.features import FeatureTables
 from starweave.operators.hybrid import fit_and_predict_hybrid
 from starweave.operators.item_cf import Rule, predict_item_cf
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.pearson import top_item_neighbours
+from starweave.operators.numbering import Encoded
 from starweave.operators.recommend import recommend_top_items
 from starweave.operators.skew import find_hot_keys, lookup
 from starweave.operators.stats import item_stats, overall_mean
@@ -77,11 +77,12 @@ def evaluate_item_cf(split: Split) -> DataFrame:
 def cross_validate_item_cf(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
     """Collaborative filtering's error per ``fold``, each predicted from all the others.
 
-    Prefixing ids with a fold number turns the training sets into disjoint parts of one matrix,
-    so that a single run serves every fold.
+    Giving every id a number of its own per fold turns the training sets into disjoint parts of one
+    matrix, so that a single run serves every fold.
     """
+    ratings = Encoded.of(ratings, *PAIR).rows
     own_fold = F.pmod("rating_id", F.lit(n_folds)).cast("int")
-    per_fold = {key: F.concat_ws(":", "fold", key) for key in PAIR}
+    per_fold = {key: F.col(key) * n_folds + F.col("fold") for key in PAIR}
     copies = ratings.select("*", every_combination(fold=range(n_folds)))
     training = copies.where(F.col("fold") != own_fold).withColumns(per_fold)
     held_out = ratings.withColumn("fold", own_fold).withColumns(per_fold).drop("rating_id")
@@ -108,7 +109,7 @@ def evaluate_recommendations(split: Split, lengths: Sequence[int] = (1, 5, 10))
     matrix, n_users = concurrently(
         split.training.sparkSession, lambda: RatingMatrix.of(split.training), split.held_out.count
     )
-    lists = recommend_top_items(matrix, top_item_neighbours(matrix), max(lengths))
+    lists = recommend_top_items(matrix, k=max(lengths))
     wanted = split.held_out.select("user_id", F.col("business_id").alias("wanted"))
     is_hit = F.col("business_id") == F.col("wanted")
     listed = (

@@ -10,15 +10,12 @@ can hold its members, and comparing a huge set with a small one costs only the s
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import jaccard
 from starweave.operators.sets import side
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup
-from starweave.session import concurrently
+from starweave.operators.skew import hot_among, lookup
 from starweave.sources.scratch import materialize
 
 # A block holds about this many members at most.
@@ -43,11 +40,7 @@ def jaccard_scores(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def shared_members(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """One row per pair and common ``member``, with that member's ``value_1`` and ``value_2``."""
-    return shared_entries(*_with_own_blocks(pairs, vectors.select("id", "member", "value")))
-
-
-def shared_entries(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """:func:`shared_members` for vectors that are already packed."""
+    pairs, blocks = _with_own_blocks(pairs, vectors.select("id", "member", "value"))
     smaller, larger = (
         f"get({block}.value, int(array_position({block}.member, member)) - 1)"
         for block in ("smaller", "larger")
@@ -61,14 +54,14 @@ def shared_entries(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def pack(members: DataFrame, sizes: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
+def _pack(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """The blocks of the sets that ``sizes`` lists by ``id`` and ``size``.
 
     A row has the ``id``, the ``block`` number, and ``entries`` with an array per other column.
     """
     fields = members.drop("id").columns
     blocks = (
-        lookup(members, sizes.select("id", "size"), "id", hot=hot)
+        lookup(members, sizes, "id", hot=hot_among(sizes))
         .groupBy("id", F.expr(_block_of("member", "size")).alias("block"))
         .agg(F.collect_list(F.struct(*fields)).alias("listed"))
     )
@@ -83,13 +76,9 @@ def _block_of(member: str, size: str) -> str:
 
 def _with_own_blocks(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pairs as a scratch table, and the blocks of just the sets that they name."""
-    pairs, hot = concurrently(
-        pairs.sparkSession,
-        partial(materialize, pairs, "pairs"),
-        partial(find_hot_keys, members, "id"),
-    )
+    pairs = materialize(pairs, "pairs")
     named = pairs.selectExpr("stack(2, id_1, size_1, id_2, size_2) AS (id, size)").distinct()
-    return pairs, pack(members, named, hot)
+    return pairs, _pack(members, named)
 
 
 def _meet_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:

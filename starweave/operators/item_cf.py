@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numbers import denoised
-from starweave.operators.matrix import RatingMatrix
+from starweave.operators.matrix import CELL, RatingMatrix
 from starweave.operators.neighbours import (
     count_neighbours_of_rated,
     positive_neighbours,
     positive_neighbours_per_business,
     split_by_cost,
 )
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup, top_k
-from starweave.operators.stats import POPULAR_ABOVE
+from starweave.operators.skew import find_hot_keys, lookup, top_k
+from starweave.operators.stats import POPULAR_ABOVE, latest_ratings
 from starweave.schemas import PAIR
-from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
 # The prediction when nothing is known, and the fewest neighbours that are trusted.
@@ -66,40 +65,42 @@ def predict_top_k_cf(matrix: RatingMatrix, requests: DataFrame, k: int = 20) ->
     rating, and counts a business as one neighbour however often the user rated it.
     """
     described = describe_requests(matrix, requests)
-    per_request, per_business = _split_by_cost(matrix, _seen_pairs(described))
+    per_request, per_business = split_by_cost(matrix, _seen_pairs(described))
     unrated = per_request.where("known_stars IS NULL")
     neighbours = _find_both_ways(matrix, unrated, per_business)
-    strongest = top_k(neighbours, PAIR, [denoised("weight").desc(), "other_id"], k)
+    strongest = top_k(neighbours, CELL, [denoised("weight").desc(), "other_code"], k)
     scores = weighted_ratings(strongest.withColumn("n_ratings", F.lit(1))).unionByName(
         count_neighbours_of_rated(matrix, per_request.where("known_stars IS NOT NULL")),
         allowMissingColumns=True,
     )
     trusted = F.when(F.col("n_neighbours") >= MIN_NEIGHBOURS, F.col("score"))
     prediction = F.coalesce("known_stars", trusted, "user_mean", "item_mean", F.lit(DEFAULT_STARS))
-    return lookup(described, scores, PAIR, "left").select(
+    return lookup(described, scores, CELL, "left").select(
         *requests.columns,
         F.least(F.zeroifnull("n_neighbours"), F.lit(k)).cast("int").alias("n_neighbours"),
         prediction.alias("prediction"),
     )
 
 
-def known_ratings(cells: DataFrame, requests: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
-    """Add ``known_stars``: the pair's stars in ``cells``, which has one row per pair, or null."""
-    known = cells.select(*PAIR, F.col("stars").alias("known_stars"))
-    return lookup(requests, known, PAIR, "left", hot)
+def known_ratings(ratings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``known_stars``: the stars of the pair's last rating, or null if it has none."""
+    known = latest_ratings(ratings).withColumnRenamed("stars", "known_stars")
+    found = lookup(requests, known, PAIR, "left", find_hot_keys(requests, *PAIR))
+    return found.select(*requests.columns, "known_stars")
 
 
 def describe_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
-    """Add ``known_stars`` and the matrix's margins, which are null for an unseen id."""
+    """Add ``known_stars``, and the matrix's codes and margins, which are null for an unseen id."""
     hot = find_hot_keys(requests, *PAIR)
-    with_stars = known_ratings(matrix.cells, requests, hot)
-    with_user = lookup(with_stars, matrix.users, "user_id", "left", hot)
-    return materialize(lookup(with_user, matrix.items, "business_id", "left", hot), "requests")
+    with_user = lookup(requests, matrix.users, "user_id", "left", hot)
+    with_both = lookup(with_user, matrix.items, "business_id", "left", hot)
+    known = matrix.cells.select(*CELL, F.col("stars").alias("known_stars"))
+    return materialize(lookup(with_both, known, CELL, "left"), "requests")
 
 
 def open_pairs(described: DataFrame, popular_above: int = POPULAR_ABOVE) -> DataFrame:
-    """The distinct described pairs that only their neighbours can settle."""
-    is_open = F.col("known_stars").isNull() & (F.col("totals.n") <= popular_above)
+    """The codes of the distinct described pairs that only their neighbours can settle."""
+    is_open = F.col("known_stars").isNull() & (F.col("popularity") <= popular_above)
     return _seen_pairs(described.where(is_open))
 
 
@@ -109,7 +110,7 @@ def weighted_ratings(neighbours: DataFrame) -> DataFrame:
     A business that the user rated several times is a neighbour that many times.
     """
     weight = F.col("weight") * F.col("n_ratings")
-    return neighbours.groupBy(*PAIR).agg(
+    return neighbours.groupBy(*CELL).agg(
         F.sum("n_ratings").alias("n_neighbours"),
         (F.sum(F.col("stars") * weight) / F.sum(weight)).alias("score"),
     )
@@ -119,15 +120,13 @@ def gather_evidence(
     matrix: RatingMatrix, requests: DataFrame, popular_above: int = POPULAR_ABOVE
 ) -> DataFrame:
     """Described requests, with ``n_neighbours`` and ``score`` for the open ones that have any."""
-    described, _ = concurrently(
-        requests.sparkSession, lambda: describe_requests(matrix, requests), lambda: matrix.histories
-    )
+    described = describe_requests(matrix, requests)
     pairs = open_pairs(described, popular_above)
     if popular_above <= FEW_RATERS:
         neighbours = positive_neighbours(matrix, pairs)
     else:
-        neighbours = _find_both_ways(matrix, *_split_by_cost(matrix, pairs))
-    return lookup(described, weighted_ratings(neighbours), PAIR, "left")
+        neighbours = _find_both_ways(matrix, *split_by_cost(matrix, pairs))
+    return lookup(described, weighted_ratings(neighbours), CELL, "left")
 
 
 def apply_fallbacks(
@@ -143,7 +142,7 @@ def apply_fallbacks(
         (Rule.BOTH_UNSEEN, user_mean.isNull() & item_mean.isNull(), F.lit(default)),
         (Rule.BUSINESS_UNSEEN, item_mean.isNull(), user_mean),
         (Rule.USER_UNSEEN, user_mean.isNull(), item_mean),
-        (Rule.POPULAR_BUSINESS, F.col("totals.n") > popular_above, item_mean),
+        (Rule.POPULAR_BUSINESS, F.col("popularity") > popular_above, item_mean),
         (Rule.ALREADY_RATED, known.isNotNull(), known),
         (Rule.TOO_FEW_NEIGHBOURS, too_few, user_mean),
         (Rule.WEIGHTED, F.lit(True), F.col("score")),
@@ -157,19 +156,7 @@ def apply_fallbacks(
 
 
 def _seen_pairs(described: DataFrame) -> DataFrame:
-    seen = described.where("user_mean IS NOT NULL AND item_mean IS NOT NULL")
-    return seen.select(*PAIR, "degree", "totals", "known_stars").distinct()
-
-
-def _split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`split_by_cost`, while the tables that the two ways need are written."""
-    split, *_ = concurrently(
-        pairs.sparkSession,
-        lambda: split_by_cost(matrix, pairs),
-        lambda: matrix.histories,
-        lambda: matrix.deviations,
-    )
-    return split
+    return described.dropna(subset=list(CELL)).select(*CELL, "activity", "known_stars").distinct()
 
 
 def _find_both_ways(

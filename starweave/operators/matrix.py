@@ -1,21 +1,30 @@
-"""Ratings prepared for collaborative filtering."""
+"""Ratings prepared for collaborative filtering.
+
+Weights, neighbours and votes outnumber the ratings many times. So they are computed on 64-bit
+codes, which take a quarter of an id's space in a shuffle, and only results get their ids back.
+Business codes sort as their ids do, so they can break ties in rankings.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.correlation import TICKS_PER_STAR, in_ticks, scaled_deviation
-from starweave.operators.intersection import pack
+from starweave.operators.numbering import code_book
 from starweave.operators.skew import HotKeys, hot_among, lookup, restrict
 from starweave.operators.stats import POPULAR_ABOVE
 from starweave.schemas import PAIR
 from starweave.session import concurrently
-from starweave.sources.scratch import materialize, scratch_path
-from starweave.sources.writers import write_table
+from starweave.sources.scratch import materialize
+
+# The code column of each id column. "Other" is the second business of a pair.
+CODE_OF = {"user_id": "user_code", "business_id": "business_code", "other_id": "other_code"}
+CELL = ("user_code", "business_code")
 
 
 @dataclass(frozen=True)
@@ -27,39 +36,43 @@ class RatingMatrix:
     """
 
     cells: DataFrame
-    """``user_id``, ``business_id``, ``n_ratings``, and the last ``stars``, also as ``ticks``."""
+    """Both codes, ``n_ratings``, ``stars``, their scaled ``deviation``, and ``activity``."""
     users: DataFrame
-    """``user_id``, ``user_mean`` and ``degree``, the number of distinct businesses rated."""
+    """``user_id``, ``user_code``, ``user_mean`` and ``activity``, the user's number of ratings."""
     items: DataFrame
-    """``business_id``, ``item_mean``, and the ``totals`` that deviations are formed from."""
+    """``business_id``, ``business_code``, ``item_mean`` and ``popularity``, its number of them."""
     hot: HotKeys
-    """The users and businesses with very many cells."""
-    folder: str
-    """Scratch space for the tables built on first use, which must last as long as the others."""
+    """The ids and codes of the users and businesses with very many ratings."""
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
-        """Summarise valid ratings, reading them once."""
-        spark = ratings.sparkSession
+        """Summarise valid ratings, which are read three times."""
         ticked = ratings.withColumn("ticks", in_ticks("stars"))
-        cells = ticked.groupBy(*PAIR).agg(
-            F.max_by("stars", "rating_id").alias("stars"),
-            F.count("*").alias("n_ratings"),
-            F.sum("ticks").alias("summed_ticks"),
-        )
-        cells = materialize(cells.withColumn("ticks", in_ticks("stars")), "cells")
-        n, ticks = F.sum("n_ratings"), F.sum("summed_ticks")
+        n, ticks = F.count("*"), F.sum("ticks")
         mean = ticks / TICKS_PER_STAR / n
-        users = cells.groupBy("user_id").agg(mean.alias("user_mean"), F.count("*").alias("degree"))
-        items = cells.groupBy("business_id").agg(
-            mean.alias("item_mean"), F.struct(n.alias("n"), ticks.alias("ticks")).alias("totals")
+        users = ticked.groupBy("user_id").agg(mean.alias("user_mean"), n.alias("activity"))
+        items = ticked.groupBy("business_id").agg(
+            mean.alias("item_mean"), n.alias("popularity"), ticks.alias("total_ticks")
         )
         users, items = concurrently(
-            spark, partial(materialize, users, "users"), partial(materialize, items, "items")
+            ratings.sparkSession,
+            partial(code_book, users, "user_code"),
+            partial(code_book, items, "business_code", ordered_by="business_id"),
+        )
+        hot = hot_among(
+            *[users.select(key, "activity") for key in ("user_id", "user_code")],
+            *[items.select(key, "popularity") for key in ("business_id", "business_code")],
+        )
+
+        deviation = scaled_deviation("ticks", "popularity", "total_ticks")
+        cells = (
+            lookup(lookup(ratings, items, "business_id", hot=hot), users, "user_id", hot=hot)
+            .groupBy(*CELL, "activity", "popularity", "total_ticks")
+            .agg(F.max_by("stars", "rating_id").alias("stars"), n.alias("n_ratings"))
+            .withColumn("ticks", in_ticks("stars"))
+            .select(*CELL, "n_ratings", "stars", deviation.alias("deviation"), "activity")
         )
-        counts = users.select("user_id", "degree").union(items.select("business_id", "totals.n"))
-        folder = scratch_path(spark, "matrix")
-        return cls(cells.drop("summed_ticks"), users, items, hot_among(counts), folder)
+        return cls(materialize(cells, "cells"), users, items.drop("total_ticks"), hot)
 
     def around(self, requests: DataFrame, popular_above: int = POPULAR_ABOVE) -> RatingMatrix:
         """The part of the matrix that answers a written batch of requests just as the whole does.
@@ -67,32 +80,36 @@ class RatingMatrix:
         It has the cells of the asking users, and of everyone who rated a requested business that
         is not popular. Finding it takes scans but, for a small batch, no shuffle of the matrix.
         """
-        requested = materialize(restrict(self.items, requests, "business_id"), "requested")
-        niche = requested.where(F.col("totals.n") <= popular_above)
-        raters = restrict(self.cells, niche, "business_id", self.hot)
-        people = materialize(raters.select("user_id").union(requests.select("user_id")), "people")
-        cells = materialize(restrict(self.cells, people, "user_id", self.hot), "cells")
-        named = cells.select("business_id").union(requested.select("business_id"))
-        users = restrict(self.users, people, "user_id")
-        items = restrict(self.items, named, "business_id")
-        folder = scratch_path(cells.sparkSession, "matrix")
-        return RatingMatrix(cells, users, items, self.hot, folder)
-
-    @cached_property
-    def histories(self) -> DataFrame:
-        """Each user's cells, packed for :mod:`starweave.operators.intersection`."""
-        vectors = self.cells.selectExpr(
-            "user_id AS id", "business_id AS member", "struct(stars, ticks, n_ratings) AS value"
+        users, items = concurrently(
+            requests.sparkSession,
+            partial(materialize, restrict(self.users, requests, "user_id"), "askers"),
+            partial(materialize, restrict(self.items, requests, "business_id"), "requested"),
         )
-        sizes = self.users.selectExpr("user_id AS id", "degree AS size")
-        return write_table(pack(vectors, sizes, self.hot), f"{self.folder}/histories")
+        niche = items.where(F.col("popularity") <= popular_above)
+        raters = restrict(self.cells, niche, "business_code", self.hot)
+        people = materialize(raters.select("user_code").union(users.select("user_code")), "people")
+        cells = materialize(restrict(self.cells, people, "user_code", self.hot), "cells")
+        return RatingMatrix(cells, users, items, self.hot)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace the id columns of ``rows`` by codes, leaving out rows with an unseen id."""
+        return self._translate(rows, CODE_OF)
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Replace the code columns of ``rows`` by ids."""
+        return self._translate(rows, {code: name for name, code in CODE_OF.items()})
+
+    def _translate(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
+        others = self.items.selectExpr("business_id AS other_id", "business_code AS other_code")
+        translated = rows
+        for (source, target), book in zip(targets.items(), (self.users, self.items, others)):
+            if source in rows.columns:
+                translated = lookup(translated, book.select(source, target), source, hot=self.hot)
+        return translated.select(*[targets.get(name, name) for name in rows.columns])
 
-    @cached_property
+    @property
     def deviations(self) -> DataFrame:
         """Each business (``id``) as a vector of its raters' (``member``) scaled deviations."""
-        centred = lookup(self.cells, self.items, "business_id", hot=self.hot).select(
-            F.col("business_id").alias("id"),
-            F.col("user_id").alias("member"),
-            scaled_deviation("ticks", "totals").alias("value"),
+        return self.cells.select("business_code", "user_code", "deviation").toDF(
+            "id", "member", "value"
         )
-        return write_table(centred, f"{self.folder}/deviations")

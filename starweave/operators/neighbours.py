@@ -1,7 +1,7 @@
 """The neighbours of a requested pair: the user's businesses that correlate with the requested one.
 
-``pairs`` has distinct ``user_id`` and ``business_id``, both with ratings, and from the matrix the
-user's ``degree`` and the business's ``totals``. There are two exact ways to their weights:
+Everything here works on the matrix's codes. ``pairs`` has distinct ``user_code`` and
+``business_code``, and the user's ``activity``. There are two exact ways to their weights:
 
 per request
     Intersect the user's history with that of each rater of the business. This costs the shorter
@@ -17,33 +17,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.correlation import pearson_weight, scaled_deviation
-from starweave.operators.intersection import shared_entries
-from starweave.operators.matrix import RatingMatrix
-from starweave.operators.pearson import ITEM_PAIR, weights_around
-from starweave.operators.skew import lookup, restrict
-from starweave.schemas import PAIR
+from starweave.functions.correlation import pearson_weight
+from starweave.operators.matrix import CELL, RatingMatrix
+from starweave.operators.pearson import CODE_PAIR, weights_around
+from starweave.operators.sets import side
+from starweave.operators.skew import lookup
 from starweave.sources.scratch import materialize
 
 
 def co_ratings(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Both ratings of every common rater, for the business pairs that unrated ``pairs`` need."""
     rows = _shared_histories(matrix, pairs).selectExpr(
-        *ITEM_PAIR, "rater_id AS user_id", "rater_stars AS stars", "theirs.stars AS other_stars"
+        *CODE_PAIR, "rater AS user_code", "rater_stars AS stars", "rater_other_stars AS other_stars"
     )
     return rows.distinct()
 
 
 def positive_neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """For each unrated pair, every ``other_id`` of the user that has a positive ``weight``.
+    """For each unrated pair, every ``other_code`` of the user that has a positive ``weight``.
 
     ``stars`` and ``n_ratings`` are the user's for that other business. This works per request.
     """
     return (
-        _shared_deviations(matrix, pairs)
-        .select("*", "own.stars", "own.n_ratings")
-        .groupBy(*PAIR, "other_id", "stars", "n_ratings")
-        .agg(pearson_weight("deviation", "other_deviation").alias("weight"))
+        _shared_histories(matrix, pairs)
+        .groupBy(*CELL, "other_code", "stars", "n_ratings")
+        .agg(pearson_weight("x", "y").alias("weight"))
         .where("weight > 0")
     )
 
@@ -51,9 +49,11 @@ def positive_neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
 def positive_neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The same rows as :func:`positive_neighbours`, found per business. Pairs may be rated."""
     weights = weights_around(matrix, pairs).where("weight > 0")
-    histories = matrix.cells.selectExpr("user_id", "business_id AS other_id", "stars", "n_ratings")
-    candidates = lookup(histories, pairs.select(*PAIR), "user_id", hot=matrix.hot)
-    return lookup(candidates, weights.drop("n_common"), ITEM_PAIR)
+    histories = matrix.cells.selectExpr(
+        "user_code", "business_code AS other_code", "stars", "n_ratings"
+    )
+    candidates = lookup(histories, pairs.select(*CELL), "user_code", hot=matrix.hot)
+    return lookup(candidates, weights.drop("n_common"), CODE_PAIR)
 
 
 def split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,18 +61,15 @@ def split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, Da
 
     ``pairs`` also has ``known_stars``, which is null for an unrated pair.
     """
-    raters = restrict(matrix.cells.select(*PAIR), pairs, "business_id", matrix.hot)
-    audiences = (
-        lookup(raters, matrix.users, "user_id", hot=matrix.hot)
-        .groupBy("business_id")
-        .agg(F.sum("degree").alias("summed_degree"), F.avg("degree").alias("mean_degree"))
+    audiences = matrix.cells.groupBy("business_code").agg(
+        F.sum("activity").alias("summed_activity"), F.avg("activity").alias("mean_activity")
     )
-    costed = materialize(lookup(pairs, audiences, "business_id", hot=matrix.hot), "costs")
+    costed = materialize(lookup(pairs, audiences, "business_code", hot=matrix.hot), "costs")
     # A history that outweighs those of all other raters is never worth expanding.
-    is_modest = F.expr("degree <= summed_degree - if(known_stars IS NULL, 0, degree)")
-    demand = costed.where(is_modest).groupBy("business_id").agg(F.sum("degree").alias("demand"))
-    routed = lookup(costed, demand, "business_id", "left", matrix.hot).select(
-        *pairs.columns, (is_modest & F.expr("mean_degree <= demand")).alias("per_business")
+    is_modest = F.expr("activity <= summed_activity - if(known_stars IS NULL, 0, activity)")
+    demand = costed.where(is_modest).groupBy("business_code").agg(F.sum("activity").alias("demand"))
+    routed = lookup(costed, demand, "business_code", "left", matrix.hot).select(
+        *pairs.columns, (is_modest & F.expr("mean_activity <= demand")).alias("per_business")
     )
     routed = materialize(routed, "routes")
     per_request, per_business = routed.where("NOT per_business"), routed.where("per_business")
@@ -86,58 +83,60 @@ def count_neighbours_of_rated(matrix: RatingMatrix, pairs: DataFrame) -> DataFra
     the weight is positive just if their two deviations have the same sign. So their businesses are
     counted by sign, and the count is corrected for those that have further common raters.
     """
-    deviations = matrix.deviations.toDF("business_id", "user_id", "own_deviation")
-    signed = deviations.withColumn("sign", F.signum("own_deviation"))
-    alike = signed.groupBy("user_id", "sign").agg(F.expr("if(sign = 0, 0, count(*) - 1) AS n"))
-    rated = materialize(pairs.join(signed, list(PAIR)), "rated-pairs")
-    by_sign = lookup(rated, alike, ["user_id", "sign"]).select(*PAIR, "n")
-
-    own_other = scaled_deviation("own.ticks", "totals")
-    raters = "stack(2, rater_id, deviation, other_deviation, user_id, own_deviation, own_other)"
-    assumed = F.count_if(F.expr("rater_id = user_id AND x * y > 0"))
+    signed = matrix.cells.selectExpr(*CELL, "deviation AS own_x", "signum(deviation) AS sign")
+    alike = signed.groupBy("user_code", "sign").agg(F.expr("if(sign = 0, 0, count(*) - 1) AS n"))
+    rated = materialize(pairs.join(signed, list(CELL)), "rated-requests")
+    by_sign = lookup(rated, alike, ["user_code", "sign"]).select(*CELL, "n")
+
+    with_user = "stack(2, rater, x, y, user_code, own_x, own_y) AS (rater, x, y)"
+    assumed = F.count_if(F.expr("rater = user_code AND x * y > 0"))
     corrections = (
-        _shared_deviations(matrix, rated, "own_deviation")
-        .withColumn("own_other", own_other)
-        .selectExpr(*PAIR, "other_id", f"{raters} AS (rater_id, x, y)")
+        _shared_histories(matrix, rated, "own_x")
+        .selectExpr(*CELL, "other_code", with_user)
         .distinct()
-        .groupBy(*PAIR, "other_id")
+        .groupBy(*CELL, "other_code")
         .agg(((pearson_weight("x", "y") > 0).cast("bigint") - assumed).alias("n"))
     )
-    counts = by_sign.unionByName(corrections.drop("other_id"))
-    return counts.groupBy(*PAIR).agg(F.sum("n").alias("n_neighbours"))
+    counts = by_sign.unionByName(corrections.drop("other_code"))
+    return counts.groupBy(*CELL).agg(F.sum("n").alias("n_neighbours"))
 
 
 def _shared_histories(matrix: RatingMatrix, pairs: DataFrame, *kept: str) -> DataFrame:
-    """A row per pair, other ``rater_id`` of its business, and ``other_id`` that both users rated.
+    """A row per pair, other ``rater`` of its business, and ``other_code`` that both users rated.
 
-    ``rater_stars`` and ``deviation`` are the rater's for the business. ``own`` and ``theirs`` are
-    the two users' cells for the other business.
+    ``x`` and ``y`` are the rater's deviations for the business and for the other one. ``stars``,
+    ``n_ratings`` and the deviation ``own_y`` are the user's for the other one.
     """
-    askers = pairs.selectExpr("user_id AS id_1", "degree AS size_1", "business_id", "totals", *kept)
-    raters = matrix.cells.selectExpr("business_id", "user_id AS id_2", "stars", "ticks")
-    degrees = matrix.users.selectExpr("user_id AS id_2", "degree AS size_2")
+    raters = matrix.cells.selectExpr(
+        "business_code",
+        "user_code AS rater",
+        "activity AS rater_activity",
+        "stars AS rater_stars",
+        "deviation AS x",
+    )
     links = (
-        lookup(raters, askers, "business_id", hot=matrix.hot)
-        .where("id_1 != id_2")
-        .withColumn("deviation", scaled_deviation("ticks", "totals"))
-        .drop("ticks", "totals")
+        lookup(raters, pairs.select(*CELL, "activity", *kept), "business_code", hot=matrix.hot)
+        .where("user_code != rater")
+        .withColumn("walks_own", F.col("activity") <= F.col("rater_activity"))
+        .selectExpr(
+            "if(walks_own, user_code, rater) AS user_code_1",
+            "if(walks_own, rater, user_code) AS user_code_2",
+            *("walks_own", "business_code", "rater_stars", "x", *kept),
+        )
     )
-    shared = shared_entries(lookup(links, degrees, "id_2", hot=matrix.hot), matrix.histories)
-    return shared.where("member != business_id").selectExpr(
-        "id_1 AS user_id",
-        "business_id",
-        "member AS other_id",
-        "id_2 AS rater_id",
-        "stars AS rater_stars",
-        "deviation",
-        "value_1 AS own",
-        "value_2 AS theirs",
-        *kept,
+    # Side 1 is the shorter history. Each of its businesses is looked up in the longer one.
+    histories = matrix.cells.withColumnRenamed("business_code", "other_code")
+    shorter, longer = (side(histories, number, "other_code") for number in (1, 2))
+    walked = lookup(shorter, links, "user_code_1", hot=matrix.hot)
+    others = walked.where("other_code != business_code")
+    return lookup(others, longer, ["user_code_2", "other_code"], hot=matrix.hot).selectExpr(
+        "if(walks_own, user_code_1, user_code_2) AS user_code",
+        *CODE_PAIR,
+        "if(walks_own, stars_1, stars_2) AS stars",
+        "if(walks_own, n_ratings_1, n_ratings_2) AS n_ratings",
+        "if(walks_own, deviation_1, deviation_2) AS own_y",
+        "if(walks_own, user_code_2, user_code_1) AS rater",
+        "if(walks_own, stars_2, stars_1) AS rater_other_stars",
+        "if(walks_own, deviation_2, deviation_1) AS y",
+        *("rater_stars", "x", *kept),
     )
-
-
-def _shared_deviations(matrix: RatingMatrix, pairs: DataFrame, *kept: str) -> DataFrame:
-    """Add the other business's ``totals`` and the rater's ``other_deviation``."""
-    totals = matrix.items.selectExpr("business_id AS other_id", "totals")
-    shared = lookup(_shared_histories(matrix, pairs, *kept), totals, "other_id", hot=matrix.hot)
-    return shared.withColumn("other_deviation", scaled_deviation("theirs.ticks", "totals"))

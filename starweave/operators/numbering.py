@@ -32,6 +32,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return placed.select(*rows.columns, number.alias(name)), total
 
 
+def code_book(rows: DataFrame, name: str, ordered_by: str | None = None) -> DataFrame:
+    """``rows`` with a distinct 64-bit code each, as a scratch table, which fixes the codes.
+
+    Codes have gaps. They sort as the column ``ordered_by`` does, if one is given.
+    """
+    placed = rows.orderBy(ordered_by) if ordered_by else rows
+    return materialize(placed.withColumn(name, F.monotonically_increasing_id()), "code-book")
+
+
 @dataclass(frozen=True)
 class Encoded:
     """Rows whose string ids are replaced by 64-bit codes, for algorithms that join them many times.
@@ -48,15 +57,10 @@ class Encoded:
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> Encoded:
         """Encode some id columns of ``rows``, which are read several times."""
-
-        def write_book(column: str) -> DataFrame:
-            ids = rows.select(column).distinct()
-            return materialize(ids.withColumn("code", F.monotonically_increasing_id()), "codes")
-
         hot, *books = concurrently(
             rows.sparkSession,
             partial(find_hot_keys, rows, *columns),
-            *[partial(write_book, column) for column in columns],
+            *[partial(code_book, rows.select(column).distinct(), "code") for column in columns],
         )
         coded = rows
         for column, book in zip(columns, books):

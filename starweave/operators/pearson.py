@@ -18,6 +18,7 @@ from starweave.operators.skew import restrict
 from starweave.sources.scratch import materialize
 
 ITEM_PAIR = ("business_id", "other_id")
+CODE_PAIR = ("business_code", "other_code")
 N_NEIGHBOURS = 20
 
 
@@ -30,26 +31,28 @@ def pearson_weights(matrix: RatingMatrix, item_pairs: DataFrame | None = None) -
     """
     vectors = matrix.deviations
     if item_pairs is None:
-        return _weigh(join_on_members(vectors, vectors).where("id_1 < id_2"))
+        return matrix.decode(_weigh(join_on_members(vectors, vectors).where("id_1 < id_2")))
     wanted = item_pairs.select(*ITEM_PAIR).distinct()
-    weights = _weigh(shared_members(with_sizes(wanted.toDF("id_1", "id_2"), vectors), vectors))
+    sized = with_sizes(matrix.encode(wanted).toDF("id_1", "id_2"), vectors)
+    weights = matrix.decode(_weigh(shared_members(sized, vectors)))
     return wanted.join(weights, list(ITEM_PAIR), "left").fillna(0, ["n_common", "weight"])
 
 
 def weights_around(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
-    """The weight from each of some businesses to every other that shares a rater."""
-    chosen = businesses.select(F.col("business_id").alias("id"))
+    """In codes, the weight from each of some businesses to every other that shares a rater."""
+    chosen = businesses.select(F.col("business_code").alias("id"))
     vectors = restrict(matrix.deviations, chosen, "id", matrix.hot)
     return _weigh(join_on_members(vectors, matrix.deviations).where("id_1 != id_2"))
 
 
 def weights_touching(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
     """The rows of :func:`pearson_weights` that involve one of some distinct businesses."""
-    chosen = businesses.select(F.col("business_id").alias("id"))
+    chosen = matrix.encode(businesses.select("business_id")).toDF("id")
     vectors = materialize(mark_touched(matrix.deviations, chosen, matrix.hot), "deviations")
     once = join_on_members(vectors.where("touched"), vectors).where("id_1 < id_2 OR NOT touched_2")
     ends = ("id_1", "id_2")
-    return _weigh(once.withColumns({"id_1": F.least(*ends), "id_2": F.greatest(*ends)}))
+    in_order = once.withColumns({"id_1": F.least(*ends), "id_2": F.greatest(*ends)})
+    return matrix.decode(_weigh(in_order))
 
 
 def top_item_neighbours(
@@ -60,14 +63,17 @@ def top_item_neighbours(
     Ties go to more common raters, then to the smaller id. A single common rater always gives
     weight 0 or 1, which says nothing, hence ``min_common``.
     """
+    return matrix.decode(top_neighbour_codes(matrix, k, min_common))
+
+
+def top_neighbour_codes(
+    matrix: RatingMatrix, k: int = N_NEIGHBOURS, min_common: int = 2
+) -> DataFrame:
+    """:func:`top_item_neighbours` in the matrix's codes."""
     weight = pearson_weight("value_1", "value_2")
     measure = Measure(weight, [denoised("score").desc(), F.desc("n_common")], min_common)
-    return top_partners(matrix.deviations, measure, k).select(
-        F.col("id_1").alias("business_id"),
-        "rank",
-        F.col("id_2").alias("other_id"),
-        "n_common",
-        F.col("score").alias("weight"),
+    return top_partners(matrix.deviations, measure, k).selectExpr(
+        "id_1 AS business_code", "rank", "id_2 AS other_code", "n_common", "score AS weight"
     )
 
 
@@ -75,4 +81,4 @@ def _weigh(meetings: DataFrame) -> DataFrame:
     weights = meetings.groupBy("id_1", "id_2").agg(
         F.count("*"), pearson_weight("value_1", "value_2")
     )
-    return weights.toDF(*ITEM_PAIR, "n_common", "weight")
+    return weights.toDF(*CODE_PAIR, "n_common", "weight")

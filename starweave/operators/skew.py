@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 20_000
 MAX_SALTS = 4096
 # Only the largest keys are tracked; any other holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 2000
+MAX_HOT_KEYS = 4000
 
 # One task of a many-to-many join sees about this many rows of a key from each side.
 TILE_ROWS = 512
@@ -47,9 +48,10 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     return _hottest(rows.select(hashes.alias("hash")).groupBy("hash").count())
 
 
-def hot_among(counts: DataFrame) -> HotKeys:
-    """The hot ids of a table that has already counted them, as an id and a count per row."""
-    return _hottest(counts.toDF("id", "count").select(F.xxhash64("id").alias("hash"), "count"))
+def hot_among(*counts: DataFrame) -> HotKeys:
+    """The hot ids of tables that have already counted them, as an id and a count per row."""
+    hashed = [rows.toDF("id", "count").select(F.xxhash64("id"), "count") for rows in counts]
+    return _hottest(reduce(lambda first, second: first.union(second), hashed).toDF("hash", "count"))
 
 
 def lookup(
@@ -72,7 +74,7 @@ def lookup(
         rows = rows.withColumn("_route", _piece(rows, salts))
         table = table.withColumn("_route", F.explode(F.sequence(F.lit(0), salts - 1)))
     else:
-        rows, table = (side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, table))
+        rows, table = (side.withColumn("_route", F.hash(*keys) % 2) for side in (rows, table))
     return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 

@@ -19,6 +19,9 @@ from starweave.operators.sets import SIMILAR_FROM, filter_similar, join_on_membe
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict, running_sum
 from starweave.sources.scratch import materialize
 
+# The share of a cosine threshold that two vectors' early members must supply to be verified.
+EARLY_SHARE = 0.2
+
 
 def _loosened(threshold: float) -> float:
     """The threshold for pruning: a hair lower, so that rounding never costs a borderline pair."""
@@ -103,10 +106,11 @@ def prefix_candidates(
 def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
     """Every pair ``id_1 < id_2`` whose ``cosine`` reaches the threshold. Zero vectors have none.
 
-    By the Cauchy-Schwarz inequality, a cosine is at most the product of the norms that remain of
-    both unit vectors from their first common member on.
+    By the Cauchy-Schwarz inequality, the members from any one on add at most the product of the
+    norms that remain of both unit vectors. Members are joined until that product is a little below
+    the threshold, and a pair is verified only if those early members make up the difference.
     """
-    bound = _loosened(threshold)
+    early, late = (share * _loosened(threshold) for share in (EARLY_SHARE, 1 - EARLY_SHARE))
     vectors = vectors.where(F.col("value") != 0)
     hot = find_hot_keys(vectors, "id", "member")
     value = F.col("value")
@@ -118,18 +122,21 @@ def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> Data
     )
     unit = materialize(_with_remaining(unit, vectors, value * value, hot), "unit-vectors")
 
-    longer = unit.drop("value").where(F.col("remaining") >= bound * bound)
-    shorter = longer.where(F.col("remaining") >= bound)
+    longer, shorter = (unit.where(F.col("remaining") >= least) for least in (late * late, late))
     meetings = join_on_members(longer, shorter).where(
-        (F.col("remaining_1") * F.col("remaining_2") >= bound * bound) & _precedes("remaining")
+        (F.col("remaining_1") * F.col("remaining_2") >= late * late) & _precedes("remaining")
+    )
+    candidates = (
+        meetings.groupBy(
+            F.least("id_1", "id_2").alias("id_1"),
+            F.greatest("id_1", "id_2").alias("id_2"),
+            F.expr("if(id_1 < id_2, size_1, size_2) AS size_1"),
+            F.expr("if(id_1 < id_2, size_2, size_1) AS size_2"),
+        )
+        .agg(F.sum(F.col("value_1") * F.col("value_2")).alias("supplied"))
+        .where(F.col("supplied") >= early)
+        .drop("supplied")
     )
-    in_order = F.col("id_1") < F.col("id_2")
-    candidates = meetings.select(
-        F.least("id_1", "id_2").alias("id_1"),
-        F.greatest("id_1", "id_2").alias("id_2"),
-        F.when(in_order, F.col("size_1")).otherwise(F.col("size_2")).alias("size_1"),
-        F.when(in_order, F.col("size_2")).otherwise(F.col("size_1")).alias("size_2"),
-    ).distinct()
     return (
         shared_members(candidates, unit)
         .groupBy("id_1", "id_2")

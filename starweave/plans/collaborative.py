@@ -9,8 +9,6 @@ from starweave.functions.numbers import denoised
 from starweave.jobs.models import publish_neighbours
 from starweave.operators import evaluation, hybrid, item_cf, neighbours, pearson, recommend, tuning
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.skew import find_hot_keys
-from starweave.operators.stats import latest_ratings
 from starweave.plans.inputs import load_features, load_matrix, load_split
 from starweave.schemas import PAIR
 from starweave.session import concurrently
@@ -27,15 +25,13 @@ def _with_open_pairs(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix,
 
 def known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the user's own last rating of that business, if there is one."""
-    cells = latest_ratings(load_ratings(spark, data_dir))
-    requests = load_requests(spark, data_dir)
-    known = item_cf.known_ratings(cells, requests, find_hot_keys(requests, *PAIR))
-    return known.select("request_id", *PAIR, "known_stars")
+    return item_cf.known_ratings(load_ratings(spark, data_dir), load_requests(spark, data_dir))
 
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ratings of every common rater, for just the business pairs that the requests need."""
-    return neighbours.co_ratings(*_with_open_pairs(spark, data_dir))
+    matrix, pairs = _with_open_pairs(spark, data_dir)
+    return matrix.decode(neighbours.co_ratings(matrix, pairs))
 
 
 def pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +41,14 @@ def pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each collaborative prediction."""
-    return neighbours.positive_neighbours(*_with_open_pairs(spark, data_dir))
+    matrix, pairs = _with_open_pairs(spark, data_dir)
+    return matrix.decode(neighbours.positive_neighbours(matrix, pairs))
 
 
 def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours' weighted mean for each requested pair that needs one."""
-    return item_cf.weighted_ratings(positive_neighbours(spark, data_dir))
+    matrix, pairs = _with_open_pairs(spark, data_dir)
+    return matrix.decode(item_cf.weighted_ratings(neighbours.positive_neighbours(matrix, pairs)))
 
 
 def apply_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +92,7 @@ def top_item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten unrated businesses that their ratings of similar ones favour most."""
-    matrix = load_matrix(spark, data_dir)
-    return recommend.recommend_top_items(matrix, pearson.top_item_neighbours(matrix))
+    return recommend.recommend_top_items(load_matrix(spark, data_dir))
 
 
 def recommend_for_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
