@@ -75,10 +75,10 @@ def _block_of(member: str, size: str) -> str:
 
 
 def _with_own_blocks(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs as a scratch table, and the blocks of just the sets that they name."""
+    """The pairs, and the blocks of just the sets that they name, as scratch tables."""
     pairs = materialize(pairs, "pairs")
     named = pairs.selectExpr("stack(2, id_1, size_1, id_2, size_2) AS (id, size)").distinct()
-    return pairs, _pack(members, named)
+    return pairs, materialize(_pack(members, named), "blocks")
 
 
 def _meet_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -23,7 +23,14 @@ from starweave.operators import skew
 from starweave.operators.intersection import jaccard_scores
 from starweave.operators.numbering import number_rows
 from starweave.operators.sets import SIMILAR_FROM, collapse_copies, mark_touched, side
-from starweave.operators.skew import find_hot_keys, lookup, restrict, running_sum, tiled_join
+from starweave.operators.skew import (
+    find_hot_keys,
+    gathered,
+    lookup,
+    restrict,
+    running_sum,
+    tiled_join,
+)
 from starweave.operators.stats import distinct_ids
 from starweave.operators.threshold_join import similar_sets, verify
 from starweave.session import concurrently
@@ -56,7 +63,7 @@ def characteristic_matrix(members: DataFrame, chunk_size: int = CHUNK_SIZE) -> D
 def minhash_signatures(members: DataFrame, multipliers: Sequence[int] = MULTIPLIERS) -> DataFrame:
     """Each set's ``size`` and ``signature`` under linear hashes of the members' numbers."""
     indexed, n_members, _ = _indexed(members)
-    return indexed.groupBy("id").agg(
+    return gathered(indexed, "id").agg(
         F.count("*").alias("size"),
         linear_signature("index", n_members, multipliers).alias("signature"),
     )
@@ -177,7 +184,7 @@ def compare_band_widths(
 
 def sketch_sets(members: DataFrame) -> DataFrame:
     """Each set's ``size``, parity ``bitmap`` and seeded min-hash ``signature``."""
-    return members.groupBy("id").agg(
+    return gathered(members, "id").agg(
         F.count("*").alias("size"),
         parity_bitmap("member").alias("bitmap"),
         seeded_signature("member").alias("signature"),

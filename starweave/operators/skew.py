@@ -1,17 +1,18 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows.
 
-Plain aggregations need no help, because Spark combines rows before it shuffles them. The
-functions here cover the other cases. They change where rows are processed, never the result.
+Sums and counts need no help, because Spark combines rows before it shuffles them. The functions
+here cover the other cases. They change where rows are processed, never the result.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # A key with more rows than this is hot, and is cut into pieces of about this size.
@@ -19,12 +20,16 @@ HOT_KEY_ROWS = 20_000
 MAX_SALTS = 4096
 # Only the largest keys are tracked; any other holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 4000
+# Key sizes only steer placement, so they are estimated, from about this many rows of a hot key.
+ROWS_PER_ESTIMATE = 64
 
 # One task of a many-to-many join sees about this many rows of a key from each side.
 TILE_ROWS = 512
 # Bounds the broadcast tile plan at 16 bytes per key. Smaller keys than these are joined whole.
 MAX_TILED_KEYS = 50_000
 
+_UNFIT_TYPES = r"\b(double|float|map|variant)\b"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -43,9 +48,11 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Count the values of some id columns in one pass and return the hot ones."""
-    hashes = F.explode(F.array(*[F.xxhash64(name) for name in columns]))
-    return _hottest(rows.select(hashes.alias("hash")).groupBy("hash").count())
+    """The hot values of some id columns. It takes one scan, and shuffles very little of it."""
+    share = min(ROWS_PER_ESTIMATE / HOT_KEY_ROWS, 1.0)
+    hashes = F.explode(F.array(*[F.xxhash64(name) for name in columns])).alias("hash")
+    seen = rows.select(*columns).sample(share, seed=0).select(hashes)
+    return _hottest(seen.groupBy("hash").agg((F.count("*") / share).alias("count")))
 
 
 def hot_among(*counts: DataFrame) -> HotKeys:
@@ -98,14 +105,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     """
     keys = _names(on)
     left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
+    # Both sides must get the same plan, so rows are picked for the estimate by hash, not chance.
+    one_in = max(TILE_ROWS // ROWS_PER_ESTIMATE, 1)
+    seen_left, seen_right = (
+        side.where(_piece(side, F.lit(one_in)) == 0).select("_key", F.lit(flag).alias("is_left"))
+        for side, flag in ((left, 1), (right, 0))
+    )
     n_left, n_right = F.sum("is_left"), F.sum(1 - F.col("is_left"))
     plan = F.broadcast(
-        left.select("_key", F.lit(1).alias("is_left"))
-        .unionByName(right.select("_key", F.lit(0).alias("is_left")))
+        seen_left.union(seen_right)
         .groupBy("_key")
         .agg(
-            F.ceil(n_left / TILE_ROWS).cast("int").alias("_n_left"),
-            F.ceil(n_right / TILE_ROWS).cast("int").alias("_n_right"),
+            F.ceil(n_left * one_in / TILE_ROWS).cast("int").alias("_n_left"),
+            F.ceil(n_right * one_in / TILE_ROWS).cast("int").alias("_n_right"),
         )
         .where(F.greatest("_n_left", "_n_right") > 1)
         .orderBy(F.desc(F.col("_n_left").cast("bigint") * F.col("_n_right")), "_key")
@@ -126,6 +138,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return joined.drop("_left", "_right")
 
 
+def gathered(rows: DataFrame, key: str) -> GroupedData:
+    """Group ``rows`` for an aggregate whose state is much larger than a row, such as a signature.
+
+    Most keys have a few rows, each in another task, so combining before the shuffle would send a
+    whole state per row. Here the rows are brought together first. Adaptive execution splits those
+    of a hot key over many tasks, and Spark then merges their states.
+    """
+    return rows.withColumn("_key", F.hash(key)).hint("rebalance", "_key").groupBy(key)
+
+
 def top_k(
     rows: DataFrame, group: str | Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
@@ -186,7 +208,8 @@ def _names(columns: str | Sequence[str]) -> list[str]:
 def _piece(rows: DataFrame, n_pieces: Column) -> Column:
     """A row's piece, from a hash of its columns, so that a retried task picks the same one.
 
-    Floating-point columns are left out, as a recomputed sum may differ in its last bit.
+    Floating-point columns are left out, as a recomputed sum may differ in its last bit, and so are
+    the types that Spark cannot hash.
     """
-    stable = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    stable = [name for name, kind in rows.dtypes if not re.search(_UNFIT_TYPES, kind)]
     return F.pmod(F.hash(*stable), n_pieces)

@@ -19,8 +19,8 @@ from starweave.operators.sets import SIMILAR_FROM, filter_similar, join_on_membe
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict, running_sum
 from starweave.sources.scratch import materialize
 
-# The share of a cosine threshold that two vectors' early members must supply to be verified.
-EARLY_SHARE = 0.2
+# The members that a cosine search does not join can add at most this share of its threshold.
+LATE_SHARE = 0.8
 
 
 def _loosened(threshold: float) -> float:
@@ -104,47 +104,57 @@ def prefix_candidates(
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
-    """Every pair ``id_1 < id_2`` whose ``cosine`` reaches the threshold. Zero vectors have none.
+    """Every pair ``id_1 < id_2`` whose ``cosine`` reaches the threshold. Zero vectors have none."""
+    unit = _unit_vectors(vectors.where(F.col("value") != 0))
+    candidates = materialize(_cosine_candidates(unit, _loosened(threshold)), "candidates")
+    unsettled = candidates.where("slack > 0").drop("cosine", "slack")
+    verified = shared_members(unsettled, unit).groupBy("id_1", "id_2").agg(_dot_product())
+    cosines = candidates.where("slack = 0").select(*verified.columns).union(verified)
+    return cosines.withColumn("cosine", denoised("cosine")).where(F.col("cosine") >= threshold)
 
-    By the Cauchy-Schwarz inequality, the members from any one on add at most the product of the
-    norms that remain of both unit vectors. Members are joined until that product is a little below
-    the threshold, and a pair is verified only if those early members make up the difference.
-    """
-    early, late = (share * _loosened(threshold) for share in (EARLY_SHARE, 1 - EARLY_SHARE))
-    vectors = vectors.where(F.col("value") != 0)
+
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    """Vectors scaled to norm 1, with their ``size`` and the squared norm ``remaining``."""
     hot = find_hot_keys(vectors, "id", "member")
-    value = F.col("value")
+    square = F.col("value") * F.col("value")
     norms = vectors.groupBy("id").agg(
-        F.count("*").alias("size"), F.sqrt(F.sum(value * value)).alias("norm")
+        F.count("*").alias("size"), F.sqrt(F.sum(square)).alias("norm")
     )
     unit = lookup(vectors, norms, "id", hot=hot).select(
         "id", "member", "size", F.try_divide("value", "norm").alias("value")
     )
-    unit = materialize(_with_remaining(unit, vectors, value * value, hot), "unit-vectors")
+    return materialize(_with_remaining(unit, vectors, square, hot), "unit-vectors")
 
+
+def _cosine_candidates(unit: DataFrame, bound: float) -> DataFrame:
+    """Pairs with the ``cosine`` of their early members, and the ``slack`` that later ones can add.
+
+    By the Cauchy-Schwarz inequality, the members from any one on add at most the product of the
+    norms that remain of both vectors. Joining members until that product is well below the bound
+    rules out most of the pairs that met by chance.
+    """
+    late = LATE_SHARE * bound
     longer, shorter = (unit.where(F.col("remaining") >= least) for least in (late * late, late))
     meetings = join_on_members(longer, shorter).where(
         (F.col("remaining_1") * F.col("remaining_2") >= late * late) & _precedes("remaining")
     )
-    candidates = (
+    after = F.expr("(remaining_1 - value_1 * value_1) * (remaining_2 - value_2 * value_2)")
+    return (
         meetings.groupBy(
             F.least("id_1", "id_2").alias("id_1"),
             F.greatest("id_1", "id_2").alias("id_2"),
             F.expr("if(id_1 < id_2, size_1, size_2) AS size_1"),
             F.expr("if(id_1 < id_2, size_2, size_1) AS size_2"),
         )
-        .agg(F.sum(F.col("value_1") * F.col("value_2")).alias("supplied"))
-        .where(F.col("supplied") >= early)
-        .drop("supplied")
-    )
-    return (
-        shared_members(candidates, unit)
-        .groupBy("id_1", "id_2")
-        .agg(denoised(F.sum(F.col("value_1") * F.col("value_2"))).alias("cosine"))
-        .where(F.col("cosine") >= threshold)
+        .agg(_dot_product(), F.least(F.sqrt(F.min(F.abs(after))), F.lit(late)).alias("slack"))
+        .where(F.col("cosine") + F.col("slack") >= bound)
     )
 
 
+def _dot_product() -> Column:
+    return F.sum(F.col("value_1") * F.col("value_2")).alias("cosine")
+
+
 def _precedes(column: str) -> Column:
     """Pick one of a pair's two orientations: by ``column``, then by id."""
     first, second = F.col(f"{column}_1"), F.col(f"{column}_2")

@@ -68,9 +68,9 @@ class JsonLayout:
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters do not each repeat the parsing."""
+    """Set columns through a generator, so that later filters do not each repeat the parsing."""
     fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return rows.select(*rows.drop(*columns).columns, F.inline(F.array(F.struct(*fields))))
 
 
 def _is_id(field: StructField) -> bool:
@@ -90,7 +90,8 @@ def _parse(text: Column, field: StructField) -> Column:
 
 def _typed(lines: DataFrame, schema: StructType, texts: list[Column], status: Column) -> DataFrame:
     """Parse ``texts`` as the schema's fields and extend the ``status`` cases by their faults."""
-    values = {field.name: _parse(text, field) for field, text in zip(schema, texts)}
+    lines = lines.withColumns(dict(zip(schema.names, texts)))
+    values = {field.name: _parse(F.col(field.name), field) for field in schema}
     for field in schema:
         fault = "missing_id" if _is_id(field) else f"bad_{field.name}"
         status = status.when(F.col(field.name).isNull(), fault)

@@ -2,7 +2,8 @@
 
 A result that is read more than once, or that ends a step of an iteration, is written there as
 Parquet. It then survives the loss of any executor, later steps read only the columns they need,
-and Spark plans joins from its measured size.
+and Spark plans joins from its measured size. Scratch tables last until their scope, or else the
+application, ends.
 """
 
 from __future__ import annotations
@@ -36,10 +37,19 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="starweave-")
 
 
+@functools.cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    """Make a new folder in the shared one, which Hadoop removes when the application ends."""
+    folder = f"{shared}/starweave-{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder; ``label`` says what it will hold."""
-    application = spark.sparkContext.applicationId
-    path = f"{shared_folder(spark)}/starweave-{application}/{label}-{uuid.uuid4().hex}"
+    path = f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)

@@ -35,7 +35,9 @@ def track_similar_items(
         earlier = restrict(sketches.read(number - 1), added, "id")
         sketches.merge(extend_sketches(sketch_sets(added), earlier), version=number)
         grown = added.select("id").distinct()
-        found = lsh_similar_sets(raters.read(), threshold, sketches=sketches.read(), touching=grown)
+        found = lsh_similar_sets(
+            raters.read(), threshold, sketches=sketches.read(), touching=grown if number else None
+        )
         stale = pairs_touching(pairs.read(), BUSINESS_PAIR, grown)
         pairs.revise(stale, name_pair(found, "business_id"), number)
 

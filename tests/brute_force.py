@@ -18,6 +18,16 @@ def similar_pairs(sets, threshold):
     ]
 
 
+def cosine_pairs(vectors, threshold):
+    def dot(a, b):
+        return sum(value * vectors[b].get(member, 0) for member, value in vectors[a].items())
+
+    nonzero = sorted(name for name in vectors if dot(name, name))
+    pairs = combinations(nonzero, 2)
+    cosines = [(a, b, round(dot(a, b) / math.sqrt(dot(a, a) * dot(b, b)), 9)) for a, b in pairs]
+    return [pair for pair in cosines if pair[2] >= threshold]
+
+
 def most_similar(sets, catalogue, k):
     rows = []
     for name, members in sets.items():

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from starweave.operators import clusters, graphs, minhash
 from starweave.operators.intersection import jaccard_scores, with_sizes
 from starweave.operators.nearest import top_similar_sets
-from starweave.operators.threshold_join import similar_sets
+from starweave.operators.threshold_join import similar_sets, similar_vectors
 from tests import brute_force
 from tests.support import assert_same_rows, frame, members_frame, ratings_frame, tuples
 
@@ -64,6 +64,15 @@ def test_the_exact_join_on_arbitrary_sets(spark, drawn):
     assert_same_rows(similar_sets(members_frame(spark, sets)), brute_force.similar_pairs(sets, 0.5))
 
 
+@pytest.mark.parametrize("threshold", [0.25, 0.5, 1.0])
+def test_the_cosine_join_is_exact_with_zero_and_negative_values(spark, tiny_limits, threshold):
+    draw, values = random.Random(5), [-1.0, 0.0, 1.0, 4.0, 4.0, 5.0]
+    vectors = {name: {user: draw.choice(values) for user in sorted(SETS[name])} for name in SETS}
+    rows = [(name, *entry) for name, vector in vectors.items() for entry in vector.items()]
+    found = similar_vectors(frame(spark, rows, "id string, member string, value double"), threshold)
+    assert_same_rows(found, brute_force.cosine_pairs(vectors, threshold))
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_sets(members_frame(spark, SETS), 0)
