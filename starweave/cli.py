@@ -1,4 +1,4 @@
-"""The command line: the four file-to-file jobs, and any ready-made query."""
+"""The command line: the four file-to-file jobs, training and scoring, and any ready-made query."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from starweave.jobs import files
+from starweave.jobs.models import score_with_saved_model, train_and_save
 from starweave.operators.boosting import TreeSettings
 from starweave.operators.sets import SIMILAR_FROM
 from starweave.plans import (
@@ -21,8 +23,10 @@ from starweave.plans import (
     similarity,
     streams,
 )
+from starweave.plans.inputs import load_features
 from starweave.session import build_session
 from starweave.sources.scratch import scratch_scope
+from starweave.sources.tables import load_ratings, load_requests
 from starweave.sources.writers import require_apart, require_replaceable, write_table
 
 QUERIES = {
@@ -37,38 +41,77 @@ PATH_HELP = {
     "folder": "folder that holds the ratings and the JSON-lines files",
     "requests_path": "CSV of user_id,business_id",
     "data_dir": "folder that holds the stored Parquet tables",
+    "model_path": "folder of the saved model",
     "output": "folder for the result; an earlier result there is replaced",
 }
 
+# Job parameters that are given as one option per field.
+OPTION_GROUPS = {"names": files.FileNames, "settings": TreeSettings}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and remove its scratch tables afterwards."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
-    if "folder" in options:
-        for name, group in (("names", files.FileNames), ("settings", TreeSettings)):
-            options[name] = group(**{field: options.pop(field) for field in asdict(group())})
+    for name, group in _option_groups(job).items():
+        options[name] = group(**{field: options.pop(field) for field in asdict(group())})
     spark = build_session()
     with scratch_scope(spark):
         job(spark, **options)
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+def train(spark: SparkSession, data_dir: str, model_path: str, settings: TreeSettings) -> None:
+    """Train the rating model on a data folder's ratings and save it, replacing an earlier one."""
+    require_apart(spark, model_path, data_dir)
+    ratings, features = load_ratings(spark, data_dir), load_features(spark, data_dir)
+    train_and_save(ratings, features, model_path, settings)
+
+
+def score(spark: SparkSession, data_dir: str, model_path: str, output: str) -> None:
+    """Score a data folder's requests with a saved model and write them as Parquet."""
+    require_apart(spark, output, data_dir, model_path)
+    features, requests = load_features(spark, data_dir), load_requests(spark, data_dir)
+    score_with_saved_model(model_path, features, requests, output)
+
+
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str, state: str | None = None
+) -> None:
     """Run a ready-made query over a data folder and write its result as Parquet."""
+    query = QUERIES[name]
     require_apart(spark, output, data_dir)
     require_replaceable(spark, output)
-    write_table(QUERIES[name](spark, data_dir), output)
+    if state:
+        if "state" not in inspect.signature(query).parameters:
+            raise ValueError(f"{name} keeps no state")
+        require_apart(spark, state, data_dir, output)
+        query = partial(query, state=state)
+    write_table(query(spark, data_dir), output)
+
+
+def _option_groups(job: Callable) -> dict[str, type]:
+    parameters = inspect.signature(job).parameters
+    return {name: group for name, group in OPTION_GROUPS.items() if name in parameters}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starweave", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def file_job(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
-        for path in (*paths, "output"):
+        for path in paths:
             options.add_argument(path, help=PATH_HELP[path])
+        for title, group in _option_groups(job).items():
+            fields = options.add_argument_group(title, group.__doc__)
+            for field, default in asdict(group()).items():
+                flag = "--" + field.replace("_", "-")
+                fields.add_argument(flag, type=type(default), default=default, help="(%(default)s)")
+        return options
+
+    def file_job(name: str, job: Callable, *inputs: str) -> argparse.ArgumentParser:
+        options = command(name, job, *inputs, "output")
         options.add_argument("--quarantine", help="folder for rejected lines (OUTPUT-rejected)")
         options.add_argument("--strict", action="store_true", help="fail on a rejected line")
         return options
@@ -76,13 +119,10 @@ def _parser() -> argparse.ArgumentParser:
     similar = file_job("similar-items", files.find_similar_items, "ratings_path")
     similar.add_argument("--threshold", type=float, default=SIMILAR_FROM, help="(%(default)s)")
     file_job("item-cf", files.predict_item_cf, "ratings_path", "requests_path")
-    for name, job in (("model-based", files.predict_model_based), ("hybrid", files.predict_hybrid)):
-        options = file_job(name, job, "folder", "requests_path")
-        for table, default in asdict(files.FileNames()).items():
-            options.add_argument(f"--{table}", default=default, help="file name (%(default)s)")
-        for setting, default in asdict(TreeSettings()).items():
-            flag = "--" + setting.replace("_", "-")
-            options.add_argument(flag, type=type(default), default=default, help="(%(default)s)")
+    file_job("model-based", files.predict_model_based, "folder", "requests_path")
+    file_job("hybrid", files.predict_hybrid, "folder", "requests_path")
+    command("train", train, "data_dir", "model_path")
+    command("score", score, "data_dir", "model_path", "output")
 
     query = commands.add_parser(
         "query",
@@ -94,4 +134,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     for path in ("data_dir", "output"):
         query.add_argument(path, help=PATH_HELP[path])
+    query.add_argument("--state", help="folder from which a stream or maintenance query goes on")
     return parser

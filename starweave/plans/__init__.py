@@ -1,7 +1,8 @@
 """Ready-made queries over a data folder, each a function ``(spark, data_dir) -> DataFrame``.
 
 The folder holds the tables of :data:`starweave.schemas.TABLES` as ``<name>.parquet``. A query that
-writes files, tables or models puts them in a new scratch folder; to choose the place, call the job
-that it wraps. Beside each module, a ``*_sql`` module states the exact queries in plain DuckDB SQL,
-which the tests compare them with.
+writes files, tables or models puts them in a new scratch folder. To keep them, give a maintenance
+or stream query a ``state`` folder of its own, or call the job that a query wraps. Beside each
+module, a ``*_sql`` module states the exact queries in plain DuckDB SQL, which the tests compare
+them with.
 """

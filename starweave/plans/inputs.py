@@ -34,6 +34,11 @@ def unpack(spark: SparkSession, data_dir: str, *tables: str) -> tuple[str, list[
     return folder, concurrently(spark, *restores)
 
 
+def state_folder(spark: SparkSession, state: str | None) -> str:
+    """Where a query keeps its tables and checkpoints: in ``state``, or else in scratch space."""
+    return state or scratch_path(spark, "state")
+
+
 def load_rater_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored business's raters, whatever their stars."""
     return rater_sets(load_table(spark, data_dir, "ratings"))

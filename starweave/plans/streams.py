@@ -1,85 +1,99 @@
-"""Queries that run a streaming job over a data folder's files until it has caught up."""
+"""Queries that run a streaming job over a data folder's files until it has caught up.
+
+Given the same ``state`` folder again, a query reads only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.plans.inputs import load_features, load_profiles
-from starweave.sources.scratch import scratch_path
+from starweave.plans.inputs import load_features, load_profiles, state_folder
 from starweave.sources.tables import load_ratings, stream_table
 from starweave.streaming import ingest, outcomes, retraining, serving, similarity, statistics
 
 
-def _folder(spark: SparkSession) -> str:
-    return scratch_path(spark, "stream")
-
-
-def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_ratings(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """What became of each line of the ratings export."""
     lines = stream_table(spark, data_dir, "rating_lines")
-    return ingest.ingest_ratings(lines, _folder(spark)).wait()
+    return ingest.ingest_ratings(lines, state_folder(spark, state)).wait()
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """The latest state of every pair in the change feed."""
     changes = stream_table(spark, data_dir, "rating_changes")
-    return ingest.track_latest_ratings(changes, _folder(spark)).wait()
+    return ingest.track_latest_ratings(changes, state_folder(spark, state)).wait()
 
 
-def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_stats(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each business's mean and norm, and the rating that made it popular."""
     ratings = stream_table(spark, data_dir, "ratings")
-    return statistics.track_item_stats(ratings, _folder(spark)).wait()
+    return statistics.track_item_stats(ratings, state_folder(spark, state)).wait()
 
 
-def stream_user_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_review_counts(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Each user's number of distinct reviews."""
     reviews = stream_table(spark, data_dir, "reviews")
-    return statistics.track_user_review_counts(reviews, _folder(spark)).wait()
+    return statistics.track_user_review_counts(reviews, state_folder(spark, state)).wait()
 
 
-def stream_weekly_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_item_ratings(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Each business's review volume and mean stars per week."""
     reviews = stream_table(spark, data_dir, "reviews")
-    return statistics.track_weekly_item_ratings(reviews, _folder(spark)).wait()
+    return statistics.track_weekly_item_ratings(reviews, state_folder(spark, state)).wait()
 
 
-def stream_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_similar_items(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The pairs of businesses with mostly the same raters."""
     ratings = stream_table(spark, data_dir, "ratings")
-    return similarity.track_similar_items(ratings, _folder(spark)).wait()
+    return similarity.track_similar_items(ratings, state_folder(spark, state)).wait()
 
 
-def stream_predict_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict_item_cf(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Every request's collaborative-filtering answer."""
-    requests = stream_table(spark, data_dir, "requests")
-    return serving.serve_item_cf(requests, load_ratings(spark, data_dir), _folder(spark)).wait()
+    requests, ratings = stream_table(spark, data_dir, "requests"), load_ratings(spark, data_dir)
+    return serving.serve_item_cf(requests, ratings, state_folder(spark, state)).wait()
 
 
-def stream_predict_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict_hybrid(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Every request's hybrid answer, from one saved model."""
     return serving.serve_hybrid(
         stream_table(spark, data_dir, "requests"),
         load_ratings(spark, data_dir),
         load_features(spark, data_dir),
-        _folder(spark),
+        state_folder(spark, state),
     ).wait()
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """The rating, if any, that followed each request within a week."""
     return outcomes.track_request_outcomes(
         stream_table(spark, data_dir, "requests"),
         stream_table(spark, data_dir, "rating_changes"),
-        _folder(spark),
+        state_folder(spark, state),
     ).wait()
 
 
-def stream_retrain_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_rating_model(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """The model versions that the change feed led to, and which were promoted."""
     return retraining.retrain_rating_model(
         stream_table(spark, data_dir, "rating_changes"),
         load_ratings(spark, data_dir),
         *load_profiles(spark, data_dir),
-        _folder(spark),
+        state_folder(spark, state),
     ).wait()

@@ -2,22 +2,29 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from starweave.cli import main
 from starweave.jobs import files, refresh, upserts
+from starweave.jobs.models import publish_neighbours
 from starweave.operators.boosting import TreeSettings
 from starweave.operators.features import FEATURES
-from starweave.plans import maintenance_sql, profiles_sql
+from starweave.operators.recommend import recommend_top_items
+from starweave.plans import collaborative_sql, maintenance, maintenance_sql, profiles_sql
+from starweave.plans.inputs import load_matrix
+from starweave.schemas import TABLES
 from starweave.sources.readers import RejectedLineError
 from starweave.sources.tables import load_ratings, load_requests, load_table
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     ratings_frame,
     result_lines,
     run_sql,
     tuples,
     write_lines,
+    write_tables,
 )
 
 # Made-up exports; "broken" stands for a corrupted line.
@@ -78,6 +85,43 @@ def test_a_ready_made_query_can_be_written_anywhere_but_into_its_data(spark, awk
         main(["query", "item_stats", awkward_dir, f"{awkward_dir}/ratings.parquet"])
 
 
+def test_a_stream_query_goes_on_from_its_state(spark, tmp_path):
+    arrivals = tmp_path / "data" / "ratings.parquet"
+    arrivals.mkdir(parents=True)
+    paths = [f"{tmp_path}/data", f"{tmp_path}/out", "--state", f"{tmp_path}/state"]
+    for number, stars in enumerate([5.0, 2.0]):
+        file = arrivals / f"{number}.parquet"
+        pq.write_table(arrow_table([(number, "u", "b", stars)], TABLES["ratings"]), file)
+        main(["query", "stream_item_stats", *paths])
+        file.unlink()
+    assert tuples(spark.read.parquet(f"{tmp_path}/out").select("n_ratings", "mean")) == [(2, 3.5)]
+    with pytest.raises(ValueError, match="keeps no state"):
+        main(["query", "item_stats", *paths])
+
+
+def test_a_maintenance_query_goes_on_from_its_state(spark, awkward_dir, tmp_path):
+    first = maintenance.upsert_businesses(spark, awkward_dir, state=str(tmp_path))
+    second = maintenance.upsert_businesses(spark, awkward_dir, state=str(tmp_path))
+    assert_same_rows(second.drop("status"), first.drop("status"))
+    assert ("updated",) in tuples(first.select("status"))
+    assert set(tuples(second.select("status"))) == {("unchanged",)}
+
+
+def test_a_model_is_trained_by_one_command_and_applied_by_another(spark, awkward_dir, tmp_path):
+    (tmp_path / "data").mkdir()
+    training_dir = write_tables(tmp_path / "data", {"ratings": [(1, "u", "b", 2.0)]})
+    main(["train", training_dir, f"{tmp_path}/model", "--n-trees", "1"])
+    main(["score", awkward_dir, f"{tmp_path}/model", f"{tmp_path}/out"])
+    expected = [(*request, 2.0) for request in tuples(load_requests(spark, awkward_dir))]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_a_published_neighbour_table_serves_later_recommendations(spark, awkward_dir, tmp_path):
+    published = publish_neighbours(load_matrix(spark, awkward_dir), str(tmp_path))
+    lists = recommend_top_items(load_matrix(spark, awkward_dir), published)
+    assert_same_rows(lists, run_sql(collaborative_sql.TOP_RECOMMENDATIONS, awkward_dir))
+
+
 @pytest.mark.parametrize(
     ("job", "u1", "u2"),
     [(files.predict_model_based, (2.6, 0), (1.5, 5)), (files.predict_hybrid, (4.2, 3), (2.6, 0))],
