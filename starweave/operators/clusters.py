@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.sets import SIMILAR_FROM, collapse_copies, side
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict, top_k
+from starweave.operators.skew import HotKeys, find_hot_keys, hot_among, lookup, restrict, top_k
 from starweave.operators.threshold_join import prefix_candidates, set_prefixes, verify
 from starweave.sources.scratch import RollingTable, materialize
 
@@ -78,9 +78,10 @@ def _spanning_links(members: DataFrame, threshold: float, hot: HotKeys) -> DataF
     if crowded.isEmpty():
         return verify(prefix_candidates(prefixes, prefixes, threshold), members, threshold)
 
-    crowds = materialize(restrict(prefixes, crowded, "member", hot), "crowds")
+    hot_codes = hot_among(crowded)
+    crowds = materialize(restrict(prefixes, crowded, "member", hot_codes), "crowds")
     hubs = top_k(crowds, "member", [F.xxhash64("id", "member")], N_HUBS).drop("rank")
-    spokes = lookup(side(crowds, 1, "member"), side(hubs, 2, "member"), "member", hot=hot)
+    spokes = lookup(side(crowds, 1, "member"), side(hubs, 2, "member"), "member", hot=hot_codes)
     spokes = materialize(verify(spokes.where("id_1 != id_2"), members, threshold), "spokes")
 
     # Sets of a member's main component need not meet each other, so they join in opposite lanes.

@@ -13,18 +13,22 @@ from starweave.functions.numbers import denoised
 from starweave.functions.scores import rmse
 from starweave.operators.boosting import fit_rating_model, score_rating_model
 from starweave.operators.changes import rating_events, request_events, with_outcomes
+from starweave.operators.factor_search import recommend_by_factors
 from starweave.operators.features import FeatureTables
 from starweave.operators.hybrid import fit_and_predict_hybrid
 from starweave.operators.item_cf import Rule, predict_item_cf
+from starweave.operators.latent import FactorModel
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.numbering import Encoded
-from starweave.operators.recommend import recommend_top_items
+from starweave.operators.recommend import recommend_top_items, rerank_by_hybrid
 from starweave.operators.skew import find_hot_keys, lookup
 from starweave.operators.stats import item_stats, overall_mean
 from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
+LIST_LENGTHS = (1, 5, 10)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -104,13 +108,41 @@ def per_setting(trials: DataFrame, settings: Mapping[str, Sequence[int]]) -> Gro
     return trials.unionByName(blanks, allowMissingColumns=True).groupBy(*settings)
 
 
-def evaluate_recommendations(split: Split, lengths: Sequence[int] = (1, 5, 10)) -> DataFrame:
-    """For each list length ``k``: how often the held-out business is listed, and how many are."""
-    matrix, n_users = concurrently(
-        split.training.sparkSession, lambda: RatingMatrix.of(split.training), split.held_out.count
+def evaluate_recommendations(split: Split, lengths: Sequence[int] = LIST_LENGTHS) -> DataFrame:
+    """:func:`judge_lists` for the lists that the training ratings' neighbours give."""
+    lists = recommend_top_items(RatingMatrix.of(split.training), k=max(lengths))
+    return judge_lists(lists, split.held_out, lengths)
+
+
+def compare_recommenders(
+    split: Split, features: FeatureTables, lengths: Sequence[int] = LIST_LENGTHS
+) -> DataFrame:
+    """:func:`judge_lists` for each ``method``: "neighbours", "hybrid" and "factors"."""
+    training, k = split.training, max(lengths)
+    by_neighbours, model, by_factors = concurrently(
+        training.sparkSession,
+        lambda: materialize(recommend_top_items(RatingMatrix.of(training), k=k), "lists"),
+        lambda: fit_rating_model(training, features),
+        lambda: recommend_by_factors(FactorModel.fit(training), training, k),
+    )
+
+    def report(method: str, lists: DataFrame) -> DataFrame:
+        judged = judge_lists(lists, split.held_out, lengths)
+        return judged.select(F.lit(method).alias("method"), "*")
+
+    return (
+        report("neighbours", by_neighbours)
+        .union(report("hybrid", rerank_by_hybrid(by_neighbours, model, features)))
+        .union(report("factors", by_factors))
     )
-    lists = recommend_top_items(matrix, k=max(lengths))
-    wanted = split.held_out.select("user_id", F.col("business_id").alias("wanted"))
+
+
+def judge_lists(lists: DataFrame, held_out: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """For each list length ``k``: how often the held-out business is listed, and how many are.
+
+    ``lists`` has ``user_id``, ``rank`` and ``business_id``; ``held_out`` has one rating per user.
+    """
+    wanted = held_out.select("user_id", F.col("business_id").alias("wanted"))
     is_hit = F.col("business_id") == F.col("wanted")
     listed = (
         lists.join(wanted, "user_id")
@@ -122,7 +154,7 @@ def evaluate_recommendations(split: Split, lengths: Sequence[int] = (1, 5, 10))
             F.sum(F.when(is_hit, 1 / F.log2(F.col("rank") + 1))).alias("gain"),
         )
     )
-    users, n_hits = F.lit(n_users).cast("bigint"), F.zeroifnull(F.sum("n_hits"))
+    users, n_hits = F.lit(held_out.count()).cast("bigint"), F.zeroifnull(F.sum("n_hits"))
     return per_setting(listed, {"k": lengths}).agg(
         users.alias("n_users"),
         n_hits.alias("n_hits"),

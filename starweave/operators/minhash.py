@@ -21,7 +21,7 @@ from starweave.functions.hashing import (
 )
 from starweave.operators import skew
 from starweave.operators.intersection import jaccard_scores
-from starweave.operators.numbering import number_rows
+from starweave.operators.numbering import code_book, number_rows
 from starweave.operators.sets import SIMILAR_FROM, collapse_copies, mark_touched, side
 from starweave.operators.skew import (
     find_hot_keys,
@@ -143,7 +143,7 @@ def compare_band_widths(
     copies = groups.groupBy(F.col("representative").alias("id")).agg(F.count("*").alias("copies"))
     signatures, similar = concurrently(
         members.sparkSession,
-        lambda: materialize(signatures.drop("size").join(copies, "id"), "signatures"),
+        lambda: code_book(signatures.drop("size").join(copies, "id"), "code"),
         lambda: similar_sets(distinct, threshold),
     )
 
@@ -153,7 +153,7 @@ def compare_band_widths(
     between = F.col("copies_1") * F.col("copies_2")
     within = F.shiftright(F.col("copies") * (F.col("copies") - 1), 1)
     collisions = (
-        _collisions(signatures, 1)
+        _collisions(signatures.selectExpr("code AS id", "copies", "signature"), 1)
         .groupBy("id_1", "id_2", "copies_1", "copies_2")
         .agg(F.expr("bit_or(shiftleft(1L, band))").alias("agreement"))
     )

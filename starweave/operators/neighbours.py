@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.correlation import pearson_weight
 from starweave.operators.matrix import CELL, RatingMatrix
-from starweave.operators.pearson import CODE_PAIR, weights_around
+from starweave.operators.pearson import CODE_PAIR, weights_touching
 from starweave.operators.sets import side
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import materialize
@@ -48,12 +48,14 @@ def positive_neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
 
 def positive_neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The same rows as :func:`positive_neighbours`, found per business. Pairs may be rated."""
-    weights = weights_around(matrix, pairs).where("weight > 0")
+    ends = {"low": F.least(*CODE_PAIR), "high": F.greatest(*CODE_PAIR)}
+    weights = weights_touching(matrix, pairs).where("weight > 0").drop("n_common")
     histories = matrix.cells.selectExpr(
         "user_code", "business_code AS other_code", "stars", "n_ratings"
     )
     candidates = lookup(histories, pairs.select(*CELL), "user_code", hot=matrix.hot)
-    return lookup(candidates, weights.drop("n_common"), CODE_PAIR)
+    weighted = lookup(candidates.withColumns(ends), weights.toDF(*ends, "weight"), list(ends))
+    return weighted.drop(*ends)
 
 
 def split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,6 @@ from starweave.operators.intersection import shared_members, with_sizes
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import Measure, top_partners
 from starweave.operators.sets import join_on_members, mark_touched
-from starweave.operators.skew import restrict
 from starweave.sources.scratch import materialize
 
 ITEM_PAIR = ("business_id", "other_id")
@@ -38,21 +37,13 @@ def pearson_weights(matrix: RatingMatrix, item_pairs: DataFrame | None = None) -
     return wanted.join(weights, list(ITEM_PAIR), "left").fillna(0, ["n_common", "weight"])
 
 
-def weights_around(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
-    """In codes, the weight from each of some businesses to every other that shares a rater."""
-    chosen = businesses.select(F.col("business_code").alias("id"))
-    vectors = restrict(matrix.deviations, chosen, "id", matrix.hot)
-    return _weigh(join_on_members(vectors, matrix.deviations).where("id_1 != id_2"))
-
-
 def weights_touching(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
-    """The rows of :func:`pearson_weights` that involve one of some distinct businesses."""
-    chosen = matrix.encode(businesses.select("business_id")).toDF("id")
+    """In codes, the rows of :func:`pearson_weights` that involve one of some ``business_code``."""
+    chosen = businesses.select(F.col("business_code").alias("id")).distinct()
     vectors = materialize(mark_touched(matrix.deviations, chosen, matrix.hot), "deviations")
     once = join_on_members(vectors.where("touched"), vectors).where("id_1 < id_2 OR NOT touched_2")
     ends = ("id_1", "id_2")
-    in_order = once.withColumns({"id_1": F.least(*ends), "id_2": F.greatest(*ends)})
-    return matrix.decode(_weigh(in_order))
+    return _weigh(once.withColumns({"id_1": F.least(*ends), "id_2": F.greatest(*ends)}))
 
 
 def top_item_neighbours(

@@ -188,7 +188,7 @@ def running_sum(
     offset = F.sum("_total").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     totals = cut.where(hot.match(group)).groupBy(*keys).agg(F.sum(value).alias("_total"))
     offsets = totals.select(*keys, offset.alias("_offset"))
-    summed = lookup(cut.withColumn(name, within(*keys)), offsets, keys, "left")
+    summed = cut.withColumn(name, within(*keys)).join(offsets, list(keys), "left")
     return summed.select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
 
 

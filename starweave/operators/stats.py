@@ -95,3 +95,19 @@ def rating_matrix_summary(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_valid"), F.lit(0)).alias("n_valid"),
         F.try_divide(F.sum("total"), F.sum("n_valid")).alias("mean_stars"),
     )
+
+
+def pair_workload(rows: DataFrame) -> DataFrame:
+    """How many pairs the users, or the businesses, of each size would bring into a search.
+
+    A user with ``n`` businesses joins ``n * (n - 1) / 2`` pairs of them, and a business likewise
+    pairs its raters. A row covers the ``n_ids`` of one ``kind`` that have from ``min_size`` to
+    under twice as many partners. ``n_pairs`` is a double, as it can exceed 64 bits.
+    """
+    sizes = ids_by_kind(rows.select(*PAIR).distinct()).groupBy("kind", "id").count()
+    size = F.col("count")
+    return sizes.groupBy("kind", F.expr("shiftleft(1L, length(bin(count)) - 1) AS min_size")).agg(
+        F.count("*").alias("n_ids"),
+        F.sum(size).alias("n_cells"),
+        F.sum(size / 2 * (size - 1)).alias("n_pairs"),
+    )

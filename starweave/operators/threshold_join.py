@@ -9,14 +9,18 @@ Ma and Srikant, "Scaling up all pairs similarity search" (2007), and Xiao, Wang,
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import parity_bitmap
 from starweave.functions.numbers import denoised
 from starweave.operators.intersection import jaccard_scores, shared_members
+from starweave.operators.numbering import code_book
 from starweave.operators.sets import SIMILAR_FROM, filter_similar, join_on_members, mark_touched
 from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict, running_sum
+from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
 # The members that a cosine search does not join can add at most this share of its threshold.
@@ -79,12 +83,12 @@ def set_prefixes(
     min_size: int = 1,
     touching: DataFrame | None = None,
 ) -> DataFrame:
-    """The rarest members of each set, one of which any similar set has too, as a scratch table."""
+    """Codes of each set's rarest members, one of which any similar set has, as a scratch table."""
     sets = members.groupBy("id").agg(
         F.count("*").alias("size"), parity_bitmap("member").alias("bitmap")
     )
     sets = mark_touched(sets.where(F.col("size") >= min_size), touching)
-    ranked = _with_remaining(lookup(members, sets, "id", hot=hot), members, F.lit(1), hot)
+    ranked = _with_remaining(members, sets, F.lit(1), hot)
     is_early = F.col("remaining") >= _loosened(threshold) * F.col("size")
     return materialize(ranked.where(is_early), "prefixes")
 
@@ -116,14 +120,12 @@ def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> Data
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
     """Vectors scaled to norm 1, with their ``size`` and the squared norm ``remaining``."""
     hot = find_hot_keys(vectors, "id", "member")
-    square = F.col("value") * F.col("value")
     norms = vectors.groupBy("id").agg(
-        F.count("*").alias("size"), F.sqrt(F.sum(square)).alias("norm")
-    )
-    unit = lookup(vectors, norms, "id", hot=hot).select(
-        "id", "member", "size", F.try_divide("value", "norm").alias("value")
+        F.count("*").alias("size"), F.expr("sqrt(sum(value * value)) AS norm")
     )
-    return materialize(_with_remaining(unit, vectors, square, hot), "unit-vectors")
+    scaled = F.try_divide("value", "norm")
+    unit = _with_remaining(vectors, norms, scaled * scaled, hot).withColumn("value", scaled)
+    return materialize(unit.drop("norm"), "unit-vectors")
 
 
 def _cosine_candidates(unit: DataFrame, bound: float) -> DataFrame:
@@ -161,15 +163,22 @@ def _precedes(column: str) -> Column:
     return (first < second) | ((first == second) & (F.col("id_1") < F.col("id_2")))
 
 
-def _with_remaining(rows: DataFrame, members: DataFrame, weight: Column, hot: HotKeys) -> DataFrame:
+def _with_remaining(members: DataFrame, sets: DataFrame, weight: Column, hot: HotKeys) -> DataFrame:
     """Add ``remaining``: the set's ``weight`` in this member and all its more frequent ones.
 
-    Members of a single set are left out: nobody shares them, and they count towards no other's.
+    Rows also get their set's columns from ``sets``, and a code in place of the member. Members of
+    a single set are left out: nobody shares them, and they count towards no other's.
     """
     degrees = members.groupBy("member").agg(F.count("*").alias("_degree")).where("_degree > 1")
+    sets, degrees = concurrently(
+        members.sparkSession,
+        partial(materialize, sets, "sets"),
+        partial(code_book, degrees, "_code"),
+    )
+    shared = lookup(members, degrees, "member", hot=hot).withColumn("member", F.col("_code"))
+    described = lookup(shared.drop("_code"), sets, "id", hot=hot)
     frequent_first = -(F.col("_degree") * hot.salts + F.pmod(F.xxhash64("member"), hot.salts))
-    shared = lookup(rows, degrees, "member", hot=hot)
-    ranked = running_sum(shared, "remaining", weight, "id", frequent_first, "member", hot)
+    ranked = running_sum(described, "remaining", weight, "id", frequent_first, "member", hot)
     return ranked.drop("_degree")
 
 

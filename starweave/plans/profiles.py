@@ -18,6 +18,11 @@ def rating_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.rating_matrix_summary(load_table(spark, data_dir, "ratings"))
 
 
+def pair_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a job that lists pairs: how many the users and businesses of each size would yield."""
+    return stats.pair_workload(load_table(spark, data_dir, "ratings").where(has_ids()))
+
+
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user and business of the rating matrix, once, as ``kind`` and ``id``."""
     return stats.ids_by_kind(load_table(spark, data_dir, "ratings").where(has_ids())).distinct()

@@ -13,6 +13,13 @@ RATING_MATRIX_SUMMARY = f"""
            (SELECT avg(stars) FROM {VALID_RATINGS}) AS mean_stars
     FROM (SELECT user_id, business_id, count(*) AS n FROM ratings WHERE {HAS_IDS} GROUP BY ALL)"""
 
+PAIR_WORKLOAD = f"""
+    SELECT kind, pow(2, floor(log2(n)))::BIGINT AS min_size, count(*) AS n_ids,
+           sum(n)::BIGINT AS n_cells, sum(n * (n - 1) / 2) AS n_pairs
+    FROM (SELECT 'user' AS kind, count(*) AS n FROM {RATERS} GROUP BY user_id
+          UNION ALL SELECT 'business', count(*) FROM {RATERS} GROUP BY business_id)
+    GROUP BY ALL"""
+
 DISTINCT_IDS = f"""
     SELECT 'user' AS kind, user_id AS id FROM {RATERS}
     UNION SELECT 'business', business_id FROM {RATERS}"""
