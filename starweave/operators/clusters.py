@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.operators.sets import SIMILAR_FROM, collapse_copies, side
+from starweave.operators.copies import collapse_copies
+from starweave.operators.sets import SIMILAR_FROM, side
 from starweave.operators.skew import HotKeys, find_hot_keys, hot_among, lookup, restrict, top_k
 from starweave.operators.threshold_join import prefix_candidates, set_prefixes, verify
 from starweave.sources.scratch import RollingTable, materialize

@@ -20,9 +20,10 @@ from starweave.functions.hashing import (
     seeded_signature,
 )
 from starweave.operators import skew
+from starweave.operators.copies import collapse_copies, search_around_copies
 from starweave.operators.intersection import jaccard_scores
 from starweave.operators.numbering import code_book, number_rows
-from starweave.operators.sets import SIMILAR_FROM, collapse_copies, mark_touched, side
+from starweave.operators.sets import SIMILAR_FROM, mark_touched, side
 from starweave.operators.skew import (
     find_hot_keys,
     gathered,
@@ -115,6 +116,10 @@ def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 def candidate_pairs(members: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Every pair that shares a bucket, with ``n_bands``, ``estimate`` and exact ``similarity``."""
+    return search_around_copies(members, lambda rows: _candidate_pairs(rows, rows_per_band))
+
+
+def _candidate_pairs(members: DataFrame, rows_per_band: int) -> DataFrame:
     signatures = materialize(minhash_signatures(members), "signatures")
     pairs = (
         _collisions(signatures.select("id", "signature"), rows_per_band)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.correlation import pearson_weight
 from starweave.functions.numbers import denoised
+from starweave.operators.copies import search_around_copies
 from starweave.operators.intersection import shared_members, with_sizes
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import Measure, top_partners
@@ -30,10 +31,10 @@ def pearson_weights(matrix: RatingMatrix, item_pairs: DataFrame | None = None) -
     """
     vectors = matrix.deviations
     if item_pairs is None:
-        return matrix.decode(_weigh(join_on_members(vectors, vectors).where("id_1 < id_2")))
+        return matrix.decode(_as_weights(search_around_copies(vectors, _weigh_all)))
     wanted = item_pairs.select(*ITEM_PAIR).distinct()
     sized = with_sizes(matrix.encode(wanted).toDF("id_1", "id_2"), vectors)
-    weights = matrix.decode(_weigh(shared_members(sized, vectors)))
+    weights = matrix.decode(_as_weights(_weigh(shared_members(sized, vectors))))
     return wanted.join(weights, list(ITEM_PAIR), "left").fillna(0, ["n_common", "weight"])
 
 
@@ -43,7 +44,8 @@ def weights_touching(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
     vectors = materialize(mark_touched(matrix.deviations, chosen, matrix.hot), "deviations")
     once = join_on_members(vectors.where("touched"), vectors).where("id_1 < id_2 OR NOT touched_2")
     ends = ("id_1", "id_2")
-    return _weigh(once.withColumns({"id_1": F.least(*ends), "id_2": F.greatest(*ends)}))
+    in_order = once.withColumns({"id_1": F.least(*ends), "id_2": F.greatest(*ends)})
+    return _as_weights(_weigh(in_order))
 
 
 def top_item_neighbours(
@@ -68,8 +70,14 @@ def top_neighbour_codes(
     )
 
 
+def _weigh_all(vectors: DataFrame) -> DataFrame:
+    return _weigh(join_on_members(vectors, vectors).where("id_1 < id_2"))
+
+
 def _weigh(meetings: DataFrame) -> DataFrame:
-    weights = meetings.groupBy("id_1", "id_2").agg(
-        F.count("*"), pearson_weight("value_1", "value_2")
-    )
-    return weights.toDF(*CODE_PAIR, "n_common", "weight")
+    weight = pearson_weight("value_1", "value_2").alias("weight")
+    return meetings.groupBy("id_1", "id_2").agg(F.count("*").alias("n_common"), weight)
+
+
+def _as_weights(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF(*CODE_PAIR, "n_common", "weight")

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.hashing import fingerprint
 from starweave.functions.validity import has_ids
 from starweave.operators.skew import HotKeys, lookup, tiled_join
 from starweave.sources.scratch import materialize
@@ -77,15 +76,3 @@ def pairs_touching(pairs: DataFrame, ends: Sequence[str], touching: DataFrame) -
 def filter_similar(pairs: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
     """Keep the pairs whose ``similarity`` is at or above the threshold."""
     return pairs.where(F.col("similarity") >= threshold)
-
-
-def collapse_copies(members: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """Let the smallest id stand for each group of identical sets.
-
-    Returns the members of those representatives, and every ``id`` with its ``representative``.
-    """
-    digests = members.groupBy("id").agg(fingerprint("member").alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("representative"))
-    groups = materialize(lookup(digests, firsts, "digest").drop("digest"), "copies")
-    surplus = groups.where(F.col("id") != F.col("representative")).select("id")
-    return lookup(members, surplus, "id", "left_anti", hot), groups

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.hashing import parity_bitmap
 from starweave.functions.numbers import denoised
+from starweave.operators.copies import search_around_copies
 from starweave.operators.intersection import jaccard_scores, shared_members
 from starweave.operators.numbering import code_book
 from starweave.operators.sets import SIMILAR_FROM, filter_similar, join_on_members, mark_touched
@@ -70,10 +71,14 @@ def similar_sets(
     ids, only pairs that involve one of them are sought, among the sets close enough to qualify.
     """
     hot = find_hot_keys(members, "id", "member")
-    if touching is not None:
-        members = _within_reach(members, touching, _loosened(threshold), hot)
-    prefixes = set_prefixes(members, threshold, hot, min_size, touching)
-    return verify(prefix_candidates(prefixes, prefixes, threshold), members, threshold)
+
+    def search(rows: DataFrame) -> DataFrame:
+        prefixes = set_prefixes(rows, threshold, hot, min_size, touching)
+        return verify(prefix_candidates(prefixes, prefixes, threshold), rows, threshold)
+
+    if touching is None:
+        return search_around_copies(members, search)
+    return search(_within_reach(members, touching, _loosened(threshold), hot))
 
 
 def set_prefixes(
@@ -109,7 +114,12 @@ def prefix_candidates(
 
 def similar_vectors(vectors: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
     """Every pair ``id_1 < id_2`` whose ``cosine`` reaches the threshold. Zero vectors have none."""
-    unit = _unit_vectors(vectors.where(F.col("value") != 0))
+    nonzero = vectors.where(F.col("value") != 0)
+    return search_around_copies(nonzero, lambda rows: _similar_vectors(rows, threshold))
+
+
+def _similar_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
+    unit = _unit_vectors(vectors)
     candidates = materialize(_cosine_candidates(unit, _loosened(threshold)), "candidates")
     unsettled = candidates.where("slack > 0").drop("cosine", "slack")
     verified = shared_members(unsettled, unit).groupBy("id_1", "id_2").agg(_dot_product())

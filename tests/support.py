@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starweave.operators import clusters, intersection, minhash, nearest, skew
+from starweave.operators import clusters, copies, intersection, minhash, nearest, skew
 from starweave.schemas import TABLES
 
 
@@ -25,6 +25,7 @@ def lowered_limits():
         patch.setattr(intersection, "BLOCK_SIZE", 4)
         patch.setattr(clusters, "CROWD_SIZE", 2)
         patch.setattr(clusters, "N_HUBS", 1)
+        patch.setattr(copies, "MAX_COPIES", 20)
         patch.setattr(minhash, "MAX_BUCKET_SIZE", 3)
         patch.setattr(nearest, "PAIRS_PER_ROW", 1)
         patch.setattr(nearest, "SHORTLIST_FACTOR", 1)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from starweave.operators import clusters, graphs, minhash
+from starweave.operators import clusters, copies, graphs, minhash
 from starweave.operators.intersection import jaccard_scores, with_sizes
 from starweave.operators.nearest import top_similar_sets
 from starweave.operators.threshold_join import similar_sets, similar_vectors
@@ -73,6 +73,12 @@ def test_the_cosine_join_is_exact_with_zero_and_negative_values(spark, tiny_limi
     assert_same_rows(found, brute_force.cosine_pairs(vectors, threshold))
 
 
+def test_groups_of_copies_are_paired_within_and_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(copies, "MAX_COPIES", 2)
+    sets = SETS | {f"{name}{n}": {"u1", "u2", "everywhere"} for name in "az" for n in range(2)}
+    assert_same_rows(similar_sets(members_frame(spark, sets)), brute_force.similar_pairs(sets, 0.5))
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_sets(members_frame(spark, SETS), 0)
@@ -137,6 +143,13 @@ def test_large_groups_of_copies_and_near_copies_are_clustered_without_pairing_th
     assert_same_rows(found, [("0", 30_000, 30_000), ("1", 30_000, 30_000)])
 
 
+def test_the_pairs_of_a_large_group_of_copies_are_listed_without_comparing_them(spark):
+    """Joining 1,000 copies of a set on their 2,000 members would take a billion rows."""
+    members = spark.range(2_001_000).selectExpr("string(id div 2000)", "string(id % 2000)")
+    found = similar_sets(members.toDF("id", "member")).groupBy("n_common", "similarity").count()
+    assert_same_rows(found, [(2000, 1.0, 1000 * 999 // 2), (1000, 0.5, 1000)])
+
+
 def test_clusters_miss_no_link_when_crowds_are_tied_to_hubs(spark, tiny_limits):
     cluster_of = {name: {name} for name in SETS}
     for first, second, *_ in brute_force.similar_pairs(SETS, 0.3):
