@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -55,6 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     for name, group in _option_groups(job).items():
         options[name] = group(**{field: options.pop(field) for field in asdict(group())})
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starweave").setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope(spark):
         job(spark, **options)

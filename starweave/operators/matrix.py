@@ -7,7 +7,6 @@ Business codes sort as their ids do, so they can break ties in rankings.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,12 +17,9 @@ from starweave.functions.correlation import TICKS_PER_STAR, in_ticks, scaled_dev
 from starweave.operators.numbering import code_book
 from starweave.operators.skew import HotKeys, hot_among, lookup, restrict
 from starweave.operators.stats import POPULAR_ABOVE
-from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
-# The code column of each id column. "Other" is the second business of a pair.
-CODE_OF = {"user_id": "user_code", "business_id": "business_code", "other_id": "other_code"}
 CELL = ("user_code", "business_code")
 
 
@@ -40,7 +36,7 @@ class RatingMatrix:
     users: DataFrame
     """``user_id``, ``user_code``, ``user_mean`` and ``activity``, the user's number of ratings."""
     items: DataFrame
-    """``business_id``, ``business_code``, ``item_mean`` and ``popularity``, its number of them."""
+    """``business_id``, ``business_code``, ``item_mean`` and ``popularity``, its rating count."""
     hot: HotKeys
     """The ids and codes of the users and businesses with very many ratings."""
 
@@ -93,19 +89,25 @@ class RatingMatrix:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the id columns of ``rows`` by codes, leaving out rows with an unseen id."""
-        return self._translate(rows, CODE_OF)
+        return self._translate(rows, self._books())
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Replace the code columns of ``rows`` by ids."""
-        return self._translate(rows, {code: name for name, code in CODE_OF.items()})
+        return self._translate(rows, [book.select(*book.columns[::-1]) for book in self._books()])
 
-    def _translate(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
-        others = self.items.selectExpr("business_id AS other_id", "business_code AS other_code")
-        translated = rows
-        for (source, target), book in zip(targets.items(), (self.users, self.items, others)):
+    def _books(self) -> list[DataFrame]:
+        """Each id column beside its codes. "Other" is the second business of a pair."""
+        items = self.items.select("business_id", "business_code")
+        others = items.toDF("other_id", "other_code")
+        return [self.users.select("user_id", "user_code"), items, others]
+
+    def _translate(self, rows: DataFrame, books: list[DataFrame]) -> DataFrame:
+        for book in books:
+            source, target = book.columns
             if source in rows.columns:
-                translated = lookup(translated, book.select(source, target), source, hot=self.hot)
-        return translated.select(*[targets.get(name, name) for name in rows.columns])
+                columns = [target if name == source else name for name in rows.columns]
+                rows = lookup(rows, book, source, hot=self.hot).select(*columns)
+        return rows
 
     @property
     def deviations(self) -> DataFrame:

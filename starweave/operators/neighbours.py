@@ -21,7 +21,7 @@ from starweave.functions.correlation import pearson_weight
 from starweave.operators.matrix import CELL, RatingMatrix
 from starweave.operators.pearson import CODE_PAIR, weights_touching
 from starweave.operators.sets import side
-from starweave.operators.skew import lookup
+from starweave.operators.skew import lookup, tiled_join
 from starweave.sources.scratch import materialize
 
 
@@ -53,7 +53,7 @@ def positive_neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) ->
     histories = matrix.cells.selectExpr(
         "user_code", "business_code AS other_code", "stars", "n_ratings"
     )
-    candidates = lookup(histories, pairs.select(*CELL), "user_code", hot=matrix.hot)
+    candidates = tiled_join(histories, pairs.select(*CELL), "user_code")
     weighted = lookup(candidates.withColumns(ends), weights.toDF(*ends, "weight"), list(ends))
     return weighted.drop(*ends)
 
@@ -116,6 +116,7 @@ def _shared_histories(matrix: RatingMatrix, pairs: DataFrame, *kept: str) -> Dat
         "stars AS rater_stars",
         "deviation AS x",
     )
+    carried = ("business_code", "rater_stars", "x", *kept)
     links = (
         lookup(raters, pairs.select(*CELL, "activity", *kept), "business_code", hot=matrix.hot)
         .where("user_code != rater")
@@ -123,7 +124,8 @@ def _shared_histories(matrix: RatingMatrix, pairs: DataFrame, *kept: str) -> Dat
         .selectExpr(
             "if(walks_own, user_code, rater) AS user_code_1",
             "if(walks_own, rater, user_code) AS user_code_2",
-            *("walks_own", "business_code", "rater_stars", "x", *kept),
+            "walks_own",
+            *carried,
         )
     )
     # Side 1 is the shorter history. Each of its businesses is looked up in the longer one.
@@ -133,12 +135,12 @@ def _shared_histories(matrix: RatingMatrix, pairs: DataFrame, *kept: str) -> Dat
     others = walked.where("other_code != business_code")
     return lookup(others, longer, ["user_code_2", "other_code"], hot=matrix.hot).selectExpr(
         "if(walks_own, user_code_1, user_code_2) AS user_code",
-        *CODE_PAIR,
+        "other_code",
         "if(walks_own, stars_1, stars_2) AS stars",
         "if(walks_own, n_ratings_1, n_ratings_2) AS n_ratings",
         "if(walks_own, deviation_1, deviation_2) AS own_y",
         "if(walks_own, user_code_2, user_code_1) AS rater",
         "if(walks_own, stars_2, stars_1) AS rater_other_stars",
         "if(walks_own, deviation_2, deviation_1) AS y",
-        *("rater_stars", "x", *kept),
+        *carried,
     )

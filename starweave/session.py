@@ -13,10 +13,13 @@ from pyspark.sql import SparkSession
 # Every operator also works on a session without these; they only affect speed and memory.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Parquet is much smaller than its rows in memory; this makes Spark's broadcast check stricter.
+    "spark.sql.sources.fileCompressionFactor": "3",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -7,10 +7,14 @@ paths. Every reader takes the same two options for lines that fail their layout'
     a folder that receives them as Parquet, with their ``file``, ``line`` and ``reason``.
 ``strict``
     raise :class:`RejectedLineError` if there is one.
+
+Their number per reason is logged at level INFO.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from starweave.sources.layouts import ACCEPTED, HEADER, CsvLayout, JsonLayout
 from starweave.sources.scratch import materialize
 from starweave.sources.writers import require_apart, write_table
 
+log = logging.getLogger(__name__)
+
 
 class RejectedLineError(ValueError):
     """A strict reader met a line that it cannot accept."""
@@ -70,6 +76,9 @@ def read_records(
     if quarantine:
         require_apart(spark, quarantine, path)
         rejected = write_table(rejected, quarantine)
+    if log.isEnabledFor(logging.INFO):
+        reasons = sorted(rejected.groupBy("reason").count().collect())
+        log.info("rejected lines of %s: %s", path, dict(reasons) or "none")
     if strict and (first := rejected.first()):
         raise RejectedLineError(f"{first.reason} in {first.file}: {first.line!r}")
     return checked.where(F.col("status") == ACCEPTED).select(*layout.schema.names, "position")

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": "10",

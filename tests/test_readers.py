@@ -89,7 +89,8 @@ def test_positions_follow_line_order_across_splits_files_and_compression(spark,
     assert tuples(ratings.orderBy("rating_id").select("stars")) == [(n,) for n in range(900)]
 
 
-def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
+def test_rejected_lines_are_quarantined_and_logged_with_their_reason(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "starweave")
     path = write_lines(tmp_path / "in.csv", [HEADER, "u,b,4", "u,b,?", "u,b,?", ",b,4"])
     quarantine = str(tmp_path / "rejected")
     assert readers.read_ratings(spark, path, quarantine).count() == 1
@@ -97,6 +98,7 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
         spark.read.parquet(quarantine).select("line", "reason"),
         [("u,b,?", "bad_stars"), ("u,b,?", "bad_stars"), (",b,4", "missing_id")],
     )
+    assert "{'bad_stars': 2, 'missing_id': 1}" in caplog.text
 
 
 @pytest.mark.parametrize(
