@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,8 @@ KERNEL_BYTES = 2**18
 # Spark's own limit for a batch sent to Python is too large for small executors.
 ARROW_BATCH_BYTES = 2**22
 
+ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
+
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -71,15 +74,34 @@ def map_texts(
     return docs.select(row_key(), whole_text()).mapInArrow(compute, schema)
 
 
-ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
-
-
 def row_key() -> Column:
     """What finds a document again even if its id is null or shared. Repeated rows have one key."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row")
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A hash of all columns. Spark's hash skips nulls and refuses maps, so both are spelled out."""
+    values = []
+    for name, kind in rows.dtypes:
+        value = F.col("`" + name.replace("`", "``") + "`")
+        is_hashable = not re.search(r"\b(map|variant)\b", kind)
+        values += [value.isNull(), value if is_hashable else value.cast("string")]
+    return F.xxhash64(F.lit(seed), *values)
+
+
+def in_id_order(key: Column, *more: Column | str) -> Column:
+    """A row key, as ``row``, wrapped so that the least has the smallest id, and null ids are last."""
+    return F.struct(key["doc_id"].isNull().alias("lacks_id"), key.alias("row"), *more)
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """Each ``row`` key once, with all columns as ``doc``: those of its row with the least hash."""
+    packed = docs.select(row_key(), F.struct("*").alias("doc"), row_hash(docs).alias("hash"))
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("hash"))
+    return packed.withColumn("copy", copy).where(F.col("copy") == 1).select("row", "doc")
+
+
 def whole_text() -> Column:
     """The text as operators read it: empty for null, and with U+FFFD for broken UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import json
 import math
-import re
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import bisect, unused_name
+from starweave.llm.frames import bisect, row_hash, unused_name
 
 # Sources and receivers are at most this many each, which bounds the broadcast matrix at 8 MiB.
 MAX_SIDE = 1024
@@ -40,7 +39,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
         raise ValueError("n_shards must be at least 1")
     n_sources = min(math.isqrt(rows.count()) // 2 + 1, MAX_SIDE)
     n_receivers = min(n_shards * max(n_sources // n_shards, 1), MAX_SIDE)
-    keyed = rows.select(F.struct("*").alias("row"), _row_hash(rows, seed).alias("hash"))
+    keyed = rows.select(F.struct("*").alias("row"), row_hash(rows, seed).alias("hash"))
     keyed = keyed.withColumn("source", F.pmod("hash", F.lit(n_sources)).cast("int"))
 
     supplies = np.zeros(n_sources, np.int64)
@@ -120,16 +119,6 @@ def _cuts(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("source", "cuts"))
 
 
-def _row_hash(rows: DataFrame, seed: int) -> Column:
-    """A hash of all columns. Spark's hash skips nulls and refuses maps, so both are spelled out."""
-    values = []
-    for name, kind in rows.dtypes:
-        value = F.col("`" + name.replace("`", "``") + "`")
-        is_hashable = not re.search(r"\b(map|variant)\b", kind)
-        values += [value.isNull(), value if is_hashable else value.cast("string")]
-    return F.xxhash64(F.lit(seed), *values)
-
-
 def _random_order(seed: int, step: str) -> list[Column | str]:
     return [F.xxhash64(F.lit(seed), F.lit(step), "source", "number"), "source", "number"]
 
