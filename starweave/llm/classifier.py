@@ -63,6 +63,12 @@ def score_quality(docs: DataFrame, weights: Weights, threshold: float = ACCEPT_F
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def drop_low_quality(docs: DataFrame, weights: Weights, threshold: float = ACCEPT_FROM) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, unchanged."""
+    packed = docs.select("text", F.struct("*").alias("doc"))
+    return score_quality(packed, weights, threshold).where("predicted = 1").select("doc.*")
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The ``text`` and ``quality`` of the sample. Ids are chosen first, so no other text moves."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id")

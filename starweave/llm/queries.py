@@ -6,12 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.literals import small_table
-from starweave.llm import classifier, language, pieces, repetition, sharding, urls
+from starweave.llm import (
+    classifier,
+    decontamination,
+    jaccard,
+    language,
+    lines,
+    pieces,
+    repetition,
+    sharding,
+    urls,
+)
 from starweave.llm.tables import in_fold, load_corpus_table
 
 # The fold that each model is not trained on, and the number of folds.
 LANGUAGE_HOLDOUT = (2, 4)
 QUALITY_HOLDOUT = (0, 5)
+CLOSE_COPIES = jaccard.Resemblance(shingle_words=4, threshold=0.85)
 N_SHARDS = 40
 URL_RULES = (
     ("net", "/", "block"),
@@ -21,6 +32,24 @@ URL_RULES = (
 )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among its chain of close copies."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    components = jaccard.resembling_components(docs, CLOSE_COPIES)
+    return components.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that match an earlier one, and which these were."""
+    return lines.dedup_lines(load_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "text",
+        "n_lines",
+        F.array_size("removed_lines").alias("n_removed"),
+        "removed_lines",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and mixture, by a model that saw three quarters of them."""
     docs = load_corpus_table(spark, data_dir, "documents")
@@ -51,6 +80,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and of which items."""
+    docs, items = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.measure_contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("item_ids").cast("bigint").alias("n_items"),
+        _list_digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether the quality rules keep it."""
     return repetition.judge_repetition(load_corpus_table(spark, data_dir, "documents")).select(
