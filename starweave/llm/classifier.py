@@ -43,7 +43,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     """
     random = np.random.default_rng(training.seed)
     weights = network.initial_weights(random)
-    sample = _labelled_sample(docs, labels, training)
+    sample = labelled_sample(docs, labels, training)
     if len(sample):
         chunks = network.cut_chunks(Ragged.of_bytes(sample["text"].combine_chunks()))
         _descend(weights, chunks, sample["quality"].to_numpy(), training, random)
@@ -69,7 +69,7 @@ def drop_low_quality(docs: DataFrame, weights: Weights, threshold: float = ACCEP
     return score_quality(packed, weights, threshold).where("predicted = 1").select("doc.*")
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The ``text`` and ``quality`` of the sample. Ids are chosen first, so no other text moves."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     known = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "semi")
