@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.sources.files import list_names, overlap
 
@@ -74,6 +75,11 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _write_csv(rows: DataFrame, path: str, header: str) -> None:
     require_replaceable(rows.sparkSession, path)
+    # The check comes first, as a write that fails has already removed the earlier result.
+    ids = [title.strip() for title in header.split(",")[:2]]
+    unwritable = rows.where(F.concat_ws("", *ids).rlike(r"[,\r\n]"))
+    if example := unwritable.agg(F.min(F.array(*ids))).first()[0]:
+        raise ValueError(f"an id in {example} holds a comma or a line break, which CSV results cannot")
     titled = rows.select(*[rows[title.strip()].alias(title) for title in header.split(",")])
     # A first field that starts with the comment character gets quoted, and none starts with ",".
     titled.write.options(**VERBATIM_CSV, comment=",").csv(path, mode="overwrite")
