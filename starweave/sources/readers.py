@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +91,7 @@ def read_ratings(
 ) -> DataFrame:
     """Ratings from CSV, repeats kept. ``rating_id`` is the line's position: later is greater."""
     records = read_records(spark, path, layouts.RATINGS, quarantine, strict)
-    return records.withColumnRenamed("position", "rating_id")
+    return _numbered(records, "rating_id")
 
 
 def read_pairs(
@@ -97,7 +99,7 @@ def read_pairs(
 ) -> DataFrame:
     """Pairs to score from CSV, repeats kept. ``request_id`` is the line's position."""
     records = read_records(spark, path, layouts.PAIRS, quarantine, strict)
-    return records.withColumnRenamed("position", "request_id")
+    return _numbered(records, "request_id")
 
 
 def read_businesses(
@@ -122,6 +124,24 @@ def read_reviews(
     return read_records(spark, path, layouts.REVIEWS, quarantine, strict).drop("position")
 
 
+def _numbered(records: DataFrame, name: str) -> DataFrame:
+    """Replace ``position`` by one number that sorts alike, so that no file path is shuffled.
+
+    The shifts that are gathered and broadcast for this are one per split of the input, and the
+    driver has listed those anyway.
+    """
+    blocks = records.groupBy("position.file", "position.block").agg(
+        F.min("position.row").alias("first"), F.max("position.row").alias("last")
+    )
+    blocks = blocks.toArrow().sort_by([("file", "ascending"), ("block", "ascending")])
+    first, last = blocks["first"].to_numpy(), blocks["last"].to_numpy()
+    shifts = blocks.append_column("shift", pa.array(np.cumsum(last - first + 1) - last - 1))
+    shifts = records.sparkSession.createDataFrame(shifts.select(["file", "block", "shift"]))
+    placed = records.select("*", "position.*").join(F.broadcast(shifts), ["file", "block"])
+    number = (F.col("row") + F.col("shift")).alias(name)
+    return placed.select(*records.drop("position").columns, number)
+
+
 def _last_per_id(records: DataFrame, key: str) -> DataFrame:
-    figures = [name for name in records.columns if name not in (key, "position")]
-    return records.groupBy(key).agg(*[F.max_by(name, "position").alias(name) for name in figures])
+    figures = [F.max_by(name, "number").alias(name) for name in records.drop(key, "position").columns]
+    return _numbered(records, "number").groupBy(key).agg(*figures)

@@ -4,8 +4,9 @@ import gzip
 
 import pytest
 
+from starweave.operators.stats import latest_ratings
 from starweave.sources import layouts, readers
-from tests.support import assert_same_rows, frame, session_settings, tuples, write_lines
+from tests.support import assert_same_rows, final_plan, frame, session_settings, tuples, write_lines
 
 HEADER = "user_id,business_id,stars"
 
@@ -87,6 +88,8 @@ def test_positions_follow_line_order_across_splits_files_and_compression(spark,
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         ratings = readers.read_ratings(spark, str(tmp_path))
     assert tuples(ratings.orderBy("rating_id").select("stars")) == [(n,) for n in range(900)]
+    assert dict(ratings.dtypes)["rating_id"] == "bigint"
+    assert "SortAggregate" not in final_plan(latest_ratings(ratings))
 
 
 def test_rejected_lines_are_quarantined_and_logged_with_their_reason(spark, tmp_path, caplog):
