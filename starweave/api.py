@@ -4,17 +4,21 @@
 greatest one tells which of a pair's repeated ratings is the last; otherwise the highest rating is
 taken. ``requests`` has ``user_id`` and ``business_id``, and keeps its other columns. Rows without
 both ids are ignored, and so are ratings without finite stars wherever stars matter.
+
+The trees fill in the features that a user or business lacks, or with ``on_missing="error"`` fail.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.validity import has_ids, is_valid_rating
 from starweave.operators import item_cf
 from starweave.operators.boosting import TreeSettings, fit_rating_model, score_rating_model
-from starweave.operators.features import FeatureTables
+from starweave.operators.features import FeatureTables, OnMissing
 from starweave.operators.hybrid import fit_and_predict_hybrid
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.minhash import lsh_similar_sets
@@ -43,6 +47,7 @@ def predict_model_based(
     businesses: DataFrame,
     requests: DataFrame,
     settings: TreeSettings = TreeSettings(),
+    on_missing: OnMissing = "fill",
 ) -> DataFrame:
     """Each request's four features, and its ``prediction`` by boosted trees on them.
 
@@ -51,6 +56,7 @@ def predict_model_based(
     """
     ratings = _usable(ratings)
     features = FeatureTables.from_reviews(ratings, reviews, businesses)
+    features = replace(features, on_missing=on_missing)
     model = fit_rating_model(ratings, features, settings)
     return score_rating_model(model, features, requests.where(has_ids()))
 
@@ -61,14 +67,14 @@ def predict_hybrid(
     businesses: DataFrame,
     requests: DataFrame,
     settings: TreeSettings = TreeSettings(),
+    on_missing: OnMissing = "fill",
 ) -> DataFrame:
     """Each request's features, ``cf_score``, ``model_score`` and their blend, ``prediction``.
 
     ``accounts`` has ``average_stars`` for each distinct ``user_id``.
     """
     ratings, requests = _usable(ratings), requests.where(has_ids())
-    _, blended = fit_and_predict_hybrid(ratings, accounts, businesses, requests, settings)
-    return blended
+    return fit_and_predict_hybrid(ratings, accounts, businesses, requests, settings, on_missing)[1]
 
 
 def _usable(ratings: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from starweave.jobs import files
 from starweave.jobs.models import score_with_saved_model, train_and_save
 from starweave.operators.boosting import TreeSettings
+from starweave.operators.features import OnMissing
 from starweave.operators.sets import SIMILAR_FROM
 from starweave.plans import (
     collaborative,
@@ -67,6 +69,8 @@ def train(spark: SparkSession, data_dir: str, model_path: str, settings: TreeSet
     """Train the rating model on a data folder's ratings and save it, replacing an earlier one."""
     require_apart(spark, model_path, data_dir)
     ratings, features = load_ratings(spark, data_dir), load_features(spark, data_dir)
+    if ratings.isEmpty():
+        raise ValueError(f"there are no ratings to train on in {data_dir}")
     train_and_save(ratings, features, model_path, settings)
 
 
@@ -122,8 +126,13 @@ def _parser() -> argparse.ArgumentParser:
     similar = file_job("similar-items", files.find_similar_items, "ratings_path")
     similar.add_argument("--threshold", type=float, default=SIMILAR_FROM, help="(%(default)s)")
     file_job("item-cf", files.predict_item_cf, "ratings_path", "requests_path")
-    file_job("model-based", files.predict_model_based, "folder", "requests_path")
-    file_job("hybrid", files.predict_hybrid, "folder", "requests_path")
+    for name, job in (("model-based", files.predict_model_based), ("hybrid", files.predict_hybrid)):
+        file_job(name, job, "folder", "requests_path").add_argument(
+            "--on-missing",
+            choices=get_args(OnMissing),
+            default="fill",
+            help="what to do about a user or business without features (%(default)s)",
+        )
     command("train", train, "data_dir", "model_path")
     command("score", score, "data_dir", "model_path", "output")
 

@@ -2,7 +2,8 @@
 
 Each job validates its inputs, replaces the result at ``output``, and returns that result with its
 supporting columns. Rejected lines go to ``<quarantine>/<input>``, by default beside the output in
-``<output>-rejected``. With ``strict``, a rejected line fails the job before it writes a result.
+``<output>-rejected``. With ``strict``, a rejected line fails the job before it writes a result,
+and with ``on_missing="error"``, so does a user or business without features.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave import api
 from starweave.operators.boosting import TreeSettings
+from starweave.operators.features import OnMissing
 from starweave.operators.sets import SIMILAR_FROM
 from starweave.session import concurrently
 from starweave.sources import layouts, readers
@@ -82,6 +84,7 @@ def predict_model_based(
     settings: TreeSettings = TreeSettings(),
     quarantine: str | None = None,
     strict: bool = False,
+    on_missing: OnMissing = "fill",
 ) -> DataFrame:
     """Train trees on a folder's ratings, reviews and businesses, and write their predictions."""
     ratings, reviews, businesses, requests = _read_inputs(
@@ -94,8 +97,8 @@ def predict_model_based(
         businesses=(readers.read_businesses, f"{folder}/{names.businesses}"),
         requests=(readers.read_pairs, requests_path),
     )
-    predictions = api.predict_model_based(ratings, reviews, businesses, requests, settings)
-    return _deliver(predictions, output)
+    scored = api.predict_model_based(ratings, reviews, businesses, requests, settings, on_missing)
+    return _deliver(scored, output)
 
 
 def predict_hybrid(
@@ -107,6 +110,7 @@ def predict_hybrid(
     settings: TreeSettings = TreeSettings(),
     quarantine: str | None = None,
     strict: bool = False,
+    on_missing: OnMissing = "fill",
 ) -> DataFrame:
     """Write hybrid predictions from a folder's ratings, users and businesses."""
     ratings, users, businesses, requests = _read_inputs(
@@ -119,8 +123,8 @@ def predict_hybrid(
         businesses=(readers.read_businesses, f"{folder}/{names.businesses}"),
         requests=(readers.read_pairs, requests_path),
     )
-    predictions = api.predict_hybrid(ratings, users, businesses, requests, settings)
-    return _deliver(predictions, output)
+    scored = api.predict_hybrid(ratings, users, businesses, requests, settings, on_missing)
+    return _deliver(scored, output)
 
 
 def _read_inputs(

@@ -25,8 +25,8 @@ def feature_importance(model: RatingModel, training: TrainingSet) -> DataFrame:
 
 
 def typical_features(rows: DataFrame) -> dict[str, float]:
-    """The approximate median of each feature."""
-    medians = [F.percentile_approx(name, 0.5).alias(name) for name in FEATURES]
+    """The approximate median of each feature, or 0 without rows."""
+    medians = [F.zeroifnull(F.percentile_approx(name, 0.5)).alias(name) for name in FEATURES]
     return rows.agg(*medians).first().asDict()
 
 

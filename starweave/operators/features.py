@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from starweave.sources.scratch import materialize
 FEATURES = ("user_average", "n_user_review", "business_average", "n_business_review")
 AVERAGES = ("user_average", "business_average")
 
+# What becomes of a user or business without features: stand-in values, or a failed query.
+OnMissing = Literal["fill", "error"]
+
 
 def user_features_from_reviews(ratings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Users with both ratings and reviews: the mean of the former, the count of the latter."""
@@ -55,6 +58,11 @@ class FeatureTables:
     users: DataFrame
     businesses: DataFrame
     fill_mean: float | None
+    on_missing: OnMissing = "fill"
+
+    def __post_init__(self) -> None:
+        if self.on_missing not in get_args(OnMissing):
+            raise ValueError(f"on_missing must be 'fill' or 'error', not {self.on_missing!r}")
 
     @classmethod
     def from_profiles(
@@ -84,21 +92,19 @@ class FeatureTables:
         """The features of just the ids in a written batch of requests."""
         users = restrict(self.users, requests, "user_id")
         businesses = restrict(self.businesses, requests, "business_id")
-        return FeatureTables(users, businesses, self.fill_mean)
+        return replace(self, users=users, businesses=businesses)
 
-    def attach(self, rows: DataFrame, on_missing: Literal["fill", "error"] = "fill") -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Add the four features to ratings or requests, which are read twice.
 
         An id without features gets the overall mean and count 0, or fails the query.
         """
-        if on_missing not in ("fill", "error"):
-            raise ValueError(f"on_missing must be 'fill' or 'error', not {on_missing!r}")
         hot = find_hot_keys(rows, *PAIR)
         joined = lookup(rows, self.users, "user_id", "left", hot)
         joined = lookup(joined, self.businesses, "business_id", "left", hot)
 
         def stand_in(name: str) -> Column:
-            if on_missing == "error":
+            if self.on_missing == "error":
                 return F.raise_error(F.format_string(f"no {name} for (%s, %s)", *PAIR))
             return F.lit(self.fill_mean if name in AVERAGES else 0)
 

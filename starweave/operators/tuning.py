@@ -80,12 +80,10 @@ def tune_rating_model(
     spark = split.training.sparkSession
 
     def summarise(ratings: DataFrame) -> TrainingSet:
-        return TrainingSet.of(features.attach(ratings))
+        return TrainingSet.of(features.attach(ratings), settings.grid)
 
     training, held_out = concurrently(
-        spark,
-        lambda: summarise(split.training),
-        lambda: None if split.held_out.isEmpty() else summarise(split.held_out),
+        spark, lambda: summarise(split.training), lambda: summarise(split.held_out)
     )
     largest = [replace(settings, max_depth=depth, n_trees=max(tree_counts)) for depth in depths]
     curves = concurrently(spark, *[partial(_error_curve, training, held_out, s) for s in largest])
@@ -95,19 +93,19 @@ def tune_rating_model(
 
 
 def _error_curve(
-    training: TrainingSet, held_out: TrainingSet | None, settings: TreeSettings
+    training: TrainingSet, held_out: TrainingSet, settings: TreeSettings
 ) -> list[tuple]:
     """Train one model, and return a report row for each number of its first trees."""
     model = RatingModel.fit(training, settings)
-    on_training = map(math.sqrt, model.errors_by_tree(training))
-    n_held_out, of_mean, on_held_out = 0, None, [None] * settings.n_trees
-    if held_out is not None:
-        n_held_out = held_out.n_rows
-        of_mean = math.sqrt(held_out.variance + (held_out.mean - training.mean) ** 2)
-        on_held_out = map(math.sqrt, model.errors_by_tree(held_out))
+
+    def root(ratings: TrainingSet, mean_square: float) -> float | None:
+        return math.sqrt(mean_square) if ratings.n_rows else None
+
+    of_mean = root(held_out, held_out.variance + (held_out.mean - training.mean) ** 2)
+    curves = [[root(each, e) for e in model.errors_by_tree(each)] for each in (training, held_out)]
     return [
-        (settings.max_depth, n_trees, training.n_rows, n_held_out, of_mean, *errors)
-        for n_trees, errors in enumerate(zip(on_training, on_held_out), 1)
+        (settings.max_depth, n_trees, training.n_rows, held_out.n_rows, of_mean, *errors)
+        for n_trees, errors in enumerate(zip(*curves), 1)
     ]
 
 

@@ -70,6 +70,14 @@ def test_a_strict_job_fails_before_it_writes(spark, exports, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("command", ["model-based", "hybrid"])
+def test_a_job_can_fail_on_a_missing_feature_before_it_writes(spark, exports, tmp_path, command):
+    paths = [str(exports), f"{exports}/requests.csv", f"{tmp_path}/out"]
+    with pytest.raises(Exception, match=r"no \w+_average for \(u"):
+        main([command, *paths, "--on-missing", "error"])
+    assert not (tmp_path / "out").exists()
+
+
 def test_input_files_can_have_other_names(spark, exports, tmp_path):
     write_lines(exports / "train.csv", ["u1,a,2"])
     paths = [str(exports), f"{exports}/requests.csv", f"{tmp_path}/out"]

@@ -7,14 +7,30 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.cli import main
 from starweave.operators import explain
-from starweave.operators.boosting import RatingModel, TrainingSet, TreeSettings, score_rating_model
+from starweave.operators.boosting import (
+    Grid,
+    RatingModel,
+    TrainingSet,
+    TreeSettings,
+    fit_rating_model,
+    score_rating_model,
+)
 from starweave.operators.features import FEATURES, FeatureTables
-from starweave.plans.models import fit_rating_model
+from starweave.plans import models
+from starweave.plans.inputs import load_profiles, load_split
 from starweave.schemas import TABLES
 from tests import brute_force
 from tests.awkward import learnable_tables
-from tests.support import assert_same_rows, frame, ratings_frame, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    computed_ahead,
+    frame,
+    ratings_frame,
+    tuples,
+    write_tables,
+)
 
 SETTINGS = TreeSettings(n_trees=4, max_depth=2)
 SCHEMA = (
@@ -77,7 +93,7 @@ def test_contributions_are_the_effects_of_leaving_the_baseline(spark, model):
 def test_held_out_stars_and_row_order_never_influence_the_model(spark, tmp_path_factory):
     def predictions(tables):
         data_dir = write_tables(tmp_path_factory.mktemp("tables"), tables)
-        return dict(tuples(fit_rating_model(spark, data_dir).select("rating_id", "prediction")))
+        return dict(tuples(models.fit_rating_model(spark, data_dir)["rating_id", "prediction"]))
 
     tables = learnable_tables()
     original = predictions(tables)
@@ -85,9 +101,47 @@ def test_held_out_stars_and_row_order_never_influence_the_model(spark, tmp_path_
     assert predictions(tables | {"ratings": changed[::-1]}) == pytest.approx(original)
 
 
-def test_training_needs_ratings(rows):
+def test_the_train_command_needs_ratings(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError, match="no ratings"):
-        TrainingSet.of(rows.limit(0))
+        main(["train", empty_dir, str(tmp_path)])
+
+
+def test_model_queries_keep_their_shape_without_ratings(spark, tmp_path):
+    n_rows = {
+        models.fit_rating_model: 0,
+        models.compare_predictors: 0,
+        models.rating_feature_importance: 4,
+        models.tune_blend: 12,
+        models.tune_rating_model: 4,
+        models.score_rating_model: 1,
+        models.explain_model_predictions: 1,
+        models.predict_latent_factors: 0,
+        models.compare_recommenders: 9,
+    }
+    data_dir = write_tables(tmp_path, {"requests": [(1, "u", "b", None)]})
+    with computed_ahead(spark, data_dir, n_rows) as result_of:
+        assert {query: len(result_of(query)) for query in n_rows} == n_rows
+        assert result_of(models.score_rating_model)["prediction"].to_pylist() == [2.5]
+        assert {row[2:] for row in tuples(result_of(models.rating_feature_importance))} == {(0, 0)}
+
+
+def test_the_default_grid_costs_under_one_percent_of_held_out_error(spark, sample_dir):
+    split = load_split(spark, sample_dir)
+    features = FeatureTables.from_profiles(split.training, *load_profiles(spark, sample_dir))
+
+    def error(settings):
+        fitted = fit_rating_model(split.training, features, settings)
+        scored = score_rating_model(fitted, features, split.held_out)
+        return brute_force.rmse(tuples(scored.select("prediction", "stars")))
+
+    assert error(TreeSettings()) < 1.01 * error(TreeSettings(average_resolution=0, count_resolution=0))
+
+
+def test_a_saved_model_keeps_its_grid(spark, rows, tmp_path):
+    coarse = RatingModel.fit(TrainingSet.of(rows, Grid(4, 0)), SETTINGS)
+    coarse.save(spark, str(tmp_path))
+    loaded = RatingModel.load(spark, str(tmp_path))
+    assert loaded.grid == Grid(4, 0) and tuples(loaded.score(rows)) == tuples(coarse.score(rows))
 
 
 def test_a_saved_model_replaces_an_earlier_one(spark, rows, training, model, tmp_path):
@@ -113,6 +167,7 @@ def test_missing_features_are_filled_as_in_training_or_refused(spark, model):
     requests = frame(spark, [("u", "b"), ("stranger", "b")], "user_id string, business_id string")
     scored = score_rating_model(model, features, requests).select(*FEATURES)
     assert_same_rows(scored, [(3.0, 1, 2.0, 5), (model.fill_mean, 0, 2.0, 5)])
-    assert len(tuples(features.attach(requests.where("user_id = 'u'"), on_missing="error"))) == 1
+    strict = replace(features, on_missing="error")
+    assert len(tuples(strict.attach(requests.where("user_id = 'u'")))) == 1
     with pytest.raises(Exception, match="stranger"):
-        features.attach(requests, on_missing="error").collect()
+        strict.attach(requests).collect()
