@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.correlation import pearson_weight
-from starweave.functions.numbers import denoised
 from starweave.operators.copies import search_around_copies
 from starweave.operators.intersection import shared_members, with_sizes
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.nearest import Measure, top_partners
+from starweave.operators.measures import pearson_measure
+from starweave.operators.nearest import top_partners
 from starweave.operators.sets import join_on_members, mark_touched
 from starweave.sources.scratch import materialize
 
@@ -63,9 +63,7 @@ def top_neighbour_codes(
     matrix: RatingMatrix, k: int = N_NEIGHBOURS, min_common: int = 2
 ) -> DataFrame:
     """:func:`top_item_neighbours` in the matrix's codes."""
-    weight = pearson_weight("value_1", "value_2")
-    measure = Measure(weight, [denoised("score").desc(), F.desc("n_common")], min_common)
-    return top_partners(matrix.deviations, measure, k).selectExpr(
+    return top_partners(matrix.deviations, pearson_measure(min_common), k).selectExpr(
         "id_1 AS business_code", "rank", "id_2 AS other_code", "n_common", "score AS weight"
     )
 

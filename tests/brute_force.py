@@ -57,6 +57,24 @@ def pearson_weights(triples):
     return rows
 
 
+def top_neighbours(triples, k=20):
+    """(business, rank, other, common raters, weight) for each business's strongest neighbours."""
+    lists = defaultdict(list)
+    for business, other, n_common, weight in pearson_weights(triples):
+        if weight > 0 and n_common >= 2:
+            lists[business].append((other, n_common, weight))
+    return [
+        (business, rank, *entry)
+        for business, entries in lists.items()
+        for rank, entry in enumerate(sorted(entries, key=_strongest_first)[:k], 1)
+    ]
+
+
+def _strongest_first(entry):
+    other, n_common, weight = entry
+    return -round(weight, 9), -n_common, other
+
+
 def rmse(pairs):
     errors = [(prediction - truth) ** 2 for prediction, truth in pairs]
     return math.sqrt(sum(errors) / len(errors))
