@@ -107,11 +107,34 @@ def _collisions(signatures: DataFrame, rows_per_band: int) -> DataFrame:
     return tiled_join(side(bands, 1, *keys), side(bands, 2, *keys), keys).where("id_1 < id_2")
 
 
-def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Add both sets' columns and ``agreement``, which has a bit set per equal min-hash."""
+def _agreement() -> Column:
+    """A bit for each min-hash that is equal in ``signature_1`` and ``signature_2``."""
     bits = (f"if(signature_1[{i}] = signature_2[{i}], {1 << i}L, 0L)" for i in range(N_HASHES))
+    return F.expr(" | ".join(bits)).alias("agreement")
+
+
+def _shares_a_band(rows_per_band: int) -> Column:
+    """Whether a pair's ``agreement`` has all the bits of some band."""
+    starts = range(0, N_HASHES - rows_per_band + 1, rows_per_band)
+    masks = [(2**rows_per_band - 1) << start for start in starts]
+    return F.expr(" OR ".join(f"(agreement & {mask}L) = {mask}L" for mask in masks))
+
+
+def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Add both sets' columns, with their ``agreement`` in place of the signatures."""
     both = lookup(lookup(pairs, side(signatures, 1), "id_1"), side(signatures, 2), "id_2")
-    return both.withColumn("agreement", F.expr(" | ".join(bits))).drop("signature_1", "signature_2")
+    return both.select("*", _agreement()).drop("signature_1", "signature_2")
+
+
+def score_candidates(members: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """Every pair that shares a bucket, with just its exact ``similarity``."""
+
+    def search(rows: DataFrame) -> DataFrame:
+        signatures = materialize(minhash_signatures(rows), "signatures")
+        pairs = _collisions(signatures, rows_per_band).select("id_1", "size_1", "id_2", "size_2")
+        return jaccard_scores(pairs.distinct(), rows).select("id_1", "id_2", "similarity")
+
+    return search_around_copies(members, search)
 
 
 def candidate_pairs(members: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
@@ -138,42 +161,40 @@ def compare_band_widths(
     """Candidate volume and recall of each band width, measured against the exact join.
 
     One join on single hashes finds which positions each pair agrees in, which settles every
-    width. Identical sets are counted by arithmetic rather than paired.
+    width. A pair counts only at the first of them, in the task where it meets, so no pair is ever
+    shuffled. Equal signatures and identical sets are counted by arithmetic rather than paired.
     """
-    signatures, (distinct, groups) = concurrently(
+    signatures, (similar, copies) = concurrently(
         members.sparkSession,
-        lambda: minhash_signatures(members),
-        lambda: collapse_copies(members, find_hot_keys(members, "id")),
+        lambda: materialize(minhash_signatures(members).drop("size"), "signatures"),
+        lambda: _similar_distinct_sets(members, threshold),
     )
-    copies = groups.groupBy(F.col("representative").alias("id")).agg(F.count("*").alias("copies"))
-    signatures, similar = concurrently(
-        members.sparkSession,
-        lambda: code_book(signatures.drop("size").join(copies, "id"), "code"),
-        lambda: similar_sets(distinct, threshold),
+    alike = code_book(signatures.groupBy("signature").agg(F.count("*").alias("copies")), "id")
+    meetings = (
+        _collisions(alike.withColumn("whole", F.col("signature")), 1)
+        .withColumnsRenamed({"whole_1": "signature_1", "whole_2": "signature_2"})
+        .select("band", "copies_1", "copies_2", _agreement())
     )
 
     def tally(rows: DataFrame, agreement: Column, colliding: Column, true: Column) -> DataFrame:
         return rows.select(agreement.alias("agreement"), colliding.alias("n"), true.alias("n_true"))
 
+    some, every, none = F.col("agreement"), F.lit(2**N_HASHES - 1), F.lit(0)
     between = F.col("copies_1") * F.col("copies_2")
     within = F.shiftright(F.col("copies") * (F.col("copies") - 1), 1)
-    collisions = (
-        _collisions(signatures.selectExpr("code AS id", "copies", "signature"), 1)
-        .groupBy("id_1", "id_2", "copies_1", "copies_2")
-        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("agreement"))
-    )
+    is_first = F.expr("(agreement & -agreement) = shiftleft(1L, band)")
     pairs = (
-        tally(collisions, F.col("agreement"), between, F.lit(0))
-        .union(tally(_with_signatures(similar, signatures), F.col("agreement"), F.lit(0), between))
-        .union(tally(signatures, F.lit(2**N_HASHES - 1), within, within))
+        tally(meetings, some, F.when(is_first, between), none)
+        .union(tally(alike, every, within, none))
+        .union(tally(_with_signatures(similar, signatures.join(copies, "id")), some, none, between))
+        .union(tally(copies, every, none, within))
     )
 
     def figures(width: int) -> Column:
-        masks = [(2**width - 1) << start for start in range(0, N_HASHES - width + 1, width)]
-        collides = F.expr(" OR ".join(f"(agreement & {mask}L) = {mask}L" for mask in masks))
+        collides = _shares_a_band(width)
         return F.struct(
             F.lit(width).alias("rows_per_band"),
-            F.lit(len(masks)).alias("n_bands"),
+            F.lit(N_HASHES // width).alias("n_bands"),
             F.zeroifnull(F.sum(F.when(collides, F.col("n")))).alias("n_candidates"),
             F.zeroifnull(F.sum("n_true")).alias("n_true"),
             F.zeroifnull(F.sum(F.when(collides, F.col("n_true")))).alias("n_found"),
@@ -187,6 +208,13 @@ def compare_band_widths(
     )
 
 
+def _similar_distinct_sets(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The similar pairs among one set of each kind, and each such ``id``'s number of ``copies``."""
+    distinct, groups = collapse_copies(members, find_hot_keys(members, "id"))
+    copies = groups.groupBy(F.col("representative").alias("id")).agg(F.count("*").alias("copies"))
+    return similar_sets(distinct, threshold), copies
+
+
 def sketch_sets(members: DataFrame) -> DataFrame:
     """Each set's ``size``, parity ``bitmap`` and seeded min-hash ``signature``."""
     return gathered(members, "id").agg(
@@ -208,6 +236,12 @@ def extend_sketches(additions: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
+def bucket_entries(sketches: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """Replace ``signature`` by a row per band with its ``bucket``, a hash of the band."""
+    bands = lsh_bands(sketches, rows_per_band)
+    return bands.withColumn("bucket", F.xxhash64("band", "hashes")).drop("band", "hashes")
+
+
 def lsh_similar_sets(
     members: DataFrame,
     threshold: float = SIMILAR_FROM,
@@ -218,17 +252,15 @@ def lsh_similar_sets(
     """Pairs ``id_1 < id_2`` that share a bucket and whose exact ``similarity`` is high enough.
 
     There are no false pairs, and identical sets are always found. A member of very many sets can
-    draw them all into one bucket. Such a bucket is not paired up; its sets go to the exact join,
-    which finds everything the bucket would have.
+    draw them all into one bucket. Such a bucket is not paired up; its sets go to the exact join, and
+    of its pairs those that share a band are kept, so the result is the same.
 
     ``sketches`` saves recomputing :func:`sketch_sets`. With ``touching``, a table of distinct
     ids, only pairs that involve one of them are sought.
     """
     if sketches is None:
         sketches = materialize(sketch_sets(members), "sketches")
-    entries = lsh_bands(mark_touched(sketches, touching), rows_per_band).select(
-        "id", "size", "bitmap", "touched", F.xxhash64("band", "hashes").alias("bucket")
-    )
+    entries = bucket_entries(mark_touched(sketches, touching), rows_per_band)
     if touching is not None:
         visited = materialize(entries.where("touched").select("bucket"), "touched-buckets")
         entries = materialize(restrict(entries, visited, "bucket"), "buckets")
@@ -244,4 +276,6 @@ def lsh_similar_sets(
     crowd = restrict(entries, crowded, "bucket")
     crowd_members = restrict(members, crowd, "id", find_hot_keys(members, "id"))
     exact = similar_sets(materialize(crowd_members, "members"), threshold, touching=touching)
-    return pair_up(lookup(entries, crowded, "bucket", "left_anti")).unionByName(exact).distinct()
+    compared = _with_signatures(exact, sketches.select("id", "signature"))
+    banded = compared.where(_shares_a_band(rows_per_band)).drop("agreement")
+    return pair_up(lookup(entries, crowded, "bucket", "left_anti")).unionByName(banded).distinct()

@@ -24,8 +24,10 @@ from starweave.operators.skew import HotKeys, find_hot_keys, lookup, restrict, r
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
-# The members that a cosine search does not join can add at most this share of its threshold.
+# A cosine search also joins members that can add only this share of its threshold, to rule out
+# chance candidates early, but only those that so few vectors hold that this costs little.
 LATE_SHARE = 0.8
+FEW_HOLDERS = 256
 
 
 def _loosened(threshold: float) -> float:
@@ -95,7 +97,7 @@ def set_prefixes(
     sets = mark_touched(sets.where(F.col("size") >= min_size), touching)
     ranked = _with_remaining(members, sets, F.lit(1), hot)
     is_early = F.col("remaining") >= _loosened(threshold) * F.col("size")
-    return materialize(ranked.where(is_early), "prefixes")
+    return materialize(ranked.where(is_early).drop("degree"), "prefixes")
 
 
 def prefix_candidates(
@@ -142,14 +144,19 @@ def _cosine_candidates(unit: DataFrame, bound: float) -> DataFrame:
     """Pairs with the ``cosine`` of their early members, and the ``slack`` that later ones can add.
 
     By the Cauchy-Schwarz inequality, the members from any one on add at most the product of the
-    norms that remain of both vectors. Joining members until that product is well below the bound
-    rules out most of the pairs that met by chance.
+    norms that remain of both vectors. A frequent member is joined only while that product reaches
+    the bound. The rest of them, a vector's ``tail``, count as slack.
     """
-    late = LATE_SHARE * bound
-    longer, shorter = (unit.where(F.col("remaining") >= least) for least in (late * late, late))
-    meetings = join_on_members(longer, shorter).where(
-        (F.col("remaining_1") * F.col("remaining_2") >= late * late) & _precedes("remaining")
+    late, is_frequent = LATE_SHARE * bound, F.col("degree") > FEW_HOLDERS
+    tails = unit.where(is_frequent & (F.col("remaining") > late * late)).groupBy("id")
+    tails = tails.agg(F.max("remaining").alias("tail"))
+    floored = unit.withColumn("floor", F.when(is_frequent, bound).otherwise(late)).drop("degree")
+    early = lookup(floored.where("remaining >= floor * floor"), tails, "id", "left")
+    early = materialize(early, "early-members")
+    meetings = join_on_members(early, early.where("remaining >= floor")).where(
+        F.expr("remaining_1 * remaining_2 >= floor_1 * floor_1") & _precedes("remaining")
     )
+    unjoined = F.greatest(F.lit(late), F.expr("sqrt(max(tail_1 * tail_2))"))
     after = F.expr("(remaining_1 - value_1 * value_1) * (remaining_2 - value_2 * value_2)")
     return (
         meetings.groupBy(
@@ -158,7 +165,7 @@ def _cosine_candidates(unit: DataFrame, bound: float) -> DataFrame:
             F.expr("if(id_1 < id_2, size_1, size_2) AS size_1"),
             F.expr("if(id_1 < id_2, size_2, size_1) AS size_2"),
         )
-        .agg(_dot_product(), F.least(F.sqrt(F.min(F.abs(after))), F.lit(late)).alias("slack"))
+        .agg(_dot_product(), F.least(F.sqrt(F.min(F.abs(after))), unjoined).alias("slack"))
         .where(F.col("cosine") + F.col("slack") >= bound)
     )
 
@@ -176,10 +183,11 @@ def _precedes(column: str) -> Column:
 def _with_remaining(members: DataFrame, sets: DataFrame, weight: Column, hot: HotKeys) -> DataFrame:
     """Add ``remaining``: the set's ``weight`` in this member and all its more frequent ones.
 
-    Rows also get their set's columns from ``sets``, and a code in place of the member. Members of
-    a single set are left out: nobody shares them, and they count towards no other's.
+    Rows also get their set's columns from ``sets``, and the member's ``degree`` and a code in its
+    place. Members of a single set are left out: nobody shares them, and they count towards no
+    other's.
     """
-    degrees = members.groupBy("member").agg(F.count("*").alias("_degree")).where("_degree > 1")
+    degrees = members.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
     sets, degrees = concurrently(
         members.sparkSession,
         partial(materialize, sets, "sets"),
@@ -187,9 +195,8 @@ def _with_remaining(members: DataFrame, sets: DataFrame, weight: Column, hot: Ho
     )
     shared = lookup(members, degrees, "member", hot=hot).withColumn("member", F.col("_code"))
     described = lookup(shared.drop("_code"), sets, "id", hot=hot)
-    frequent_first = -(F.col("_degree") * hot.salts + F.pmod(F.xxhash64("member"), hot.salts))
-    ranked = running_sum(described, "remaining", weight, "id", frequent_first, "member", hot)
-    return ranked.drop("_degree")
+    frequent_first = -(F.col("degree") * hot.salts + F.pmod(F.xxhash64("member"), hot.salts))
+    return running_sum(described, "remaining", weight, "id", frequent_first, "member", hot)
 
 
 def _within_reach(members: DataFrame, touching: DataFrame, bound: float, hot: HotKeys) -> DataFrame:

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.operators import clusters, graphs, intersection, minhash, sets
+from starweave.operators import clusters, graphs, minhash, sets
 from starweave.operators.nearest import top_similar_sets
-from starweave.operators.pearson import ITEM_PAIR, top_item_neighbours
 from starweave.operators.sets import history_sets, name_pair
 from starweave.operators.stats import latest_ratings
 from starweave.operators.threshold_join import similar_sets, similar_vectors
-from starweave.plans.inputs import load_matrix, load_rater_sets
+from starweave.plans.inputs import load_rater_sets
 from starweave.schemas import SIMILAR_ITEMS
-from starweave.session import concurrently
 from starweave.sources import writers
 from starweave.sources.scratch import materialize, scratch_path
 from starweave.sources.tables import load_ratings, load_table
@@ -66,15 +64,8 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of their audience each business shares with its most correlated neighbours."""
-    raters, neighbours = concurrently(
-        spark,
-        lambda: load_rater_sets(spark, data_dir),
-        lambda: top_item_neighbours(load_matrix(spark, data_dir)),
-    )
-    pairs = intersection.with_sizes(neighbours.select(*ITEM_PAIR).toDF("id_1", "id_2"), raters)
-    scored = intersection.jaccard_scores(pairs, raters)
-    return scored.selectExpr("id_1 AS business_id", "id_2 AS other_id", "n_common", "similarity")
+    """The exact share of their combined raters that the businesses of each candidate pair have."""
+    return name_pair(minhash.score_candidates(load_rater_sets(spark, data_dir)), "business_id")
 
 
 def tune_lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +99,8 @@ def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of each business's ten closest, those that share at least half of their combined raters."""
-    return sets.filter_similar(top_similar_items(spark, data_dir))
+    """Of all candidate pairs, those that share at least half of their combined raters."""
+    return sets.filter_similar(jaccard_scores(spark, data_dir))
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The exact queries of :mod:`starweave.plans.similarity`, stated in DuckDB SQL."""
 
-from starweave.plans.collaborative_sql import TOP_ITEM_NEIGHBOURS
 from starweave.plans.common_sql import RATERS, VALID_RATINGS, cells, overlaps
 
 USER_INDEX = f"""
@@ -62,10 +61,7 @@ CANDIDATE_PAIRS = f"""
     JOIN signatures a ON a.business_id = id_1
     JOIN signatures b ON b.business_id = id_2"""
 
-NEIGHBOUR_SIMILARITIES = f"""
-    SELECT business_id, other_id, o.n_common, similarity
-    FROM ({TOP_ITEM_NEIGHBOURS}) JOIN {overlaps(RATERS)} o
-      ON id_1 = business_id AND id_2 = other_id"""
+CANDIDATE_SIMILARITIES = f"SELECT * EXCLUDE (n_bands, estimate) FROM ({CANDIDATE_PAIRS})"
 
 _WIDTH_COUNTS = " UNION ALL ".join(
     f"""SELECT {width} AS rows_per_band, 46 // {width} AS n_bands, count(*) AS n_candidates,
@@ -90,7 +86,7 @@ TOP_SIMILAR_ITEMS = f"""
            id_2 AS other_id, n_common, similarity
     FROM {overlaps(RATERS)} QUALIFY rank <= 10"""
 
-TRULY_SIMILAR_ITEMS = f"SELECT * FROM ({TOP_SIMILAR_ITEMS}) WHERE similarity >= 0.5"
+TRULY_SIMILAR_ITEMS = f"SELECT * FROM ({CANDIDATE_SIMILARITIES}) WHERE similarity >= 0.5"
 
 _LONG_HISTORIES = f"(FROM {RATERS} QUALIFY count(*) OVER (PARTITION BY user_id) >= 5)"
 

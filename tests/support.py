@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 
@@ -12,7 +13,16 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starweave.operators import clusters, copies, intersection, minhash, nearest, skew
+from starweave.operators import (
+    clusters,
+    copies,
+    intersection,
+    minhash,
+    nearest,
+    skew,
+    threshold_join,
+    tiles,
+)
 from starweave.schemas import TABLES
 
 
@@ -28,7 +38,12 @@ def lowered_limits():
         patch.setattr(copies, "MAX_COPIES", 20)
         patch.setattr(minhash, "MAX_BUCKET_SIZE", 3)
         patch.setattr(nearest, "PAIRS_PER_ROW", 1)
-        patch.setattr(nearest, "SHORTLIST_FACTOR", 1)
+        patch.setattr(nearest, "SHORTLIST_FACTORS", (1, 2))
+        patch.setattr(threshold_join, "FEW_HOLDERS", 8)
+        patch.setattr(tiles, "TILE_SIZE", 16)
+        patch.setattr(tiles, "DENSE_MEETINGS", 200)
+        patch.setattr(tiles, "DENSE_MEETINGS_PER_MEMBER", 0)
+        patch.setattr(tiles, "MEMBERS_AT_ONCE", 7)
         yield
 
 
@@ -57,6 +72,22 @@ def computed_ahead(spark, data_dir, queries):
         pool.shutdown(cancel_futures=True)
 
 
+def rows_moved(spark, action):
+    """What ``action`` returns, and how many rows its Spark jobs shuffled or wrote."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(metrics.lastStageAttempt, numbers)
+    return result, sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 def final_plan(rows):
     """The physical plan as adaptive execution left it after running the query."""
     rows.collect()
