@@ -22,17 +22,29 @@ STEPS_PER_CHECKPOINT = 5
 def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     """The largest part of the matrix in which everyone has ``min_degree`` partners.
 
-    Returns each member's ``kind``, ``id`` and ``degree`` within the core. The pairs are written
-    once. Each step removes the members that fell short and lowers only their partners' degrees.
+    Returns each member's ``kind``, ``id`` and ``degree`` within the core. Each step removes the
+    members that fell short and lowers only their partners' degrees. Whenever half of the pairs
+    have lost a member, they are dropped, so later steps scan only what is left.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct(), "pairs")
-    state, frontier = RollingTable("degrees"), RollingTable("leaving")
+    edges, state, frontier = RollingTable("pairs"), RollingTable("degrees"), RollingTable("leaving")
+    pairs = edges.write(ratings.select(*PAIR).distinct())
     degrees = ids_by_kind(pairs).groupBy("kind", "id").agg(F.count("*").alias("degree"))
-    nodes, hot = concurrently(
-        ratings.sparkSession, lambda: state.write(degrees), lambda: find_hot_keys(pairs, *PAIR)
+    nodes, hot, n_pairs = concurrently(
+        ratings.sparkSession,
+        lambda: state.write(degrees),
+        lambda: find_hot_keys(pairs, *PAIR),
+        pairs.count,
     )
     is_short = F.col("degree") < min_degree
-    while not nodes.where(is_short).isEmpty():
+    while True:
+        n_short, n_intact = nodes.agg(F.count_if(is_short), F.sum("degree") / 2).first()
+        if not n_short:
+            return nodes
+        if n_intact <= n_pairs / 2:
+            for kind in ("user", "business"):
+                staying = nodes.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"))
+                pairs = lookup(pairs, staying, f"{kind}_id", "left_semi", hot)
+            pairs, n_pairs = edges.write(pairs), n_intact
         # Once written, few leavers are known to be few, and the pairs are scanned, not shuffled.
         leaving = frontier.write(nodes.where(is_short).selectExpr("id", "kind AS leaving_kind"))
         broken = lookup(ids_by_kind(pairs, *PAIR), leaving, "id", hot=hot)
@@ -45,7 +57,6 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
         degrees = updates.groupBy("kind", "id").agg(F.sum("degree").alias("degree"))
         # Members that left earlier only collect losses, so they never have a positive degree.
         nodes = state.write(degrees.where("degree > 0"))
-    return nodes
 
 
 def walk_rank(members: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:

@@ -10,8 +10,17 @@ from starweave.operators import clusters, copies, graphs, minhash
 from starweave.operators.intersection import jaccard_scores, with_sizes
 from starweave.operators.nearest import top_similar_sets
 from starweave.operators.threshold_join import similar_sets, similar_vectors
+from starweave.plans import similarity
+from starweave.sources.scratch import RollingTable
 from tests import brute_force
-from tests.support import assert_same_rows, frame, members_frame, ratings_frame, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    members_frame,
+    ratings_frame,
+    tuples,
+    write_tables,
+)
 
 
 def varied_sets(seed=3):
@@ -92,6 +101,21 @@ def test_hashing_finds_only_true_pairs_and_nearly_all(spark, any_limits):
     assert len(missed) <= 2 and all(similarity < 1 for *_, similarity in missed)
 
 
+def test_crowded_buckets_give_the_same_pairs_as_paired_ones(spark, monkeypatch):
+    members, found = members_frame(spark, SETS), []
+    for limit in (1000, 0):
+        monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", limit)
+        found.append(set(tuples(minhash.lsh_similar_sets(members, rows_per_band=6))))
+    assert found[0] == found[1] < set(brute_force.similar_pairs(SETS, 0.5))
+
+
+def test_the_threshold_keeps_every_pair_of_a_group_of_copies(spark, tmp_path):
+    ratings = [(n, f"u{n % 4}", f"b{n // 4}", 3.0) for n in range(120)]
+    pairs = similarity.filter_similar(spark, write_tables(tmp_path, {"ratings": ratings}))
+    assert pairs.columns == ["business_id_1", "business_id_2", "similarity"]
+    assert pairs.distinct().count() == 30 * 29 // 2
+
+
 def test_a_search_can_be_limited_to_pairs_with_a_touched_set(spark):
     touched = {"same3", "b4", "near7", "b20", "vanished"}
     touching = frame(spark, [(name,) for name in touched], "id string")
@@ -172,3 +196,20 @@ def test_removing_one_member_can_unravel_a_whole_tail_of_the_core(spark):
     expected = [("user", "u0", 2), ("user", "v", 2), ("business", "a", 2), ("business", "b", 2)]
     ratings = ratings_frame(spark, core + core + tail)
     assert_same_rows(graphs.dense_core(ratings, min_degree=2), expected)
+
+
+def test_peeling_drops_the_pairs_that_it_has_broken(spark, monkeypatch):
+    n_written, write = [], RollingTable.write
+
+    def counting(table, rows):
+        written = write(table, rows)
+        n_written.extend([written.count()] if "user_id" in rows.columns else [])
+        return written
+
+    monkeypatch.setattr(RollingTable, "write", counting)
+    core = [(user, business, 3.0) for user in ("u0", "v") for business in ("a", "b")]
+    tail = [(f"u{n + step}", f"t{n}", 3.0) for n in range(2) for step in (0, 1)]
+    passers_by = [(f"once{n}", "a", 3.0) for n in range(100)]
+    found = graphs.dense_core(ratings_frame(spark, core + tail + passers_by), min_degree=2)
+    assert {name for _, name, _ in tuples(found)} == {"u0", "v", "a", "b"}
+    assert n_written == [108, 8]
