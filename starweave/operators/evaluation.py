@@ -123,7 +123,7 @@ def compare_recommenders(
         training.sparkSession,
         lambda: materialize(recommend_top_items(RatingMatrix.of(training), k=k), "lists"),
         lambda: fit_rating_model(training, features),
-        lambda: recommend_by_factors(FactorModel.fit(training), training, k),
+        lambda: recommend_by_factors(FactorModel.fit_visits(training), training, k),
     )
 
     def report(method: str, lists: DataFrame) -> DataFrame:
