@@ -6,15 +6,18 @@ no file is ever rewritten, so a DataFrame read earlier keeps showing its version
 
 Changes are numbered, and writing a number that is already committed does nothing. A stream that
 uses its batch number therefore applies each batch exactly once. One writer at a time is assumed.
+
+A table may be partitioned by an integer expression, its ``part``, which must never change for a
+key. A reader can then name the parts that it needs, and opens no others.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +26,8 @@ from starweave.sources.files import create_marker, list_names
 
 # After this many merges in a row, the next is written as a whole table, to keep reads cheap.
 MAX_PENDING_MERGES = 16
+# So many appends are packed into one folder, so many of those packs into one, and so on.
+PACK_SIZE = 8
 
 
 class _Commit(NamedTuple):
@@ -32,10 +37,17 @@ class _Commit(NamedTuple):
 
 
 class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, part: Column | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._part = part
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` would fall into."""
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
 
     def last_version(self) -> int:
         """The number of the latest change, or -1 if nothing was written yet."""
@@ -53,39 +65,83 @@ class _VersionedTable:
         last = self.last_version()
         if version is not None and version <= last:
             return
-        name = f"{last + 1 if version is None else version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
+        self._write(rows, kind, last + 1 if version is None else version)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        writer = rows.write
+        if self._part is not None:
+            parted = rows.withColumn("part", self._part).hint("rebalance", "part")
+            writer = parted.write.partitionBy("part")
+        writer.parquet(f"{self.path}/data/{name}")
         create_marker(self.spark, f"{self.path}/commits/{name}")
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        if not commits:
+    def _scan(
+        self, commits: Sequence[_Commit], schema: StructType, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        folders = [commit.folder for commit in commits]
+        if parts is not None:
+            wanted = {f"part={part}" for part in parts}
+            found = {folder: wanted.intersection(list_names(self.spark, folder)) for folder in folders}
+            folders = [f"{folder}/{name}" for folder in folders for name in sorted(found[folder])]
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[commit.folder for commit in commits])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class AppendTable(_VersionedTable):
-    """A table that only grows."""
+    """A table that only grows. A read opens logarithmically many folders, however long it has."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` as the given version, or as the next one."""
         self._commit(rows.select(*self.schema.names), "append", version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, or as of now."""
-        return self._scan(self._commits(version), self.schema)
+        while True:
+            live = self._live_commits(None)
+            alike = [commit for commit in live if commit.kind == live[-1].kind]
+            if len(alike) < PACK_SIZE:
+                return
+            larger = f"pack{_pack_level(live[-1]) + 1}"
+            self._write(self._scan(alike, self.schema), larger, live[-1].version)
+
+    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or some ``parts`` of it, as of ``version`` or as of now."""
+        return self._scan(self._live_commits(version), self.schema, parts)
+
+    def stored_parts(self) -> set[int]:
+        """The parts that hold rows."""
+        names = (n for commit in self._live_commits(None) for n in list_names(self.spark, commit.folder))
+        return {int(name.removeprefix("part=")) for name in names if name.startswith("part=")}
 
     def added_in(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._scan([c for c in self._commits() if c.version == version], self.schema)
+        return self._scan([c for c in self._commits() if c[:2] == (version, "append")], self.schema)
+
+    def _live_commits(self, version: int | None) -> list[_Commit]:
+        """The folders that hold each row once. A pack replaces the smaller ones just before it."""
+        live: list[_Commit] = []
+        for commit in self._commits(version):
+            while live and _pack_level(live[-1]) < _pack_level(commit):
+                live.pop()
+            live.append(commit)
+        return live
+
+
+def _pack_level(commit: _Commit) -> int:
+    return 0 if commit.kind == "append" else int(commit.kind.removeprefix("pack"))
 
 
 class KeyedTable(_VersionedTable):
     """A table with one row per non-null key. A merge writes only the rows that it changes."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        part: Column | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, part)
         self.keys = list(keys)
 
     @classmethod
@@ -130,16 +186,16 @@ class KeyedTable(_VersionedTable):
             self.replace(changes.where(~F.col("_deleted")), version)
         elif len(pending) >= MAX_PENDING_MERGES:
             every_change = self._changes(pending).unionByName(changes)
-            self.replace(self._apply(whole, every_change, len(pending) + 1), version)
+            base = self._scan(whole, self.schema)
+            self.replace(self._apply(base, every_change, len(pending) + 1), version)
         else:
             self._commit(changes, "merge", version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, or as of now."""
+    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or some ``parts`` of it, as of ``version`` or as of now."""
         whole, pending = self._live_commits(version)
-        if not pending:
-            return self._scan(whole, self.schema)
-        return self._apply(whole, self._changes(pending), len(pending))
+        base = self._scan(whole, self.schema, parts)
+        return self._apply(base, self._changes(pending, parts), len(pending)) if pending else base
 
     def _live_commits(self, version: int | None) -> tuple[list[_Commit], list[_Commit]]:
         """The latest whole table, if any, and the merges since."""
@@ -147,15 +203,15 @@ class KeyedTable(_VersionedTable):
         start = max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0)
         return commits[start : start + 1], commits[start + 1 :]
 
-    def _changes(self, merges: Sequence[_Commit]) -> DataFrame:
+    def _changes(self, merges: Sequence[_Commit], parts: Collection[int] | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_order", "integer")
-        return self._scan(merges, schema)
+        return self._scan(merges, schema, parts)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_order"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
 
-    def _apply(self, whole: Sequence[_Commit], changes: DataFrame, n_merges: int) -> DataFrame:
+    def _apply(self, base: DataFrame, changes: DataFrame, n_merges: int) -> DataFrame:
         current = (self._newest(changes) if n_merges > 1 else changes).where("NOT _deleted")
-        untouched = self._scan(whole, self.schema).join(changes, self.keys, "left_anti")
+        untouched = base.join(changes, self.keys, "left_anti")
         return untouched.select(*self.schema.names).unionByName(current.select(*self.schema.names))

@@ -35,6 +35,17 @@ def test_similar_pairs_are_written_sorted_and_verbatim(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("odd_id", ["a,b", "a\nb", "a\r"])
+def test_an_id_that_csv_cannot_hold_fails_before_the_old_result_goes(spark, tmp_path, odd_id):
+    writers.write_similar_pairs(frame(spark, [("a", "b", 1.0)], SIMILAR_ITEMS), str(tmp_path))
+    pairs = frame(spark, [("a", odd_id, 0.5)], SIMILAR_ITEMS)
+    with pytest.raises(ValueError, match="comma or a line break"):
+        writers.write_similar_pairs(pairs, str(tmp_path))
+    with pytest.raises(ValueError, match="comma or a line break"):
+        writers.write_predictions(pairs.toDF("business_id", "user_id", "prediction"), str(tmp_path), ())
+    assert result_lines(tmp_path)[1] == ["a,b,1.0"]
+
+
 def test_a_writer_never_replaces_something_that_is_not_a_result(spark, tmp_path):
     write_lines(tmp_path / "notes.txt", ["keep me"])
     with pytest.raises(FileExistsError):
@@ -86,6 +97,20 @@ def test_merges_are_folded_into_a_whole_table_now_and_then(spark, table, monkeyp
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_appends_are_packed_and_every_version_stays_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PACK_SIZE", 3)
+    log = AppendTable(spark, str(tmp_path), SCHEMA, F.col("value").cast("int") % 2)
+    for n in range(13):
+        log.append(rows(spark, a=float(n)))
+
+    def values(table):
+        return sorted(value for _, value in tuples(table))
+
+    assert len({Path(file).parents[1] for file in log.read().inputFiles()}) == 3
+    assert values(log.read()) == list(range(13)) and values(log.read(7)) == list(range(8))
+    assert values(log.added_in(8)) == [8] and values(log.read(9, parts=[1, 5])) == [1, 3, 5, 7, 9]
+
+
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
     def file_of(scratch_table):
         return Path(scratch_table.inputFiles()[0].removeprefix("file:"))
