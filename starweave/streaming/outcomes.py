@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.changes import (
+    MICROS_PER_DAY,
     OUTCOME_DAYS,
     day_number,
+    period_number,
     rating_events,
     request_events,
     with_outcomes,
@@ -24,6 +26,7 @@ OUTCOMES = (
     "change_id bigint, stars double, wait_seconds bigint"
 )
 REQUEST = ("request_id", *PAIR, "time")
+DAYS_PER_PART = 7
 
 
 def track_request_outcomes(
@@ -37,19 +40,21 @@ def track_request_outcomes(
 
     Spark's own outer join of two streams needs a watermark, which drops late rows and withholds
     the last requests. Here both sides are stored instead. A batch settles its own requests, and
-    revisits just the earlier ones that its ratings could follow.
+    revisits just the earlier ones that its ratings could follow. Both tables are partitioned by
+    week, and a batch opens only the weeks around its own events.
     """
     spark = requests.sparkSession
-    ratings = AppendTable(spark, f"{folder}/ratings", RATING_EVENTS)
-    outcomes = KeyedTable(spark, f"{folder}/outcomes", OUTCOMES, ["request_id"])
+    week = period_number(DAYS_PER_PART * MICROS_PER_DAY)
+    ratings = AppendTable(spark, f"{folder}/ratings", RATING_EVENTS, week)
+    outcomes = KeyedTable(spark, f"{folder}/outcomes", OUTCOMES, ["request_id"], week)
 
     def advance(batch: DataFrame, number: int) -> None:
         is_request = F.col("request_id").isNotNull()
         ratings.append(batch.where(~is_request), number)
-        revisited = _near(outcomes.read(number - 1), ratings.added_in(number), -days, 0)
+        revisited = _near(outcomes, number - 1, ratings.added_in(number), -days, 0)
         pending = batch.where(is_request).select(*REQUEST).unionByName(revisited.select(*REQUEST))
         pending = materialize(pending, "pending-requests")
-        candidates = materialize(_near(ratings.read(), pending, 0, days), "candidate-ratings")
+        candidates = materialize(_near(ratings, number, pending, 0, days), "candidate-ratings")
         outcomes.merge(with_outcomes(pending, candidates, days), version=number)
 
     events = request_events(requests).select(*REQUEST).unionByName(
@@ -59,8 +64,12 @@ def track_request_outcomes(
     return RunningJob([query], lambda: outcomes.read().drop(*PAIR, "time"))
 
 
-def _near(events: DataFrame, anchors: DataFrame, first_day: int, last_day: int) -> DataFrame:
+def _near(
+    table: AppendTable | KeyedTable, version: int, anchors: DataFrame, first_day: int, last_day: int
+) -> DataFrame:
     """The events of an anchor's pair that fall within a range of days counted from the anchor's."""
     days = F.explode(F.sequence(day_number() + first_day, day_number() + last_day))
     covered = anchors.select(*PAIR, days.alias("day"))
-    return restrict(events.withColumn("day", day_number()), covered, covered.columns).drop("day")
+    weeks = table.parts_of(covered.withColumn("time", F.col("day") * MICROS_PER_DAY))
+    events = table.read(version, weeks).withColumn("day", day_number())
+    return restrict(events, covered, covered.columns).drop("day")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from starweave.functions.literals import small_table
 from starweave.functions.scores import rmse
-from starweave.jobs.upserts import current_ratings, open_ratings_table
+from starweave.jobs.upserts import current_ratings, newer_changes, open_ratings_table
 from starweave.operators.boosting import RatingModel, TrainingSet, TreeSettings, score_rating_model
-from starweave.operators.changes import latest_changes
+from starweave.operators.changes import MICROS_PER_DAY, micros, period_number
 from starweave.operators.features import FeatureTables
-from starweave.schemas import PAIR
+from starweave.schemas import PAIR, TABLES
 from starweave.session import concurrently
-from starweave.sources.scratch import materialize
+from starweave.sources.scratch import materialize, scratch_scope
 from starweave.sources.versioned import AppendTable
 from starweave.streaming.runner import RunningJob, for_each_batch
 
@@ -21,6 +21,8 @@ HISTORY = (
     "version int, n_train bigint, n_recent bigint, rmse_serving double, rmse_candidate double, "
     "promoted boolean"
 )
+FEED = f"{TABLES['rating_changes']}, period bigint"
+PERIOD_DAYS = 28
 
 
 def serving_model(spark: SparkSession, folder: str) -> RatingModel:
@@ -39,15 +41,23 @@ def retrain_rating_model(
     interval: str | None = None,
     recent_share: float = 0.2,
     settings: TreeSettings = TreeSettings(),
+    period_days: int = PERIOD_DAYS,
 ) -> RunningJob:
-    """Train a candidate model per batch of changes, and promote it only if it predicts better.
+    """Train a candidate model per period of the feed, and promote it only if it predicts better.
 
-    Version 0 is trained on the stored ``ratings``. Each batch is then merged into them, and its
-    most recent new ratings, a ``recent_share`` of them, are set aside. The candidate learns from
-    all other ratings and competes with the serving model on those. The result has a row per
-    ``version`` with both errors and whether it was ``promoted``; writing that row is what promotes.
+    Version 0 is trained on the stored ``ratings``. Changes belong to periods of ``period_days`` by
+    their ``received_at``, and a period closes once a later one has begun; a change that comes after
+    that counts in the next. Without an ``interval``, periods close only when all waiting files are
+    read, so how these were cut into batches never matters.
+
+    A closed period is merged into the ratings, and the new ratings of the last ``recent_share`` of
+    its time are set aside. The candidate learns from all others and competes with the serving
+    model on those. The result has a row per ``version`` with both errors and whether it was
+    ``promoted``; writing that row is what promotes. A period without new ratings has no version.
     """
     spark = changes.sparkSession
+    feed = AppendTable(spark, f"{folder}/feed", FEED, F.col("period"))
+    # These two tables number their changes by period.
     table = open_ratings_table(f"{folder}/ratings", ratings)
     history = AppendTable(spark, f"{folder}/history", HISTORY)
 
@@ -56,22 +66,21 @@ def retrain_rating_model(
         training = TrainingSet.of(features.attach(rows))
         return RatingModel.fit(training, settings), features, training.n_rows
 
-    def record(version: int, model: RatingModel, figures: tuple, promoted: bool) -> None:
+    def record(period: int, model: RatingModel, figures: tuple, promoted: bool) -> None:
+        version = history.read().count()
         if promoted:
             model.save(spark, f"{folder}/models/{version}")
-        history.append(small_table(spark, [(version, *figures, promoted)], HISTORY), version)
+        history.append(small_table(spark, [(version, *figures, promoted)], HISTORY), period)
 
-    def compete(deciding: DataFrame, number: int) -> None:
-        version = number + 1
-        if version <= history.last_version():
-            return
-        upserts = deciding.where(~F.col("is_deleted"))
-        table.merge(upserts, deciding.where("is_deleted"), version)
-        recent = _most_recent(upserts, recent_share)
+    def close(period: int) -> None:
+        deciding = materialize(newer_changes(table, feed.read(parts=[period]), period), "changes")
+        table.merge(deciding, version=period)
+        recent = _most_recent(deciding.where(~F.col("is_deleted")), recent_share)
         n_recent = recent.count()
         if not n_recent:
+            history.append(small_table(spark, [], HISTORY), period)
             return
-        others = current_ratings(table, version).join(recent, list(PAIR), "left_anti")
+        others = current_ratings(table, period).join(recent, list(PAIR), "left_anti")
         (candidate, features, n_train), serving = concurrently(
             spark,
             lambda: train(materialize(others, "training")),
@@ -82,16 +91,30 @@ def retrain_rating_model(
             return score_rating_model(model, features, recent).agg(rmse("prediction")).first()[0]
 
         old, new = concurrently(spark, lambda: error(serving), lambda: error(candidate))
-        record(version, candidate, (n_train, n_recent, old, new), promoted=new < old)
+        record(period, candidate, (n_train, n_recent, old, new), promoted=new < old)
+
+    def close_past_periods() -> None:
+        for period in sorted(feed.stored_parts())[:-1]:
+            if period > history.last_version():
+                with scratch_scope(spark):
+                    close(period)
+
+    def receive(batch: DataFrame, number: int) -> None:
+        own, first_open = period_number(period_days * MICROS_PER_DAY), history.last_version() + 1
+        timed = batch.withColumn("time", micros("received_at"))
+        feed.append(timed.withColumn("period", F.greatest(own, F.lit(first_open))), number)
+        if interval:
+            close_past_periods()
 
     if history.last_version() < 0:
         first, _, n_train = train(current_ratings(table, 0))
         record(0, first, (n_train, 0, None, None), promoted=True)
-    query = for_each_batch(latest_changes(changes), compete, history.path, interval, mode="update")
-    return RunningJob([query], history.read)
+    query = for_each_batch(changes, receive, feed.path, interval)
+    return RunningJob([query], history.read, finish=close_past_periods)
 
 
 def _most_recent(upserts: DataFrame, share: float) -> DataFrame:
-    start = upserts.agg(F.percentile_approx("changed_at", 1 - share).cast("string")).first()[0]
-    recent = upserts.where(F.col("changed_at") >= F.lit(start).cast("timestamp_ntz"))
-    return recent.select(*PAIR, "stars")
+    timed = upserts.withColumn("time", micros("changed_at"))
+    first, last = F.min("time"), F.max("time")
+    start = timed.agg(last - F.floor(share * (last - first))).first()[0]
+    return timed.where(F.col("time") >= F.lit(start)).select(*PAIR, "stars")

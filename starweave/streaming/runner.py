@@ -22,6 +22,8 @@ class RunningJob:
 
     queries: Sequence[StreamingQuery]
     result: Callable[[], DataFrame]
+    finish: Callable[[], None] | None = None
+    """Work that is left for when the queries have caught up."""
 
     def wait(self) -> DataFrame:
         """Block until every query has ended and return the result. A failure stops them all."""
@@ -30,6 +32,8 @@ class RunningJob:
                 continue
         finally:
             self.stop()
+        if self.finish:
+            self.finish()
         return self.result()
 
     def stop(self) -> None:
@@ -39,7 +43,7 @@ class RunningJob:
 
     def alongside(self, other: RunningJob) -> RunningJob:
         """This job, also waiting for and stopping the queries of ``other``."""
-        return RunningJob([*self.queries, *other.queries], self.result)
+        return RunningJob([*self.queries, *other.queries], self.result, self.finish)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starweave.operators.minhash import extend_sketches, lsh_similar_sets, sketch_sets
+from starweave.operators.minhash import (
+    bucket_entries,
+    extend_sketches,
+    lsh_similar_sets,
+    sketch_sets,
+)
 from starweave.operators.sets import SIMILAR_FROM, name_pair, pairs_touching, rater_rows
 from starweave.operators.skew import restrict
 from starweave.schemas import BUSINESS_PAIR, SIMILAR_ITEMS
+from starweave.sources.scratch import materialize
 from starweave.sources.versioned import AppendTable, KeyedTable
 from starweave.streaming.runner import RunningJob, for_each_batch
 
 MEMBERS = "id string, member string"
 SKETCHES = "id string, size bigint, bitmap bigint, signature array<bigint>"
+BUCKETS = "bucket bigint, id string"
+
+# The tables are partitioned by hash. This is part of their layout, so it cannot change for a
+# folder that is in use.
+N_PARTS = 32
 
 
 def track_similar_items(
@@ -21,24 +33,49 @@ def track_similar_items(
     """Keep the similar pairs in ``<folder>/similar-items``, removing those that stop qualifying.
 
     Each business's min-hash signature is stored and extended by its new raters alone. Only the
-    businesses that gained a rater are searched and verified again.
+    businesses that gained a rater are searched and verified again, against those that a stored index
+    lists in their buckets. A batch opens only the parts of the tables that hold these.
     """
     spark = ratings.sparkSession
-    raters = AppendTable(spark, f"{folder}/raters", MEMBERS)
-    sketches = KeyedTable(spark, f"{folder}/sketches", SKETCHES, ["id"])
+    raters = AppendTable(spark, f"{folder}/raters", MEMBERS, _part("id"))
+    sketches = KeyedTable(spark, f"{folder}/sketches", SKETCHES, ["id"], _part("id"))
+    # A bucket also lists the businesses that have left it, which their sketches then rule out.
+    buckets = AppendTable(spark, f"{folder}/buckets", BUCKETS, _part("bucket"))
     pairs = KeyedTable(spark, f"{folder}/similar-items", SIMILAR_ITEMS, BUSINESS_PAIR)
 
-    def add(batch: DataFrame, number: int) -> None:
-        known = restrict(raters.read(number - 1), batch, batch.columns)
+    def store(batch: DataFrame, number: int) -> DataFrame:
+        """Add a batch to the three tables, and return the sketches of the businesses that grew."""
+        parts = raters.parts_of(batch)
+        known = restrict(raters.read(number - 1, parts), batch, batch.columns)
         raters.append(batch.distinct().join(known, batch.columns, "left_anti"), number)
         added = raters.added_in(number)
-        earlier = restrict(sketches.read(number - 1), added, "id")
-        sketches.merge(extend_sketches(sketch_sets(added), earlier), version=number)
-        grown = added.select("id").distinct()
-        found = lsh_similar_sets(
-            raters.read(), threshold, sketches=sketches.read(), touching=grown if number else None
-        )
+        earlier = restrict(sketches.read(number - 1, parts), added, "id")
+        grown = materialize(extend_sketches(sketch_sets(added), earlier), "sketches")
+        sketches.merge(grown, version=number)
+        entered = bucket_entries(grown).join(bucket_entries(earlier), ["bucket", "id"], "left_anti")
+        buckets.append(entered, number)
+        return grown
+
+    def search_around(grown: DataFrame) -> DataFrame:
+        visited = bucket_entries(grown)
+        met = restrict(buckets.read(parts=buckets.parts_of(visited)), visited, "bucket")
+        met = materialize(met.select("id").distinct(), "bucket-mates")
+        parts = raters.parts_of(met)
+        members, nearby = (restrict(each.read(parts=parts), met, "id") for each in (raters, sketches))
+        nearby = materialize(nearby, "sketches")
+        return lsh_similar_sets(members, threshold, sketches=nearby, touching=grown.select("id"))
+
+    def add(batch: DataFrame, number: int) -> None:
+        grown = store(batch, number)
+        if number:
+            found = search_around(grown)
+        else:
+            found = lsh_similar_sets(raters.read(), threshold, sketches=grown)
         stale = pairs_touching(pairs.read(), BUSINESS_PAIR, grown)
         pairs.revise(stale, name_pair(found, "business_id"), number)
 
     return RunningJob([for_each_batch(rater_rows(ratings), add, pairs.path, interval)], pairs.read)
+
+
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(N_PARTS))
