@@ -6,6 +6,7 @@ here cover the other cases. They change where rows are processed, never the resu
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # A key with more rows than this is hot, and is cut into pieces of about this size.
 HOT_KEY_ROWS = 20_000
 MAX_SALTS = 4096
@@ -198,6 +201,10 @@ def _hottest(counts: DataFrame) -> HotKeys:
     if not largest:
         return HotKeys()
     salts = min(math.ceil(largest[0]["count"] / HOT_KEY_ROWS), MAX_SALTS)
+    if salts == MAX_SALTS:
+        log.warning("a piece of the hottest key has about %d rows", largest[0]["count"] / salts)
+    if len(largest) == MAX_HOT_KEYS:
+        log.warning("keys of up to %d rows are left to adaptive execution", largest[-1]["count"])
     return HotKeys(tuple(row["hash"] for row in largest), salts)
 
 
