@@ -32,21 +32,23 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(scope="session")
-def learnable_dir(tmp_path_factory):
+def learnable_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
