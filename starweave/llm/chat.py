@@ -188,7 +188,7 @@ def _laid_out(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
         .select("*", F.array_size("parts").alias("n_parts"))
         .select("*", F.posexplode_outer("parts").alias("index", "part"))
         .withColumn("visited", visitor.visit(F.col("part")))
-        .select(*_SEGMENT, "place", "role", "n_parts", "index", "part.type", "part.uri", "visited.*")
+        .select("*", "part.type", "part.uri", "visited.*")
     )
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
     before = F.when(F.col("index") > 0, "\n").otherwise(header)

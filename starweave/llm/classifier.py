@@ -63,7 +63,9 @@ def score_quality(docs: DataFrame, weights: Weights, threshold: float = ACCEPT_F
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, weights: Weights, threshold: float = ACCEPT_FROM) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, weights: Weights, threshold: float = ACCEPT_FROM
+) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, unchanged."""
     packed = docs.select("text", F.struct("*").alias("doc"))
     return score_quality(packed, weights, threshold).where("predicted = 1").select("doc.*")
@@ -72,7 +74,7 @@ def drop_low_quality(docs: DataFrame, weights: Weights, threshold: float = ACCEP
 def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The ``text`` and ``quality`` of the sample. Ids are chosen first, so no other text moves."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    known = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "semi")
+    known = labels.dropna(subset="quality").join(docs.select("doc_id"), "doc_id", "semi")
     means = known.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     chosen = F.broadcast(means.orderBy(draw, "doc_id").limit(training.max_rows))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").distinct()

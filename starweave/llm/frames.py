@@ -91,7 +91,7 @@ def row_hash(rows: DataFrame, seed: int = 0) -> Column:
 
 
 def in_id_order(key: Column, *more: Column | str) -> Column:
-    """A row key, as ``row``, wrapped so that the least has the smallest id, and null ids are last."""
+    """A row key, as ``row``, wrapped so that it sorts by id with null ids last."""
     return F.struct(key["doc_id"].isNull().alias("lacks_id"), key.alias("row"), *more)
 
 

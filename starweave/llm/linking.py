@@ -89,7 +89,7 @@ class BucketJoin:
         return possible.select("group_1", "group_2").distinct()
 
     def _merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``members`` after the components that the true ones of ``pairs`` join have been united."""
+        """``members`` with one label for the components that a true one of ``pairs`` joins."""
         apart = pairs.select("id_1", "id_2", "label_1", "label_2").where("label_1 != label_2")
         links = self.verify(apart).selectExpr("label_1 AS id_1", "label_2 AS id_2")
         return relabel(members, component_labels(store(links, "links")))

@@ -166,8 +166,8 @@ class PieceModel:
         self._backtracker = Backtracker({p: library.get_score(n) for p, n in self._ids.items()})
         self._remembered: dict[bytes, bytes] = {}
 
-        has_bytes = len(self._byte_ids) == 256
-        if not has_bytes or self.encode(pa.array([_PROBE])).values.tolist() != library.encode(_PROBE):
+        probed = len(self._byte_ids) == 256 and self.encode(pa.array([_PROBE])).values.tolist()
+        if probed != library.encode(_PROBE):
             raise ValueError(f"{path} is not a BPE model with byte fallback and no normalisation")
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -185,7 +185,8 @@ class PieceModel:
         distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
         packed = [self._remembered.get(each) or self._packed_ids(each) for each in distinct]
         ids = Ragged.of_bytes(pa.array(packed, pa.large_binary()).take(stretches.indices))
-        return Ragged(ids.values.view(np.int32), ids.offsets[np.searchsorted(cuts, text_starts)] // 4)
+        first_stretches = np.searchsorted(cuts, text_starts)
+        return Ragged(ids.values.view(np.int32), ids.offsets[first_stretches] // 4)
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each sequence of ids."""

@@ -130,8 +130,8 @@ class _Segment:
         origins = self._document_starts + np.arange(len(self._document_starts))
         documents = np.searchsorted(origins, places, "right") - 1
         first = places - origins[documents]
-        found = [self._rows.take(documents), phrases.item_ids.take(kinds // 2)]
-        return pa.record_batch([*found, first, first + ends - starts, kinds % 2 == 1], _MATCH_COLUMNS)
+        found = [self._rows.take(documents), phrases.item_ids.take(kinds // 2), first]
+        return pa.record_batch([*found, first + ends - starts, kinds % 2 == 1], _MATCH_COLUMNS)
 
     def _matches(self, phrases: _Phrases, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of windows with the positions of the first and the last word of a match."""
@@ -168,7 +168,7 @@ class _Segment:
     def _in_order(
         self, terms: np.ndarray, offsets: np.ndarray, rows: np.ndarray, first: np.ndarray, slop: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The candidates whose words do follow each other from ``first``, and their earliest end."""
+        """The candidates whose words follow each other from ``first``, and their earliest end."""
         last = first
         for word in range(terms.shape[1]):
             is_new = (word > 0) & (offsets[rows, word] == word)

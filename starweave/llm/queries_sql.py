@@ -54,7 +54,9 @@ FROM worded LEFT JOIN hits USING (n) WHERE NOT is_item
 NEAR_DUPLICATE_COMPONENTS = rf"""
 WITH RECURSIVE worded AS MATERIALIZED (
     SELECT row_number() OVER () AS n, doc_id,
-           regexp_extract_all(translate(coalesce(text, ''), {_A_TO_Z}), '[^\x20\x09-\x0D]+') AS words
+           regexp_extract_all(
+               translate(coalesce(text, ''), {_A_TO_Z}), '[^\x20\x09-\x0D]+'
+           ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT n, unnest(

@@ -19,6 +19,6 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` in decimal leaves the remainder ``fold``. Null is in none."""
+    """Whether the CRC-32 of ``doc_id`` in decimal has the remainder ``fold``; never for null."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % n_folds).eqNullSafe(fold)

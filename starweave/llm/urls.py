@@ -27,7 +27,7 @@ _KEY_END, _INTERVAL_END = b"\xfe", b"\xff"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and its ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``. A rule fits its host and all subdomains
     if the URL's path starts with its own. The longest rule wins, then the longer host, and of

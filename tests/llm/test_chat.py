@@ -44,7 +44,8 @@ def test_parts_become_ordered_placeholders_with_their_token_counts(spark):
 
 
 def test_odd_parts_have_defined_results(spark):
-    odd = [None, {"type": "video"}, {"type": "image", "width": -1}, {"type": "audio", "seconds": float("nan")}]
+    unsized = [{"type": "image", "width": -1}, {"type": "audio", "seconds": float("nan")}]
+    odd = [None, {"type": "video"}, *unsized]
     split_marker = [{"text": "</"}, {"text": "s>"}]
     rows = [(1, 0, "a", None), (1, 1, "b", []), (1, 2, "c", odd), *[(1, 3, "d", split_marker)] * 2]
     (row,) = records(chat.format_chats(typed_turns(spark, rows)))
@@ -57,7 +58,7 @@ def test_odd_parts_have_defined_results(spark):
 
 def test_hostile_and_odd_turns_read_back_exactly(spark):
     generator = random.Random(1)
-    pieces = "<s> </s> <|sep|> [INST] [/INST] & amp; lt; #91; < | > [ / s \\ $1 %s é \U0001f600".split()
+    pieces = "<s> </s> <|sep|> [INST] [/INST] & amp; lt; #91; < | > [ / s \\ $1 %s é 😀".split()
 
     def hostile():
         return "".join(generator.choices([*pieces, "\n", "\r", " "], k=generator.randint(0, 12)))

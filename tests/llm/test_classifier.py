@@ -63,7 +63,8 @@ def test_chunks_hold_every_window_of_their_text_and_no_other(texts):
 
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(0)
-    point = network.Weights(*[random.normal(0, 0.3, w.shape) for w in network.initial_weights(random)])
+    shapes = [each.shape for each in network.initial_weights(random)]
+    point = network.Weights(*[random.normal(0, 0.3, shape) for shape in shapes])
     chunks, labels = chunks_of([prose(1, 40), "", "Hi!", "ab" * 90]), np.array([1, 0, 1, 0])
 
     def loss(name, step):
@@ -79,7 +80,8 @@ def test_the_gradient_equals_finite_differences():
 def test_held_out_texts_are_classified_and_odd_ones_get_scores(corpus, weights):
     scored = records(score_quality(with_clashing_columns(corpus[0], "score", "predicted"), weights))
     assert len(scored) == 300 + len(odd_documents())
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scored)
+    assert all(0 <= row["score"] <= 1 for row in scored)
+    assert all(row["predicted"] == (row["score"] >= 0.3) for row in scored)
     by_id = {row["doc_id"]: row for row in scored}
     assert [by_id[n]["predicted"] for n in range(200, 300)] == [n % 2 for n in range(200, 300)]
     assert by_id[-4]["score"] == pytest.approx(by_id[-3]["score"])

@@ -76,7 +76,8 @@ def families():
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = [set(each) for each in Resemblance(width).sets(pa.array(texts))]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_components_equal_brute_force(spark):

@@ -28,7 +28,7 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    rows = [(name, prose(seed, 200, parts)) for name, parts in LANGUAGES.items() for seed in range(9)]
+    rows = [(name, prose(seed, 200, LANGUAGES[name])) for name in LANGUAGES for seed in range(9)]
     return labelled(spark, [*rows, (None, "unlabelled"), ("silent", None), ("numeric", "12 34")])
 
 
@@ -56,7 +56,9 @@ def test_unseen_texts_in_one_language_get_only_that(spark, model):
         assert row["lang_pred"] == name and row["score"] > 0.7
 
 
-@pytest.mark.parametrize("words", [{"south": 300, "north": 100}, {"east": 200, "north": 150, "south": 30}])
+@pytest.mark.parametrize(
+    "words", [{"south": 300, "north": 100}, {"east": 200, "north": 150, "south": 30}]
+)
 def test_the_proportions_of_a_mixture_are_recovered(spark, model, words):
     parts = {name: prose(200, count, LANGUAGES[name]) for name, count in words.items()}
     text = " ".join(reversed(parts.values()))

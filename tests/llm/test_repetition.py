@@ -95,7 +95,7 @@ def test_each_limit_rejects_on_its_own(spark):
         judged = judge_repetition(docs, rules).orderBy("doc_id")
         return [(row["base_failed"], row["kept"]) for row in records(judged)]
 
-    assert verdicts(RepetitionRules()) == [(False, True), (False, False), (False, False), (True, False)]
+    assert verdicts(RepetitionRules()) == [(False, True), *[(False, False)] * 2, (True, False)]
     lenient = RepetitionRules(min_words=49, max_covered_fraction=0.6, max_longest_repeat=201)
     assert verdicts(lenient) == [(False, True)] * 4
 

@@ -16,9 +16,10 @@ from tests.support import assert_same_rows, session_settings, tuples
 @pytest.mark.parametrize("urn_limit", [sharding.NUMPY_URN_LIMIT, 0])
 def test_matrices_come_as_often_as_permutations_give_them(monkeypatch, urn_limit):
     monkeypatch.setattr(sharding, "NUMPY_URN_LIMIT", urn_limit)
-    supplies, demands, random = np.array([3, 0, 2, 1]), np.array([2, 2, 2]), np.random.default_rng(0)
-    n_draws = 3000
-    seen = Counter(tuple(communication_matrix(supplies, demands, random).flat) for _ in range(n_draws))
+    supplies, demands = np.array([3, 0, 2, 1]), np.array([2, 2, 2])
+    n_draws, random = 3000, np.random.default_rng(0)
+    matrices = (communication_matrix(supplies, demands, random) for _ in range(n_draws))
+    seen = Counter(tuple(matrix.flat) for matrix in matrices)
 
     def orders(counts):
         return math.prod(map(math.factorial, counts))

@@ -41,15 +41,17 @@ def test_nested_rules_equal_brute_force(spark):
     rules = [(host(3), path(3), generator.choice(["allow", "block"])) for _ in range(150)]
     urls = [f"https://{host(4).replace('b', 'B', 1)}{path(5)}?q=/a" for _ in range(1500)]
     urls += [urls[0]] * 700 + [None, "", "a.b/a", "://", "x://a", "x://a#/", "x://a./", "x://.a/"]
-    urls += ["x://me@a:80/", "x://É/", "x:///a", "x://b/?to=y://a/", f"x://{'a.' * 9000}a/{'b' * 9000}"]
+    urls += ["x://me@a:80/", "x://É/", "x:///a", "x://b/?to=y://a/"]
+    urls += [f"x://{'a.' * 9000}a/{'b' * 9000}"]
     assert_same_rows(judged(spark, urls, rules), [expected_row(url, rules) for url in urls])
 
 
 def test_a_rule_fits_whole_labels_and_odd_rules_are_defined(spark):
-    rules = [("Example.NET", None, "allow"), (None, "/", "allow"), ("", "/", "allow"), ("org", "/", None)]
+    rules = [("Example.NET", None, "allow"), (None, "/", "allow"), ("", "/", "allow")]
+    rules += [("org", "/", None)]
     urls = ["http://www.example.net", "http://badexample.net/", "http://example.org/"]
     found = {row[0]: row[3:] for row in tuples(judged(spark, urls, rules, default="block"))}
-    assert [found[url] for url in urls] == [("example.net", "allow"), (None, "block"), (None, "block")]
+    assert [found[url] for url in urls] == [("example.net", "allow"), *[(None, "block")] * 2]
 
 
 def test_a_stack_may_be_deeper_than_a_word_has_bits(spark):
