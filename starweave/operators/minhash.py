@@ -252,8 +252,8 @@ def lsh_similar_sets(
     """Pairs ``id_1 < id_2`` that share a bucket and whose exact ``similarity`` is high enough.
 
     There are no false pairs, and identical sets are always found. A member of very many sets can
-    draw them all into one bucket. Such a bucket is not paired up; its sets go to the exact join, and
-    of its pairs those that share a band are kept, so the result is the same.
+    draw them all into one bucket. Such a bucket is not paired up; its sets go to the exact join,
+    and of its pairs those that share a band are kept, so the result is the same.
 
     ``sketches`` saves recomputing :func:`sketch_sets`. With ``touching``, a table of distinct
     ids, only pairs that involve one of them are sought.

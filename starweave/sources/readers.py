@@ -143,5 +143,5 @@ def _numbered(records: DataFrame, name: str) -> DataFrame:
 
 
 def _last_per_id(records: DataFrame, key: str) -> DataFrame:
-    figures = [F.max_by(name, "number").alias(name) for name in records.drop(key, "position").columns]
-    return _numbered(records, "number").groupBy(key).agg(*figures)
+    last = [F.max_by(name, "number").alias(name) for name in records.drop(key, "position").columns]
+    return _numbered(records, "number").groupBy(key).agg(*last)

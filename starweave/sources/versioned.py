@@ -81,13 +81,16 @@ class _VersionedTable:
     ) -> DataFrame:
         folders = [commit.folder for commit in commits]
         if parts is not None:
-            wanted = {f"part={part}" for part in parts}
-            found = {folder: wanted.intersection(list_names(self.spark, folder)) for folder in folders}
-            folders = [f"{folder}/{name}" for folder in folders for name in sorted(found[folder])]
+            stored = [(folder, part) for folder in folders for part in self._parts_in(folder)]
+            folders = [f"{folder}/part={part}" for folder, part in stored if part in parts]
         if not folders:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _parts_in(self, folder: str) -> list[int]:
+        names = list_names(self.spark, folder)
+        return [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
+
 
 class AppendTable(_VersionedTable):
     """A table that only grows. A read opens logarithmically many folders, however long it has."""
@@ -109,8 +112,7 @@ class AppendTable(_VersionedTable):
 
     def stored_parts(self) -> set[int]:
         """The parts that hold rows."""
-        names = (n for commit in self._live_commits(None) for n in list_names(self.spark, commit.folder))
-        return {int(name.removeprefix("part=")) for name in names if name.startswith("part=")}
+        return {part for each in self._live_commits(None) for part in self._parts_in(each.folder)}
 
     def added_in(self, version: int) -> DataFrame:
         """The rows that one version added."""
@@ -185,7 +187,7 @@ class KeyedTable(_VersionedTable):
         if not whole:
             self.replace(changes.where(~F.col("_deleted")), version)
         elif len(pending) >= MAX_PENDING_MERGES:
-            every_change = self._changes(pending).unionByName(changes)
+            every_change = self._changes(pending, None).unionByName(changes)
             base = self._scan(whole, self.schema)
             self.replace(self._apply(base, every_change, len(pending) + 1), version)
         else:
@@ -203,7 +205,7 @@ class KeyedTable(_VersionedTable):
         start = max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0)
         return commits[start : start + 1], commits[start + 1 :]
 
-    def _changes(self, merges: Sequence[_Commit], parts: Collection[int] | None = None) -> DataFrame:
+    def _changes(self, merges: Sequence[_Commit], parts: Collection[int] | None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_order", "integer")
         return self._scan(merges, schema, parts)
 

@@ -79,7 +79,7 @@ def _write_csv(rows: DataFrame, path: str, header: str) -> None:
     ids = [title.strip() for title in header.split(",")[:2]]
     unwritable = rows.where(F.concat_ws("", *ids).rlike(r"[,\r\n]"))
     if example := unwritable.agg(F.min(F.array(*ids))).first()[0]:
-        raise ValueError(f"an id in {example} holds a comma or a line break, which CSV results cannot")
+        raise ValueError(f"cannot write {example} as CSV: an id holds a comma or a line break")
     titled = rows.select(*[rows[title.strip()].alias(title) for title in header.split(",")])
     # A first field that starts with the comment character gets quoted, and none starts with ",".
     titled.write.options(**VERBATIM_CSV, comment=",").csv(path, mode="overwrite")

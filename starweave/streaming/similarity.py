@@ -33,8 +33,8 @@ def track_similar_items(
     """Keep the similar pairs in ``<folder>/similar-items``, removing those that stop qualifying.
 
     Each business's min-hash signature is stored and extended by its new raters alone. Only the
-    businesses that gained a rater are searched and verified again, against those that a stored index
-    lists in their buckets. A batch opens only the parts of the tables that hold these.
+    businesses that gained a rater are searched and verified again, against those that a stored
+    index lists in their buckets. A batch opens only the parts of the tables that hold these.
     """
     spark = ratings.sparkSession
     raters = AppendTable(spark, f"{folder}/raters", MEMBERS, _part("id"))
@@ -61,8 +61,8 @@ def track_similar_items(
         met = restrict(buckets.read(parts=buckets.parts_of(visited)), visited, "bucket")
         met = materialize(met.select("id").distinct(), "bucket-mates")
         parts = raters.parts_of(met)
-        members, nearby = (restrict(each.read(parts=parts), met, "id") for each in (raters, sketches))
-        nearby = materialize(nearby, "sketches")
+        members = restrict(raters.read(parts=parts), met, "id")
+        nearby = materialize(restrict(sketches.read(parts=parts), met, "id"), "sketches")
         return lsh_similar_sets(members, threshold, sketches=nearby, touching=grown.select("id"))
 
     def add(batch: DataFrame, number: int) -> None:

@@ -10,6 +10,7 @@ from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import top_similar_sets
 from starweave.operators.pearson import top_item_neighbours
 from starweave.operators.threshold_join import similar_vectors
+from starweave.session import concurrently
 from tests import brute_force
 from tests.support import assert_same_rows, members_frame, ratings_frame, rows_moved, tuples
 
@@ -57,25 +58,27 @@ def several_tiles(monkeypatch):
 
 
 def test_neighbour_lists_move_rows_in_proportion_to_the_businesses(spark, several_tiles):
-    moved = []
-    for n_businesses in (500, 1000):
+    def run(n_businesses):
         triples = with_prolific_users(n_businesses, 5, 1.0)
         matrix = RatingMatrix.of(ratings_frame(spark, triples))
         found, n_rows = rows_moved(spark, lambda: tuples(top_item_neighbours(matrix)))
         assert_same_rows(found, neighbours_of_all_pairs(triples))
-        moved.append(n_rows)
-    assert moved[0] < moved[1] < 2.3 * moved[0]
+        return n_rows
+
+    small, doubled = concurrently(spark, lambda: run(500), lambda: run(1000))
+    assert small < doubled < 2.3 * small
 
 
 def test_similar_audiences_move_rows_in_proportion_to_the_businesses(spark, several_tiles):
-    moved = []
-    for n_businesses in (500, 1000):
+    def run(n_businesses):
         sets = rater_sets_of(with_prolific_users(n_businesses, 20, 0.5))
         members = members_frame(spark, sets)
         found, n_rows = rows_moved(spark, lambda: tuples(top_similar_sets(members, 10)))
         assert_same_rows(found, brute_force.most_similar(sets, sets, 10))
-        moved.append(n_rows)
-    assert moved[0] < moved[1] < 2.3 * moved[0]
+        return n_rows
+
+    small, doubled = concurrently(spark, lambda: run(500), lambda: run(1000))
+    assert small < doubled < 2.3 * small
 
 
 def test_a_rater_who_nearly_makes_every_cosine_enough_pairs_nobody_up(spark):

@@ -134,7 +134,8 @@ def test_the_default_grid_costs_under_one_percent_of_held_out_error(spark, sampl
         scored = score_rating_model(fitted, features, split.held_out)
         return brute_force.rmse(tuples(scored.select("prediction", "stars")))
 
-    assert error(TreeSettings()) < 1.01 * error(TreeSettings(average_resolution=0, count_resolution=0))
+    exact = TreeSettings(average_resolution=0, count_resolution=0)
+    assert error(TreeSettings()) < 1.01 * error(exact)
 
 
 def test_a_saved_model_keeps_its_grid(spark, rows, tmp_path):

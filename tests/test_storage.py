@@ -41,8 +41,9 @@ def test_an_id_that_csv_cannot_hold_fails_before_the_old_result_goes(spark, tmp_
     pairs = frame(spark, [("a", odd_id, 0.5)], SIMILAR_ITEMS)
     with pytest.raises(ValueError, match="comma or a line break"):
         writers.write_similar_pairs(pairs, str(tmp_path))
+    predictions = pairs.toDF("business_id", "user_id", "prediction")
     with pytest.raises(ValueError, match="comma or a line break"):
-        writers.write_predictions(pairs.toDF("business_id", "user_id", "prediction"), str(tmp_path), ())
+        writers.write_predictions(predictions, str(tmp_path), order_by=())
     assert result_lines(tmp_path)[1] == ["a,b,1.0"]
 
 
