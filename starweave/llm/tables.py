@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.session import build_session
+from starweave.sources.scratch import scratch_scope
+from starweave.sources.writers import require_apart, require_replaceable, write_table
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of ``<data_dir>/<name>.parquet``, a file or a folder.
@@ -18,6 +24,17 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_report(
+    report: Callable[[SparkSession, str], DataFrame], data_dir: str, output: str
+) -> None:
+    """Write a report on a corpus folder as Parquet, and remove its scratch tables afterwards."""
+    spark = build_session()
+    require_apart(spark, output, data_dir)
+    require_replaceable(spark, output)
+    with scratch_scope(spark):
+        write_table(report(spark, data_dir), output)
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` in decimal has the remainder ``fold``; never for null."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
