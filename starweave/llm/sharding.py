@@ -20,6 +20,8 @@ from starweave.llm.frames import bisect, row_hash, unused_name
 
 # Sources and receivers are at most this many each, which bounds the broadcast matrix at 8 MiB.
 MAX_SIDE = 1024
+# A row that is repeated often enough to overload its source is split into pieces of this size.
+REPEATS_PER_PIECE = 20_000
 # NumPy draws only from smaller urns than this.
 NUMPY_URN_LIMIT = 10**9
 
@@ -29,27 +31,28 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     Shard sizes are at most one apart, and with fewer rows than shards the last stay empty. The
     result depends only on the rows' values and the seed, not on their order or partitioning, so a
-    retried task repeats it. Nulls are values like any other. Rows that are equal in every column
-    start from one source, but are placed independently.
+    retried task repeats it. Nulls are values like any other, and rows that are equal in every
+    column are placed independently.
 
-    ``rows`` is read three times and must be the same each time. It is shuffled twice, so of a very
-    large corpus pass the ids alone, and join the texts to the result.
+    ``rows`` is read several times and must be the same each time. It is shuffled twice, so of a
+    very large corpus pass the ids alone, and join the texts to the result.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     n_sources = min(math.isqrt(rows.count()) // 2 + 1, MAX_SIDE)
     n_receivers = min(n_shards * max(n_sources // n_shards, 1), MAX_SIDE)
     keyed = rows.select(F.struct("*").alias("row"), row_hash(rows, seed).alias("hash"))
-    keyed = keyed.withColumn("source", F.pmod("hash", F.lit(n_sources)).cast("int"))
-
-    supplies = np.zeros(n_sources, np.int64)
-    for source, count in keyed.groupBy("source").count().collect():
-        supplies[source] = count
+    source = F.pmod("hash", F.lit(n_sources)).cast("int")
+    supplies = _supplies(keyed, source, n_sources)
+    if supplies.max() > 2 * supplies.mean() + REPEATS_PER_PIECE:
+        keyed = _with_repeats_spread(keyed, n_sources)
+        supplies = _supplies(keyed, source, n_sources)
     even, extra = divmod(supplies.sum(), n_receivers)
     demands = even + (np.arange(n_receivers) < extra)
     matrix = communication_matrix(supplies, demands, np.random.default_rng(seed % 2**64))
 
-    numbered = keyed.withColumn("number", _rank("source", F.col("hash")))
+    sourced = keyed.withColumn("source", source)
+    numbered = sourced.withColumn("number", _rank("source", F.col("hash")))
     permuted = numbered.withColumn("rank", _rank("source", *_random_order(seed, "send")))
     sent = permuted.join(F.broadcast(_cuts(rows.sparkSession, matrix)), "source").withColumn(
         "receiver", bisect(F.col("cuts"), n_receivers, F.col("rank"))
@@ -92,6 +95,23 @@ def communication_matrix(
     return matrix
 
 
+def _supplies(keyed: DataFrame, source: Column, n_sources: int) -> np.ndarray:
+    counts = dict(keyed.groupBy(source).count().collect())
+    return np.array([counts.get(number, 0) for number in range(n_sources)])
+
+
+def _with_repeats_spread(keyed: DataFrame, n_tasks: int) -> DataFrame:
+    """The same rows, but with another ``hash`` for each piece of a row's repeats."""
+    counted = keyed.groupBy("hash", row_hash(keyed.select("row"))).agg(
+        F.any_value("row").alias("row"), F.count("*").alias("count")
+    )
+    starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(REPEATS_PER_PIECE))
+    pieces = counted.withColumn("start", F.explode(starts)).repartition(n_tasks, "hash", "start")
+    repeats = F.sequence(F.lit(1), F.least(F.expr("count - start"), F.lit(REPEATS_PER_PIECE)))
+    spread = pieces.select("row", F.xxhash64("hash", "start").alias("hash"), F.explode(repeats))
+    return spread.select("row", "hash")
+
+
 def _hypergeometric(
     good: np.ndarray, bad: np.ndarray, draws: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -62,6 +63,17 @@ def test_repeated_rows_are_spread_like_any_others(spark):
     assert all(150 < shards[shard] < 250 for shard in range(10))
 
 
+def test_a_row_that_makes_up_a_third_does_not_overload_its_source(spark, monkeypatch):
+    rows = with_clashing_columns(spark.range(6001).selectExpr("if(id % 3 = 0, NULL, id) AS n"))
+    monkeypatch.setattr(sharding, "REPEATS_PER_PIECE", 10)
+    with patch.object(sharding, "communication_matrix", wraps=communication_matrix) as draw:
+        placed = shuffle_into_shards(rows, 10)
+    supplies = draw.call_args.args[0]
+    assert supplies.max() < 2 * supplies.mean()
+    assert_same_rows(placed.drop("shard", "slot"), rows)
+    assert sorted(tuples(placed["slot", "shard"])) == [divmod(n, 10) for n in range(6001)]
+
+
 def test_odd_rows_keep_their_columns(spark):
     names = ("shard", "slot", "source", "number", "receiver", "cuts")
     docs = with_clashing_columns(documents(spark, odd_documents()), *names)
