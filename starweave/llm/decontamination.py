@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import row_key, store
+from starweave.llm.frames import row_key, store, working_tables
 from starweave.llm.positional_index import (
     WINDOW_WORDS,
     build_index,
@@ -71,8 +71,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
-    found = measure_contamination(docs, benchmark, rule).where("contaminated")
-    keys = store(found.select("row").distinct(), "contaminated")
+    with working_tables(docs.sparkSession) as keep:
+        found = measure_contamination(docs, benchmark, rule).where("contaminated")
+        keys = keep(found.select("row").distinct(), "contaminated")
     packed = docs.select(row_key(), F.struct("*").alias("doc"))
     return lookup(packed, keys, "row", "anti").select("doc.*")
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextvars
 import pickle
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starweave.llm.ragged import slices
-from starweave.sources.scratch import materialize
+from starweave.sources.scratch import materialize, scratch_scope
 
 # A kernel sees this much text at a time, or one longer text, so its arrays stay in the CPU cache.
 KERNEL_BYTES = 2**18
@@ -139,6 +142,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables stored in the block at its end. Yields a :func:`store` for its result."""
+    outside = contextvars.copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, store)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size with its classes. A worker keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithClasses(value))

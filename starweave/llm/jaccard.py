@@ -28,6 +28,7 @@ from starweave.llm.frames import (
     map_texts,
     row_key,
     store,
+    working_tables,
 )
 from starweave.llm.linking import BucketJoin
 from starweave.llm.ragged import Ragged, ranges
@@ -100,7 +101,9 @@ def resembling_components(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Keep the document with the smallest id of each component, and one of any repeated rows."""
-    surplus = resembling_components(docs, rule).where(~F.col("is_first")).select("row").distinct()
+    with working_tables(docs.sparkSession) as keep:
+        later = resembling_components(docs, rule).where(~F.col("is_first"))
+        surplus = keep(later.select("row").distinct(), "near-duplicates")
     return distinct_documents(docs).join(surplus, "row", "anti").select("doc.*")
 
 
