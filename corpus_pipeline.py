@@ -8,13 +8,15 @@ its part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import classifier, decontamination, jaccard, lines, pieces
-from starweave.llm.frames import store
 from starweave.llm.queries import QUALITY_HOLDOUT
-from starweave.llm.tables import in_fold, load_corpus_table
+from starweave.llm.tables import in_fold, load_corpus_table, write_report
+from starweave.sources.scratch import RollingTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the documents of a corpus folder. Each result replaces the one before."""
+    docs, result = load_corpus_table(spark, sf_dir, "documents"), RollingTable("documents")
+    for _, stage in STAGES:
+        docs = result.write(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="folder that holds the corpus tables")
+    parser.add_argument("output", help="folder for the result; an earlier result there is replaced")
+    write_report(run, **vars(parser.parse_args()))
