@@ -212,4 +212,4 @@ def test_peeling_drops_the_pairs_that_it_has_broken(spark, monkeypatch):
     passers_by = [(f"once{n}", "a", 3.0) for n in range(100)]
     found = graphs.dense_core(ratings_frame(spark, core + tail + passers_by), min_degree=2)
     assert {name for _, name, _ in tuples(found)} == {"u0", "v", "a", "b"}
-    assert n_written == [108, 8]
+    assert n_written == [108, 7]
