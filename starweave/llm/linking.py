@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starweave.llm.components import component_labels, relabel
 from starweave.llm.frames import store
 from starweave.operators.sets import side
-from starweave.operators.skew import lookup, tiled_join
+from starweave.operators.skew import lookup, restrict, tiled_join
 
 # A bucket with more groups than this outside its main component is tried with other hubs, for as
 # long as each try leaves less than this share of such groups.
@@ -43,8 +43,8 @@ class BucketJoin:
         """Every link once, with ``id_1`` below ``id_2``. Near copies have quadratically many."""
         members = _members(items)
         entries = store(self._entries(members), "entries")
-        pairs = _expand(self._group_pairs(entries, entries, F.lit(True)), members)
-        return self.verify(pairs.where(F.col("id_1") < F.col("id_2")))
+        pairs = self._meetings(entries, entries).select("group_1", "group_2").distinct()
+        return self.verify(_expand(pairs, members).where(F.col("id_1") < F.col("id_2")))
 
     def components(self, items: DataFrame) -> DataFrame:
         """Each ``id`` with a ``label``: one id of the items that chains of links join it to."""
@@ -60,8 +60,11 @@ class BucketJoin:
                 break
             entries = entries.withColumn("rank", F.xxhash64("group", F.lit(n_crowded)))
 
+        if n_crowded:
+            divided = store(self._promising(divided), "entries")
         once = F.col("is_main_2") | (F.col("label_1") < F.col("label_2"))
-        pairs = store(self._group_pairs(divided.where(~F.col("is_main")), divided, once), "pairs")
+        met = self._meetings(divided.where(~F.col("is_main")), divided).where(once)
+        pairs = store(met.select("group_1", "group_2").distinct(), "pairs")
         if not pairs.isEmpty():
             members = self._merged(members, _expand(pairs, members))
         return members.select("id", "label")
@@ -74,19 +77,33 @@ class BucketJoin:
         return groups.select("group", "leader", "label", F.inline(self.buckets(F.col("signature"))))
 
     def _spokes(self, entries: DataFrame, members: DataFrame) -> DataFrame:
-        """Pairs of each member with its own leader and with those of the hubs it may link to."""
+        """Pairs of each member with the leaders of its group and its hubs, where they may link."""
         own = F.struct("rank", "leader", "label", "facts")
         hubs = entries.groupBy("bucket").agg(F.min(own).alias("hub"))
-        is_near = self.may_link(F.col("facts"), F.col("hub.facts"))
-        partners = F.inline(F.array(own, F.when(is_near, F.col("hub")).otherwise(own)))
-        met = lookup(entries, hubs, "bucket").select("group", partners)
+        met = (
+            lookup(entries, hubs, "bucket")
+            .withColumn("partner", F.explode(F.array(own, "hub")))
+            .where(self.may_link(F.col("facts"), F.col("partner.facts")))
+            .select("group", "partner.*")
+        )
         spokes = met.selectExpr("group", "leader AS id_2", "label AS label_2").distinct()
         return lookup(side(members.drop("signature"), 1, "group"), spokes, "group")
 
-    def _group_pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    def _promising(self, divided: DataFrame) -> DataFrame:
+        """The entries that may link with another, judged once for all that have the same facts.
+
+        A crowd that only nearly links, such as the pages of one template, is thus never paired up.
+        """
+        kind = ("bucket", "facts", "is_main")
+        kinds = store(divided.select(*kind).distinct(), "kinds")
+        met = self._meetings(kinds.where(~F.col("is_main")), kinds)
+        both = met.selectExpr("bucket", "stack(2, facts_1, is_main_1, facts_2, is_main_2)")
+        return restrict(divided, both.toDF(*kind), kind)
+
+    def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The pairs of entries that share a bucket and may link. Large buckets are tiled."""
         met = tiled_join(side(left, 1, "bucket"), side(right, 2, "bucket"), "bucket")
-        possible = met.where(wanted & self.may_link(F.col("facts_1"), F.col("facts_2")))
-        return possible.select("group_1", "group_2").distinct()
+        return met.where(self.may_link(F.col("facts_1"), F.col("facts_2")))
 
     def _merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """``members`` with one label for the components that a true one of ``pairs`` joins."""

@@ -4,13 +4,14 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starweave.llm import components
+from starweave.llm import components, linking
 from starweave.llm.jaccard import (
     Resemblance,
     drop_near_duplicates,
@@ -114,6 +115,15 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, verified_pai
     assert sum(verified_pairs) < 6 * len(texts)
 
 
+def test_pages_of_one_template_that_nearly_link_are_not_paired_up(spark):
+    rows = [(number, f"{prose('template', 90)} {prose(number, 12)}") for number in range(1500)]
+    with patch.object(linking, "tiled_join", wraps=linking.tiled_join) as join:
+        found = resembling_components(documents(spark, rows), Resemblance(4, 0.85))
+    assert set(tuples(found.select("component_size"))) == {(1,)}
+    n_kinds, n_entries = (call.args[1].count() for call in join.call_args_list)
+    assert n_kinds < len(rows) / 3 and n_entries == 0
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose("kept", 100)
     rows = [(7, text + " more"), (3, text), (3, text), (None, text), (8, None), (9, None)]
