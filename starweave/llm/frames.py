@@ -79,8 +79,8 @@ def map_texts(
 
 def row_key() -> Column:
     """What finds a document again even if its id is null or shared. Repeated rows have one key."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row")
+    # With any other type than a stored key has, a join would cast it and so shuffle once more.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY).alias("row")
 
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
