@@ -4,7 +4,9 @@ With all shingles ordered from rare to frequent, two similar sets share one of t
 Documents of the same size and the same such prefix are collapsed into a group, pairs of groups
 pass a positional filter, and only then are their members expanded and verified (Bouros, Ge and
 Mamoulis, "Spatio-textual similarity joins", 2012). Shingles that no other document has are left
-out of a prefix, so near copies that differ only in their own words fall into one group.
+out of a prefix, so near copies that differ only in their own words fall into one group. Among near
+copies that just fail to link, a bitmap filter spares nearly all verification (Sandes, Teodoro and
+Melo, 2020).
 
 Most documents resemble no other. A first pass proves that from a longer prefix in hash order,
 which needs no frequencies, so their shingles are never counted or stored. Texts and shingles are
@@ -38,6 +40,14 @@ from starweave.operators.skew import lookup
 
 # The first pass lengthens a prefix by one for every so many shingles that a link must share.
 SHARED_PER_WITNESS = 16
+# Each shingle of a set flips one bit in this many 64-bit numbers.
+BITMAP_LENGTH = 16
+
+_HEADS = f"row {ROW_KEY}, n_shingles bigint, head array<bigint>, max_own bigint"
+_SETS = (
+    "doc_id bigint, id bigint, size int, least_shared int, shingles array<bigint>,"
+    " bitmap array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -127,13 +137,12 @@ def _shingled(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]
 
     def set_rows(keys: pa.Array, texts: pa.Array) -> list:
         sets = rule.sets(texts)
-        return [*keys.flatten(), sets.lengths, rule.least_shared(sets.lengths), sets.to_lists()]
+        sizes = sets.lengths, rule.least_shared(sets.lengths)
+        return [*keys.flatten(), *sizes, sets.to_lists(), _bitmaps(sets)]
 
-    head_columns = f"row {ROW_KEY}, n_shingles bigint, head array<bigint>, max_own bigint"
-    heads = store(map_texts(docs, head_rows, head_columns), "heads")
+    heads = store(map_texts(docs, head_rows, _HEADS), "heads")
     texts = lookup(docs.select(row_key(), "doc_id", "text"), _undecided(heads), "row", "semi")
-    set_columns = "doc_id bigint, id bigint, size int, least_shared int, shingles array<bigint>"
-    return heads, store(map_texts(texts.drop("row").distinct(), set_rows, set_columns), "sets")
+    return heads, store(map_texts(texts.drop("row").distinct(), set_rows, _SETS), "sets")
 
 
 def _heads(sets: Ragged, rule: Resemblance) -> tuple[pa.Array, np.ndarray]:
@@ -153,6 +162,14 @@ def _heads(sets: Ragged, rule: Resemblance) -> tuple[pa.Array, np.ndarray]:
     return heads.to_lists(), lengths - n_witnesses(smallest_partner)
 
 
+def _bitmaps(sets: Ragged) -> pa.Array:
+    """Two sets differ in at least as many shingles as these differ in bits."""
+    bitmaps = np.zeros(len(sets) * BITMAP_LENGTH, np.int64)
+    places = sets.owners() * BITMAP_LENGTH + (sets.values >> 6) % BITMAP_LENGTH
+    np.bitwise_xor.at(bitmaps, places, 1 << (sets.values & 63))
+    return pa.FixedSizeListArray.from_arrays(bitmaps, BITMAP_LENGTH)
+
+
 def _undecided(heads: DataFrame) -> DataFrame:
     """One ``row`` key for each text whose prefix in hash order does not rule out a link."""
     texts = heads.where(F.col("n_shingles") > 0).select("row.*", "head", "max_own")
@@ -170,7 +187,7 @@ def _undecided(heads: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """Each set's ``signature``: its size, and its prefix from the last shingle to the rarest.
+    """Each set's ``bitmap`` and ``signature``: its size, and its prefix with the rarest last.
 
     A shingle is in the prefix if it and the more frequent ones could still make up a link.
     """
@@ -185,6 +202,7 @@ def _prefixes(sets: DataFrame) -> DataFrame:
         .groupBy("id", "size", "least_shared")
         .agg(prefix.alias("prefix"))
         .select("id", F.struct("size", "least_shared", "prefix").alias("signature"))
+        .join(sets.select("id", "bitmap"), "id")
     )
 
 
@@ -208,11 +226,16 @@ def _prefix_join(sets: DataFrame, rule: Resemblance) -> BucketJoin:
         most = F.least(first["remaining"], second["remaining"])
         return suffices(most, first["size"], second["size"])
 
+    def max_flips(first: Column, second: Column) -> Column:
+        total = first["size"].cast("bigint") + second["size"]
+        return (denominator - numerator) * total / (denominator + numerator)
+
     def verify(pairs: DataFrame) -> DataFrame:
-        both = lookup(lookup(pairs, side(sets, 1), "id_1"), side(sets, 2), "id_2")
+        whole = sets.drop("bitmap")
+        both = lookup(lookup(pairs, side(whole, 1), "id_1"), side(whole, 2), "id_2")
         shared = F.array_size(F.array_intersect("shingles_1", "shingles_2"))
         sizes = F.col("size_1"), F.col("size_2")
         similarity = shared / (sizes[0] - shared + sizes[1])
         return both.where(suffices(shared, *sizes)).withColumn("similarity", similarity)
 
-    return BucketJoin(buckets, may_link, verify)
+    return BucketJoin(buckets, may_link, verify, BITMAP_LENGTH, max_flips)

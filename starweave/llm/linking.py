@@ -38,6 +38,10 @@ class BucketJoin:
     """Whether the facts of two entries in one bucket leave a link possible."""
     verify: Callable[[DataFrame], DataFrame]
     """Those rows with ``id_1`` and ``id_2`` whose items do link."""
+    bitmap_length: int = 0
+    """Items may have a ``bitmap``, an array of this many 64-bit numbers."""
+    max_flips: Callable[[Column, Column], Column] = lambda first, second: F.lit(0)
+    """By their facts, in how many bits the bitmaps of two items that link differ at most."""
 
     def links(self, items: DataFrame) -> DataFrame:
         """Every link once, with ``id_1`` below ``id_2``. Near copies have quadratically many."""
@@ -53,7 +57,8 @@ class BucketJoin:
         while True:
             members = self._merged(members, self._spokes(entries, members))
             members = store(members.withColumn("group", F.xxhash64("signature", "label")), "groups")
-            divided = store(_in_divided_buckets(self._entries(members)), "entries")
+            divided = _in_divided_buckets(self._entries(members))
+            divided = store(lookup(divided, self._common_bits(members), "group"), "entries")
             entries = divided.where(~F.col("is_main") & (F.col("n_apart") > CROWD_SIZE))
             before, n_crowded = n_crowded, entries.count()
             if not 0 < n_crowded < WORTHWHILE_SHARE * before:
@@ -62,11 +67,10 @@ class BucketJoin:
 
         if n_crowded:
             divided = store(self._promising(divided), "entries")
-        once = F.col("is_main_2") | (F.col("label_1") < F.col("label_2"))
-        met = self._meetings(divided.where(~F.col("is_main")), divided).where(once)
-        pairs = store(met.select("group_1", "group_2").distinct(), "pairs")
+        pairs = store(self._open_group_pairs(divided), "pairs")
         if not pairs.isEmpty():
-            members = self._merged(members, _expand(pairs, members))
+            is_close = self._n_bits("bitmap_1[{0}] ^ bitmap_2[{0}]") <= F.col("max_flips")
+            members = self._merged(members, _expand(pairs, members).where(is_close))
         return members.select("id", "label")
 
     def _entries(self, members: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ class BucketJoin:
             .select("group", "partner.*")
         )
         spokes = met.selectExpr("group", "leader AS id_2", "label AS label_2").distinct()
-        return lookup(side(members.drop("signature"), 1, "group"), spokes, "group")
+        return lookup(side(members.select("group", "id", "label"), 1, "group"), spokes, "group")
 
     def _promising(self, divided: DataFrame) -> DataFrame:
         """The entries that may link with another, judged once for all that have the same facts.
@@ -100,6 +104,33 @@ class BucketJoin:
         both = met.selectExpr("bucket", "stack(2, facts_1, is_main_1, facts_2, is_main_2)")
         return restrict(divided, both.toDF(*kind), kind)
 
+    def _open_group_pairs(self, divided: DataFrame) -> DataFrame:
+        """The groups of different components that pass both filters, with their ``max_flips``."""
+        certain_flips = "(all_1[{0}] & ~any_2[{0}]) | (all_2[{0}] & ~any_1[{0}])"
+        return (
+            self._meetings(divided.where(~F.col("is_main")), divided)
+            .where(F.col("is_main_2") | (F.col("label_1") < F.col("label_2")))
+            .withColumn("max_flips", self.max_flips(F.col("facts_1"), F.col("facts_2")))
+            .where(self._n_bits(certain_flips) <= F.col("max_flips"))
+            .select("group_1", "group_2", "max_flips")
+            .distinct()
+        )
+
+    def _common_bits(self, members: DataFrame) -> DataFrame:
+        """Per group, the bits that ``all`` of its members have, and those that ``any`` has."""
+
+        def combined(operation: Callable[[Column], Column]) -> Column:
+            parts = [operation(F.get("bitmap", index)) for index in range(self.bitmap_length)]
+            return F.array(*parts).cast("array<bigint>")
+
+        bits = combined(F.bit_and).alias("all"), combined(F.bit_or).alias("any")
+        return members.groupBy("group").agg(*bits)
+
+    def _n_bits(self, bits: str) -> Column:
+        """How many bits an expression sets, over all indexes of a bitmap in place of ``{0}``."""
+        counts = (F.bit_count(F.expr(bits.format(index))) for index in range(self.bitmap_length))
+        return sum(counts, F.lit(0))
+
     def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The pairs of entries that share a bucket and may link. Large buckets are tiled."""
         met = tiled_join(side(left, 1, "bucket"), side(right, 2, "bucket"), "bucket")
@@ -114,14 +145,14 @@ class BucketJoin:
 
 def _members(items: DataFrame) -> DataFrame:
     """Items in the ``group`` of their signature, each still a component of its own."""
-    grouped = items.selectExpr("id", "signature", "id AS label", "xxhash64(signature) AS group")
+    grouped = items.selectExpr("*", "id AS label", "xxhash64(signature) AS group")
     return store(grouped, "groups")
 
 
 def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """All pairs of members of the pairs ``group_1``, ``group_2``."""
     narrow = members.drop("signature")
-    return lookup(lookup(pairs, side(narrow, 1), "group_1"), side(narrow, 2), "group_2")
+    return tiled_join(lookup(pairs, side(narrow, 1), "group_1"), side(narrow, 2), "group_2")
 
 
 def _in_divided_buckets(entries: DataFrame) -> DataFrame:

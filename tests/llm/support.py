@@ -64,7 +64,8 @@ def least_reachable(n_nodes, links):
     least = list(range(n_nodes))
     for first, second in links:
         kept, gone = sorted((least[first], least[second]))
-        least = [kept if label == gone else label for label in least]
+        if kept != gone:
+            least = [kept if label == gone else label for label in least]
     return least
 
 

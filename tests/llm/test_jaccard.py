@@ -2,7 +2,6 @@
 
 import random
 import re
-from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
 
@@ -37,14 +36,18 @@ RESULT = ("doc_id", "n_shingles", "component_id", "component_size")
 def shingles(text, width):
     words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
     starts = range(max(len(words) - width + 1, bool(words)))
-    return {tuple(words[start : start + width]) for start in starts}
+    return {b" ".join(words[start : start + width]) for start in starts}
 
 
 def all_links(rows, rule):
     sets = [shingles(text, rule.shingle_words) for _, text in rows]
-    pairs = ((i, j) for i, j in combinations(range(len(rows)), 2) if sets[i] & sets[j])
-    scores = {(i, j): Fraction(len(sets[i] & sets[j]), len(sets[i] | sets[j])) for i, j in pairs}
-    return {pair: score for pair, score in scores.items() if score >= Fraction(str(rule.threshold))}
+    links = {}
+    for i, j in combinations(range(len(rows)), 2):
+        n_both = len(sets[i] & sets[j])
+        n_either = len(sets[i]) + len(sets[j]) - n_both
+        if n_both and 100 * n_both >= round(100 * rule.threshold) * n_either:
+            links[i, j] = n_both / n_either
+    return links
 
 
 def expected_components(rows, rule):
@@ -96,7 +99,7 @@ def test_crowded_buckets_and_split_links_change_nothing(spark, small_parts):
 @pytest.mark.parametrize("rule", [Resemblance(), Resemblance(2, 0.5)])
 def test_every_link_between_different_texts_is_listed(spark, rule):
     rows = list(enumerate(dict.fromkeys(text for _, text in families())))
-    expected = [(*pair, float(score)) for pair, score in all_links(rows, rule).items()]
+    expected = [(*pair, score) for pair, score in all_links(rows, rule).items()]
     assert_same_rows(resembling_pairs(documents(spark, rows), rule), expected)
 
 
@@ -115,6 +118,16 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, verified_pai
     assert sum(verified_pairs) < 6 * len(texts)
 
 
+def test_a_crowd_of_which_half_just_fails_to_link_needs_few_comparisons(spark, verified_pairs):
+    generator, rule = random.Random(4), Resemblance(4, 0.85)
+    original = some_words(generator, 150)
+    texts = [" ".join(edited(generator, original, number % 7)) for number in range(1200)]
+    rows = list(enumerate(texts))
+    found = resembling_components(documents(spark, rows), rule)
+    assert_same_rows(found.select(*RESULT), expected_components(rows, rule))
+    assert verified_pairs[-1] < len(rows) / 2
+
+
 def test_pages_of_one_template_that_nearly_link_are_not_paired_up(spark):
     rows = [(number, f"{prose('template', 90)} {prose(number, 12)}") for number in range(1500)]
     with patch.object(linking, "tiled_join", wraps=linking.tiled_join) as join:
