@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm import network
-from starweave.llm.frames import annotate, store, whole_text
+from starweave.llm.frames import store, whole_text
+from starweave.llm.kernels import annotate
 from starweave.llm.network import Weights
 from starweave.llm.ragged import Ragged
 

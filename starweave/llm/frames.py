@@ -1,81 +1,22 @@
-"""What the corpus operators share on the Spark side: text batches, row keys and scratch tables."""
+"""Columns and scratch tables that the corpus operators share. None runs Python in tasks."""
 
 from __future__ import annotations
 
 import contextvars
-import pickle
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from typing import Any
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from starweave.llm.ragged import slices
 from starweave.sources.scratch import materialize, scratch_scope
 
-# A kernel sees this much text at a time, or one longer text, so its arrays stay in the CPU cache.
-KERNEL_BYTES = 2**18
-# Spark's own limit for a batch sent to Python is too large for small executors.
-ARROW_BATCH_BYTES = 2**22
-
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Kernel = Callable[[pa.Array], Sequence[Any]]
-"""From a batch of values to one array for each result column."""
-
-
-def annotate(
-    docs: DataFrame,
-    kernel: Kernel,
-    columns: str,
-    source: Column | None = None,
-    batch_size: int = KERNEL_BYTES,
-) -> DataFrame:
-    """Add the ``columns`` (in DDL) that ``kernel`` computes from each text, or from ``source``."""
-    limit_batches(docs.sparkSession)
-    schema = StructType.fromDDL(columns)
-    fields = to_arrow_schema(schema)
-
-    def compute(values: pa.Array) -> pa.Array:
-        parts = [_batch(kernel(values[part]), fields) for part in text_parts(values, batch_size)]
-        return pa.Table.from_batches(parts, fields).to_struct_array().combine_chunks()
-
-    # Unless told otherwise, Spark would compute the result once more for a filter on it.
-    once = F.arrow_udf(compute, schema).asNondeterministic()
-    name = unused_name(docs)
-    computed = docs.withColumn(name, once(whole_text() if source is None else source))
-    return computed.withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)
-
-
-def map_texts(
-    docs: DataFrame,
-    kernel: Callable[[pa.Array, pa.Array], Sequence[Any]],
-    columns: str,
-    batch_size: int = KERNEL_BYTES,
-) -> DataFrame:
-    """The rows with ``columns`` that ``kernel`` makes from batches of row keys and their texts."""
-    limit_batches(docs.sparkSession)
-    schema = StructType.fromDDL(columns)
-    fields = to_arrow_schema(schema)
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in (batch.columns for batch in batches):
-            for part in text_parts(texts, batch_size):
-                yield _batch(kernel(keys[part], texts[part]), fields)
-
-    return docs.select(row_key(), whole_text()).mapInArrow(compute, schema)
-
 
 def row_key() -> Column:
     """What finds a document again even if its id is null or shared. Repeated rows have one key."""
@@ -150,36 +91,3 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
         yield partial(outside.run, store)
 
 
-def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast a value of bounded size with its classes. A worker keeps it between tasks."""
-    return spark.sparkContext.broadcast(_WithClasses(value))
-
-
-class _WithClasses:
-    """Unpickles as the value itself, even where its module cannot be imported."""
-
-    def __init__(self, value: object):
-        self._value = value
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Keep the batches sent to Python small, unless the session has a limit of its own."""
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
-
-
-def text_parts(values: pa.Array, batch_size: int = KERNEL_BYTES) -> Iterator[slice]:
-    """Cut texts, or lists, into consecutive parts of about ``batch_size`` bytes or entries."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return slices(measure(values).to_numpy(), batch_size)
-
-
-def _batch(arrays: Sequence[Any], fields: pa.Schema) -> pa.RecordBatch:
-    typed = [
-        array.cast(kind) if isinstance(array, pa.Array) else pa.array(array, kind)
-        for array, kind in zip(arrays, fields.types, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(typed, schema=fields)

@@ -27,11 +27,11 @@ from starweave.llm.frames import (
     ROW_KEY,
     distinct_documents,
     in_id_order,
-    map_texts,
     row_key,
     store,
     working_tables,
 )
+from starweave.llm.kernels import map_texts
 from starweave.llm.linking import BucketJoin
 from starweave.llm.ragged import Ragged, ranges
 from starweave.llm.words import LOWER_CASE, WHITE_SPACE, Words, shingle_sets

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import annotate, limit_batches, share, text_parts, whole_text
+from starweave.llm.frames import whole_text
+from starweave.llm.kernels import annotate, limit_batches, share, text_parts
 from starweave.llm.ragged import Ragged, offsets_of, ranges
 from starweave.llm.words import NOT_ALPHANUMERIC
 

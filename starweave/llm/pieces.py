@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import annotate, share
+from starweave.llm.kernels import annotate, share
 from starweave.llm.ragged import Ragged, offsets_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from starweave.llm.frames import ROW_KEY, limit_batches, map_texts, share, store, whole_text
+from starweave.llm.frames import ROW_KEY, store, whole_text
+from starweave.llm.kernels import limit_batches, map_texts, share
 from starweave.llm.ragged import Ragged, offsets_of, ranges, slices, unite
 from starweave.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, Words
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import annotate
+from starweave.llm.kernels import annotate
 from starweave.llm.ragged import Ragged, unite
 from starweave.llm.suffix_array import SuffixArray
 from starweave.llm.words import WHITE_SPACE, Words
