@@ -41,7 +41,7 @@ def labels_frame(spark, rows):
 @pytest.fixture(scope="module")
 def corpus(spark):
     docs = documents(spark, [(n, example(n)[0]) for n in range(300)] + odd_documents())
-    odd_labels = [(None, 1), (200, None), (777, 0), (-5, 0), (9001, 1), (9001, 1)]
+    odd_labels = [(None, 1), (200, None), (777, 0), (-5, 0), (9001, 1), (9001, 1), (2**62, 1)]
     return docs, labels_frame(spark, [(n, example(n)[1]) for n in range(200)] + odd_labels)
 
 
