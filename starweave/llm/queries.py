@@ -81,7 +81,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in benchmark passages, and of which items."""
+    """How many words of each document lie in exact and in interrupted benchmark passages."""
     docs, items = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.measure_contamination(docs, items).select(
         "doc_id",
@@ -90,6 +90,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_size("item_ids").cast("bigint").alias("n_items"),
         _list_digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
         "contaminated",
+        "n_near",
     )
 
 

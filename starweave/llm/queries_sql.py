@@ -44,11 +44,28 @@ WITH texts AS (
     SELECT n, count(DISTINCT position) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
     FROM hit_words GROUP BY n
+), stretches AS (
+    SELECT n, unnest(starts) AS start, unnest([words[i:i + 14] FOR i IN starts]) AS stretch
+    FROM (SELECT *, range(1, len(words) + 1) AS starts FROM worded WHERE NOT is_item)
+), loose_matches AS (
+    SELECT n, start, regexp_extract(
+        array_to_string(stretch[:width + 2], ' ') || ' ',
+        '^' || replace(phrase, ' ', ' (?:[^ ]+ )*?') || ' '
+    ) AS matched
+    FROM stretches JOIN (SELECT width, phrase, string_split(phrase, ' ') AS wanted
+                         FROM windows WHERE is_item)
+    ON stretch[1] = wanted[1] AND list_has_all(stretch, wanted)
+), covered AS (
+    SELECT n, count(DISTINCT position) AS n_covered
+    FROM (SELECT n, unnest(range(start, start + len(string_split(matched, ' ')) - 1)) AS position
+          FROM loose_matches)
+    GROUP BY n
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
-       coalesce(20 * n_hit >= len(words), false) AS contaminated
-FROM worded LEFT JOIN hits USING (n) WHERE NOT is_item
+       coalesce(20 * n_hit >= len(words), false) AS contaminated,
+       coalesce(n_covered, 0) - coalesce(hits.n_hit, 0) AS n_near
+FROM worded LEFT JOIN hits USING (n) LEFT JOIN covered USING (n) WHERE NOT is_item
 """
 
 NEAR_DUPLICATE_COMPONENTS = rf"""

@@ -12,7 +12,7 @@ def small_parts(monkeypatch, tiny_limits):
 
 @pytest.fixture
 def verified_pairs(monkeypatch):
-    """Collects how many pairs each round of a bucket join hands over for verification."""
+    """Collects how many pairs each step of a bucket join hands over for verification."""
     counts, merged = [], linking.BucketJoin._merged
 
     def counting(self, members, pairs):
