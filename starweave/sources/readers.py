@@ -127,8 +127,8 @@ def read_reviews(
 def _numbered(records: DataFrame, name: str) -> DataFrame:
     """Replace ``position`` by one number that sorts alike, so that no file path is shuffled.
 
-    The shifts that are gathered and broadcast for this are one per split of the input, and the
-    driver has listed those anyway.
+    The shifts that are gathered and broadcast for this are one per split of the input, and
+    Spark has listed those anyway.
     """
     blocks = records.groupBy("position.file", "position.block").agg(
         F.min("position.row").alias("first"), F.max("position.row").alias("last")
