@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starweave.llm.frames import store
+
 PART = (
     "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double,"
     " pages: int>"
@@ -130,12 +132,20 @@ def audit_chats(segments: DataFrame) -> DataFrame:
     )
     loss = read_loss_text(F.col("text"), F.col("loss_spans"))
     found = F.struct("segment", turns.alias("turns"), loss.alias("loss"))
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(found)).alias("found"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    n_chars = F.length("text").cast("bigint")
+
+    # Most conversations are their first segment, and need not be shuffled again.
+    longer = segments.where(F.col("segment") != 0).select(F.col("conv_id").alias("longer"))
+    longer = store(longer.distinct(), "long-conversations")
+    is_longer = F.col("conv_id").eqNullSafe(F.col("longer"))
+    single = segments.join(longer, is_longer, "anti").select("conv_id", F.array(found), n_chars)
+    gathered = (
+        segments.join(longer, is_longer, "semi")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(found)), F.sum(n_chars))
     )
     turns, loss = F.flatten("found.turns"), F.array_join("found.loss", "")
-    return whole.select(
+    return single.union(gathered).toDF("conv_id", "found", "formatted_chars").select(
         "conv_id",
         F.array_size(turns).cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
