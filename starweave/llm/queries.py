@@ -17,6 +17,7 @@ from starweave.llm import (
     sharding,
     urls,
 )
+from starweave.llm.frames import store
 from starweave.llm.tables import in_fold, load_corpus_table
 
 # The fold that each model is not trained on, and the number of folds.
@@ -125,7 +126,7 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(data).cast("bigint") + 16).alias("size"),
         F.crc32(data).alias("text_crc32"),
     )
-    return sharding.shuffle_into_shards(records, N_SHARDS).select(
+    return sharding.shuffle_into_shards(store(records, "records"), N_SHARDS).select(
         *records.columns,
         F.lit("rows").alias("law"),
         "shard",
