@@ -6,8 +6,8 @@ from starweave.session import build_session
 from tests.awkward import awkward_tables, learnable_tables
 from tests.support import lowered_limits, write_tables
 
-# The tests run many tiny queries, which the JVM's optimising compiler only slows down.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run many tiny queries, which the optimising compiler and a concurrent collector slow.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +16,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.buffer.pageSize": "1m",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
