@@ -69,7 +69,7 @@ class BucketJoin:
             divided = store(self._promising(divided), "entries")
         pairs = store(self._open_group_pairs(divided), "pairs")
         if not pairs.isEmpty():
-            is_close = self._n_bits("bitmap_1[{0}] ^ bitmap_2[{0}]") <= F.col("max_flips")
+            is_close = self._n_bits("bitmap_1[i] ^ bitmap_2[i]") <= F.col("max_flips")
             members = self._merged(members, _expand(pairs, members).where(is_close))
         return members.select("id", "label")
 
@@ -106,15 +106,11 @@ class BucketJoin:
 
     def _open_group_pairs(self, divided: DataFrame) -> DataFrame:
         """The groups of different components that pass both filters, with their ``max_flips``."""
-        certain_flips = "(all_1[{0}] & ~any_2[{0}]) | (all_2[{0}] & ~any_1[{0}])"
-        return (
-            self._meetings(divided.where(~F.col("is_main")), divided)
-            .where(F.col("is_main_2") | (F.col("label_1") < F.col("label_2")))
-            .withColumn("max_flips", self.max_flips(F.col("facts_1"), F.col("facts_2")))
-            .where(self._n_bits(certain_flips) <= F.col("max_flips"))
-            .select("group_1", "group_2", "max_flips")
-            .distinct()
-        )
+        once = F.col("is_main_2") | (F.col("label_1") < F.col("label_2"))
+        least = self._n_bits("(all_1[i] & ~any_2[i]) | (all_2[i] & ~any_1[i])")
+        most = self.max_flips(F.col("facts_1"), F.col("facts_2"))
+        met = self._meetings(divided.where(~F.col("is_main")), divided, once & (least <= most))
+        return met.select("group_1", "group_2", most.alias("max_flips")).distinct()
 
     def _common_bits(self, members: DataFrame) -> DataFrame:
         """Per group, the bits that ``all`` of its members have, and those that ``any`` has."""
@@ -127,14 +123,19 @@ class BucketJoin:
         return members.groupBy("group").agg(*bits)
 
     def _n_bits(self, bits: str) -> Column:
-        """How many bits an expression sets, over all indexes of a bitmap in place of ``{0}``."""
-        counts = (F.bit_count(F.expr(bits.format(index))) for index in range(self.bitmap_length))
-        return sum(counts, F.lit(0))
+        """How many bits a SQL expression sets, over all indexes ``i`` of a bitmap."""
+        if not self.bitmap_length:
+            return F.lit(0)
+        indexes = f"sequence(0, {self.bitmap_length - 1})"
+        return F.expr(f"aggregate({indexes}, 0, (total, i) -> total + bit_count({bits}))")
+
+    def _meetings(self, left: DataFrame, right: DataFrame, also: Column | bool = True) -> DataFrame:
+        """The pairs of entries that share a bucket and may link. Large buckets are tiled.
 
-    def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The pairs of entries that share a bucket and may link. Large buckets are tiled."""
+        A costlier test belongs in ``also``: as a filter of its own, Spark would apply it first.
+        """
         met = tiled_join(side(left, 1, "bucket"), side(right, 2, "bucket"), "bucket")
-        return met.where(self.may_link(F.col("facts_1"), F.col("facts_2")))
+        return met.where(self.may_link(F.col("facts_1"), F.col("facts_2")) & also)
 
     def _merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """``members`` with one label for the components that a true one of ``pairs`` joins."""
