@@ -107,9 +107,19 @@ def _collisions(signatures: DataFrame, rows_per_band: int) -> DataFrame:
     return tiled_join(side(bands, 1, *keys), side(bands, 2, *keys), keys).where("id_1 < id_2")
 
 
+def _with_whole(signatures: DataFrame) -> DataFrame:
+    """Add the ``whole`` signature as a struct.
+
+    Spark compares two arrays in one generated method, which is too long for the JVM to compile.
+    For two wide structs, it splits the code.
+    """
+    fields = ", ".join(f"signature[{i}] AS h{i}" for i in range(N_HASHES))
+    return signatures.withColumn("whole", F.expr(f"struct({fields})"))
+
+
 def _agreement() -> Column:
-    """A bit for each min-hash that is equal in ``signature_1`` and ``signature_2``."""
-    bits = (f"if(signature_1[{i}] = signature_2[{i}], {1 << i}L, 0L)" for i in range(N_HASHES))
+    """A bit for each min-hash that is equal in ``whole_1`` and ``whole_2``."""
+    bits = (f"if(whole_1.h{i} = whole_2.h{i}, {1 << i}L, 0L)" for i in range(N_HASHES))
     return F.expr(" | ".join(bits)).alias("agreement")
 
 
@@ -122,8 +132,9 @@ def _shares_a_band(rows_per_band: int) -> Column:
 
 def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Add both sets' columns, with their ``agreement`` in place of the signatures."""
-    both = lookup(lookup(pairs, side(signatures, 1), "id_1"), side(signatures, 2), "id_2")
-    return both.select("*", _agreement()).drop("signature_1", "signature_2")
+    wholes = _with_whole(signatures).drop("signature")
+    both = lookup(lookup(pairs, side(wholes, 1), "id_1"), side(wholes, 2), "id_2")
+    return both.select("*", _agreement()).drop("whole_1", "whole_2")
 
 
 def score_candidates(members: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
@@ -170,11 +181,7 @@ def compare_band_widths(
         lambda: _similar_distinct_sets(members, threshold),
     )
     alike = code_book(signatures.groupBy("signature").agg(F.count("*").alias("copies")), "id")
-    meetings = (
-        _collisions(alike.withColumn("whole", F.col("signature")), 1)
-        .withColumnsRenamed({"whole_1": "signature_1", "whole_2": "signature_2"})
-        .select("band", "copies_1", "copies_2", _agreement())
-    )
+    meetings = _collisions(_with_whole(alike), 1)["band", "copies_1", "copies_2", _agreement()]
 
     def tally(rows: DataFrame, agreement: Column, colliding: Column, true: Column) -> DataFrame:
         return rows.select(agreement.alias("agreement"), colliding.alias("n"), true.alias("n_true"))
