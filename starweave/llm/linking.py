@@ -42,6 +42,8 @@ class BucketJoin:
     """Items may have a ``bitmap``, an array of this many 64-bit numbers."""
     max_flips: Callable[[Column, Column], Column] = lambda first, second: F.lit(0)
     """By their facts, in how many bits the bitmaps of two items that link differ at most."""
+    parts: Callable[[DataFrame], DataFrame] | None = None
+    """Repeats rows with a ``bucket`` and an ``id`` for each ``part``; items that link share one."""
 
     def links(self, items: DataFrame) -> DataFrame:
         """Every link once, with ``id_1`` below ``id_2``. Near copies have quadratically many."""
@@ -66,7 +68,8 @@ class BucketJoin:
             entries = entries.withColumn("rank", F.xxhash64("group", F.lit(n_crowded)))
 
         if n_crowded:
-            divided = store(self._promising(divided), "entries")
+            thinned = self._subdivided(divided, members) if self.parts else self._promising(divided)
+            divided = store(thinned, "entries")
         pairs = store(self._open_group_pairs(divided), "pairs")
         if not pairs.isEmpty():
             is_close = self._n_bits("bitmap_1[i] ^ bitmap_2[i]") <= F.col("max_flips")
@@ -93,6 +96,15 @@ class BucketJoin:
         spokes = met.selectExpr("group", "leader AS id_2", "label AS label_2").distinct()
         return lookup(side(members.select("group", "id", "label"), 1, "group"), spokes, "group")
 
+    def _subdivided(self, divided: DataFrame, members: DataFrame) -> DataFrame:
+        """The same entries, but with a bucket of its own for each part of a crowded one."""
+        is_crowded = F.col("n_apart") > CROWD_SIZE
+        crowds, entry = divided.where(is_crowded), ("bucket", "group")
+        inside = lookup(members.select("group", "id"), crowds.select(*entry), "group")
+        parts = self.parts(inside).select(*entry, "part").distinct()
+        split = lookup(parts, crowds, entry).withColumn("bucket", F.xxhash64("bucket", "part"))
+        return divided.where(~is_crowded).unionByName(split.drop("part"))
+
     def _promising(self, divided: DataFrame) -> DataFrame:
         """The entries that may link with another, judged once for all that have the same facts.
 
