@@ -17,7 +17,6 @@ from starweave.llm import (
     sharding,
     urls,
 )
-from starweave.llm.frames import store
 from starweave.llm.tables import in_fold, load_corpus_table
 
 # The fold that each model is not trained on, and the number of folds.
@@ -120,14 +119,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot in a uniform shuffle, with its record size and checksum."""
+    docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    records = load_corpus_table(spark, data_dir, "documents").select(
+    return sharding.shuffle_into_shards(docs, N_SHARDS).select(
         "doc_id",
         (F.length(data).cast("bigint") + 16).alias("size"),
         F.crc32(data).alias("text_crc32"),
-    )
-    return sharding.shuffle_into_shards(store(records, "records"), N_SHARDS).select(
-        *records.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
