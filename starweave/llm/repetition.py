@@ -37,8 +37,8 @@ class RepetitionRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     min_repeat: int = 5
-    max_covered_fraction: float = 0.4
-    max_longest_repeat: int = 200
+    max_covered_fraction: float = 0.3
+    max_longest_repeat: int = 50
 
 
 def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:

@@ -80,7 +80,8 @@ def test_measures_equal_brute_force(spark):
     for row in judged:
         expected = expected_measures(row["text"] or "")
         assert {name: row[name] for name in expected} == expected
-        assert row["kept"] == (not row["base_failed"] and row["covered_fraction"] <= 0.4)
+        within_limits = row["covered_fraction"] <= 0.3 and row["longest_repeat"] <= 50
+        assert row["kept"] == (not row["base_failed"] and within_limits)
         assert row["a.b"] == "mine"
 
 
@@ -88,7 +89,7 @@ def test_each_limit_rejects_on_its_own(spark):
     def with_repeat(n_repeated, n_others):
         return " ".join([prose(0, n_repeated), prose(1, n_others), prose(0, n_repeated)])
 
-    texts = [with_repeat(200, 2000), with_repeat(201, 2000), with_repeat(23, 54), prose(2, 49)]
+    texts = [with_repeat(50, 2000), with_repeat(51, 2000), with_repeat(23, 54), prose(2, 49)]
     docs = documents(spark, list(enumerate(texts)))
 
     def verdicts(rules):
@@ -96,9 +97,21 @@ def test_each_limit_rejects_on_its_own(spark):
         return [(row["base_failed"], row["kept"]) for row in records(judged)]
 
     assert verdicts(RepetitionRules()) == [(False, True), *[(False, False)] * 2, (True, False)]
-    lenient = RepetitionRules(min_words=49, max_covered_fraction=0.6, max_longest_repeat=201)
+    lenient = RepetitionRules(min_words=49, max_covered_fraction=0.6, max_longest_repeat=51)
     assert verdicts(lenient) == [(False, True)] * 4
 
 
+def test_repeated_passages_are_rejected_but_a_short_line_twice_is_not(spark):
+    paragraph, sentence, line = prose(0, 150), prose(1, 35), prose(2, 9)
+    texts = [
+        f"{paragraph} {prose(3, 500)} {paragraph}",
+        f"{sentence} {prose(4, 130)} {sentence}",
+        f"{line}\n{prose(5, 55)}\n{line}",
+    ]
+    judged = records(judge_repetition(documents(spark, list(enumerate(texts)))).orderBy("doc_id"))
+    assert not any(row["base_failed"] for row in judged)
+    assert [row["kept"] for row in judged] == [False, False, True]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(judge_repetition(documents(spark, []))) == []
