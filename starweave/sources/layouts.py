@@ -18,6 +18,7 @@ from starweave.functions.numbers import parse_decimal, parse_whole
 
 ACCEPTED = "accepted"
 HEADER = "header"
+MALFORMED = "malformed_json"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -37,6 +38,10 @@ class CsvLayout:
         """Whether ``line`` is one of the layout's header lines."""
         return F.col("line").isin(*self.headers)
 
+    def reasons(self) -> list[str]:
+        """Every reason for which a line may be rejected."""
+        return sorted(set(map(_fault, self.schema)))
+
     def check(self, lines: DataFrame) -> DataFrame:
         """Add ``status`` and the typed fields, which are null unless the line is accepted."""
         split = _computed_once(lines, _parts=F.split("line", ",", len(self.schema) + 1))
@@ -50,6 +55,10 @@ class JsonLayout:
 
     schema: StructType
 
+    def reasons(self) -> list[str]:
+        """Every reason for which a line may be rejected."""
+        return sorted({MALFORMED, *map(_fault, self.schema)})
+
     def check(self, lines: DataFrame) -> DataFrame:
         """Add ``status`` and the typed fields, which are null unless the line is accepted."""
         # from_json stops after the first value and would accept trailing text. So the line is
@@ -63,10 +72,13 @@ class JsonLayout:
         record, end = F.get("_values", 0), F.get("_values", 1)
         well_formed = record.isNotNull() & end["_seal"].try_cast("bigint").eqNullSafe(seal)
         texts = [_json_text(record[field.name], field) for field in self.schema]
-        malformed = F.when(~well_formed, "malformed_json")
+        malformed = F.when(~well_formed, MALFORMED)
         return _typed(parsed, self.schema, texts, malformed).drop("_values")
 
 
+Layout = CsvLayout | JsonLayout
+
+
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Set columns through a generator, so that later filters do not each repeat the parsing."""
     fields = [column.alias(name) for name, column in columns.items()]
@@ -77,6 +89,10 @@ def _is_id(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
 
 
+def _fault(field: StructField) -> str:
+    return "missing_id" if _is_id(field) else f"bad_{field.name}"
+
+
 def _json_text(value: Column, field: StructField) -> Column:
     text = value.try_cast("string")
     return F.when(F.schema_of_variant(value) == "STRING", text) if _is_id(field) else text
@@ -93,8 +109,7 @@ def _typed(lines: DataFrame, schema: StructType, texts: list[Column], status: Co
     lines = lines.withColumns(dict(zip(schema.names, texts)))
     values = {field.name: _parse(F.col(field.name), field) for field in schema}
     for field in schema:
-        fault = "missing_id" if _is_id(field) else f"bad_{field.name}"
-        status = status.when(F.col(field.name).isNull(), fault)
+        status = status.when(F.col(field.name).isNull(), _fault(field))
     checked = _computed_once(lines, **values).withColumn("status", status.otherwise(ACCEPTED))
     accepted = F.col("status") == ACCEPTED
     return checked.withColumns({name: F.when(accepted, F.col(name)) for name in schema.names})

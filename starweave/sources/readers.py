@@ -8,25 +8,31 @@ paths. Every reader takes the same two options for lines that fail their layout'
 ``strict``
     raise :class:`RejectedLineError` if there is one.
 
-Their number per reason is logged at level INFO.
+Their number per reason is observed while the text is parsed, and logged at level INFO.
 """
 
 from __future__ import annotations
 
 import logging
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.operators.numbering import number_rows
+from starweave.operators.skew import lookup
 from starweave.sources import layouts
-from starweave.sources.layouts import ACCEPTED, HEADER, CsvLayout, JsonLayout
+from starweave.sources.layouts import ACCEPTED, HEADER, CsvLayout, Layout
 from starweave.sources.scratch import materialize
 from starweave.sources.writers import require_apart, write_table
 
 log = logging.getLogger(__name__)
 
+# Up to this many input splits are put in order on Spark's driver, and any more by a job.
+FEW_SPLITS = 10_000
+# Spark counts the rows of a partition in this many low bits of its increasing ids.
+_ROW_BITS = 33
+
 
 class RejectedLineError(ValueError):
     """A strict reader met a line that it cannot accept."""
@@ -62,86 +68,102 @@ def drop_header_rows(lines: DataFrame, layout: CsvLayout = layouts.RATINGS) -> D
 def read_records(
     spark: SparkSession,
     path: str,
-    layout: CsvLayout | JsonLayout,
+    layout: Layout,
     quarantine: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """The layout's fields and the ``position`` of every accepted line.
-
-    The text is parsed once, into a scratch table that keeps the text of rejected lines only.
-    """
-    is_rejected = ~F.col("status").isin(ACCEPTED, HEADER)
-    checked = layout.check(read_lines(spark, path))
-    checked = checked.withColumn("line", F.when(is_rejected, F.col("line")))
-    checked = materialize(checked, "checked-lines")
-    rejected = checked.where(is_rejected).selectExpr("position.file", "line", "status AS reason")
-    if quarantine:
-        require_apart(spark, quarantine, path)
-        rejected = write_table(rejected, quarantine)
-    if log.isEnabledFor(logging.INFO):
-        reasons = sorted(rejected.groupBy("reason").count().collect())
-        log.info("rejected lines of %s: %s", path, dict(reasons) or "none")
-    if strict and (first := rejected.first()):
-        raise RejectedLineError(f"{first.reason} in {first.file}: {first.line!r}")
-    return checked.where(F.col("status") == ACCEPTED).select(*layout.schema.names, "position")
+    """The layout's fields of every accepted line."""
+    return _read(spark, path, layout, quarantine, strict)[0].drop("position")
 
 
 def read_ratings(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Ratings from CSV, repeats kept. ``rating_id`` is the line's position: later is greater."""
-    records = read_records(spark, path, layouts.RATINGS, quarantine, strict)
-    return _numbered(records, "rating_id")
+    return _numbered(*_read(spark, path, layouts.RATINGS, quarantine, strict), "rating_id")
 
 
 def read_pairs(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Pairs to score from CSV, repeats kept. ``request_id`` is the line's position."""
-    records = read_records(spark, path, layouts.PAIRS, quarantine, strict)
-    return _numbered(records, "request_id")
+    return _numbered(*_read(spark, path, layouts.PAIRS, quarantine, strict), "request_id")
 
 
 def read_businesses(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Each business's ``stars`` and ``review_count``, from its last accepted JSON line."""
-    records = read_records(spark, path, layouts.BUSINESSES, quarantine, strict)
-    return _last_per_id(records, "business_id")
+    return _last_per_id(*_read(spark, path, layouts.BUSINESSES, quarantine, strict), "business_id")
 
 
 def read_users(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Each user's ``average_stars``, from their last accepted JSON line."""
-    return _last_per_id(read_records(spark, path, layouts.USERS, quarantine, strict), "user_id")
+    return _last_per_id(*_read(spark, path, layouts.USERS, quarantine, strict), "user_id")
 
 
 def read_reviews(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The author's ``user_id`` for every accepted JSON line of a review log."""
-    return read_records(spark, path, layouts.REVIEWS, quarantine, strict).drop("position")
+    return read_records(spark, path, layouts.REVIEWS, quarantine, strict)
 
 
-def _numbered(records: DataFrame, name: str) -> DataFrame:
-    """Replace ``position`` by one number that sorts alike, so that no file path is shuffled.
+def _read(
+    spark: SparkSession, path: str, layout: Layout, quarantine: str | None, strict: bool
+) -> tuple[DataFrame, bool]:
+    """The accepted lines with their ``position``, and whether they come from several splits.
 
-    The shifts that are gathered and broadcast for this are one per split of the input, and
-    Spark has listed those anyway.
+    The text is parsed once, into a scratch table that keeps the text of rejected lines only.
     """
-    blocks = records.groupBy("position.file", "position.block").agg(
-        F.min("position.row").alias("first"), F.max("position.row").alias("last")
+    status, seen = F.col("status"), Observation()
+    is_rejected, reasons = ~status.isin(ACCEPTED, HEADER), layout.reasons()
+    checked = layout.check(read_lines(spark, path)).observe(
+        seen,
+        (F.min(_split()) < F.max(_split())).alias("has_several_splits"),
+        *[F.count_if(status == reason).alias(reason) for reason in reasons],
     )
-    blocks = blocks.toArrow().sort_by([("file", "ascending"), ("block", "ascending")])
-    first, last = blocks["first"].to_numpy(), blocks["last"].to_numpy()
-    shifts = blocks.append_column("shift", pa.array(np.cumsum(last - first + 1) - last - 1))
-    shifts = records.sparkSession.createDataFrame(shifts.select(["file", "block", "shift"]))
-    placed = records.select("*", "position.*").join(F.broadcast(shifts), ["file", "block"])
-    number = (F.col("row") + F.col("shift")).alias(name)
-    return placed.select(*records.drop("position").columns, number)
+    checked = checked.withColumn("line", F.when(is_rejected, F.col("line")))
+    checked, figures = materialize(checked, "checked-lines"), seen.get
+    counts = {reason: figures[reason] for reason in reasons if figures[reason]}
+    log.info("rejected lines of %s: %s", path, counts or "none")
+
+    rejected = checked.where(is_rejected).selectExpr("position.file", "line", "status AS reason")
+    if quarantine:
+        require_apart(spark, quarantine, path)
+        rejected = write_table(rejected, quarantine)
+    if strict and counts:
+        first = rejected.first()
+        raise RejectedLineError(f"{first.reason} in {first.file}: {first.line!r}; in all {counts}")
+    accepted = checked.where(status == ACCEPTED).select(*layout.schema.names, "position")
+    return accepted, bool(figures["has_several_splits"])
+
+
+def _split() -> Column:
+    return F.xxhash64("position.file", "position.block").alias("split")
+
+
+def _numbered(records: DataFrame, has_several_splits: bool, name: str) -> DataFrame:
+    """Replace ``position`` by one number that sorts alike, so that no file path is shuffled."""
+    fields, row = records.drop("position").columns, F.col("position.row") % 2**_ROW_BITS
+    if not has_several_splits:
+        return records.select(*fields, row.alias(name))
+    placed = lookup(records.select(*fields, _split(), row.alias("row")), _ranks(records), "split")
+    return placed.select(*fields, (F.shiftleft("rank", _ROW_BITS) + F.col("row")).alias(name))
+
+
+def _ranks(records: DataFrame) -> DataFrame:
+    """Each ``split`` with its ``rank`` in file order. Spark decides by their size how to join."""
+    splits, order = records.select("position.file", "position.block", _split()), ["file", "block"]
+    first = splits.distinct().orderBy(*order).limit(FEW_SPLITS + 1).select("split").toArrow()
+    if len(first) > FEW_SPLITS:
+        return number_rows(splits.distinct(), order, "rank")[0].select("split", "rank")
+    ranked = first.append_column("rank", pa.array(range(len(first)), pa.int64()))
+    return records.sparkSession.createDataFrame(ranked)
 
 
-def _last_per_id(records: DataFrame, key: str) -> DataFrame:
+def _last_per_id(records: DataFrame, has_several_splits: bool, key: str) -> DataFrame:
     last = [F.max_by(name, "number").alias(name) for name in records.drop(key, "position").columns]
-    return _numbered(records, "number").groupBy(key).agg(*last)
+    return _numbered(records, has_several_splits, "number").groupBy(key).agg(*last)

@@ -74,6 +74,12 @@ def computed_ahead(spark, data_dir, queries):
 
 def rows_moved(spark, action):
     """What ``action`` returns, and how many rows its Spark jobs shuffled or wrote."""
+    result, stages = stages_run(spark, action)
+    return result, sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+def stages_run(spark, action):
+    """What ``action`` returns, and the metrics of each stage of its Spark jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -84,8 +90,7 @@ def rows_moved(spark, action):
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    stages = map(metrics.lastStageAttempt, numbers)
-    return result, sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    return result, list(map(metrics.lastStageAttempt, numbers))
 
 
 def final_plan(rows):

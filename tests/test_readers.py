@@ -6,7 +6,15 @@ import pytest
 
 from starweave.operators.stats import latest_ratings
 from starweave.sources import layouts, readers
-from tests.support import assert_same_rows, final_plan, frame, session_settings, tuples, write_lines
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    session_settings,
+    stages_run,
+    tuples,
+    write_lines,
+)
 
 HEADER = "user_id,business_id,stars"
 
@@ -129,3 +137,21 @@ def test_the_quarantine_may_not_overlap_the_input(spark, tmp_path):
     with pytest.raises(ValueError, match="overlaps"):
         readers.read_ratings(spark, path, quarantine=str(tmp_path))
     assert (tmp_path / "part-0.csv").exists()
+
+
+def test_counting_and_numbering_the_lines_of_one_split_take_no_further_job(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "starweave")
+    path = write_lines(tmp_path / "in.csv", ["u,b,4", "u,b,?"])
+    _, stages = stages_run(spark, lambda: readers.read_ratings(spark, path))
+    assert len(stages) == 1 and "{'bad_stars': 1}" in caplog.text
+
+
+def test_many_splits_are_ordered_by_a_job_and_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(readers, "FEW_SPLITS", 3)
+    for number in range(12):
+        write_lines(tmp_path / f"{number:02d}.csv", [f"u,b,{number}"] * (1 + number % 5))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ratings = readers.read_ratings(spark, str(tmp_path))
+        assert "Broadcast" not in final_plan(ratings)
+    ids, stars = zip(*sorted(tuples(ratings["rating_id", "stars"])))
+    assert list(stars) == sorted(stars) and len(set(ids)) == len(ids) == 33
