@@ -27,11 +27,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, and without a slash at its end."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
-    qualified = []
-    for path in (first, second):
-        system, location = locate(spark, path)
-        qualified.append(system.makeQualified(location).toString().rstrip("/") + "/")
-    outer, inner = sorted(qualified, key=len)
+    outer, inner = sorted((f"{qualify(spark, path)}/" for path in (first, second)), key=len)
     return inner.startswith(outer)

@@ -59,7 +59,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read it in their session or in ``spark``."""
     spark = spark or rows.sparkSession
-    return _write_and_read(rows, scratch_path(spark, label), spark)
+    return write_and_read(rows, scratch_path(spark, label), spark)
 
 
 class RollingTable:
@@ -73,7 +73,7 @@ class RollingTable:
         """Like :func:`materialize`; ``rows`` is the last use of the previous state."""
         spark = rows.sparkSession
         previous, self._path = self._path, scratch_path(spark, self._label)
-        state = _write_and_read(rows, self._path, spark)
+        state = write_and_read(rows, self._path)
         if previous:
             _remove(spark, previous)
         return state
@@ -95,9 +95,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and read it in their session or in ``spark``."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def _remove(spark: SparkSession, own_path: str) -> None:

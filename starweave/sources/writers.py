@@ -1,13 +1,17 @@
-"""Result sinks. Each writes a folder of part files and replaces an earlier result there."""
+"""Result sinks. Each writes a folder of part files, which replaces an earlier result once whole.
+
+See :mod:`starweave.sources.publishing` for what becomes of that one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.sources.files import list_names, overlap
+from starweave.sources.files import overlap
+from starweave.sources.publishing import staged
 
 # Header lines of the two result files. The first has spaces after its commas.
 SIMILAR_PAIRS_HEADER = "business_id_1, business_id_2, similarity"
@@ -23,18 +27,6 @@ VERBATIM_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# What a finished or interrupted Spark write leaves in its folder.
-WRITE_REMAINS = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
-
-
-def require_replaceable(
-    spark: SparkSession, path: str, expected: tuple[str, ...] = WRITE_REMAINS
-) -> None:
-    """Refuse a destination that holds anything but an earlier result."""
-    foreign = [name for name in list_names(spark, path) if not name.startswith(expected)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not an earlier result")
-
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse a destination that is, holds or lies in one of the inputs."""
@@ -45,8 +37,8 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    with staged(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,12 +66,16 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _write_csv(rows: DataFrame, path: str, header: str) -> None:
-    require_replaceable(rows.sparkSession, path)
-    # The check comes first, as a write that fails has already removed the earlier result.
-    ids = [title.strip() for title in header.split(",")[:2]]
-    unwritable = rows.where(F.concat_ws("", *ids).rlike(r"[,\r\n]"))
-    if example := unwritable.agg(F.min(F.array(*ids))).first()[0]:
-        raise ValueError(f"cannot write {example} as CSV: an id holds a comma or a line break")
-    titled = rows.select(*[rows[title.strip()].alias(title) for title in header.split(",")])
-    # A first field that starts with the comment character gets quoted, and none starts with ",".
-    titled.write.options(**VERBATIM_CSV, comment=",").csv(path, mode="overwrite")
+    """Ids are checked as they are written, and a faulty result is never published."""
+    titles = header.split(",")
+    ids = [title.strip() for title in titles[:2]]
+    unwritable = F.when(F.concat_ws("", *ids).rlike(r"[,\r\n]"), F.to_json(F.array(*ids)))
+    check = Observation()
+    titled = rows.observe(check, F.min(unwritable).alias("example")).select(
+        *[F.col(title.strip()).alias(title) for title in titles]
+    )
+    with staged(rows.sparkSession, path) as draft:
+        # A first field that starts with the comment character gets quoted; none starts with ",".
+        titled.write.options(**VERBATIM_CSV, comment=",").csv(draft)
+        if example := check.get["example"]:
+            raise ValueError(f"cannot write {example} as CSV: an id holds a comma or a line break")

@@ -1,5 +1,6 @@
 """Result files, versioned tables and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starweave.schemas import SIMILAR_ITEMS
 from starweave.session import concurrently
-from starweave.sources import versioned, writers
+from starweave.sources import publishing, versioned, writers
 from starweave.sources.scratch import RollingTable, materialize, scratch_scope, shared_folder
 from starweave.sources.versioned import AppendTable, KeyedTable
 from tests.support import frame, result_lines, session_settings, tuples, write_lines
@@ -47,6 +48,40 @@ def test_an_id_that_csv_cannot_hold_fails_before_the_old_result_goes(spark, tmp_
     assert result_lines(tmp_path)[1] == ["a,b,1.0"]
 
 
+@pytest.mark.parametrize("write", [writers.write_table, partial(writers.write_predictions, order_by=())])
+def test_a_write_that_fails_midway_leaves_the_earlier_result(spark, tmp_path, write):
+    def predictions(last):
+        stars = F.when(F.col("id") == 39, last).otherwise(1.0).alias("prediction")
+        return spark.range(40, numPartitions=20).select(F.lit("u").alias("user_id"), F.lit("b").alias("business_id"), stars)
+
+    def contents():
+        return {file: file.read_bytes() for file in (tmp_path / "out").iterdir()}
+
+    write(predictions(2.0), f"{tmp_path}/out")
+    before = contents()
+    with pytest.raises(Exception, match="disk on fire"):
+        write(predictions(F.raise_error("disk on fire")), f"{tmp_path}/out")
+    assert contents() == before
+
+
+def test_a_replaced_result_is_kept_and_a_failed_swap_is_undone(spark, tmp_path, monkeypatch):
+    for value in (1.0, 2.0):
+        writers.write_table(rows(spark, a=value), f"{tmp_path}/out/")
+    rename = publishing.rename
+
+    def failing_to_publish(session, source, target):
+        if "staged" in source:
+            raise OSError("name node away")
+        rename(session, source, target)
+
+    monkeypatch.setattr(publishing, "rename", failing_to_publish)
+    with pytest.raises(OSError, match="name node away"):
+        writers.write_table(rows(spark, a=3.0), f"{tmp_path}/out")
+    (replaced,) = (tmp_path / "_out.versions").iterdir()
+    assert tuples(spark.read.parquet(str(replaced))) == [("a", 1.0)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("a", 2.0)]
+
+
 def test_a_writer_never_replaces_something_that_is_not_a_result(spark, tmp_path):
     write_lines(tmp_path / "notes.txt", ["keep me"])
     with pytest.raises(FileExistsError):
