@@ -2,6 +2,7 @@
 
 from starweave.api import predict_hybrid, predict_item_cf, predict_model_based, similar_items
 from starweave.operators.boosting import TreeSettings
+from starweave.operators.features import MissingFeaturesError
 from starweave.session import build_session
 from starweave.sources.readers import (
     read_businesses,
@@ -14,6 +15,7 @@ from starweave.sources.scratch import scratch_scope
 from starweave.sources.writers import write_predictions, write_similar_pairs
 
 __all__ = [
+    "MissingFeaturesError",
     "TreeSettings",
     "build_session",
     "predict_hybrid",

@@ -5,13 +5,13 @@ greatest one tells which of a pair's repeated ratings is the last; otherwise the
 taken. ``requests`` has ``user_id`` and ``business_id``, and keeps its other columns. Rows without
 both ids are ignored, and so are ratings without finite stars wherever stars matter.
 
-The trees fill in the features that a user or business lacks, or with ``on_missing="error"`` fail.
+The trees fill in the features that a user or business lacks, or with ``on_missing="error"`` raise
+:class:`MissingFeaturesError` before they train. In that mode, a table of what ratings and requests
+lack is written to the folder ``gap_report``, if one is given.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +48,18 @@ def predict_model_based(
     requests: DataFrame,
     settings: TreeSettings = TreeSettings(),
     on_missing: OnMissing = "fill",
+    gap_report: str | None = None,
 ) -> DataFrame:
     """Each request's four features, and its ``prediction`` by boosted trees on them.
 
     ``reviews`` has a ``user_id`` per review; ``businesses`` has ``stars`` and ``review_count`` for
     each distinct ``business_id``.
     """
-    ratings = _usable(ratings)
+    ratings, requests = _usable(ratings), requests.where(has_ids())
     features = FeatureTables.from_reviews(ratings, reviews, businesses)
-    features = replace(features, on_missing=on_missing)
+    features = features.checked(ratings, requests, on_missing, gap_report)
     model = fit_rating_model(ratings, features, settings)
-    return score_rating_model(model, features, requests.where(has_ids()))
+    return score_rating_model(model, features, requests)
 
 
 def predict_hybrid(
@@ -68,13 +69,17 @@ def predict_hybrid(
     requests: DataFrame,
     settings: TreeSettings = TreeSettings(),
     on_missing: OnMissing = "fill",
+    gap_report: str | None = None,
 ) -> DataFrame:
     """Each request's features, ``cf_score``, ``model_score`` and their blend, ``prediction``.
 
     ``accounts`` has ``average_stars`` for each distinct ``user_id``.
     """
     ratings, requests = _usable(ratings), requests.where(has_ids())
-    return fit_and_predict_hybrid(ratings, accounts, businesses, requests, settings, on_missing)[1]
+    _, predictions = fit_and_predict_hybrid(
+        ratings, accounts, businesses, requests, settings, on_missing, gap_report
+    )
+    return predictions
 
 
 def _usable(ratings: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Each job validates its inputs, replaces the result at ``output``, and returns that result with its
 supporting columns. Rejected lines go to ``<quarantine>/<input>``, by default beside the output in
-``<output>-rejected``. With ``strict``, a rejected line fails the job before it writes a result,
-and with ``on_missing="error"``, so does a user or business without features.
+``<output>-rejected``. With ``strict``, a rejected line fails the job before it writes a result.
+With ``on_missing="error"``, a user or business without features fails it before it trains, and
+``<quarantine>/feature-gaps`` says what the ratings and the requests lack. A job that fails leaves an
+earlier result as it was.
 """
 
 from __future__ import annotations
@@ -20,13 +22,9 @@ from starweave.operators.features import OnMissing
 from starweave.operators.sets import SIMILAR_FROM
 from starweave.session import concurrently
 from starweave.sources import layouts, readers
+from starweave.sources.publishing import require_replaceable
 from starweave.sources.scratch import materialize
-from starweave.sources.writers import (
-    require_apart,
-    require_replaceable,
-    write_predictions,
-    write_similar_pairs,
-)
+from starweave.sources.writers import require_apart, write_predictions, write_similar_pairs
 
 
 @dataclass(frozen=True)
@@ -97,7 +95,9 @@ def predict_model_based(
         businesses=(readers.read_businesses, f"{folder}/{names.businesses}"),
         requests=(readers.read_pairs, requests_path),
     )
-    scored = api.predict_model_based(ratings, reviews, businesses, requests, settings, on_missing)
+    scored = api.predict_model_based(
+        ratings, reviews, businesses, requests, settings, on_missing, gap_report(output, quarantine)
+    )
     return _deliver(scored, output)
 
 
@@ -123,10 +123,21 @@ def predict_hybrid(
         businesses=(readers.read_businesses, f"{folder}/{names.businesses}"),
         requests=(readers.read_pairs, requests_path),
     )
-    scored = api.predict_hybrid(ratings, users, businesses, requests, settings, on_missing)
+    scored = api.predict_hybrid(
+        ratings, users, businesses, requests, settings, on_missing, gap_report(output, quarantine)
+    )
     return _deliver(scored, output)
 
 
+def gap_report(output: str, quarantine: str | None = None) -> str:
+    """Where a model job that may not fill in features reports what its inputs lack."""
+    return f"{_quarantine_of(output, quarantine)}/feature-gaps"
+
+
+def _quarantine_of(output: str, quarantine: str | None) -> str:
+    return quarantine or f"{output.rstrip('/')}-rejected"
+
+
 def _read_inputs(
     spark: SparkSession,
     output: str,
@@ -135,7 +146,7 @@ def _read_inputs(
     **inputs: tuple[Callable[..., DataFrame], str],
 ) -> list[DataFrame]:
     """Check the destinations before any work is done, then run each input's reader on its path."""
-    quarantine = quarantine or f"{output.rstrip('/')}-rejected"
+    quarantine = _quarantine_of(output, quarantine)
     paths = [path for _, path in inputs.values()]
     require_apart(spark, output, quarantine, *paths)
     require_apart(spark, quarantine, *paths)

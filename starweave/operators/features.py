@@ -15,6 +15,7 @@ from starweave.operators.stats import ids_by_kind, overall_mean, user_mean_ratin
 from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize
+from starweave.sources.writers import write_table
 
 # The model's inputs, in order.
 FEATURES = ("user_average", "n_user_review", "business_average", "n_business_review")
@@ -23,6 +24,15 @@ AVERAGES = ("user_average", "business_average")
 # What becomes of a user or business without features: stand-in values, or a failed query.
 OnMissing = Literal["fill", "error"]
 
+FEATURE_GAPS = (
+    "source string, n_lines bigint, n_no_user bigint, n_no_business bigint, "
+    "first_user_id string, first_business_id string"
+)
+
+
+class MissingFeaturesError(ValueError):
+    """Some ratings or requests name a user or business without features."""
+
 
 def user_features_from_reviews(ratings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Users with both ratings and reviews: the mean of the former, the count of the latter."""
@@ -99,9 +109,6 @@ class FeatureTables:
 
         An id without features gets the overall mean and count 0, or fails the query.
         """
-        hot = find_hot_keys(rows, *PAIR)
-        joined = lookup(rows, self.users, "user_id", "left", hot)
-        joined = lookup(joined, self.businesses, "business_id", "left", hot)
 
         def stand_in(name: str) -> Column:
             if self.on_missing == "error":
@@ -109,7 +116,61 @@ class FeatureTables:
             return F.lit(self.fill_mean if name in AVERAGES else 0)
 
         features = [F.coalesce(name, stand_in(name)).alias(name) for name in FEATURES]
-        return joined.select(*rows.columns, *features)
+        return self._joined(rows).select(*rows.columns, *features)
+
+    def gaps(self, ratings: DataFrame, requests: DataFrame) -> DataFrame:
+        """The :data:`FEATURE_GAPS` of both sources, and which feature the ``first_lacks``.
+
+        A source's first row without features is that of the least ``rating_id`` or ``request_id``,
+        or of the least ids if it has no such column.
+        """
+
+        def summary(source: str, rows: DataFrame, position: str) -> DataFrame:
+            order = [position] if position in rows.columns else []
+            no_user, no_business = (F.col(name).isNull() for name in AVERAGES)
+            lacks = F.when(no_user, AVERAGES[0]).when(no_business, AVERAGES[1]).alias("lacks")
+            first = F.min(F.when(lacks.isNotNull(), F.struct(*order, *PAIR, lacks)))
+            return self._joined(rows.select(*order, *PAIR)).agg(
+                F.lit(source).alias("source"),
+                F.count("*").alias("n_lines"),
+                F.count_if(no_user).alias("n_no_user"),
+                F.count_if(no_business).alias("n_no_business"),
+                *[first[name].alias(f"first_{name}") for name in (*PAIR, "lacks")],
+            )
+
+        of_requests = summary("requests", requests, "request_id")
+        return summary("ratings", ratings, "rating_id").union(of_requests)
+
+    def checked(
+        self,
+        ratings: DataFrame,
+        requests: DataFrame,
+        on_missing: OnMissing,
+        report: str | None = None,
+    ) -> FeatureTables:
+        """These tables, treating a missing feature as ``on_missing`` says.
+
+        With "error", both sources are examined now, before anything is trained on them. Their
+        :meth:`gaps` are written to ``report``, and any gap raises :class:`MissingFeaturesError`.
+        """
+        tables = replace(self, on_missing=on_missing)
+        if on_missing == "error":
+            gaps = self.gaps(ratings, requests)
+            complaints = [
+                f"no {gap.first_lacks} for ({gap.first_user_id}, {gap.first_business_id}): of "
+                f"{gap.n_lines} {gap.source}, {gap.n_no_user} lack the features of their user and "
+                f"{gap.n_no_business} those of their business"
+                for gap in sorted((write_table(gaps, report) if report else gaps).collect())
+                if gap.first_lacks
+            ]
+            if complaints:
+                raise MissingFeaturesError("; ".join(complaints))
+        return tables
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        hot = find_hot_keys(rows, *PAIR)
+        joined = lookup(rows, self.users, "user_id", "left", hot)
+        return lookup(joined, self.businesses, "business_id", "left", hot)
 
 
 def assemble_features(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.jobs import files
+from starweave.operators.features import FEATURE_GAPS, MissingFeaturesError
 from starweave.operators.nearest import match_new_sets
 from starweave.operators.sets import rater_sets
 from starweave.operators.stats import user_row_counts
@@ -86,6 +88,28 @@ def predict_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.predict_hybrid(spark, folder, requests, f"{folder}/output")
 
 
+def stop_on_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both model jobs without filling in features, and report what stopped each, if anything."""
+    tables = ("request_lines", "rating_lines", "review_lines", "user_lines", "business_lines")
+    folder, (requests, *_) = unpack(spark, data_dir, *tables)
+
+    def attempt(name: str, job: Callable[..., DataFrame]) -> DataFrame:
+        output, stopped = f"{folder}/{name}", False
+        try:
+            job(spark, folder, requests, output, on_missing="error")
+        except MissingFeaturesError:
+            stopped = True
+        gaps = spark.read.schema(FEATURE_GAPS).parquet(files.gap_report(output))
+        return gaps.select(F.lit(name).alias("job"), "*", F.lit(stopped).alias("stopped"))
+
+    model_based, hybrid = concurrently(
+        spark,
+        lambda: attempt("model_based", files.predict_model_based),
+        lambda: attempt("hybrid", files.predict_hybrid),
+    )
+    return model_based.union(hybrid)
+
+
 def match_new_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each exported business that is not stored, the stored one with the closest audience."""
     arriving, stored = concurrently(

@@ -27,11 +27,13 @@ EXPORTED_RATINGS = f"""(
 
 ACCEPTED_RATINGS = f"SELECT user_id, business_id, stars FROM {EXPORTED_RATINGS}"
 
-ACCEPTED_PAIRS = """
-    SELECT split_part(line, ',', 1) AS user_id, split_part(line, ',', 2) AS business_id
+EXPORTED_REQUESTS = """(
+    SELECT line_no, split_part(line, ',', 1) AS user_id, split_part(line, ',', 2) AS business_id
     FROM request_lines
     WHERE line NOT IN ('user_id,business_id,stars', 'user_id,business_id')
-      AND user_id <> '' AND business_id <> ''"""
+      AND user_id <> '' AND business_id <> '')"""
+
+ACCEPTED_PAIRS = f"SELECT user_id, business_id FROM {EXPORTED_REQUESTS}"
 
 LATEST_LISTINGS = f"""
     SELECT business_id, arg_max(stars, line_no) AS stars,
@@ -54,6 +56,31 @@ ITEM_CF_PREDICTIONS = f"""
     WITH exported AS MATERIALIZED {EXPORTED_RATINGS}, asked AS MATERIALIZED ({ACCEPTED_PAIRS})
     SELECT user_id, business_id, prediction FROM {predictions("exported", "asked")}"""
 
+JOBS_STOPPED_BY_GAPS = f"""
+    WITH exported AS MATERIALIZED {EXPORTED_RATINGS},
+    lines AS (
+        SELECT 'requests' AS source, * FROM {EXPORTED_REQUESTS}
+        UNION ALL SELECT 'ratings', rating_id, user_id, business_id FROM exported),
+    described AS (
+        SELECT 'model_based' AS job, user_id FROM ({REVIEW_AUTHORS})
+        UNION SELECT 'hybrid', user_id FROM ({LATEST_USER_AVERAGES})),
+    marked AS (
+        SELECT job, source, line_no, l.user_id, business_id,
+               line_no IS NOT NULL
+               AND (d.user_id IS NULL OR l.user_id NOT IN (SELECT user_id FROM exported)) AS no_user,
+               line_no IS NOT NULL AND b.stars IS NULL AS no_business
+        FROM (VALUES ('model_based', 'ratings'), ('model_based', 'requests'),
+                     ('hybrid', 'ratings'), ('hybrid', 'requests')) reports(job, source)
+        LEFT JOIN lines l USING (source)
+        LEFT JOIN described d USING (job, user_id)
+        LEFT JOIN ({LATEST_LISTINGS}) b USING (business_id))
+    SELECT job, source, count(line_no) AS n_lines,
+           count(*) FILTER (no_user) AS n_no_user, count(*) FILTER (no_business) AS n_no_business,
+           arg_min(user_id, line_no) FILTER (no_user OR no_business) AS first_user_id,
+           arg_min(business_id, line_no) FILTER (no_user OR no_business) AS first_business_id,
+           bool_or(bool_or(no_user OR no_business)) OVER (PARTITION BY job) AS stopped
+    FROM marked GROUP BY job, source"""
+
 NEW_BUSINESS_MATCHES = f"""
     WITH arriving AS (
         SELECT DISTINCT business_id, user_id

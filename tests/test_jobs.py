@@ -8,8 +8,8 @@ import pytest
 from starweave.cli import main
 from starweave.jobs import files, refresh, upserts
 from starweave.jobs.models import publish_neighbours
-from starweave.operators.boosting import TreeSettings
-from starweave.operators.features import FEATURES
+from starweave.operators.boosting import RatingModel, TreeSettings
+from starweave.operators.features import FEATURES, MissingFeaturesError
 from starweave.operators.recommend import recommend_top_items
 from starweave.plans import collaborative_sql, maintenance, maintenance_sql, profiles_sql
 from starweave.plans.inputs import load_matrix
@@ -78,6 +78,29 @@ def test_a_job_can_fail_on_a_missing_feature_before_it_writes(spark, exports, tm
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("job", [files.predict_model_based, files.predict_hybrid])
+def test_an_unknown_requested_user_stops_a_job_before_it_trains(spark, tmp_path, monkeypatch, job):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    write_lines(folder / "ratings.csv", [HEADER, "u,b,4", "u,b,2", "broken"])
+    write_lines(folder / "businesses.json", ['{"business_id":"b","stars":4,"review_count":9}'])
+    for name in ("users.json", "reviews.json"):
+        write_lines(folder / name, [f'{{"user_id":"{u}","average_stars":3}}' for u in ("u", "zed")])
+
+    def run(*requests):
+        path = write_lines(folder / "requests.csv", requests)
+        job(spark, str(folder), path, str(output), settings=TreeSettings(1), on_missing="error")
+
+    run("u,b")
+    monkeypatch.setattr(RatingModel, "fit", lambda *_: pytest.fail("the job trained"))
+    with pytest.raises(MissingFeaturesError, match=r"no user_average for \(zed, b\): of 3 requests"):
+        run("u,b", "zed,b", "abe,nowhere")
+    assert result_lines(output)[1] == ["u,b,3.0"]
+    assert_same_rows(
+        spark.read.parquet(files.gap_report(str(output))),
+        [("ratings", 2, 0, 0, None, None, None), ("requests", 3, 2, 1, "zed", "b", "user_average")],
+    )
+
+
 def test_input_files_can_have_other_names(spark, exports, tmp_path):
     write_lines(exports / "train.csv", ["u1,a,2"])
     paths = [str(exports), f"{exports}/requests.csv", f"{tmp_path}/out"]
