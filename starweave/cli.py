@@ -1,4 +1,4 @@
-"""The command line: the four file-to-file jobs, training and scoring, and any ready-made query."""
+"""The command line: the file-to-file jobs, jobs on a data folder, and any ready-made query."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from starweave.jobs import files
+from starweave.jobs import files, hindsight
 from starweave.jobs.models import score_with_saved_model, train_and_save
 from starweave.operators.boosting import TreeSettings
 from starweave.operators.features import OnMissing
@@ -28,9 +28,10 @@ from starweave.plans import (
 )
 from starweave.plans.inputs import load_features
 from starweave.session import build_session
+from starweave.sources.publishing import require_replaceable
 from starweave.sources.scratch import scratch_scope
-from starweave.sources.tables import load_ratings, load_requests
-from starweave.sources.writers import require_apart, require_replaceable, write_table
+from starweave.sources.tables import load_ratings, load_requests, load_table
+from starweave.sources.writers import require_apart, write_table
 
 QUERIES = {
     name: query
@@ -81,6 +82,19 @@ def score(spark: SparkSession, data_dir: str, model_path: str, output: str) -> N
     score_with_saved_model(model_path, features, requests, output)
 
 
+def backtest(spark: SparkSession, data_dir: str, output: str, settings: TreeSettings) -> None:
+    """Predict each year of a data folder's reviews from the years before, and write the errors."""
+    require_apart(spark, output, data_dir)
+    hindsight.backtest_rating_model(load_table(spark, data_dir, "reviews"), output, settings)
+
+
+def replay(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write the history of a data folder's ratings, and the answer each request had at its time."""
+    require_apart(spark, output, data_dir)
+    tables = (load_table(spark, data_dir, name) for name in ("ratings", "rating_changes", "requests"))
+    hindsight.replay_requests(*tables, output)
+
+
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output: str, state: str | None = None
 ) -> None:
@@ -135,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
         )
     command("train", train, "data_dir", "model_path")
     command("score", score, "data_dir", "model_path", "output")
+    command("backtest", backtest, "data_dir", "output")
+    command("replay", replay, "data_dir", "output")
 
     query = commands.add_parser(
         "query",

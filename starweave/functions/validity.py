@@ -18,6 +18,11 @@ def is_valid_rating() -> Column:
     return has_ids() & is_finite("stars")
 
 
+def request_fault() -> Column:
+    """Why a request cannot be placed in time, or null if it can."""
+    return F.when(~has_ids(), "missing_id").when(F.col("requested_at").isNull(), "missing_time")
+
+
 def change_fault() -> Column:
     """Why a row of the change feed cannot be applied, or null if it can."""
     change_type = F.col("change_type")

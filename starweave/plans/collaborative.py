@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.numbers import denoised
+from starweave.jobs import hindsight
 from starweave.jobs.models import publish_neighbours
 from starweave.operators import evaluation, hybrid, item_cf, neighbours, pearson, recommend, tuning
 from starweave.operators.matrix import RatingMatrix
@@ -128,3 +129,9 @@ def daily_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "requests"),
         load_table(spark, data_dir, "rating_changes"),
     )
+
+
+def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request from only the ratings and changes that were known when it was made."""
+    tables = (load_table(spark, data_dir, name) for name in ("ratings", "rating_changes", "requests"))
+    return hindsight.replay_requests(*tables, scratch_path(spark, "replay"))

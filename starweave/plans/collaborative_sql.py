@@ -1,6 +1,7 @@
 """The queries of :mod:`starweave.plans.collaborative`, stated in DuckDB SQL."""
 
 from starweave.plans.common_sql import (
+    HAS_IDS,
     REQUESTS_WITH_OUTCOMES,
     VALID_RATINGS,
     VALID_REQUESTS,
@@ -160,3 +161,53 @@ DAILY_PREDICTION_ERROR = f"""
     SELECT requested_at::DATE AS request_date, count(*) AS n_requests,
            count(*) FILTER (rule <= 3) AS n_cold, count(stars) AS n_rated, {_RMSE}
     FROM {predictions(VALID_RATINGS, "followed")} GROUP BY request_date"""
+
+_STATE_AT_REQUEST = """
+    SELECT * FROM (
+        SELECT request_id, e.user_id, e.business_id, stars FROM {wanted} w
+        JOIN events e ON e.{key} = w.{key} AND received_at < requested_at
+        QUALIFY row_number() OVER (PARTITION BY request_id, e.user_id, e.business_id
+                                   ORDER BY changed_at DESC, change_id DESC) = 1)
+    WHERE stars IS NOT NULL"""
+
+# Each request rebuilds the ratings of its user and of every business that concerns it.
+REPLAYED_REQUESTS = f"""
+    WITH events AS MATERIALIZED (
+        SELECT user_id, business_id, stars, 0 AS change_id,
+               '-infinity'::TIMESTAMP AS changed_at, '-infinity'::TIMESTAMP AS received_at
+        FROM {cells(VALID_RATINGS)}
+        UNION ALL
+        SELECT user_id, business_id, if(change_type = 'upsert', stars, NULL), change_id,
+               changed_at, received_at
+        FROM rating_changes
+        WHERE {HAS_IDS} AND changed_at IS NOT NULL
+          AND (change_type = 'delete' OR change_type = 'upsert' AND isfinite(stars))),
+    asked AS (FROM requests WHERE {HAS_IDS} AND requested_at IS NOT NULL),
+    own AS MATERIALIZED ({_STATE_AT_REQUEST.format(wanted="asked", key="user_id")}),
+    concerned AS (
+        SELECT request_id, requested_at, business_id FROM asked
+        UNION SELECT request_id, requested_at, own.business_id FROM own JOIN asked USING (request_id)),
+    audiences AS MATERIALIZED (
+        SELECT *, count(*) OVER place * (stars * 1e6)::HUGEINT
+                  - sum((stars * 1e6)::HUGEINT) OVER place AS d
+        FROM ({_STATE_AT_REQUEST.format(wanted="concerned", key="business_id")})
+        WINDOW place AS (PARTITION BY request_id, business_id)),
+    raters AS (FROM audiences SEMI JOIN asked USING (request_id, business_id)),
+    weighted AS (
+        SELECT own.request_id, own.stars,
+               sum(a.d * b.d) / sqrt(sum(a.d * a.d)::DOUBLE * sum(b.d * b.d)::DOUBLE) AS weight
+        FROM own JOIN audiences b USING (request_id, business_id)
+        JOIN raters a ON a.request_id = own.request_id AND a.user_id = b.user_id
+        GROUP BY own.request_id, own.business_id, own.stars HAVING sum(a.d * b.d) > 0)
+    SELECT request_id, coalesce(u.n, 0) AS n_user_ratings, coalesce(i.n, 0) AS n_business_ratings,
+           CASE WHEN u.n IS NULL AND i.n IS NULL THEN 1 WHEN i.n IS NULL THEN 2
+                WHEN u.n IS NULL THEN 3 WHEN i.n > 20 THEN 4 WHEN own.stars IS NOT NULL THEN 5
+                WHEN coalesce(s.n, 0) < 2 THEN 6 ELSE 7 END AS rule,
+           [2.5, u.mean, i.mean, i.mean, own.stars, u.mean, score][rule] AS prediction
+    FROM asked LEFT JOIN own USING (request_id, user_id, business_id)
+    LEFT JOIN (SELECT request_id, count(*) AS n, avg(stars) AS mean FROM own GROUP BY ALL) u
+        USING (request_id)
+    LEFT JOIN (SELECT request_id, count(*) AS n, avg(stars) AS mean FROM raters GROUP BY ALL) i
+        USING (request_id)
+    LEFT JOIN (SELECT request_id, count(*) AS n, sum(stars * weight) / sum(weight) AS score
+               FROM weighted GROUP BY ALL) s USING (request_id)"""

@@ -1,6 +1,6 @@
-"""The exact query of :mod:`starweave.plans.models`, stated in DuckDB SQL."""
+"""What is exact in the queries of :mod:`starweave.plans.models`, stated in DuckDB SQL."""
 
-from starweave.plans.common_sql import VALID_RATINGS
+from starweave.plans.common_sql import HAS_IDS, VALID_RATINGS
 
 _MEAN = f"(SELECT avg(stars) FROM {VALID_RATINGS})"
 
@@ -21,3 +21,21 @@ BASELINE_BIASES = f"""
     SELECT 'user' AS kind, user_id AS id, n AS n_ratings, {_MEAN} + bias AS baseline FROM users_10
     UNION ALL
     SELECT 'business', business_id, n, {_MEAN} + bias FROM businesses_10"""
+
+_EARLIER = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP"
+
+# Every column of the backtest but the learned prediction.
+POINT_IN_TIME_FEATURES = f"""
+    WITH usable AS (
+        SELECT DISTINCT review_id, user_id, business_id, stars, written_at, year(written_at) AS year
+        FROM reviews WHERE {HAS_IDS} AND written_at IS NOT NULL AND isfinite(stars))
+    SELECT review_id, year::INT AS year,
+           coalesce(avg(stars) OVER of_user, avg(stars) OVER of_all, 2.5) AS user_average,
+           count(*) OVER of_user AS n_user_review,
+           coalesce(avg(stars) OVER of_business, avg(stars) OVER of_all, 2.5) AS business_average,
+           count(*) OVER of_business AS n_business_review,
+           stars, avg(stars) OVER (ORDER BY year {_EARLIER}) AS train_mean
+    FROM usable
+    WINDOW of_user AS (PARTITION BY user_id ORDER BY written_at {_EARLIER}),
+           of_business AS (PARTITION BY business_id ORDER BY written_at {_EARLIER}),
+           of_all AS (ORDER BY written_at {_EARLIER})"""
