@@ -67,20 +67,25 @@ def bisect(bounds: Column, n_bounds: int, value: Column) -> Column:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a shared scratch table, and free the shuffle files that led to it.
+    """Write ``rows`` to a shared scratch table, and free the shuffle files that led to it."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the queries in the block free their shuffle files when they end.
 
     Spark would otherwise keep those until a garbage collection, and a job of many steps would
     need disk for all its shuffles at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    if before == "true":
-        return materialize(rows, label)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
@@ -89,5 +94,3 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
     outside = contextvars.copy_context()
     with scratch_scope(spark):
         yield partial(outside.run, store)
-
-

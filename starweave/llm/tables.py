@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.session import build_session
+from starweave.sources.publishing import require_replaceable
 from starweave.sources.scratch import scratch_scope
-from starweave.sources.writers import require_apart, require_replaceable, write_table
+from starweave.sources.writers import require_apart, write_table
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,7 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     - ``benchmark``: ``item_id``, ``text``
     - ``pages``: ``page_id``, ``url``
     - ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
+    - ``embeddings``: ``vec_id``, ``embedding``
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
