@@ -15,7 +15,9 @@ from starweave.llm import (
     pieces,
     repetition,
     sharding,
+    substrings,
     urls,
+    whitening,
 )
 from starweave.llm.tables import in_fold, load_corpus_table
 
@@ -24,6 +26,7 @@ LANGUAGE_HOLDOUT = (2, 4)
 QUALITY_HOLDOUT = (0, 5)
 CLOSE_COPIES = jaccard.Resemblance(shingle_words=4, threshold=0.85)
 N_SHARDS = 40
+EMBEDDING_GRID = whitening.Grid(scale=64, offset=1_000_000)
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -132,5 +135,34 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.dedup_substrings(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.array_size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's whitened value on the 32 main axes, and how good the whitening is."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(embeddings, EMBEDDING_GRID)
+    whitened = whitening.whiten(embeddings, model)
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
