@@ -66,7 +66,7 @@ def test_it_equals_brute_force(spark, small_runs, window, n_batches):
 
 def test_a_repeat_needs_a_whole_window_within_one_earlier_document(spark):
     source = prose("source", 60)
-    rows = [(1, source[:100]), (2, source[100:200]), (3, source[70:130]), (4, f"#{source[:49]}#")]
+    rows = [(1, source[:100]), (2, source[100:200]), (3, source[70:130]), (4, f"+{source[:49]}+")]
     rows += [(5, f"#{source[:50]}#"), (6, source[200:260] * 2), (7, f"è{source[300:350]}")]
     rows += [(8, f"Ĩ{source[300:350]}!")]
     texts = dict(tuples(dedup_substrings(documents(spark, rows), n_batches=1)["doc_id", "text"]))
@@ -89,7 +89,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_a_stored_index_merges_equal_levels_and_grows(spark, tmp_path, small_runs, monkeypatch):
-    rows = [(n, text.ljust(400, "-")[:400]) for n, text in sorted(patchwork(1, 140))]
+    rows = [(n, ascii(text).ljust(400, "-")[:400]) for n, text in sorted(patchwork(1, 140))]
     capacity = 6 * 20 * 400
     monkeypatch.setattr(suffix_index, "SHARD_BYTES", capacity // 32)
     shapes, found = [], []
