@@ -145,6 +145,8 @@ class SuffixIndex:
         n_batches = sum(level.n_batches for level in levels)
         merged = self._new_level(levels[-1].end, n_batches, sum(level.n_bytes for level in levels))
         shards = _union([self._read(level).select("shard", *_TIERS) for level in levels])
+        # Spark 4.1 lines up the buckets of a union only if it is of rows, as it is after a filter.
+        shards = shards.where("sparse IS NOT NULL OR dense IS NOT NULL")
         self._write(merged, _per_shard(shards, self._tasks().merge))
         self._commit(merged)
         for level in levels:

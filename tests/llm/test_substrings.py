@@ -101,6 +101,8 @@ def test_a_stored_index_merges_equal_levels_and_grows(spark, tmp_path, small_run
         shapes.append([level.n_batches for level in index.levels])
     assert_same_rows(found, list(expected_cuts(rows, 50)))
     assert shapes[:6] == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1], [4, 1, 1]]
+    merged = spark.read.parquet(f"{tmp_path}/*/levels/4-4-*").where("sparse IS NOT NULL")
+    assert merged.count() == merged.select("shard").distinct().count()
     assert {level.n_shards * suffix_index.SHARD_BYTES > capacity for level in index.levels} == {True}
 
 
