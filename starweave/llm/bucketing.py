@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_BUCKETS = 100_000
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
+def write_bucketed(
+    rows: DataFrame, path: str, key: str, n_buckets: int, **options: str
+) -> DataFrame:
     """Write ``rows`` to a new folder and return them. Each task writes a file per bucket it has."""
     name = _unused_table_name()
     writer = rows.write.bucketBy(min(n_buckets, MAX_BUCKETS), key)
-    writer.saveAsTable(name, "parquet", path=path)
+    writer.saveAsTable(name, "parquet", path=path, **options)
     return _resolved(rows.sparkSession, name)
 
 

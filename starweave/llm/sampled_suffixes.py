@@ -22,7 +22,7 @@ from starweave.llm.words import GOLDEN, mix
 
 SHORTEST_WINDOW = 10
 # An array that is made from texts, or by expanding another, has about this many entries at most.
-RUN_ENTRIES = 2**18
+RUN_ENTRIES = 150_000
 
 PLACE = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
 # The start of entries from earlier batches, which precede all others and need no place.
@@ -75,7 +75,8 @@ class Suffixes:
             counts = cuts[runs.values[some] + 1] - starts
             firsts = margin - leads[starts]
             entries = contexts[starts + leads[starts]]
-            entries *= (columns >= 0)[firsts] & (columns < window)[firsts + counts - 1]
+            entries *= (columns >= 0).view(np.uint8).take(firsts, axis=0)
+            entries *= (columns < window).view(np.uint8).take(firsts + counts - 1, axis=0)
             entries[:, -2], entries[:, -1] = firsts, counts
             places = owners.take(holders[some])
             places["start"] = starts - texts.offsets[holders[some]]
@@ -84,9 +85,11 @@ class Suffixes:
     @classmethod
     def merged(cls, arrays: Sequence[Suffixes]) -> Suffixes:
         """One array of several. NumPy's stable sort finds the sorted runs and merges them."""
+        if len(arrays) == 1:
+            return arrays[0]
         entries = np.concatenate([array.entries for array in arrays])
-        places = np.concatenate([array.places for array in arrays])
-        return cls(arrays[0].window, entries, places)._sorted()
+        joined = cls(arrays[0].window, entries, np.concatenate([array.places for array in arrays]))
+        return joined[np.argsort(joined._seeds, kind="stable")]
 
     @classmethod
     def unpacked(cls, window: int, margin: int, entries: bytes, places: bytes | None) -> Suffixes:
@@ -99,8 +102,11 @@ class Suffixes:
 
     def packed(self) -> tuple[bytes, bytes | None]:
         """The entries and their places, compressed. Entries of earlier batches have no places."""
-        places = zstandard.compress(self.places.tobytes(), 1) if self._is_new.any() else None
-        return zstandard.compress(self.entries.ravel(), 1), places
+        # Entries share words rather than passages, so short matches count.
+        settings = zstandard.ZstdCompressionParameters.from_level(1, hash_log=16, min_match=5)
+        compress = zstandard.ZstdCompressor(compression_params=settings).compress
+        places = compress(self.places.tobytes()) if self._is_new.any() else None
+        return compress(self.entries.ravel()), places
 
     def __len__(self) -> int:
         return len(self.entries)
@@ -197,7 +203,10 @@ class Suffixes:
         return self.places["start"] >= 0
 
     def _sorted(self) -> Suffixes:
-        return self[np.argsort(self._seeds, kind="stable")]
+        """Sorting by eight bytes as a number first leaves few whole seeds to be compared."""
+        heads = self.entries[:, self._margin : self._margin + 8].view(">u8")[:, 0]
+        roughly = np.argsort(heads.astype(np.uint64))
+        return self[roughly[np.argsort(self._seeds.take(roughly), kind="stable")]]
 
     def _intervals(self) -> Ragged:
         return Ragged(self.entries, _interval_offsets(self._seeds))

@@ -13,7 +13,8 @@ from starweave.llm.suffix_index import WINDOW_BYTES, SuffixIndex, count_bytes
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import scratch_path
 
-N_BATCHES = 8
+# One less than a power of two, so that no merge has to copy the whole index.
+N_BATCHES = 7
 
 
 def dedup_substrings(

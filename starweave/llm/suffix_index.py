@@ -35,10 +35,10 @@ from starweave.sources.files import create_marker, list_names, locate, qualify
 
 WINDOW_BYTES = 50
 # A task holds the entries of one shard, which stand for at most about this much text.
-SHARD_BYTES = 2**23
-SHARDS_PER_BUCKET = 4
+SHARD_BYTES = 2**22
+SHARDS_PER_BUCKET = 8
 # So much text is sorted at a time. Of it, at most so many texts send a seed to the seed's shard.
-RUN_BYTES = 2**22
+RUN_BYTES = 2**21
 MAX_TEXTS_PER_SEED = 3
 # A level is merged with the later ones unless it is this many times as large as they are.
 GROWTH = 1.5
@@ -49,6 +49,15 @@ _ROWS = (
     "shard int, sparse binary, sparse_places binary, dense binary, dense_places binary,"
     " repeats struct<doc_id: array<bigint>, text_hash: array<bigint>, span: array<bigint>>"
 )
+# Packed arrays are large and compressed already, so Parquet is to pass each on as it is.
+_PLAIN_PAGES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(2**23),
+}
 
 
 @dataclass(frozen=True, order=True)
@@ -67,7 +76,7 @@ class Level:
 
     @property
     def n_buckets(self) -> int:
-        return math.ceil(self.n_shards / SHARDS_PER_BUCKET)
+        return math.ceil(max(self.n_shards / SHARDS_PER_BUCKET, math.sqrt(self.n_shards)))
 
 
 class SuffixIndex:
@@ -165,7 +174,9 @@ class SuffixIndex:
 
     def _write(self, level: Level, rows: DataFrame) -> None:
         with freeing_shuffles(self._spark):
-            self._written[level] = write_bucketed(rows, self._path(level), "shard", level.n_buckets)
+            self._written[level] = write_bucketed(
+                rows, self._path(level), "shard", level.n_buckets, **_PLAIN_PAGES
+            )
 
     def _read(self, level: Level) -> DataFrame:
         if level in self._written:
