@@ -7,7 +7,7 @@ which is 0.9987 at 0.5 (Leskovec, Rajaraman and Ullman, "Mining of Massive Datas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from starweave.functions.hashing import (
     seeded_signature,
 )
 from starweave.operators import skew
+from starweave.operators.collisions import BUCKET, count_partners
 from starweave.operators.copies import collapse_copies, search_around_copies
 from starweave.operators.intersection import jaccard_scores
 from starweave.operators.numbering import code_book, number_rows
@@ -40,7 +41,7 @@ from starweave.sources.scratch import materialize
 ROWS_PER_BAND = 2
 CHUNK_SIZE = 1000
 
-# Sets in a larger bucket than this are compared by the exact join instead of pair by pair.
+# A larger bucket than this is crowded, and its sets are not paired up.
 MAX_BUCKET_SIZE = 256
 
 
@@ -63,9 +64,14 @@ def characteristic_matrix(members: DataFrame, chunk_size: int = CHUNK_SIZE) -> D
 
 def minhash_signatures(members: DataFrame, multipliers: Sequence[int] = MULTIPLIERS) -> DataFrame:
     """Each set's ``size`` and ``signature`` under linear hashes of the members' numbers."""
+    return _linear_sketches(members, multipliers).drop("bitmap")
+
+
+def _linear_sketches(members: DataFrame, multipliers: Sequence[int] = MULTIPLIERS) -> DataFrame:
     indexed, n_members, _ = _indexed(members)
     return gathered(indexed, "id").agg(
         F.count("*").alias("size"),
+        parity_bitmap("index").alias("bitmap"),
         linear_signature("index", n_members, multipliers).alias("signature"),
     )
 
@@ -123,11 +129,11 @@ def _agreement() -> Column:
     return F.expr(" | ".join(bits)).alias("agreement")
 
 
-def _shares_a_band(rows_per_band: int) -> Column:
+def _shares_a_band(rows_per_band: int, agreement: str = "agreement") -> Column:
     """Whether a pair's ``agreement`` has all the bits of some band."""
     starts = range(0, N_HASHES - rows_per_band + 1, rows_per_band)
     masks = [(2**rows_per_band - 1) << start for start in starts]
-    return F.expr(" OR ".join(f"(agreement & {mask}L) = {mask}L" for mask in masks))
+    return F.expr(" OR ".join(f"({agreement} & {mask}L) = {mask}L" for mask in masks))
 
 
 def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -148,6 +154,22 @@ def score_candidates(members: DataFrame, rows_per_band: int = ROWS_PER_BAND) ->
     return search_around_copies(members, search)
 
 
+def similar_candidates(
+    members: DataFrame, threshold: float = SIMILAR_FROM, rows_per_band: int = ROWS_PER_BAND
+) -> DataFrame:
+    """Those of :func:`score_candidates` that reach the threshold, without listing the others.
+
+    Sizes and bitmaps are tested inside the band join, so a pair that they rule out is never
+    shuffled, and crowded buckets are not paired up at all.
+    """
+
+    def search(rows: DataFrame) -> DataFrame:
+        sketches = materialize(_linear_sketches(rows), "sketches")
+        return lsh_similar_sets(rows, threshold, rows_per_band, sketches).drop("n_common")
+
+    return search_around_copies(members, search)
+
+
 def candidate_pairs(members: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Every pair that shares a bucket, with ``n_bands``, ``estimate`` and exact ``similarity``."""
     return search_around_copies(members, lambda rows: _candidate_pairs(rows, rows_per_band))
@@ -171,48 +193,92 @@ def compare_band_widths(
 ) -> DataFrame:
     """Candidate volume and recall of each band width, measured against the exact join.
 
-    One join on single hashes finds which positions each pair agrees in, which settles every
-    width. A pair counts only at the first of them, in the task where it meets, so no pair is ever
-    shuffled. Equal signatures and identical sets are counted by arithmetic rather than paired.
+    Which single hashes a pair agrees in settles every width. Pairs that share a band of crowded
+    buckets only are counted in bitmaps. Any other pair meets in a small bucket, and is counted in
+    the task that joins the first of these. So no pair is ever shuffled, and those that are formed
+    grow only as the sets do. Equal signatures and identical sets are counted by arithmetic.
     """
-    signatures, (similar, copies) = concurrently(
+    signatures = materialize(minhash_signatures(members).drop("size"), "signatures")
+    candidates, true_pairs = concurrently(
         members.sparkSession,
-        lambda: materialize(minhash_signatures(members).drop("size"), "signatures"),
-        lambda: _similar_distinct_sets(members, threshold),
+        lambda: _count_candidates(signatures, widths),
+        lambda: _count_true_pairs(members, signatures, widths, threshold),
+    )
+    totals = candidates.unionByName(true_pairs, allowMissingColumns=True).groupBy("rows_per_band")
+    return (
+        totals.agg(
+            F.expr(f"int({N_HASHES} div rows_per_band) AS n_bands"),
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("n_candidates", "n_true", "n_found")],
+        )
+        .withColumn("recall", F.try_divide("n_found", "n_true"))
+        .withColumn("hit_rate", F.try_divide("n_found", "n_candidates"))
     )
-    alike = code_book(signatures.groupBy("signature").agg(F.count("*").alias("copies")), "id")
-    meetings = _collisions(_with_whole(alike), 1)["band", "copies_1", "copies_2", _agreement()]
 
-    def tally(rows: DataFrame, agreement: Column, colliding: Column, true: Column) -> DataFrame:
-        return rows.select(agreement.alias("agreement"), colliding.alias("n"), true.alias("n_true"))
 
-    some, every, none = F.col("agreement"), F.lit(2**N_HASHES - 1), F.lit(0)
-    between = F.col("copies_1") * F.col("copies_2")
-    within = F.shiftright(F.col("copies") * (F.col("copies") - 1), 1)
-    is_first = F.expr("(agreement & -agreement) = shiftleft(1L, band)")
-    pairs = (
-        tally(meetings, some, F.when(is_first, between), none)
-        .union(tally(alike, every, within, none))
-        .union(tally(_with_signatures(similar, signatures.join(copies, "id")), some, none, between))
-        .union(tally(copies, every, none, within))
+def _count_candidates(signatures: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Rows that add up to the ``n_candidates`` of each ``rows_per_band``."""
+    alike = code_book(signatures.groupBy("signature").agg(F.count("*").alias("copies")), "id")
+    entries = alike.select("id", "copies", F.posexplode("signature").alias(*BUCKET))
+    sizes = entries.groupBy(*BUCKET).agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(lookup(entries, sizes, BUCKET), "shared-buckets")
+
+    is_crowded, bit = F.col("size") > MAX_BUCKET_SIZE, F.expr("shiftleft(1L, position)")
+    masks = shared.groupBy("id").agg(
+        F.bit_or(F.when(is_crowded, bit)).alias("crowded"),
+        F.bit_or(F.when(~is_crowded, bit)).alias("small"),
     )
+    marked = materialize(alike.join(masks, "id", "left").fillna(0), "marked-signatures")
+    in_small = _with_whole(marked).select("*", F.posexplode("signature").alias(*BUCKET))
+    in_small = in_small.where(F.col("small").bitwiseAND(bit) != 0).drop("signature")
+    met = side(in_small, 1, *BUCKET).join(side(in_small, 2, *BUCKET), list(BUCKET))
+    meetings = met.where("id_1 < id_2").select("*", _agreement())
 
-    def figures(width: int) -> Column:
-        collides = _shares_a_band(width)
-        return F.struct(
-            F.lit(width).alias("rows_per_band"),
-            F.lit(N_HASHES // width).alias("n_bands"),
-            F.zeroifnull(F.sum(F.when(collides, F.col("n")))).alias("n_candidates"),
-            F.zeroifnull(F.sum("n_true")).alias("n_true"),
-            F.zeroifnull(F.sum(F.when(collides, F.col("n_true")))).alias("n_found"),
-        )
+    is_first = F.col("agreement").bitwiseAND(F.col("small_1")).bitwiseAND(bit - 1) == 0
+    pairs = meetings.select("agreement", F.when(is_first, _pairs_between()), "crowded_1")
+    pairs = _pairs_within(marked, "crowded").union(pairs).selectExpr("*", "agreement & crowded AS dense")
 
-    return (
-        pairs.agg(F.array(*[figures(width) for width in widths]).alias("widths"))
-        .select(F.inline("widths"))
-        .withColumn("recall", F.try_divide("n_found", "n_true"))
-        .withColumn("hit_rate", F.try_divide("n_found", "n_candidates"))
-    )
+    def figures(width: int) -> dict[str, Column]:
+        is_counted = _shares_a_band(width) & ~_shares_a_band(width, "dense")
+        return {"n_candidates": F.when(is_counted, F.col("n"))}
+
+    counts = _sums_by_width(pairs, widths, figures)
+    if shared.where(is_crowded).isEmpty():
+        return counts
+    return counts.union(count_partners(shared.where(is_crowded), N_HASHES, widths))
+
+
+def _count_true_pairs(
+    members: DataFrame, signatures: DataFrame, widths: Sequence[int], threshold: float
+) -> DataFrame:
+    """Per ``rows_per_band``, the ``n_true`` similar pairs, and the ``n_found`` that share a band."""
+    similar, copies = _similar_distinct_sets(members, threshold)
+    between = _with_signatures(similar, signatures.join(copies, "id"))
+    pairs = _pairs_within(copies).union(between.select("agreement", _pairs_between()))
+
+    def figures(width: int) -> dict[str, Column]:
+        return {"n_true": F.col("n"), "n_found": F.when(_shares_a_band(width), F.col("n"))}
+
+    return _sums_by_width(pairs, widths, figures)
+
+
+def _pairs_between() -> Column:
+    return F.col("copies_1") * F.col("copies_2")
+
+
+def _pairs_within(groups: DataFrame, *kept: str) -> DataFrame:
+    """The ``n`` pairs among each group's ``copies``, which have full ``agreement``."""
+    full, n_pairs = f"{2**N_HASHES - 1}L AS agreement", "copies * (copies - 1) div 2 AS n"
+    return groups.selectExpr(full, n_pairs, *kept)
+
+
+def _sums_by_width(
+    pairs: DataFrame, widths: Sequence[int], figures: Callable[[int], dict[str, Column]]
+) -> DataFrame:
+    def sums(width: int) -> Column:
+        totals = [F.sum(figure).alias(name) for name, figure in figures(width).items()]
+        return F.struct(F.lit(width).alias("rows_per_band"), *totals)
+
+    return pairs.agg(F.array(*map(sums, widths)).alias("widths")).select(F.inline("widths"))
 
 
 def _similar_distinct_sets(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:

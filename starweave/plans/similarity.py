@@ -100,7 +100,7 @@ def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of all candidate pairs, those that share at least half of their combined raters."""
-    return sets.filter_similar(jaccard_scores(spark, data_dir))
+    return name_pair(minhash.similar_candidates(load_rater_sets(spark, data_dir)), "business_id")
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from starweave.operators import (
     clusters,
+    collisions,
     copies,
     intersection,
     minhash,
@@ -35,12 +36,14 @@ def lowered_limits():
         patch.setattr(intersection, "BLOCK_SIZE", 4)
         patch.setattr(clusters, "CROWD_SIZE", 2)
         patch.setattr(clusters, "N_HUBS", 1)
+        patch.setattr(collisions, "TILE_SETS", 20)
         patch.setattr(copies, "MAX_COPIES", 20)
         patch.setattr(minhash, "MAX_BUCKET_SIZE", 3)
         patch.setattr(nearest, "PAIRS_PER_ROW", 1)
         patch.setattr(nearest, "SHORTLIST_FACTORS", (1, 2))
         patch.setattr(threshold_join, "FEW_HOLDERS", 8)
-        patch.setattr(tiles, "TILE_SIZE", 16)
+        patch.setattr(tiles, "TILE_SIZE", 4)
+        patch.setattr(tiles, "TILES_PER_BLOCK", 4)
         patch.setattr(tiles, "DENSE_MEETINGS", 200)
         patch.setattr(tiles, "DENSE_MEETINGS_PER_MEMBER", 0)
         patch.setattr(tiles, "MEMBERS_AT_ONCE", 7)

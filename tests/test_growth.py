@@ -1,18 +1,22 @@
 """Under a few users who rate most businesses, searches stay exact and move few rows."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from starweave.operators import minhash, tiles
+from starweave.operators import collisions, minhash, tiles
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.measures import jaccard_measure, pearson_measure
 from starweave.operators.nearest import top_similar_sets
 from starweave.operators.pearson import top_item_neighbours
+from starweave.operators.sets import join_on_members
+from starweave.operators.skew import HotKeys
 from starweave.operators.threshold_join import similar_vectors
 from starweave.session import concurrently
 from tests import brute_force
-from tests.support import assert_same_rows, members_frame, ratings_frame, rows_moved, tuples
+from tests.support import assert_same_rows, frame, members_frame, ratings_frame, rows_moved, tuples
 
 
 def with_prolific_users(n_businesses, n_prolific, share):
@@ -33,7 +37,7 @@ def rater_sets_of(triples):
     return sets
 
 
-def neighbours_of_all_pairs(triples):
+def neighbours_of_all_pairs(triples, n_lists=None):
     """The top 20 from whole matrices. With whole stars, the scaled deviations are exact."""
     users, businesses, stars = zip(*triples)
     (names, rows), columns = (np.unique(each, return_inverse=True) for each in (businesses, users))
@@ -41,9 +45,10 @@ def neighbours_of_all_pairs(triples):
     given[rows, columns[1]] = stars
     rated = 1.0 * (given > 0)
     x = rated * (given * rated.sum(axis=1, keepdims=True) - given.sum(axis=1, keepdims=True))
-    n_common, product, squares = rated @ rated.T, x @ x.T, (x * x) @ rated.T
-    eligible = (product > 0) & (n_common >= 2) & ~np.eye(len(names), dtype=bool)
-    weights = np.where(eligible, product / np.sqrt(np.maximum(squares * squares.T, 1)), 0)
+    n_common, product = rated[:n_lists] @ rated.T, x[:n_lists] @ x.T
+    squares = (x[:n_lists] ** 2 @ rated.T) * (rated[:n_lists] @ (x * x).T)
+    eligible = (product > 0) & (n_common >= 2) & ~np.eye(*product.shape, dtype=bool)
+    weights = np.where(eligible, product / np.sqrt(np.maximum(squares, 1)), 0)
     best = np.lexsort([-n_common, -weights.round(9)])[:, :20]
     return [
         (str(names[a]), rank, str(names[b]), int(n_common[a, b]), float(weights[a, b]))
@@ -54,7 +59,7 @@ def neighbours_of_all_pairs(triples):
 
 @pytest.fixture
 def several_tiles(monkeypatch):
-    monkeypatch.setattr(tiles, "TILE_SIZE", 256)
+    monkeypatch.setattr(tiles, "TILE_SIZE", 32)
 
 
 def test_neighbour_lists_move_rows_in_proportion_to_the_businesses(spark, several_tiles):
@@ -81,6 +86,44 @@ def test_similar_audiences_move_rows_in_proportion_to_the_businesses(spark, seve
     assert small < doubled < 2.3 * small
 
 
+def test_the_tiles_that_meet_grow_about_as_the_businesses_do(spark, monkeypatch, caplog):
+    """Without bounds, twice the businesses would make nearly four times the pairs of tiles."""
+    monkeypatch.setattr(tiles, "TILE_SIZE", 32)
+    caplog.set_level("INFO", tiles.__name__)
+
+    def run(n_businesses):
+        triples = with_prolific_users(n_businesses, 5, 1.0)
+        return triples, tuples(top_item_neighbours(RatingMatrix.of(ratings_frame(spark, triples))))
+
+    (triples, found), _ = concurrently(spark, lambda: run(8000), lambda: run(16_000))
+    checked = [row for row in found if row[0] < "b0500"]
+    assert_same_rows(checked, neighbours_of_all_pairs(triples, 500))
+    (_, small), (n_tiles, doubled) = sorted(r.args for r in caplog.records if r.name == tiles.__name__)
+    assert doubled < 2.3 * small and doubled < n_tiles**2 / 4
+
+
+@pytest.mark.parametrize("is_pearson", [True, False])
+def test_bounds_lose_no_partner_when_vectors_hold_different_members(spark, monkeypatch, caplog, is_pearson):
+    """Three communities with a core of raters each, some optional ones, and one in common."""
+    for name, value in {"TILE_SIZE": 3, "FAN_OUT": 4, "DENSE_MEETINGS": 300}.items():
+        monkeypatch.setattr(tiles, name, value)
+    monkeypatch.setattr(tiles, "DENSE_MEETINGS_PER_MEMBER", 0)
+    caplog.set_level("INFO", tiles.__name__)
+    draw, rows = random.Random(4), []
+    for vector in draw.sample(range(10**6), 600):
+        chances = enumerate([1, 1, 0.9, 0.8, 0.3, 0.1])
+        held = [-1, *(10 * (vector % 3) + n for n, chance in chances if draw.random() < chance)]
+        size = len(held) + draw.randrange(6)
+        rows += [(vector, member, draw.randint(-3, 3) if is_pearson else size) for member in held]
+    vectors = frame(spark, rows, "id bigint, member bigint, value double")
+    measure = pearson_measure(2) if is_pearson else jaccard_measure()
+    packed = tiles.Tiles.of(vectors, tiles.place_vectors(vectors, measure, HotKeys()), measure, HotKeys())
+    expected = measure.best(measure.apply(join_on_members(vectors, vectors)), "id_1", 5)
+    assert_same_rows(tiles.best_in_tiles(packed, packed, measure, 5), expected)
+    ((n_tiles, n_pairs),) = [r.args for r in caplog.records if r.name == tiles.__name__]
+    assert n_pairs < 0.3 * n_tiles**2
+
+
 def test_a_rater_who_nearly_makes_every_cosine_enough_pairs_nobody_up(spark):
     """The common rater is 44% of each squared norm, and would join 1.8 billion pairs."""
     entries = "map('everywhere', 4D, concat('a', id), 4D, concat('b', id), 2D)"
@@ -93,3 +136,31 @@ def test_band_widths_are_compared_without_moving_the_colliding_pairs(spark):
     members = members_frame(spark, {f"b{n}": {"a", f"x{n}", f"y{n}"} for n in range(2500)})
     report, n_rows = rows_moved(spark, lambda: minhash.compare_band_widths(members).collect())
     assert report[0].n_candidates == 2500 * 2499 // 2 > 2 * n_rows
+
+
+def test_bitmaps_and_small_buckets_count_every_candidate_once(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", 12)
+    monkeypatch.setattr(collisions, "TILE_SETS", 70)
+    sets = rater_sets_of(with_prolific_users(220, 4, 0.5))
+    sets |= {f"copy{n}": sets[name] for n, name in enumerate(sorted(sets)[:5] * 6)}
+    members = members_frame(spark, sets)
+    signatures = [row[-1] for row in tuples(minhash.minhash_signatures(members))]
+
+    def n_candidates(width):
+        starts = range(0, 46 - width + 1, width)
+        bands = [{(at, *signature[at : at + width]) for at in starts} for signature in signatures]
+        return sum(not ours.isdisjoint(theirs) for ours, theirs in combinations(bands, 2))
+
+    found = minhash.compare_band_widths(members)["rows_per_band", "n_candidates"]
+    assert_same_rows(found, [(width, n_candidates(width)) for width in (1, 2, 3, 4, 6)])
+
+
+@pytest.mark.parametrize("max_bucket_size", [50, 5000])
+def test_candidates_below_the_threshold_are_not_moved(spark, monkeypatch, max_bucket_size):
+    monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", max_bucket_size)
+    sets = {f"b{n}": {"a", *(f"{own}{n}" for own in "wxyz")} for n in range(900)}
+    members = members_frame(spark, sets | {f"near{n}": sets[f"b{n}"] | {"v"} for n in range(9)})
+    found, n_rows = rows_moved(spark, lambda: tuples(minhash.similar_candidates(members)))
+    candidates = minhash.score_candidates(members).toArrow()
+    assert_same_rows(found, [row for row in tuples(candidates) if row[-1] >= 0.5])
+    assert len(found) == 9 and n_rows < len(candidates) / 3
