@@ -96,4 +96,5 @@ def stream_retrain_rating_model(
         load_ratings(spark, data_dir),
         *load_profiles(spark, data_dir),
         state_folder(spark, state),
+        feed_has_ended=state is None,
     ).wait()

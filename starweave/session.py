@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Parquet is much smaller than its rows in memory; this makes Spark's broadcast check stricter.
     "spark.sql.sources.fileCompressionFactor": "3",
+    # Lets a stream ask its sorted tables for some ten thousand keys and still skip pages.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

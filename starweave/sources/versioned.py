@@ -7,14 +7,15 @@ no file is ever rewritten, so a DataFrame read earlier keeps showing its version
 Changes are numbered, and writing a number that is already committed does nothing. A stream that
 uses its batch number therefore applies each batch exactly once. One writer at a time is assumed.
 
-A table may be partitioned by an integer expression, its ``part``, which must never change for a
-key. A reader can then name the parts that it needs, and opens no others.
+A table may be kept sorted by some columns, of which the first is a whole number, its *sort key*. A
+reader can then ask for the rows ``near`` some others, and gets at least those that share a sort key
+with one of them. That is an ordinary filter, by which Spark skips most row groups and pages.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,11 +24,16 @@ from pyspark.sql.types import StructType
 
 from starweave.functions.literals import small_table
 from starweave.sources.files import create_marker, list_names
+from starweave.sources.pushdown import might_be_among
 
 # After this many merges in a row, the next is written as a whole table, to keep reads cheap.
 MAX_PENDING_MERGES = 16
-# So many appends are packed into one folder, so many of those packs into one, and so on.
-PACK_SIZE = 8
+# The same for the appends to a sorted table, which cost a reader less.
+MAX_PENDING_APPENDS = 64
+# The pages of a sorted table are this short, as one is read for every key that is asked for.
+PAGE_ROWS = 128
+
+_SORT_KEY = "_sort_key"
 
 
 class _Commit(NamedTuple):
@@ -38,16 +44,16 @@ class _Commit(NamedTuple):
 
 class _VersionedTable:
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, part: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        sorted_by: Sequence[Column] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._part = part
-
-    def parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts that ``rows`` would fall into."""
-        return {part for (part,) in rows.select(self._part).distinct().collect()}
+        self._sorted_by = sorted_by
 
     def last_version(self) -> int:
         """The number of the latest change, or -1 if nothing was written yet."""
@@ -65,75 +71,58 @@ class _VersionedTable:
         last = self.last_version()
         if version is not None and version <= last:
             return
-        self._write(rows, kind, last + 1 if version is None else version)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        name = f"{last + 1 if version is None else version:012d}-{kind}-{uuid.uuid4().hex}"
         writer = rows.write
-        if self._part is not None:
-            parted = rows.withColumn("part", self._part).hint("rebalance", "part")
-            writer = parted.write.partitionBy("part")
+        if self._sorted_by:
+            keyed = rows.withColumn(_SORT_KEY, self._sorted_by[0].cast("bigint"))
+            writer = keyed.orderBy(_SORT_KEY, *self._sorted_by[1:]).write
+            for limit in ("parquet.page.row.count.limit", "parquet.page.size.row.check.min"):
+                writer = writer.option(limit, PAGE_ROWS)
         writer.parquet(f"{self.path}/data/{name}")
         create_marker(self.spark, f"{self.path}/commits/{name}")
 
+    def _filter(self, near: DataFrame | None) -> Column | None:
+        return None if near is None else might_be_among(_SORT_KEY, near.select(self._sorted_by[0]))
+
     def _scan(
-        self, commits: Sequence[_Commit], schema: StructType, parts: Collection[int] | None = None
+        self, commits: Sequence[_Commit], schema: StructType, wanted: Column | None = None
     ) -> DataFrame:
         folders = [commit.folder for commit in commits]
-        if parts is not None:
-            stored = [(folder, part) for folder in folders for part in self._parts_in(folder)]
-            folders = [f"{folder}/part={part}" for folder, part in stored if part in parts]
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        if wanted is None:
+            return self.spark.read.schema(schema).parquet(*folders)
+        keyed = StructType(list(schema)).add(_SORT_KEY, "long")
+        return self.spark.read.schema(keyed).parquet(*folders).where(wanted).drop(_SORT_KEY)
 
-    def _parts_in(self, folder: str) -> list[int]:
-        names = list_names(self.spark, folder)
-        return [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
+    def _live_commits(self, version: int | None) -> list[_Commit]:
+        """The latest whole table, if any, and the changes since."""
+        commits = self._commits(version)
+        start = max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0)
+        return commits[start:]
 
 
 class AppendTable(_VersionedTable):
-    """A table that only grows. A read opens logarithmically many folders, however long it has."""
+    """A table that only grows."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` as the given version, or as the next one."""
-        self._commit(rows.select(*self.schema.names), "append", version)
-        while True:
-            live = self._live_commits(None)
-            alike = [commit for commit in live if commit.kind == live[-1].kind]
-            if len(alike) < PACK_SIZE:
-                return
-            larger = f"pack{_pack_level(live[-1]) + 1}"
-            self._write(self._scan(alike, self.schema), larger, live[-1].version)
-
-    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The table, or some ``parts`` of it, as of ``version`` or as of now."""
-        return self._scan(self._live_commits(version), self.schema, parts)
-
-    def stored_parts(self) -> set[int]:
-        """The parts that hold rows."""
-        return {part for each in self._live_commits(None) for part in self._parts_in(each.folder)}
-
-    def added_in(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        return self._scan([c for c in self._commits() if c[:2] == (version, "append")], self.schema)
-
-    def _live_commits(self, version: int | None) -> list[_Commit]:
-        """The folders that hold each row once. A pack replaces the smaller ones just before it."""
-        live: list[_Commit] = []
-        for commit in self._commits(version):
-            while live and _pack_level(live[-1]) < _pack_level(commit):
-                live.pop()
-            live.append(commit)
-        return live
-
+        rows = rows.select(*self.schema.names)
+        if self._sorted_by and len(self._live_commits(None)) > MAX_PENDING_APPENDS:
+            self._commit(self.read().union(rows), "whole", version)
+        else:
+            self._commit(rows, "append", version)
 
-def _pack_level(commit: _Commit) -> int:
-    return 0 if commit.kind == "append" else int(commit.kind.removeprefix("pack"))
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table, or its part ``near`` some rows, as of ``version`` or as of now."""
+        return self._scan(self._live_commits(version), self.schema, self._filter(near))
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per non-null key. A merge writes only the rows that it changes."""
+    """A table with one row per non-null key. A merge writes only the rows that it changes.
+
+    A key's sort key must never change.
+    """
 
     def __init__(
         self,
@@ -141,9 +130,9 @@ class KeyedTable(_VersionedTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        part: Column | None = None,
+        sorted_by: Sequence[Column] = (),
     ):
-        super().__init__(spark, path, schema, part)
+        super().__init__(spark, path, schema, sorted_by)
         self.keys = list(keys)
 
     @classmethod
@@ -182,32 +171,27 @@ class KeyedTable(_VersionedTable):
         self._merge(changes, version)
 
     def _merge(self, changes: DataFrame, version: int | None) -> None:
-        whole, pending = self._live_commits(None)
+        live = self._live_commits(None)
+        whole, pending = live[:1], live[1:]
         changes = changes.withColumn("_order", F.lit(len(pending)))
         if not whole:
             self.replace(changes.where(~F.col("_deleted")), version)
         elif len(pending) >= MAX_PENDING_MERGES:
-            every_change = self._changes(pending, None).unionByName(changes)
+            every_change = self._changes(pending).unionByName(changes)
             base = self._scan(whole, self.schema)
             self.replace(self._apply(base, every_change, len(pending) + 1), version)
         else:
             self._commit(changes, "merge", version)
 
-    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The table, or some ``parts`` of it, as of ``version`` or as of now."""
-        whole, pending = self._live_commits(version)
-        base = self._scan(whole, self.schema, parts)
-        return self._apply(base, self._changes(pending, parts), len(pending)) if pending else base
-
-    def _live_commits(self, version: int | None) -> tuple[list[_Commit], list[_Commit]]:
-        """The latest whole table, if any, and the merges since."""
-        commits = self._commits(version)
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0)
-        return commits[start : start + 1], commits[start + 1 :]
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table, or its part ``near`` some rows, as of ``version`` or as of now."""
+        live, wanted = self._live_commits(version), self._filter(near)
+        base, pending = self._scan(live[:1], self.schema, wanted), live[1:]
+        return self._apply(base, self._changes(pending, wanted), len(pending)) if pending else base
 
-    def _changes(self, merges: Sequence[_Commit], parts: Collection[int] | None) -> DataFrame:
+    def _changes(self, merges: Sequence[_Commit], wanted: Column | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_order", "integer")
-        return self._scan(merges, schema, parts)
+        return self._scan(merges, schema, wanted)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_order"))

@@ -9,7 +9,6 @@ from starweave.operators.changes import (
     MICROS_PER_DAY,
     OUTCOME_DAYS,
     day_number,
-    period_number,
     rating_events,
     request_events,
     with_outcomes,
@@ -26,7 +25,6 @@ OUTCOMES = (
     "change_id bigint, stars double, wait_seconds bigint"
 )
 REQUEST = ("request_id", *PAIR, "time")
-DAYS_PER_PART = 7
 
 
 def track_request_outcomes(
@@ -40,18 +38,19 @@ def track_request_outcomes(
 
     Spark's own outer join of two streams needs a watermark, which drops late rows and withholds
     the last requests. Here both sides are stored instead. A batch settles its own requests, and
-    revisits just the earlier ones that its ratings could follow. Both tables are partitioned by
-    week, and a batch opens only the weeks around its own events.
+    revisits just the earlier ones that its ratings could follow. Both tables are sorted by day,
+    and a batch reads only the days around its own events.
     """
-    spark = requests.sparkSession
-    week = period_number(DAYS_PER_PART * MICROS_PER_DAY)
-    ratings = AppendTable(spark, f"{folder}/ratings", RATING_EVENTS, week)
-    outcomes = KeyedTable(spark, f"{folder}/outcomes", OUTCOMES, ["request_id"], week)
+    spark, day = requests.sparkSession, day_number()
+    ratings = AppendTable(spark, f"{folder}/ratings", RATING_EVENTS, [day, F.col("change_id")])
+    outcomes = KeyedTable(
+        spark, f"{folder}/outcomes", OUTCOMES, ["request_id"], [day, F.col("request_id")]
+    )
 
     def advance(batch: DataFrame, number: int) -> None:
         is_request = F.col("request_id").isNotNull()
         ratings.append(batch.where(~is_request), number)
-        revisited = _near(outcomes, number - 1, ratings.added_in(number), -days, 0)
+        revisited = _near(outcomes, number - 1, batch.where(~is_request), -days, 0)
         pending = batch.where(is_request).select(*REQUEST).unionByName(revisited.select(*REQUEST))
         pending = materialize(pending, "pending-requests")
         candidates = materialize(_near(ratings, number, pending, 0, days), "candidate-ratings")
@@ -70,6 +69,6 @@ def _near(
     """The events of an anchor's pair that fall within a range of days counted from the anchor's."""
     days = F.explode(F.sequence(day_number() + first_day, day_number() + last_day))
     covered = anchors.select(*PAIR, days.alias("day"))
-    weeks = table.parts_of(covered.withColumn("time", F.col("day") * MICROS_PER_DAY))
-    events = table.read(version, weeks).withColumn("day", day_number())
+    mornings = covered.withColumn("time", F.col("day") * MICROS_PER_DAY)
+    events = table.read(version, mornings).withColumn("day", day_number())
     return restrict(events, covered, covered.columns).drop("day")

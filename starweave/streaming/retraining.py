@@ -42,13 +42,15 @@ def retrain_rating_model(
     recent_share: float = 0.2,
     settings: TreeSettings = TreeSettings(),
     period_days: int = PERIOD_DAYS,
+    feed_has_ended: bool = False,
 ) -> RunningJob:
     """Train a candidate model per period of the feed, and promote it only if it predicts better.
 
     Version 0 is trained on the stored ``ratings``. Changes belong to periods of ``period_days`` by
     their ``received_at``, and a period closes once a later one has begun; a change that comes after
     that counts in the next. Without an ``interval``, periods close only when all waiting files are
-    read, so how these were cut into batches never matters.
+    read, so how these were cut into batches never matters. If the ``feed_has_ended``, its last
+    period then closes too.
 
     A closed period is merged into the ratings, and the new ratings of the last ``recent_share`` of
     its time are set aside. The candidate learns from all others and competes with the serving
@@ -56,14 +58,14 @@ def retrain_rating_model(
     ``promoted``; writing that row is what promotes. A period without new ratings has no version.
     """
     spark = changes.sparkSession
-    feed = AppendTable(spark, f"{folder}/feed", FEED, F.col("period"))
+    feed = AppendTable(spark, f"{folder}/feed", FEED, [F.col("period"), F.col("change_id")])
     # These two tables number their changes by period.
     table = open_ratings_table(f"{folder}/ratings", ratings)
     history = AppendTable(spark, f"{folder}/history", HISTORY)
 
     def train(rows: DataFrame) -> tuple[RatingModel, FeatureTables, int]:
         features = FeatureTables.from_profiles(rows, accounts, businesses)
-        training = TrainingSet.of(features.attach(rows))
+        training = TrainingSet.of(features.attach(rows), settings.grid)
         return RatingModel.fit(training, settings), features, training.n_rows
 
     def record(period: int, model: RatingModel, figures: tuple, promoted: bool) -> None:
@@ -73,7 +75,8 @@ def retrain_rating_model(
         history.append(small_table(spark, [(version, *figures, promoted)], HISTORY), period)
 
     def close(period: int) -> None:
-        deciding = materialize(newer_changes(table, feed.read(parts=[period]), period), "changes")
+        received = feed.read().where(F.col("period") == period)
+        deciding = materialize(newer_changes(table, received, period), "changes")
         table.merge(deciding, version=period)
         recent = _most_recent(deciding.where(~F.col("is_deleted")), recent_share)
         n_recent = recent.count()
@@ -93,11 +96,11 @@ def retrain_rating_model(
         old, new = concurrently(spark, lambda: error(serving), lambda: error(candidate))
         record(period, candidate, (n_train, n_recent, old, new), promoted=new < old)
 
-    def close_past_periods() -> None:
-        for period in sorted(feed.stored_parts())[:-1]:
-            if period > history.last_version():
-                with scratch_scope(spark):
-                    close(period)
+    def close_past_periods(with_latest: bool = False) -> None:
+        waiting = feed.read().where(F.col("period") > history.last_version()).select("period")
+        for (period,) in sorted(waiting.distinct().collect())[: None if with_latest else -1]:
+            with scratch_scope(spark):
+                close(period)
 
     def receive(batch: DataFrame, number: int) -> None:
         own, first_open = period_number(period_days * MICROS_PER_DAY), history.last_version() + 1
@@ -110,7 +113,7 @@ def retrain_rating_model(
         first, _, n_train = train(current_ratings(table, 0))
         record(0, first, (n_train, 0, None, None), promoted=True)
     query = for_each_batch(changes, receive, feed.path, interval)
-    return RunningJob([query], history.read, finish=close_past_periods)
+    return RunningJob([query], history.read, finish=lambda: close_past_periods(feed_has_ended))
 
 
 def _most_recent(upserts: DataFrame, share: float) -> DataFrame:

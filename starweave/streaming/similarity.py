@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.minhash import (
@@ -11,9 +11,10 @@ from starweave.operators.minhash import (
     lsh_similar_sets,
     sketch_sets,
 )
-from starweave.operators.sets import SIMILAR_FROM, name_pair, pairs_touching, rater_rows
+from starweave.operators.sets import SIMILAR_FROM, rater_rows
 from starweave.operators.skew import restrict
-from starweave.schemas import BUSINESS_PAIR, SIMILAR_ITEMS
+from starweave.schemas import BUSINESS_PAIR
+from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 from starweave.sources.versioned import AppendTable, KeyedTable
 from starweave.streaming.runner import RunningJob, for_each_batch
@@ -21,10 +22,7 @@ from starweave.streaming.runner import RunningJob, for_each_batch
 MEMBERS = "id string, member string"
 SKETCHES = "id string, size bigint, bitmap bigint, signature array<bigint>"
 BUCKETS = "bucket bigint, id string"
-
-# The tables are partitioned by hash. This is part of their layout, so it cannot change for a
-# folder that is in use.
-N_PARTS = 32
+PAIRS = "id string, other_id string, similarity double"
 
 
 def track_similar_items(
@@ -34,35 +32,42 @@ def track_similar_items(
 
     Each business's min-hash signature is stored and extended by its new raters alone. Only the
     businesses that gained a rater are searched and verified again, against those that a stored
-    index lists in their buckets. A batch opens only the parts of the tables that hold these.
+    index lists in their buckets. All four tables are sorted by what they are searched for, so a
+    small batch reads only the pages that hold these. For that, each pair is stored in both orders.
     """
-    spark = ratings.sparkSession
-    raters = AppendTable(spark, f"{folder}/raters", MEMBERS, _part("id"))
-    sketches = KeyedTable(spark, f"{folder}/sketches", SKETCHES, ["id"], _part("id"))
+    spark, by_id = ratings.sparkSession, F.xxhash64("id")
+    raters = AppendTable(spark, f"{folder}/raters", MEMBERS, [by_id, F.col("member")])
+    sketches = KeyedTable(spark, f"{folder}/sketches", SKETCHES, ["id"], [by_id])
     # A bucket also lists the businesses that have left it, which their sketches then rule out.
-    buckets = AppendTable(spark, f"{folder}/buckets", BUCKETS, _part("bucket"))
-    pairs = KeyedTable(spark, f"{folder}/similar-items", SIMILAR_ITEMS, BUSINESS_PAIR)
+    buckets = AppendTable(spark, f"{folder}/buckets", BUCKETS, [F.col("bucket"), F.col("id")])
+    pairs = KeyedTable(
+        spark, f"{folder}/similar-items", PAIRS, ["id", "other_id"], [by_id, F.col("other_id")]
+    )
 
     def store(batch: DataFrame, number: int) -> DataFrame:
-        """Add a batch to the three tables, and return the sketches of the businesses that grew."""
-        parts = raters.parts_of(batch)
-        known = restrict(raters.read(number - 1, parts), batch, batch.columns)
-        raters.append(batch.distinct().join(known, batch.columns, "left_anti"), number)
-        added = raters.added_in(number)
-        earlier = restrict(sketches.read(number - 1, parts), added, "id")
+        """Add a batch to three tables, and return the sketches of the businesses that grew."""
+        known = restrict(raters.read(number - 1, batch), batch, batch.columns)
+        added = materialize(batch.distinct().join(known, batch.columns, "left_anti"), "new-raters")
+        earlier = materialize(restrict(sketches.read(number - 1, added), added, "id"), "sketches")
         grown = materialize(extend_sketches(sketch_sets(added), earlier), "sketches")
-        sketches.merge(grown, version=number)
         entered = bucket_entries(grown).join(bucket_entries(earlier), ["bucket", "id"], "left_anti")
-        buckets.append(entered, number)
+        concurrently(
+            spark,
+            lambda: raters.append(added, number),
+            lambda: sketches.merge(grown, version=number),
+            lambda: buckets.append(entered, number),
+        )
         return grown
 
     def search_around(grown: DataFrame) -> DataFrame:
         visited = bucket_entries(grown)
-        met = restrict(buckets.read(parts=buckets.parts_of(visited)), visited, "bucket")
+        met = restrict(buckets.read(near=visited), visited, "bucket")
         met = materialize(met.select("id").distinct(), "bucket-mates")
-        parts = raters.parts_of(met)
-        members = restrict(raters.read(parts=parts), met, "id")
-        nearby = materialize(restrict(sketches.read(parts=parts), met, "id"), "sketches")
+        members, nearby = concurrently(
+            spark,
+            lambda: materialize(restrict(raters.read(near=met), met, "id"), "members"),
+            lambda: materialize(restrict(sketches.read(near=met), met, "id"), "sketches"),
+        )
         return lsh_similar_sets(members, threshold, sketches=nearby, touching=grown.select("id"))
 
     def add(batch: DataFrame, number: int) -> None:
@@ -71,11 +76,15 @@ def track_similar_items(
             found = search_around(grown)
         else:
             found = lsh_similar_sets(raters.read(), threshold, sketches=grown)
-        stale = pairs_touching(pairs.read(), BUSINESS_PAIR, grown)
-        pairs.revise(stale, name_pair(found, "business_id"), number)
+        stale = restrict(pairs.read(near=grown), grown, "id")
+        pairs.revise(_both_ways(stale), _both_ways(found.drop("n_common")), number)
+
+    def result() -> DataFrame:
+        return pairs.read().where("id < other_id").toDF(*BUSINESS_PAIR, "similarity")
 
-    return RunningJob([for_each_batch(rater_rows(ratings), add, pairs.path, interval)], pairs.read)
+    return RunningJob([for_each_batch(rater_rows(ratings), add, pairs.path, interval)], result)
 
 
-def _part(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(N_PARTS))
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = F.stack(F.lit(2), "id_1", "id_2", "id_2", "id_1").alias("id", "other_id")
+    return pairs.toDF("id_1", "id_2", "similarity").select(ends, "similarity").distinct()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starweave.schemas import SIMILAR_ITEMS
 from starweave.session import concurrently
-from starweave.sources import publishing, versioned, writers
+from starweave.sources import publishing, pushdown, versioned, writers
 from starweave.sources.scratch import RollingTable, materialize, scratch_scope, shared_folder
 from starweave.sources.versioned import AppendTable, KeyedTable
-from tests.support import frame, result_lines, session_settings, tuples, write_lines
+from tests.support import frame, result_lines, session_settings, stages_run, tuples, write_lines
 
 SCHEMA = "key string, value double"
 
@@ -133,18 +133,30 @@ def test_merges_are_folded_into_a_whole_table_now_and_then(spark, table, monkeyp
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_appends_are_packed_and_every_version_stays_readable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "PACK_SIZE", 3)
-    log = AppendTable(spark, str(tmp_path), SCHEMA, F.col("value").cast("int") % 2)
+def test_appends_are_rewritten_and_every_version_stays_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_APPENDS", 4)
+    log = AppendTable(spark, str(tmp_path), SCHEMA, [F.col("value").cast("int") % 2])
     for n in range(13):
         log.append(rows(spark, a=float(n)))
 
     def values(table):
         return sorted(value for _, value in tuples(table))
 
-    assert len({Path(file).parents[1] for file in log.read().inputFiles()}) == 3
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
     assert values(log.read()) == list(range(13)) and values(log.read(7)) == list(range(8))
-    assert values(log.added_in(8)) == [8] and values(log.read(9, parts=[1, 5])) == [1, 3, 5, 7, 9]
+    assert values(log.read(9, near=rows(spark, b=5.0))) == [1, 3, 5, 7, 9]
+    assert values(log.read(near=rows(spark))) == []
+
+
+def test_spark_reads_only_the_pages_of_the_keys_asked_for(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], [F.xxhash64("id")])
+    table.replace(spark.range(1_000_000))
+    table.merge(spark.range(0), deletes=spark.range(500, 2000))
+    found, stages = stages_run(spark, lambda: tuples(table.read(near=spark.range(1000))))
+    assert sorted(found) == [(n,) for n in range(500)]
+    assert sum(stage.inputRecords() for stage in stages) < 1100 * versioned.PAGE_ROWS
+    monkeypatch.setattr(pushdown, "MAX_LISTS", 1)
+    assert table.read(near=spark.range(1000)).count() == 1_000_000 - 1500
 
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
