@@ -14,7 +14,7 @@ from starweave.llm import network
 from starweave.llm.frames import store, whole_text
 from starweave.llm.kernels import annotate
 from starweave.llm.network import Weights
-from starweave.llm.ragged import Ragged, ranges
+from starweave.llm.ragged import Ragged
 
 ACCEPT_FROM = 0.3
 
@@ -25,16 +25,13 @@ class Training:
 
     The sample holds at most ``max_rows`` labelled documents, whole, and of these at most
     ``max_bytes`` of text. It is chosen by hash, so it does not depend on partitioning.
-
-    A step looks at up to ``step_chunks`` chunks of each text of its batch. Those of a longer text
-    are spread over all of it, and others are drawn every time. Scoring always reads every chunk.
+    A step reads every chunk of the ``batch_rows`` texts that it draws, just as scoring does.
     """
 
     max_rows: int = 6000
     max_bytes: int = 2**25
     n_steps: int = 450
     batch_rows: int = 16
-    step_chunks: int = 128
     learning_rate: float = 0.04
     weight_decay: float = 0.01
     seed: int = 0
@@ -58,7 +55,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
 def score_quality(docs: DataFrame, weights: Weights, threshold: float = ACCEPT_FROM) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1, and ``predicted``: 1 from ``threshold``.
 
-    A null text scores as an empty one. Every row stays, and only its text is read.
+    A null text scores as an empty one. Every row stays, and only its text is read, all of it
+    however long. An empty table stays empty.
     """
 
     def score(texts: pa.Array) -> list:
@@ -106,23 +104,10 @@ def _descend(
     moments = [(np.zeros(each.shape), np.zeros(each.shape)) for each in weights]
     for step in range(1, training.n_steps + 1):
         rows = random.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
-        batch = _spread_chunks(chunks, rows, training.step_chunks, random)
-        slopes = network.gradient(weights, batch, labels[rows])
+        slopes = network.gradient(weights, chunks.take(rows), labels[rows])
         rate = training.learning_rate * (1 - (step - 1) / training.n_steps)
         for values, slope, (mean, square) in zip(weights, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             values -= rate * (move + training.weight_decay * values)
-
-
-def _spread_chunks(
-    chunks: Ragged, rows: np.ndarray, most: int, random: np.random.Generator
-) -> Ragged:
-    """All chunks of each of some texts, or ``most`` at even distances from a random start."""
-    lengths = chunks.lengths[rows]
-    picks = ranges(0, np.minimum(lengths, most))
-    owners = picks.owners()
-    scaled = picks.values * lengths[owners] + random.integers(lengths)[owners]
-    places = chunks.offsets[rows][owners] + scaled // picks.lengths[owners]
-    return Ragged(chunks.values[places], picks.offsets)

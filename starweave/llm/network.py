@@ -75,11 +75,7 @@ def probabilities(weights: Weights, chunks: Ragged) -> np.ndarray:
 
 def gradient(weights: Weights, chunks: Ragged, labels: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy between the texts' outputs and their ``labels``."""
-    peaks = np.concatenate([_convolve(weights, b).argmax(axis=0) for b in _blocks(chunks.values)])
-    windows = sliding_window_view(chunks.values, FILTER_BYTES, axis=1)
-    symbols = windows[np.arange(len(peaks)), peaks.T]
-    inputs = weights.embedding.take(symbols, axis=0).reshape(N_FILTERS, len(peaks), -1)
-    pooled = (inputs @ weights.filters.T[:, :, None])[:, :, 0].T
+    pooled, peaks = map(np.concatenate, zip(*[_peaks(weights, b) for b in _blocks(chunks.values)]))
     head = _Head(weights, Ragged(pooled, chunks.offsets))
 
     errors = (head.probabilities - labels) / len(labels)
@@ -88,13 +84,7 @@ def gradient(weights: Weights, chunks: Ragged, labels: np.ndarray) -> Weights:
     is_max = head.described == head.summary[owners, N_HIDDEN:]
     pull = of_mean / chunks.lengths[owners, None] + of_max * is_max / chunks.sums(is_max)[owners]
     at_hidden = errors[owners, None] * pull * (1 - head.described**2)
-    at_pooled = (at_hidden @ weights.hidden.T).T
-
-    # How much of the error reached each symbol at each place of each filter.
-    slots = np.arange(N_FILTERS * FILTER_BYTES).reshape(N_FILTERS, 1, -1) * (_PADDING + 1)
-    reached = np.bincount(
-        (slots + symbols).ravel(), np.repeat(at_pooled, FILTER_BYTES), slots.size * (_PADDING + 1)
-    ).reshape(N_FILTERS, FILTER_BYTES, -1)
+    reached = sum(map(_reached, *map(_blocks, (chunks.values, peaks, at_hidden @ weights.hidden.T))))
     taps = weights.filters.reshape(FILTER_BYTES, EMBEDDING_SIZE, N_FILTERS)
     return Weights(
         embedding=np.einsum("fps,pef->se", reached, taps),
@@ -121,6 +111,21 @@ def _blocks(chunks: np.ndarray) -> list[np.ndarray]:
     return [chunks[start:][:CHUNKS_AT_ONCE] for start in range(0, len(chunks), CHUNKS_AT_ONCE)]
 
 
+def _peaks(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each chunk, and its place."""
+    responses = _convolve(weights, chunks)
+    return responses.max(axis=0), responses.argmax(axis=0).astype(np.uint8)
+
+
+def _reached(chunks: np.ndarray, peaks: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """How much of the ``errors`` at the peaks reached each symbol at each place of each filter."""
+    symbols = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(peaks)), peaks.T]
+    slots = np.arange(N_FILTERS * FILTER_BYTES).reshape(N_FILTERS, 1, -1) * (_PADDING + 1)
+    return np.bincount(
+        (slots + symbols).ravel(), np.repeat(errors.T, FILTER_BYTES), slots.size * (_PADDING + 1)
+    ).reshape(N_FILTERS, FILTER_BYTES, -1)
+
+
 def _convolve(weights: Weights, chunks: np.ndarray) -> np.ndarray:
     """Every filter's response, by place in the chunk, chunk and filter."""
     embedded = weights.embedding.take(chunks, axis=0).reshape(len(chunks), -1)

@@ -77,6 +77,38 @@ def test_the_gradient_equals_finite_differences():
         assert change == pytest.approx((slope * step).sum(), rel=1e-4, abs=0)
 
 
+def test_the_forward_pass_equals_plain_loops(monkeypatch):
+    monkeypatch.setattr(network, "CHUNKS_AT_ONCE", 2)
+    random = np.random.default_rng(1)
+    shapes = [each.shape for each in network.initial_weights(random)]
+    point = network.Weights(*[random.normal(0, 0.3, shape) for shape in shapes])
+
+    def describe(chunk):
+        starts = range(len(chunk) - network.FILTER_BYTES + 1)
+        windows = [point.embedding[chunk[at : at + network.FILTER_BYTES]].ravel() for at in starts]
+        pooled = [max(window @ taps for window in windows) for taps in point.filters.T]
+        return np.tanh(pooled @ point.hidden + point.hidden_bias)
+
+    def probability(text):
+        symbols = [*text.encode(), *[256] * (network.CHUNK_BYTES - len(text.encode()))]
+        last = len(symbols) - network.CHUNK_BYTES
+        starts = [*range(0, last, network.CHUNK_STRIDE), last]
+        described = [describe(symbols[at : at + network.CHUNK_BYTES]) for at in starts]
+        summary = [*np.mean(described, axis=0), *np.max(described, axis=0)]
+        return 1 / (1 + np.exp(-(summary @ point.output + point.output_bias[0])))
+
+    texts = [prose(1, 60), "", "Hé!", "a" * 53, "ab" * 27]
+    expected = [probability(text) for text in texts]
+    assert network.probabilities(point, chunks_of(texts)) == pytest.approx(expected)
+
+
+def test_a_training_step_reads_every_chunk_of_a_long_text(spark, monkeypatch):
+    text, seen, gradient = prose("long", 20_000), [], network.gradient
+    monkeypatch.setattr(network, "gradient", lambda *given: seen.append(given[1]) or gradient(*given))
+    fit_quality(documents(spark, [(1, text)]), labels_frame(spark, [(1, 1)]), Training(n_steps=1))
+    assert np.array_equal(seen[0].values, chunks_of([text]).values)
+
+
 def test_held_out_texts_are_classified_and_odd_ones_get_scores(corpus, weights):
     scored = records(score_quality(with_clashing_columns(corpus[0], "score", "predicted"), weights))
     assert len(scored) == 300 + len(odd_documents())
