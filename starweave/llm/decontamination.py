@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import row_key, store, working_tables
+from starweave.llm.frames import row_key, working_tables
 from starweave.llm.positional_index import (
     WINDOW_WORDS,
     build_index,
     find_passages,
     indexed_documents,
+    write_index,
 )
 from starweave.operators.skew import lookup
+from starweave.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ def measure_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """Index ``docs`` into a scratch table, and report as :func:`search_contamination` does."""
-    return search_contamination(store(build_index(docs), "index"), benchmark, rule)
+    index = write_index(build_index(docs), scratch_path(docs.sparkSession, "index"))
+    return search_contamination(index, benchmark, rule)
 
 
 def search_contamination(
@@ -46,7 +49,8 @@ def search_contamination(
     proximity matches, and the ``row`` key.
 
     Each row is judged by its own text, whatever its id, and null has no words. Items that share
-    an id are listed once. An item without an id hits words but is not listed.
+    an id are listed once. An item without an id hits words but is not listed. Texts and items of
+    any length are read whole. An empty index gives no rows, and an empty benchmark no hits.
     """
     passages = find_passages(index, benchmark, rule.window_words, rule.slop)
     is_exact, span = F.col("is_exact"), F.struct("start", "end")

@@ -2,34 +2,37 @@
 
 The index is partitioned by document: a row is a segment, the postings of a few megabytes of text.
 No posting list, not even of the most frequent word, is therefore longer than its segment, and
-neither building nor searching shuffles anything. A search sends its phrases, a bounded block at a
-time, to all segments. There each phrase starts from the postings of its rarest word, shifted by
-that word's offset, and intersects them with those of the next rarest until none is left.
+building shuffles nothing. A search cuts its items into excerpts of a few windows, and joins each to
+the segments that hold its rarest word. There each window starts from the postings of its own rarest
+word, shifted by that word's offset, and intersects them with those of the next rarest until none is
+left. However many items there are, the terms are read twice and the postings once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
 
 from __future__ import annotations
 
+import math
+import string
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
+from starweave.llm.bucketing import write_bucketed
 from starweave.llm.frames import ROW_KEY, store, whole_text
-from starweave.llm.kernels import limit_batches, map_texts, share
+from starweave.llm.kernels import limit_batches, map_texts
 from starweave.llm.ragged import Ragged, offsets_of, ranges, slices, unite
 from starweave.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, Words
+from starweave.operators.skew import lookup, restrict, tiled_join
 
 WINDOW_WORDS = 13
 SEGMENT_BYTES = 2**23
-# A block of items, which is broadcast, ends with the item that takes it over this much text.
+# A segment is searched for excerpts of at most about this much text at a time.
 BLOCK_CHARS = 2**22
 # A segment tries about this many places at a time.
 PLACES_AT_ONCE = 2**19
@@ -49,7 +52,14 @@ def build_index(docs: DataFrame) -> DataFrame:
     A segment lists its documents' ``rows`` keys and ``n_words``. Its ``positions`` count the words
     through all of them, as 32-bit little-endian numbers: ``counts[i]`` for ``terms[i]``, in order.
     """
-    return map_texts(docs, _index_segment, SEGMENTS, SEGMENT_BYTES)
+    segments = map_texts(docs, _index_segment, SEGMENTS, SEGMENT_BYTES)
+    return segments.withColumn("segment", F.xxhash64("rows"))
+
+
+def write_index(index: DataFrame, path: str) -> DataFrame:
+    """Write an index bucketed by ``segment``, so that a search of the result never shuffles it."""
+    n_buckets = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_bucketed(index, path, "segment", n_buckets)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -71,29 +81,67 @@ def find_passages(
     """
     if window_words < 1 or slop < 0:
         raise ValueError("a window needs a word, and slop must not be negative")
-    spark, id_type = index.sparkSession, items.schema["item_id"].dataType
-    limit_batches(spark)
-    kinds = (ROW_KEY, id_type.simpleString(), "bigint", "bigint", "boolean")
+    limit_batches(index.sparkSession)
+    id_type = items.schema["item_id"].dataType.simpleString()
+    kinds = (ROW_KEY, id_type, "bigint", "bigint", "boolean")
     columns = ", ".join(map(" ".join, zip(_MATCH_COLUMNS, kinds)))
-    found = []
-    for ids, texts in _blocks(items):
-        block = share(spark, _Phrases(pa.array(ids, to_arrow_type(id_type)), texts, window_words))
-        search = partial(_search, block=block, slop=slop)
-        found.append(store(index.mapInArrow(search, columns), "passages"))
-        block.destroy()
-    return reduce(DataFrame.union, found)
+    blocks = _blocks_by_segment(index, store(_excerpts(items, window_words), "excerpts"))
+    search = partial(_search, window_words=window_words, slop=slop)
+    return store(index.join(blocks, "segment").mapInArrow(search, columns), "passages")
+
+
+def _excerpts(items: DataFrame, window_words: int) -> DataFrame:
+    """The ``text`` of a few consecutive windows of an ``item``, and the ``terms`` that all hold."""
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    n_windows = (window_words + 1) // 2
+    starts = f"sequence(1, greatest(size(words) - {window_words - 1}, 1), {n_windows})"
+    cut = f"transform({starts}, start -> slice(words, start, {window_words + n_windows - 1}))"
+    surplus = f"greatest(size(words) - {window_words}, 0)"
+    return (
+        items.select("item_id", F.xxhash64("item_id", "text").alias("item"), words.alias("words"))
+        .withColumn("words", F.explode(F.expr(cut)))
+        .distinct()
+        .selectExpr(
+            "item_id",
+            "item",
+            "array_join(words, ' ') AS text",
+            f"slice(words, {surplus} + 1, {window_words} - {surplus}) AS terms",
+        )
+    )
+
+
+def _blocks_by_segment(index: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Bounded lists of the ``excerpts`` whose rarest term in all the corpus a ``segment`` has."""
+    wanted = excerpts.withColumn("term", F.explode("terms")).drop("terms")
+    vocabulary = store(wanted.select("term").distinct(), "item-terms")
+    listed = index.select("segment", F.inline(F.arrays_zip("terms", "counts")))
+    holders = store(restrict(listed.toDF("segment", "term", "n"), vocabulary, "term"), "holders")
+    counted = lookup(wanted, holders.groupBy("term").agg(F.sum("n").alias("n")), "term", "left")
+    rarest = F.min(F.struct(F.zeroifnull("n"), "term"))["term"].alias("term")
+    anchored = store(counted.groupBy("item_id", "item", "text").agg(rarest), "anchored-excerpts")
+
+    n_chars = anchored.agg(F.sum(F.length("text"))).first()[0] or 1
+    return (
+        tiled_join(anchored, holders.drop("n"), "term")
+        .groupBy("segment", F.pmod("item", F.lit(math.ceil(n_chars / BLOCK_CHARS))))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("excerpts"))
+        .select("segment", "excerpts")
+    )
 
 
 class _Phrases:
-    """The distinct windows of a block of items, as runs of numbers in its ``vocabulary``."""
+    """The distinct windows of some excerpts, as runs of numbers in its ``vocabulary``."""
 
-    def __init__(self, item_ids: pa.Array, texts: list[str], window_words: int):
-        words, self.vocabulary = _coded_words(pa.array(texts, pa.large_string()))
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int):
+        words, self.vocabulary = _coded_words(texts)
+        items = item_ids.dictionary_encode(null_encoding="encode")
         counts = np.maximum(words.lengths - window_words + 1, words.lengths > 0)
         windows = ranges(words.offsets[:-1], counts)
-        self.item_ids, self.words, self.width = item_ids, words.values, window_words
-        self.starts, self.items = windows.values, windows.owners()
-        self.lengths = np.minimum(words.lengths, window_words)[self.items]
+        self.item_ids, self.words, self.width = items.dictionary, words.values, window_words
+        self.starts = windows.values
+        self.items = items.indices.to_numpy().astype(np.int64).repeat(counts)
+        self.lengths = np.minimum(words.lengths, window_words).repeat(counts)
         spelled = self.words[self.starts[:, None] + self.offsets(slice(None))]
         keys = np.column_stack([self.items.astype(np.int32), spelled])
         self.distinct = np.unique(keys.view(f"V{4 * keys.shape[1]}"), return_index=True)[1]
@@ -199,22 +247,10 @@ def _index_segment(keys: pa.Array, texts: pa.Array) -> list:
     return [*(pa.ListArray.from_arrays([0, len(values)], values) for values in lists), [positions]]
 
 
-def _blocks(items: DataFrame) -> Iterator[tuple[list, list[str]]]:
-    """The ids and texts of the distinct items, in at least one block."""
-    ids, texts, size = [], [], 0
-    for item_id, text in items.select("item_id", whole_text()).distinct().toLocalIterator():
-        if size >= BLOCK_CHARS:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += len(text) + 1
-    yield ids, texts
-
-
 def _search(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, slop: int
+    batches: Iterator[pa.RecordBatch], window_words: int, slop: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_struct_array():
-            yield _Segment(row).passages(block.value, slop)
+            phrases = _Phrases(*row["excerpts"].values.flatten(), window_words)
+            yield _Segment(row).passages(phrases, slop)
