@@ -4,29 +4,42 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 and works on everything that the stage before it kept. All but the last return the columns of
 ``docs``. :func:`run` writes each result to shared scratch space, so a lost executor repeats only
 its part of one stage.
+
+Every stage reads texts of any length whole, and makes an empty table of an empty one. Only
+``doc_id`` and ``text`` decide anything; other columns may be null, or be named like working ones.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import classifier, decontamination, jaccard, lines, pieces
 from starweave.llm.queries import QUALITY_HOLDOUT
+from starweave.llm.remnants import drop_by_either_text
 from starweave.llm.tables import in_fold, load_corpus_table, write_report
 from starweave.sources.scratch import RollingTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the labels outside its held-out fold, and drop what it rejects."""
+    """Train the classifier on the labels outside its held-out fold, and drop what it rejects.
+
+    Only the text counts, so repeated rows stay or go together, and null scores as an empty text.
+    Without usable labels, every row stays.
+    """
     labels = load_corpus_table(spark, sf_dir, "labels").where(~in_fold(*QUALITY_HOLDOUT))
     return classifier.drop_low_quality(docs, classifier.fit_quality(docs, labels))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, drop the documents that this leaves blank, and update ``n_chars``."""
+    """Remove recurring lines, drop the documents that this leaves blank, and update ``n_chars``.
+
+    A text that was null, empty or blank to begin with stays. Null ids come last, ties go by a hash
+    of the text, and of repeated rows one stays.
+    """
     shortened = lines.drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -34,17 +47,32 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles have a similarity of 0.8."""
-    return jaccard.drop_near_duplicates(docs)
+    """Keep the smallest id of each group whose five-word shingles have a similarity of 0.8.
+
+    Groups are sought both in the texts as they come and as they were before lines were removed. A
+    text without words is in no group, a null id is never the smallest, and of repeated rows one
+    stays.
+    """
+    originals = load_corpus_table(spark, sf_dir, "documents")
+    return drop_by_either_text(jaccard.drop_near_duplicates, docs, originals)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
-    return decontamination.drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    That share is taken both of the text as it comes and as it was before lines were removed. A text
+    without words stays, and repeated rows stay or go together.
+    """
+    originals, items = (load_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    drop = partial(decontamination.drop_contaminated, benchmark=items)
+    return drop_by_either_text(drop, docs, originals)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's piece ``ids``, their number, and whether they decode to its very text."""
+    """Each document's piece ``ids``, their number, and whether they decode to its very text.
+
+    Every row gives one, and a null or empty text has no ids.
+    """
     return pieces.round_trip(docs).select(
         "doc_id",
         "ids",

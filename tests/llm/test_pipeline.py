@@ -9,11 +9,11 @@ import corpus_pipeline
 from starweave.llm.frames import store
 from starweave.llm.tables import load_corpus_table
 from tests.llm.support import odd_documents, prose, records, with_clashing_columns
-from tests.support import arrow_table, tuples
+from tests.support import arrow_table, assert_same_rows, tuples
 
 CLEAN = range(60)
 SPOILT = range(100, 140)
-COPY, REWRAPPED, LEAK = 200, 201, 202
+COPY, REWRAPPED, LEAK, REWRITTEN, SECOND_LEAK = range(200, 205)
 FOOTER = prose("footer", 9)
 
 
@@ -37,8 +37,16 @@ def corpus_dir(tmp_path):
     texts += [(n, prose(n, random.Random(n).randint(9, 90)).replace(" ", "### ")) for n in SPOILT]
     rewrapped = prose("clean 2", 150).replace(" ", "\n", 70)
     texts += [(COPY, texts[1][1]), (REWRAPPED, rewrapped), (LEAK, f"{prose('leak', 90)} {item}")]
+    lines = [prose(f"line {n}", 20) for n in range(15)]
+    texts[3] = (3, "\n".join(lines))
+    texts.append((REWRITTEN, "\n".join([*lines[:-1], prose("rewritten", 20)])))
+    # The passage is a line of its own in a clean text, so only 14 words of it reach the search.
+    passage = prose("passage", 40).split()
+    texts[4] = (4, f"{prose('long', 600)}\n{' '.join(passage[:26])}")
+    leak = [" ".join(passage[:26]), " ".join([*passage[26:], prose("second leak", 400)])]
+    texts.append((SECOND_LEAK, "\n".join(leak)))
     labels = [(n, int(n in CLEAN)) for n in (*CLEAN, *SPOILT)]
-    return write_corpus(tmp_path, texts, labels, [(0, item)])
+    return write_corpus(tmp_path, texts, labels, [(0, item), (1, " ".join(passage))])
 
 
 def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, corpus_dir, tmp_path_factory):
@@ -47,13 +55,13 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, corpus_dir, tmp_
         with_clashing_columns(load_corpus_table(spark, folder, "documents"), "score", "ids")
         for folder in (corpus_dir, odd_dir)
     )
-    planted, dropped = {*CLEAN, *SPOILT, COPY, REWRAPPED, LEAK}, []
+    planted, dropped = {*CLEAN, *SPOILT, COPY, REWRAPPED, LEAK, REWRITTEN, SECOND_LEAK}, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs.union(odd), corpus_dir), name)
         assert docs.dtypes == odd.dtypes
         dropped.append(planted - {doc_id for (doc_id,) in tuples(docs.select("doc_id"))})
         planted -= dropped[-1]
-    assert dropped == [set(SPOILT), {COPY}, {REWRAPPED}, {LEAK}]
+    assert dropped == [set(SPOILT), {COPY}, {REWRAPPED, REWRITTEN}, {LEAK, SECOND_LEAK}]
 
     kept = [row for row in records(docs) if row["doc_id"] in CLEAN]
     assert [row["doc_id"] for row in kept if FOOTER in row["text"]] == [0]
@@ -63,6 +71,18 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, corpus_dir, tmp_
     assert all(row["is_lossless"] and row["ids"] for row in encoded if row["doc_id"] in CLEAN)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_odd_rows_come_through_a_stage(spark, tmp_path, name, stage):
+    folder, rows = write_corpus(tmp_path, odd_documents(), [], []), odd_documents()
+    result = stage(spark, load_corpus_table(spark, folder, "documents"), folder)
+    if name == "sentencepiece":
+        found = result.selectExpr("doc_id", "n_tokens > 0")
+        assert_same_rows(found, [(doc_id, bool(text)) for doc_id, text in rows])
+    else:
+        collapses_repeats = name in ("line_dedup", "jaccard_join")
+        assert_same_rows(result["doc_id", "text"], list(set(rows)) if collapses_repeats else rows)
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "is_lossless"] and result.isEmpty()
