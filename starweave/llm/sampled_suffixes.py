@@ -9,7 +9,7 @@ every window, and the window is its seed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,9 @@ _EARLIER = -(2**30)
 
 _GRAM_BYTES = 5
 _MAX_MARGIN = 63
+# More runs than this are faster to sort anew than to merge.
+_FEW_RUNS = 4
+_MANY_ENTRIES = 4096
 # Grams are ranked in 16 bits of hash above 16 bits of position.
 _WINDOWS_AT_ONCE = 2**15
 
@@ -89,6 +92,8 @@ class Suffixes:
             return arrays[0]
         entries = np.concatenate([array.entries for array in arrays])
         joined = cls(arrays[0].window, entries, np.concatenate([array.places for array in arrays]))
+        if len(arrays) > _FEW_RUNS:
+            return joined._sorted()
         return joined[np.argsort(joined._seeds, kind="stable")]
 
     @classmethod
@@ -102,8 +107,9 @@ class Suffixes:
 
     def packed(self) -> tuple[bytes, bytes | None]:
         """The entries and their places, compressed. Entries of earlier batches have no places."""
-        # Entries share words rather than passages, so short matches count.
-        settings = zstandard.ZstdCompressionParameters.from_level(1, hash_log=16, min_match=5)
+        # Entries share words rather than passages. Only among many is it worth looking for those.
+        effort = {"hash_log": 16, "min_match": 5} if len(self) > _MANY_ENTRIES else {"min_match": 7}
+        settings = zstandard.ZstdCompressionParameters.from_level(1, **effort)
         compress = zstandard.ZstdCompressor(compression_params=settings).compress
         places = compress(self.places.tobytes()) if self._is_new.any() else None
         return compress(self.entries.ravel()), places
@@ -119,18 +125,29 @@ class Suffixes:
         """The array cut by a hash of the seeds. Doubling the shards splits each in two."""
         hashes = np.zeros(len(self), np.uint64)
         for start in (*range(self._margin, self.window - 8, 8), self.window - 8):
-            hashes = mix(hashes + self.entries[:, start : start + 8].view("<u8")[:, 0])
-        keys = np.sort((hashes % np.uint64(n_shards)).view(np.int64) << 32 | np.arange(len(self)))
+            hashes = hashes * GOLDEN + self.entries[:, start : start + 8].view("<u8")[:, 0]
+        shards = (mix(hashes) % np.uint64(n_shards)).view(np.int64)
+        keys = np.sort(shards << 32 | np.arange(len(self)))
         for part in np.split(keys, np.flatnonzero(np.diff(keys >> 32, prepend=-1)))[1:]:
             yield int(part[0] >> 32), self[part & 0xFFFFFFFF]
 
-    def matching(self, other: Suffixes) -> Suffixes:
-        """The entries whose seed ``other`` has too, found by scanning the merge of both."""
-        seeds = np.concatenate([other._seeds, self._seeds])
-        order = np.argsort(seeds, kind="stable")
-        intervals = Ragged(order, _interval_offsets(seeds[order]))
-        is_met = np.repeat(order[intervals.offsets[:-1]] < len(other), intervals.lengths)
-        return self[order[is_met & (order >= len(other))] - len(other)]
+    def scanned_against(self, levels: Iterable[Suffixes]) -> Suffixes:
+        """The entries that meet another of their seed, here or in the merge with some level."""
+        lengths, met = self._intervals().lengths, []
+        is_met = np.repeat(lengths > 1, lengths)
+        for level in levels:
+            seeds = np.concatenate([self._seeds, level._seeds])
+            order = np.argsort(seeds, kind="stable")
+            is_new = order < len(self)
+            # The merge is stable, so within an interval the entries of the level come last.
+            turns = np.flatnonzero(is_new[:-1] & ~is_new[1:])
+            turns = turns[seeds.take(order[turns]) == seeds.take(order[turns + 1])]
+            common = seeds.take(order[turns])
+            ends = np.searchsorted(seeds[len(self) :], common, "right")
+            starts = order[turns + 1] - len(self)
+            is_met[order[turns]] = True
+            met.append(level[ranges(starts, ends - starts).values])
+        return Suffixes.merged([self[is_met], *met])
 
     def split_copies(self) -> tuple[Suffixes, Suffixes]:
         """The entries that no earlier document has, and the new ones whose windows one has."""
@@ -209,7 +226,12 @@ class Suffixes:
         return self[roughly[np.argsort(self._seeds.take(roughly), kind="stable")]]
 
     def _intervals(self) -> Ragged:
-        return Ragged(self.entries, _interval_offsets(self._seeds))
+        """The entries cut where neighbours share less than a seed. Its end mostly shows that."""
+        tails = self.entries[:, self.window - 8 : self.window].view("<u8")[:, 0]
+        alike = np.flatnonzero(tails[1:] == tails[:-1])
+        is_border = np.ones(len(self) + 1, bool)
+        is_border[alike + 1] = self._seeds[alike] != self._seeds[alike + 1]
+        return Ragged(self.entries, np.flatnonzero(is_border))
 
     def _ranks(self) -> np.ndarray:
         """The order of the entries' documents. Those of earlier batches are negative."""
@@ -217,13 +239,6 @@ class Suffixes:
         return np.where(self._is_new, by_id, np.arange(-len(self), 0))
 
 
-def _interval_offsets(seeds: np.ndarray) -> np.ndarray:
-    """Where the common prefix of neighbours is shorter than a seed, and both ends."""
-    is_border = np.ones(len(seeds) + 1, bool)
-    is_border[1:-1] = seeds[1:] != seeds[:-1]
-    return np.flatnonzero(is_border)
-
-
 def _leads(padded: np.ndarray, n_windows: int, n_choices: int) -> np.ndarray:
     """The offset that each window picks: that of its least gram, modulo ``n_choices``."""
     leads, n_grams = np.empty(n_windows, np.uint8), 2 * n_choices

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +156,8 @@ class SuffixIndex:
         shards = _union([self._read(level).select("shard", *_TIERS) for level in levels])
         # Spark 4.1 lines up the buckets of a union only if it is of rows, as it is after a filter.
         shards = shards.where("sparse IS NOT NULL OR dense IS NOT NULL")
-        self._write(merged, _per_shard(shards, self._tasks().merge))
+        splits = any(level.n_shards < merged.n_shards for level in levels)
+        self._write(merged, _per_shard(shards, partial(self._tasks().merge, splits=splits)))
         self._commit(merged)
         for level in levels:
             if self._written.pop(level, None) is not None:
@@ -220,13 +221,14 @@ class _Tasks:
                     rows = [*self._packed("sparse", marked), *self._repeats(copies)]
                     yield from self._table([*rows, *self._spread(crowds)]).to_batches()
 
-    def merge(self, shard: pa.Table) -> pa.Table:
-        """One array per tier from the runs of a batch, or from several levels."""
+    def merge(self, shard: pa.Table, splits: bool = False) -> pa.Table:
+        """One array per tier from the runs of a batch or from levels, or more if the shard splits."""
         rows = []
         for tier in _TIERS:
-            if shard[tier].null_count < len(shard):
-                firsts, copies = Suffixes.merged(list(self._arrays(shard, tier))).split_copies()
-                rows += [*self._packed(tier, firsts), *self._repeats(copies)]
+            if arrays := list(self._arrays(shard, tier)):
+                firsts, copies = Suffixes.merged(arrays).split_copies()
+                number = None if splits else shard["shard"][0].as_py()
+                rows += [*self._packed(tier, firsts, number), *self._repeats(copies)]
         if "repeats" not in shard.column_names:
             return self._table(rows)
         passed_on = shard.filter(shard["repeats"].is_valid()).cast(self.schema)
@@ -249,19 +251,19 @@ class _Tasks:
         return self._table(self._repeats(met.split_copies()[1]) if met else [])
 
     def _met(self, shard: pa.Table, tier: str) -> Suffixes | None:
-        """The new entries, if any, merged with those of each level that have one of their seeds."""
-        places = shard[f"{tier}_places"]
-        if places.null_count == len(shard):
-            return None
-        new = Suffixes.merged(list(self._arrays(shard.filter(places.is_valid()), tier)))
-        levels = self._arrays(shard.filter(places.is_null()), tier)
-        return Suffixes.merged([new, *(level.matching(new) for level in levels)])
-
-    def _arrays(self, shard: pa.Table, tier: str) -> Iterator[Suffixes]:
+        """The entries of the batch, if it has any here, and of the levels that share a seed."""
+        new = list(self._arrays(shard, tier, are_new=True))
+        levels = self._arrays(shard, tier, are_new=False)
+        return Suffixes.merged(new).scanned_against(levels) if new else None
+
+    def _arrays(self, shard: pa.Table, tier: str, are_new: bool | None = None) -> Iterator[Suffixes]:
+        """The arrays of one tier, or just those with places or those without."""
         margin = sparse_margin(self.window) if tier == "sparse" else 0
-        columns = [name for name in shard.column_names if name.startswith(tier)]
-        for row in shard.select(columns).filter(shard[tier].is_valid()).to_pylist():
-            yield Suffixes.unpacked(self.window, margin, row[tier], row.get(f"{tier}_places"))
+        has_places = f"{tier}_places" in shard.column_names
+        places = shard[f"{tier}_places"] if has_places else pa.nulls(len(shard), pa.binary())
+        for packed in zip(shard[tier], places):
+            if packed[0].is_valid and are_new in (None, packed[1].is_valid):
+                yield Suffixes.unpacked(self.window, margin, *(part.as_buffer() for part in packed))
 
     def _spread(self, crowds: Suffixes) -> Iterator[dict]:
         for windows in crowds.expanded():
@@ -269,8 +271,9 @@ class _Tasks:
             yield from self._packed("dense", firsts)
             yield from self._repeats(copies)
 
-    def _packed(self, tier: str, array: Suffixes) -> Iterator[dict]:
-        for shard, part in array.by_shard(self.n_shards):
+    def _packed(self, tier: str, array: Suffixes, home: int | None = None) -> Iterator[dict]:
+        """A row per shard, or just one if all entries are known to have the same ``home``."""
+        for shard, part in array.by_shard(self.n_shards) if home is None else [(home, array)]:
             entries, places = part.packed()
             yield {"shard": shard, tier: entries, f"{tier}_places": places}
 
