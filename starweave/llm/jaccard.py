@@ -34,7 +34,7 @@ from starweave.llm.frames import (
 from starweave.llm.kernels import map_texts
 from starweave.llm.linking import BucketJoin
 from starweave.llm.ragged import Ragged, ranges
-from starweave.llm.words import LOWER_CASE, WHITE_SPACE, Words, shingle_sets
+from starweave.llm.words import LOWER_CASE, WHITE_SPACE, Words, parity_bitmaps, shingle_sets
 from starweave.operators.sets import side
 from starweave.operators.skew import lookup
 
@@ -138,7 +138,7 @@ def _shingled(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]
     def set_rows(keys: pa.Array, texts: pa.Array) -> list:
         sets = rule.sets(texts)
         sizes = sets.lengths, rule.least_shared(sets.lengths)
-        return [*keys.flatten(), *sizes, sets.to_lists(), _bitmaps(sets)]
+        return [*keys.flatten(), *sizes, sets.to_lists(), parity_bitmaps(sets, BITMAP_LENGTH)]
 
     heads = store(map_texts(docs, head_rows, _HEADS), "heads")
     texts = lookup(docs.select(row_key(), "doc_id", "text"), _undecided(heads), "row", "semi")
@@ -162,14 +162,6 @@ def _heads(sets: Ragged, rule: Resemblance) -> tuple[pa.Array, np.ndarray]:
     return heads.to_lists(), lengths - n_witnesses(smallest_partner)
 
 
-def _bitmaps(sets: Ragged) -> pa.Array:
-    """Two sets differ in at least as many shingles as these differ in bits."""
-    bitmaps = np.zeros(len(sets) * BITMAP_LENGTH, np.int64)
-    places = sets.owners() * BITMAP_LENGTH + (sets.values >> 6) % BITMAP_LENGTH
-    np.bitwise_xor.at(bitmaps, places, 1 << (sets.values & 63))
-    return pa.FixedSizeListArray.from_arrays(bitmaps, BITMAP_LENGTH)
-
-
 def _undecided(heads: DataFrame) -> DataFrame:
     """One ``row`` key for each text whose prefix in hash order does not rule out a link."""
     texts = heads.where(F.col("n_shingles") > 0).select("row.*", "head", "max_own")

@@ -43,7 +43,10 @@ class BucketJoin:
     max_flips: Callable[[Column, Column], Column] = lambda first, second: F.lit(0)
     """By their facts, in how many bits the bitmaps of two items that link differ at most."""
     parts: Callable[[DataFrame], DataFrame] | None = None
-    """Repeats rows with a ``bucket`` and an ``id`` for each ``part``; items that link share one."""
+    """Repeats rows with a ``bucket`` and an ``id`` for each ``part``; items that link share one.
+
+    With parts, all entries of an item must have the same facts.
+    """
 
     def links(self, items: DataFrame) -> DataFrame:
         """Every link once, with ``id_1`` below ``id_2``. Near copies have quadratically many."""
@@ -97,9 +100,14 @@ class BucketJoin:
         return lookup(side(members.select("group", "id", "label"), 1, "group"), spokes, "group")
 
     def _subdivided(self, divided: DataFrame, members: DataFrame) -> DataFrame:
-        """The same entries, but with a bucket of its own for each part of a crowded one."""
-        is_crowded = F.col("n_apart") > CROWD_SIZE
-        crowds, entry = divided.where(is_crowded), ("bucket", "group")
+        """The same entries, but with a bucket of its own for each part of a crowd.
+
+        A crowd is all large buckets with one main component, as they mostly hold the same items.
+        """
+        is_crowded, entry = F.col("n_apart") > math.isqrt(CROWD_SIZE), ("bucket", "group")
+        mains = divided.where(is_crowded & F.col("is_main")).selectExpr("bucket", "label AS main")
+        crowds = lookup(divided, mains.distinct(), "bucket").withColumn("bucket", F.col("main"))
+        crowds = store(crowds.drop("main").dropDuplicates(list(entry)), "crowds")
         inside = lookup(members.select("group", "id"), crowds.select(*entry), "group")
         parts = self.parts(inside).select(*entry, "part").distinct()
         split = lookup(parts, crowds, entry).withColumn("bucket", F.xxhash64("bucket", "part"))

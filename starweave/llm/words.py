@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 
 import numpy as np
+import pyarrow as pa
 
 from starweave.llm.ragged import Ragged, offsets_of, ranges
 
@@ -72,3 +73,11 @@ def shingle_sets(words: Ragged, width: int) -> Ragged:
     starts = ranges(words.offsets[:-1] + width * np.arange(len(words)), counts)
     shingles = Ragged(mix(rolled[starts.values]).view(np.int64), starts.offsets).sorted()
     return shingles.keep(shingles.run_starts())
+
+
+def parity_bitmaps(hashes: Ragged, length: int) -> pa.Array:
+    """So many numbers per sequence. Two differ in at least as many hashes as these do in bits."""
+    bitmaps = np.zeros(len(hashes) * length, np.int64)
+    places = hashes.owners() * length + (hashes.values >> 6) % length
+    np.bitwise_xor.at(bitmaps, places, 1 << (hashes.values & 63))
+    return pa.FixedSizeListArray.from_arrays(bitmaps, length)
