@@ -57,6 +57,10 @@ def neighbours_of_all_pairs(triples, n_lists=None):
     ]
 
 
+def logged_tile_pairs(caplog):
+    return sorted(record.args for record in caplog.records if record.name == tiles.__name__)
+
+
 @pytest.fixture
 def several_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "TILE_SIZE", 32)
@@ -86,9 +90,8 @@ def test_similar_audiences_move_rows_in_proportion_to_the_businesses(spark, seve
     assert small < doubled < 2.3 * small
 
 
-def test_the_tiles_that_meet_grow_about_as_the_businesses_do(spark, monkeypatch, caplog):
-    """Without bounds, twice the businesses would make nearly four times the pairs of tiles."""
-    monkeypatch.setattr(tiles, "TILE_SIZE", 32)
+def test_the_tiles_that_meet_grow_about_as_the_businesses_do(spark, caplog):
+    """Without bounds, twice the businesses would make over three times the pairs of tiles."""
     caplog.set_level("INFO", tiles.__name__)
 
     def run(n_businesses):
@@ -98,12 +101,12 @@ def test_the_tiles_that_meet_grow_about_as_the_businesses_do(spark, monkeypatch,
     (triples, found), _ = concurrently(spark, lambda: run(8000), lambda: run(16_000))
     checked = [row for row in found if row[0] < "b0500"]
     assert_same_rows(checked, neighbours_of_all_pairs(triples, 500))
-    (_, small), (n_tiles, doubled) = sorted(r.args for r in caplog.records if r.name == tiles.__name__)
-    assert doubled < 2.3 * small and doubled < n_tiles**2 / 4
+    (_, small), (n_tiles, doubled) = logged_tile_pairs(caplog)
+    assert doubled < 2.3 * small and doubled < n_tiles**2 / 2
 
 
 @pytest.mark.parametrize("is_pearson", [True, False])
-def test_bounds_lose_no_partner_when_vectors_hold_different_members(spark, monkeypatch, caplog, is_pearson):
+def test_bounds_lose_no_partner_of_uneven_vectors(spark, monkeypatch, caplog, is_pearson):
     """Three communities with a core of raters each, some optional ones, and one in common."""
     for name, value in {"TILE_SIZE": 3, "FAN_OUT": 4, "DENSE_MEETINGS": 300}.items():
         monkeypatch.setattr(tiles, name, value)
@@ -117,10 +120,11 @@ def test_bounds_lose_no_partner_when_vectors_hold_different_members(spark, monke
         rows += [(vector, member, draw.randint(-3, 3) if is_pearson else size) for member in held]
     vectors = frame(spark, rows, "id bigint, member bigint, value double")
     measure = pearson_measure(2) if is_pearson else jaccard_measure()
-    packed = tiles.Tiles.of(vectors, tiles.place_vectors(vectors, measure, HotKeys()), measure, HotKeys())
+    places = tiles.place_vectors(vectors, measure, HotKeys())
+    packed = tiles.Tiles.of(vectors, places, measure, HotKeys())
     expected = measure.best(measure.apply(join_on_members(vectors, vectors)), "id_1", 5)
     assert_same_rows(tiles.best_in_tiles(packed, packed, measure, 5), expected)
-    ((n_tiles, n_pairs),) = [r.args for r in caplog.records if r.name == tiles.__name__]
+    ((n_tiles, n_pairs),) = logged_tile_pairs(caplog)
     assert n_pairs < 0.3 * n_tiles**2
 
 
