@@ -39,7 +39,7 @@ class PartVisitor:
     """Turns each type of part into its ``body`` and, for an attachment, its ``n_tokens``.
 
     The fields describe the model's encoders. An attachment whose size is missing or not positive
-    counts as one patch, one second or one page.
+    counts as one patch, one second or one page, and none counts as more than ``2**31 - 1`` tokens.
     """
 
     patch_pixels: int = 28
@@ -96,6 +96,7 @@ def format_chats(
     Every row is a turn, even a repeated one. Turns without a number come last, and ties go by
     role and content. Null roles, texts and part lists are empty, a part of unknown type is a
     one-token ``<|file|>``, and a null ``conv_id`` is one conversation. Other columns are ignored.
+    Texts of any length stay whole, and an empty table gives no rows.
     """
     last_segment = F.lit(2**63 - 1)
     keyed = turns.select(
@@ -218,7 +219,7 @@ def _visited(body: Column, n_tokens: Column) -> Column:
 
 
 def _placeholder(kind: str, n_tokens: Column) -> Column:
-    return _visited(F.lit(f"<|{kind}|>"), n_tokens)
+    return _visited(F.lit(f"<|{kind}|>"), F.least(n_tokens, F.lit(2**31 - 1)))
 
 
 def _size(stated: Column) -> Column:

@@ -98,3 +98,8 @@ def test_a_long_conversation_is_cut_into_segments_that_add_up(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert records(chat.audit_chats(chat.format_chats(plain_turns(spark, [])))) == []
+
+
+def test_absurd_attachment_sizes_do_not_overflow(spark):
+    turns = typed_turns(spark, [(1, 0, "user", [{"type": "audio", "seconds": 1e300}] * 2)])
+    assert records(chat.format_chats(turns))[0]["attachment_tokens"] == 2 * (2**31 - 1)
