@@ -63,9 +63,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     That share is taken both of the text as it comes and as it was before lines were removed. A text
     without words stays, and repeated rows stay or go together.
     """
-    originals, items = (load_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    drop = partial(decontamination.drop_contaminated, benchmark=items)
-    return drop_by_either_text(drop, docs, originals)
+    benchmark = load_corpus_table(spark, sf_dir, "benchmark")
+    drop = partial(decontamination.drop_contaminated, benchmark=benchmark)
+    return drop_by_either_text(drop, docs, load_corpus_table(spark, sf_dir, "documents"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

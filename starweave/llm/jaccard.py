@@ -86,7 +86,8 @@ def resembling_components(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     The result has ``doc_id``, ``n_shingles``, the smallest id reached as ``component_id``, the
     number of rows reached as ``component_size``, the ``row`` key, and whether the row ``is_first``
     of its component. Rows that share an id are judged by their own texts, and repeated rows link
-    like any copies. A null id is never the smallest unless its component has no other.
+    like any copies. A null id is never the smallest unless its component has no other. Texts of any
+    length are compared whole, and an empty table gives no rows.
     """
     heads, sets = _shingled(docs, rule)
     labels = _prefix_join(sets, rule).components(_prefixes(sets))

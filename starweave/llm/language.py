@@ -82,7 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     n-grams. Ties go to the language that sorts first.
 
     A text that is null or has no letter is ``und`` with score 0 and no languages, and so is every
-    text under a model that saw none. Every row stays, and only its text is read.
+    text under a model that saw none. Every row stays, and only its text is read, all of it however
+    long. An empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
     return annotate(docs, lambda texts: _identify(texts, shared.value, penalty), IDENTIFIED)

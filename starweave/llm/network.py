@@ -84,7 +84,8 @@ def gradient(weights: Weights, chunks: Ragged, labels: np.ndarray) -> Weights:
     is_max = head.described == head.summary[owners, N_HIDDEN:]
     pull = of_mean / chunks.lengths[owners, None] + of_max * is_max / chunks.sums(is_max)[owners]
     at_hidden = errors[owners, None] * pull * (1 - head.described**2)
-    reached = sum(map(_reached, *map(_blocks, (chunks.values, peaks, at_hidden @ weights.hidden.T))))
+    at_pooled = at_hidden @ weights.hidden.T
+    reached = sum(map(_reached, _blocks(chunks.values), _blocks(peaks), _blocks(at_pooled)))
     taps = weights.filters.reshape(FILTER_BYTES, EMBEDDING_SIZE, N_FILTERS)
     return Weights(
         embedding=np.einsum("fps,pef->se", reached, taps),

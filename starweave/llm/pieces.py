@@ -45,7 +45,8 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the piece ``ids`` of each whole text, without begin or end ids.
 
     The model defaults to :data:`DEFAULT_MODEL` in the folder ``TOKENIZER_DIR``. A null or empty
-    text has no ids. Control strings such as ``<s>`` are ordinary text. Every row stays.
+    text has no ids. Control strings such as ``<s>`` are ordinary text. Every row stays, however
+    long its text, and an empty table stays empty.
     """
     model = _shared_model(docs, model_path)
 

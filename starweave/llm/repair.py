@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -45,8 +45,8 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
 
     - ``edit`` is K (keep, cost 0), R (re-role, 1), D (delete, 2) or I (insert an empty turn, 5). A
       truncated row costs 5 more unless deleted. Of equally cheap plans, the ASCII-least is taken.
-    - ``turn``, ``role`` and ``text`` are the input row's, and null for an insert. ``new_turn``, from
-      0, and ``new_role`` are what it becomes, and null for a deletion.
+    - ``turn``, ``role`` and ``text`` are the input row's, and null for an insert. ``new_turn``,
+      from 0, and ``new_role`` are what it becomes, and null for a deletion.
     - ``fault`` is the first that applies: ``blank``, ``duplicate`` of an earlier role and text, or
       ``truncated`` for not ending in ``.``, ``!`` or ``?``. The first two must be deleted.
     - ``is_illegal`` if the role cannot follow the one before, by their initials, and ``gap`` is the
@@ -127,12 +127,12 @@ def summarise_repairs(plan: DataFrame, conversations: DataFrame) -> DataFrame:
     )
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     id_type = in_order.schema["conv_id"].dataType.simpleString()
-    schema = StructType.fromDDL(f"conv_id {id_type}, {counts}, audit string, repaired_sha256 string")
-    fields = to_arrow_schema(schema)
+    schema = f"conv_id {id_type}, {counts}, audit string, repaired_sha256 string"
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        summaries = (_summary(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
+        summaries = starmap(_summary, groupby(rows, itemgetter("conv_id")))
         for some in batched(summaries, _SUMMARIES_AT_ONCE):
             yield pa.RecordBatch.from_pylist(some, fields)
 
@@ -166,12 +166,12 @@ def _in_order(turns: DataFrame) -> DataFrame:
 
 def _examined(rows: DataFrame) -> DataFrame:
     """For each ``position``: what is wrong with its row, and its ``symbol``."""
-    initial = F.left("role", F.lit(1))
+    initial = F.left("role", F.lit(1)).alias("initial")
     firsts = rows.groupBy("conversation", "role", "digest").agg(F.min("position").alias("position"))
-    before = F.struct("conversation", "turn", initial.alias("initial")).alias("before")
+    before = F.struct("conversation", "turn", initial).alias("before")
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending")
     noted = (
-        rows.select("position", "conversation", "turn", "n_copies", initial.alias("initial"), ending)
+        rows.select("position", "conversation", "turn", "n_copies", initial, ending)
         .join(firsts.select("position", F.lit(True).alias("is_first")), "position", "left")
         .join(rows.select((F.col("position") + 1).alias("position"), before), "position", "left")
     )
@@ -198,7 +198,7 @@ def _examined(rows: DataFrame) -> DataFrame:
 
 
 def _cheapest_steps(notes: DataFrame) -> DataFrame:
-    """Each edit's ``position`` and ``order``, and the ``state`` and ``n_turns`` that it leads to."""
+    """Each edit's ``position`` and ``order``, and the ``state`` and ``n_turns`` it leads to."""
     limit_batches(notes.sparkSession)
     chunks = _speculated(notes)
     is_whole = F.col("is_last") & ~F.col("continues")
@@ -248,8 +248,8 @@ def _stitched(chunks: DataFrame, longest: int) -> DataFrame:
 
     matrix = _per_chunk(viterbi.transfer_matrix, "array<array<bigint>>")("symbols", "is_last")
     product = F.expr(
-        "transform(other, onward -> transform(onward, (_, state) -> least("
-        f"array_min(zip_with(own, onward, (to, rest) -> to[state] + rest)), {viterbi.UNREACHABLE})))"
+        f"transform(other, onward -> transform(onward, (_, state) -> least({viterbi.UNREACHABLE},"
+        " array_min(zip_with(own, onward, (to, rest) -> to[state] + rest)))))"
     )
     to_the_end = _composed(chunks, matrix, product, 1, longest)
     end = F.expr("transform(own[0], cost -> tinyint(cost - array_min(own[0])))").alias("end")

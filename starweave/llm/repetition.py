@@ -53,7 +53,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     - ``base_failed``: too few words, or too large a share of ``n_repeat_words``.
     - ``kept``: not that, and neither the covered fraction nor the longest repeat over its limit.
 
-    Every row is judged by its text alone. A null or empty text measures 0 and is not kept.
+    Every row is judged by its whole text alone, however long. A null or empty text measures 0 and
+    is not kept. An empty table stays empty.
     """
     if rules.min_repeat < 1:
         raise ValueError("min_repeat must be at least 1")

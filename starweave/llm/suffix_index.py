@@ -44,7 +44,7 @@ MAX_TEXTS_PER_SEED = 3
 GROWTH = 1.5
 
 _TIERS = ("sparse", "dense")
-# A row holds a packed array of one tier, or spans of repeats as their start and end in 32 bits each.
+# A row holds a packed array of one tier, or spans of repeats: a start and an end of 32 bits each.
 _ROWS = (
     "shard int, sparse binary, sparse_places binary, dense binary, dense_places binary,"
     " repeats struct<doc_id: array<bigint>, text_hash: array<bigint>, span: array<bigint>>"
@@ -222,7 +222,7 @@ class _Tasks:
                     yield from self._table([*rows, *self._spread(crowds)]).to_batches()
 
     def merge(self, shard: pa.Table, splits: bool = False) -> pa.Table:
-        """One array per tier from the runs of a batch or from levels, or more if the shard splits."""
+        """One array per tier from the runs of a batch or from levels; more if the shard splits."""
         rows = []
         for tier in _TIERS:
             if arrays := list(self._arrays(shard, tier)):
@@ -256,7 +256,9 @@ class _Tasks:
         levels = self._arrays(shard, tier, are_new=False)
         return Suffixes.merged(new).scanned_against(levels) if new else None
 
-    def _arrays(self, shard: pa.Table, tier: str, are_new: bool | None = None) -> Iterator[Suffixes]:
+    def _arrays(
+        self, shard: pa.Table, tier: str, are_new: bool | None = None
+    ) -> Iterator[Suffixes]:
         """The arrays of one tier, or just those with places or those without."""
         margin = sparse_margin(self.window) if tier == "sparse" else 0
         has_places = f"{tier}_places" in shard.column_names

@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with any port or user name, and
     A-Z are lower-cased. A URL that is null or has no ``://`` has an empty host and path. Rules
-    without a host or a verdict are ignored, and a null path fits all. Every page keeps its row.
+    without a host or a verdict are ignored, and a null path fits all. Every page keeps its row,
+    however long its URL. No pages give no rows, and no rules give every page the default.
     """
     host, path = (
         F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group)

@@ -88,7 +88,7 @@ def exits(symbols: str, costs: Sequence[list[int]]) -> list[tuple[int, int]]:
 def trace(
     symbols: str, costs: Sequence[list[int]], state: int, n_turns: int, is_last: bool
 ) -> list[tuple[int, int, str, int, int]]:
-    """The cheapest edits that sort first: row, order, edit, then state and number of turns so far."""
+    """The cheapest edits that sort first: row, order, edit, and the state and turns after it."""
     steps = []
     for row, symbol in enumerate(symbols):
         ahead = costs[row + 1]

@@ -84,7 +84,8 @@ def fit_whitening(
     has_variance = variances > variances[-1] * len(variances) * np.finfo(float).eps
     chosen = np.flatnonzero(has_variance)[::-1][:n_components]
     signs = np.sign(axes[np.abs(axes).argmax(axis=0)[chosen], chosen])
-    return Whitening(grid, n, sums, axes[:, chosen] * signs, variances[chosen], scatter.trace() / n**2)
+    total_variance = scatter.trace() / n**2
+    return Whitening(grid, n, sums, axes[:, chosen] * signs, variances[chosen], total_variance)
 
 
 def exact_scatter(vectors: DataFrame, grid: Grid) -> tuple[int, tuple[int, ...], np.ndarray]:

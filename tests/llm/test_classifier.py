@@ -104,7 +104,7 @@ def test_the_forward_pass_equals_plain_loops(monkeypatch):
 
 def test_a_training_step_reads_every_chunk_of_a_long_text(spark, monkeypatch):
     text, seen, gradient = prose("long", 20_000), [], network.gradient
-    monkeypatch.setattr(network, "gradient", lambda *given: seen.append(given[1]) or gradient(*given))
+    monkeypatch.setattr(network, "gradient", lambda *args: seen.append(args[1]) or gradient(*args))
     fit_quality(documents(spark, [(1, text)]), labels_frame(spark, [(1, 1)]), Training(n_steps=1))
     assert np.array_equal(seen[0].values, chunks_of([text]).values)
 

@@ -1,6 +1,9 @@
 """Mixture inference recovers the languages of made-up texts and their proportions."""
 
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starweave.llm import language
@@ -49,6 +52,31 @@ def test_only_labelled_texts_with_letters_are_learned_however_partitioned(traini
     assert np.array_equal(again.log_probabilities, model.log_probabilities)
 
 
+def best_mixture(text, model, penalty):
+    """Plain expectation-maximisation over every set of languages, until it has long converged."""
+    (grams,) = language._grams(pa.array([text]))
+    spans = np.split(grams, range(language.SPAN_GRAMS, len(grams), language.SPAN_GRAMS))
+    logs = np.array([model.log_probabilities[span].sum(axis=0, dtype=float) for span in spans])
+    likelihoods, fits = np.exp(logs / language.GRAM_BYTES), []
+    for size in range(1, len(model.languages) + 1):
+        for chosen in map(list, combinations(range(len(model.languages)), size)):
+            shares = np.full(size, 1 / size)
+            for _ in range(200):
+                joint = likelihoods[:, chosen] * shares
+                shares = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+            fit = np.log(joint.sum(axis=1)).sum() - penalty * size * np.log(len(grams) + 1)
+            fits.append((fit, {model.languages[n]: share for n, share in zip(chosen, shares)}))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_the_mixture_is_the_best_of_all_sets_of_languages(spark, model):
+    counts = [(200, 0, 0), (200, 1, 1), (150, 60, 0), (2, 90, 40), (80, 80, 80), (300, 25, 12)]
+    texts = [" ".join(map(prose, range(50, 53), each, LANGUAGES.values())) for each in counts]
+    for text, row in zip(texts, identified(spark, model, texts, penalty=4), strict=True):
+        found = {entry["lang"]: entry["proportion"] for entry in row["languages"]}
+        assert found == pytest.approx(best_mixture(text, model, 4), abs=1e-3)
+
+
 def test_unseen_texts_in_one_language_get_only_that(spark, model):
     cases = [(name, prose(100 + n, n, LANGUAGES[name])) for name in LANGUAGES for n in (4, 30, 900)]
     for (name, _), row in zip(cases, identified(spark, model, [text.upper() for _, text in cases])):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import numpy as np
@@ -47,6 +48,16 @@ def test_every_row_gets_its_own_slot_in_even_shards(spark, n_rows, n_shards):
     ]
 
 
+def test_every_whole_placement_is_about_equally_likely(spark):
+    def placement(seed):
+        return tuple(sorted(tuples(shuffle_into_shards(spark.range(3, numPartitions=1), 2, seed))))
+
+    with ThreadPoolExecutor(6) as pool:
+        seen = Counter(pool.map(placement, range(60)))
+    # One uniform draw in a thousand has a greater chi-square, at five degrees of freedom.
+    assert len(seen) == 6 and sum((count - 10) ** 2 / 10 for count in seen.values()) < 20.5
+
+
 def test_places_depend_on_the_seed_but_not_on_order_or_partitions(spark):
     rows = spark.range(4000)
     placed = sorted(tuples(shuffle_into_shards(rows, 8)))

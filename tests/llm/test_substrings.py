@@ -24,7 +24,8 @@ def expected_cuts(rows, window):
         for start in range(0 if doc_id is None else len(data) - window + 1):
             if first_id[data[start : start + window]] < doc_id:
                 is_removed[start : start + window] = b"\1" * window
-        runs = [list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(data)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(data, is_removed) if not gone)
         yield doc_id, len(data), [{"start": run[0], "end": run[-1] + 1} for run in runs], kept
 
@@ -75,7 +76,8 @@ def test_a_repeat_needs_a_whole_window_within_one_earlier_document(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_documents()
-    rows += [(-(2**63), prose("twice", 30)), (2**63 - 1, rows[-1][1][999:]), (7, prose("no id", 60))]
+    rows += [(-(2**63), prose("twice", 30)), (2**63 - 1, rows[-1][1][999:])]
+    rows += [(7, prose("no id", 60))]
     docs = with_clashing_columns(documents(spark, rows), "spans", "kept", "shard")
     found = dedup_substrings(docs, n_batches=2)
     assert found.columns == [*docs.columns, "n_bytes", "removed_spans"]
@@ -103,7 +105,7 @@ def test_a_stored_index_merges_equal_levels_and_grows(spark, tmp_path, small_run
     assert shapes[:6] == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1], [4, 1, 1]]
     merged = spark.read.parquet(f"{tmp_path}/*/levels/4-4-*").where("sparse IS NOT NULL")
     assert merged.count() == merged.select("shard").distinct().count()
-    assert {level.n_shards * suffix_index.SHARD_BYTES > capacity for level in index.levels} == {True}
+    assert all(level.n_shards * suffix_index.SHARD_BYTES > capacity for level in index.levels)
 
 
 def test_a_batch_whose_result_was_not_written_is_not_indexed(spark, tmp_path):
