@@ -91,7 +91,7 @@ def backtest(spark: SparkSession, data_dir: str, output: str, settings: TreeSett
 def replay(spark: SparkSession, data_dir: str, output: str) -> None:
     """Write the history of a data folder's ratings, and the answer each request had at its time."""
     require_apart(spark, output, data_dir)
-    tables = (load_table(spark, data_dir, name) for name in ("ratings", "rating_changes", "requests"))
+    tables = (load_table(spark, data_dir, name) for name in hindsight.REPLAY_INPUTS)
     hindsight.replay_requests(*tables, output)
 
 

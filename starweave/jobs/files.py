@@ -4,8 +4,8 @@ Each job validates its inputs, replaces the result at ``output``, and returns th
 supporting columns. Rejected lines go to ``<quarantine>/<input>``, by default beside the output in
 ``<output>-rejected``. With ``strict``, a rejected line fails the job before it writes a result.
 With ``on_missing="error"``, a user or business without features fails it before it trains, and
-``<quarantine>/feature-gaps`` says what the ratings and the requests lack. A job that fails leaves an
-earlier result as it was.
+``<quarantine>/feature-gaps`` says what the ratings and the requests lack. A job that fails leaves
+an earlier result as it was.
 """
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ from starweave.sources.publishing import staged
 from starweave.sources.scratch import write_and_read
 
 BACKTEST_TABLES = ("predictions", "errors")
+REPLAY_INPUTS = ("ratings", "rating_changes", "requests")
 REPLAY_TABLES = ("answers", "history", "rejected-changes", "rejected-requests")
 
 

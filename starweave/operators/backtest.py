@@ -39,7 +39,7 @@ def point_in_time_features(reviews: DataFrame) -> DataFrame:
     scopes = {"user": ["user_id"], "business": ["business_id"], "overall": []}
 
     def history(scope: str, keys: list[str]) -> DataFrame:
-        events = usable.select(F.concat(*keys).alias("key"), "written_at", "stars", F.lit(1).alias("n"))
+        events = usable.withColumns({"key": F.col(*keys) if keys else F.lit(scope), "n": F.lit(1)})
         totals = running_aggregates(events, ["key"], "written_at", stars=F.sum, n=F.sum)
         return totals.select(
             *[F.col("key").alias(key) for key in keys],
@@ -86,7 +86,8 @@ def backtest_by_year(reviews: DataFrame, settings: TreeSettings = TreeSettings()
     """:func:`walk_forward` over the :func:`point_in_time_features`, by the ``year`` of writing."""
     features = point_in_time_features(reviews)
     dated = features.select("review_id", F.year("written_at").alias("year"), *FEATURES, "stars")
-    return walk_forward(materialize(dated.sortWithinPartitions("year"), "features"), "year", settings)
+    by_year = materialize(dated.sortWithinPartitions("year"), "features")
+    return walk_forward(by_year, "year", settings)
 
 
 def errors_by_period(predictions: DataFrame, period: str) -> DataFrame:

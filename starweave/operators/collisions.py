@@ -70,7 +70,8 @@ def _counter(n_hashes: int, widths: tuple[int, ...], size: int) -> Callable[[pa.
         return words
 
     def count(buckets: pa.Table) -> pa.Table:
-        (rows_1, slots_1, copies_1), (rows_2, slots_2, copies_2) = (unpack(buckets, n) for n in (1, 2))
+        rows_1, slots_1, copies_1 = unpack(buckets, 1)
+        rows_2, slots_2, copies_2 = unpack(buckets, 2)
         members = bitmaps(rows_2, slots_2, len(buckets) + 1)
         bucket_of = np.full((n_hashes, size), len(buckets))
         bucket_of[buckets["position"].to_numpy()[rows_1], slots_1] = rows_1

@@ -205,11 +205,9 @@ def compare_band_widths(
         lambda: _count_true_pairs(members, signatures, widths, threshold),
     )
     totals = candidates.unionByName(true_pairs, allowMissingColumns=True).groupBy("rows_per_band")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_candidates", "n_true", "n_found")]
     return (
-        totals.agg(
-            F.expr(f"int({N_HASHES} div rows_per_band) AS n_bands"),
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("n_candidates", "n_true", "n_found")],
-        )
+        totals.agg(F.expr(f"int({N_HASHES} div rows_per_band) AS n_bands"), *sums)
         .withColumn("recall", F.try_divide("n_found", "n_true"))
         .withColumn("hit_rate", F.try_divide("n_found", "n_candidates"))
     )
@@ -235,10 +233,11 @@ def _count_candidates(signatures: DataFrame, widths: Sequence[int]) -> DataFrame
 
     is_first = F.col("agreement").bitwiseAND(F.col("small_1")).bitwiseAND(bit - 1) == 0
     pairs = meetings.select("agreement", F.when(is_first, _pairs_between()), "crowded_1")
-    pairs = _pairs_within(marked, "crowded").union(pairs).selectExpr("*", "agreement & crowded AS dense")
+    pairs = _pairs_within(marked, "crowded").union(pairs)
+    pairs = pairs.selectExpr("*", "agreement & crowded AS crowded_agreement")
 
     def figures(width: int) -> dict[str, Column]:
-        is_counted = _shares_a_band(width) & ~_shares_a_band(width, "dense")
+        is_counted = _shares_a_band(width) & ~_shares_a_band(width, "crowded_agreement")
         return {"n_candidates": F.when(is_counted, F.col("n"))}
 
     counts = _sums_by_width(pairs, widths, figures)
@@ -250,7 +249,7 @@ def _count_candidates(signatures: DataFrame, widths: Sequence[int]) -> DataFrame
 def _count_true_pairs(
     members: DataFrame, signatures: DataFrame, widths: Sequence[int], threshold: float
 ) -> DataFrame:
-    """Per ``rows_per_band``, the ``n_true`` similar pairs, and the ``n_found`` that share a band."""
+    """Per ``rows_per_band``, the ``n_true`` similar pairs and the ``n_found`` that share a band."""
     similar, copies = _similar_distinct_sets(members, threshold)
     between = _with_signatures(similar, signatures.join(copies, "id"))
     pairs = _pairs_within(copies).union(between.select("agreement", _pairs_between()))

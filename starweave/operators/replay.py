@@ -42,14 +42,15 @@ def rating_history(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     """
     stars = F.when(F.col("change_type") == "upsert", F.col("stars")).alias("stars")
     change = F.struct("changed_at", "change_id", stars, F.col("received_at").alias("valid_from"))
-    feed = changes.where(change_fault().isNull()).select(*PAIR, "received_at", change.alias("change"))
+    feed = changes.where(change_fault().isNull()).withColumn("change", change)
 
     def versions(rows: DataFrame, source: str, until: Column) -> DataFrame:
         chosen = rows.select(*PAIR, f"{source}.*", until.alias("valid_until")).drop("changed_at")
         return chosen.where(F.col("stars").isNotNull())
 
     arrivals = running_aggregates(feed, PAIR, "received_at", change=F.max)
-    replaced = versions(arrivals.where("change > change_before"), "change_before", F.col("received_at"))
+    effective = arrivals.where("change > change_before")
+    replaced = versions(effective, "change_before", F.col("received_at"))
     changed = feed.groupBy(*PAIR).agg(
         F.min("received_at").alias("valid_until"), F.max("change").alias("change")
     )
@@ -75,7 +76,7 @@ def replay_requests(history: DataFrame, requests: DataFrame) -> DataFrame:
     described = asked
     for (keys, names), totals in zip(margins.items(), concurrently(asked.sparkSession, *searches)):
         mean = F.try_divide(F.col("total") / TICKS_PER_STAR, "n")
-        named = totals.select(*keys, "requested_at", F.col("n").alias(names[0]), mean.alias(names[1]))
+        named = totals.select(*keys, "requested_at", "n", mean).toDF(*keys, "requested_at", *names)
         described = lookup(described, named, [*keys, "requested_at"])
     described = materialize(described, "requests")
 
@@ -118,7 +119,8 @@ def _weighted_ratings(history: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(pearson_weight("x", "y").alias("weight"))
         .where("weight > 0")
         .groupBy("request_id")
-        .agg(F.count("*").alias("n_neighbours"), F.expr("sum(stars * weight) / sum(weight) AS score"))
+        .agg(F.count("*"), F.expr("sum(stars * weight) / sum(weight)"))
+        .toDF("request_id", "n_neighbours", "score")
     )
 
 
@@ -144,8 +146,8 @@ def _shared_histories(history: DataFrame, requests: DataFrame) -> DataFrame:
         F.sum("ticks").alias("total"),
         F.collect_list(F.struct("user_id", "ticks")).alias("raters"),
     )
-    links = lookup(audiences, lengths.toDF("asker", "own_count"), "asker").select("*", F.inline("raters"))
-    links = lookup(links.drop("raters"), lengths, "user_id").select(
+    links = lookup(audiences, lengths.toDF("asker", "own_count"), "asker")
+    links = lookup(links.select("*", F.inline("raters")).drop("raters"), lengths, "user_id").select(
         *_REQUEST,
         scaled_deviation("ticks", "n", "total").alias("x"),
         F.expr("own_count <= count AS walks_own"),
@@ -155,7 +157,8 @@ def _shared_histories(history: DataFrame, requests: DataFrame) -> DataFrame:
     shorter, longer = (side(versions, number, "business_id") for number in (1, 2))
     walked = tiled_join(materialize(links, "raters"), shorter, "user_id_1").where(in_force("_1"))
     walked = materialize(walked.drop("user_id_1", "valid_from_1", "valid_until_1"), "walks")
-    return tiled_join(walked, longer, ["user_id_2", "business_id"]).where(in_force("_2")).selectExpr(
+    shared = tiled_join(walked, longer, ["user_id_2", "business_id"]).where(in_force("_2"))
+    return shared.selectExpr(
         *_REQUEST,
         "business_id",
         "x",

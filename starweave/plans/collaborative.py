@@ -133,5 +133,5 @@ def daily_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from only the ratings and changes that were known when it was made."""
-    tables = (load_table(spark, data_dir, name) for name in ("ratings", "rating_changes", "requests"))
+    tables = (load_table(spark, data_dir, name) for name in hindsight.REPLAY_INPUTS)
     return hindsight.replay_requests(*tables, scratch_path(spark, "replay"))

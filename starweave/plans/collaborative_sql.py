@@ -186,7 +186,8 @@ REPLAYED_REQUESTS = f"""
     own AS MATERIALIZED ({_STATE_AT_REQUEST.format(wanted="asked", key="user_id")}),
     concerned AS (
         SELECT request_id, requested_at, business_id FROM asked
-        UNION SELECT request_id, requested_at, own.business_id FROM own JOIN asked USING (request_id)),
+        UNION
+        SELECT request_id, requested_at, own.business_id FROM own JOIN asked USING (request_id)),
     audiences AS MATERIALIZED (
         SELECT *, count(*) OVER place * (stars * 1e6)::HUGEINT
                   - sum((stars * 1e6)::HUGEINT) OVER place AS d

@@ -89,7 +89,7 @@ def predict_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_on_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both model jobs without filling in features, and report what stopped each, if anything."""
+    """Run both model jobs without filling in features, and report what stopped each."""
     tables = ("request_lines", "rating_lines", "review_lines", "user_lines", "business_lines")
     folder, (requests, *_) = unpack(spark, data_dir, *tables)
 

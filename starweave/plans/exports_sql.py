@@ -66,8 +66,8 @@ JOBS_STOPPED_BY_GAPS = f"""
         UNION SELECT 'hybrid', user_id FROM ({LATEST_USER_AVERAGES})),
     marked AS (
         SELECT job, source, line_no, l.user_id, business_id,
-               line_no IS NOT NULL
-               AND (d.user_id IS NULL OR l.user_id NOT IN (SELECT user_id FROM exported)) AS no_user,
+               (d.user_id IS NULL OR l.user_id NOT IN (SELECT user_id FROM exported))
+               AND line_no IS NOT NULL AS no_user,
                line_no IS NOT NULL AND b.stars IS NULL AS no_business
         FROM (VALUES ('model_based', 'ratings'), ('model_based', 'requests'),
                      ('hybrid', 'ratings'), ('hybrid', 'requests')) reports(job, source)

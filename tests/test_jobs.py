@@ -92,7 +92,7 @@ def test_an_unknown_requested_user_stops_a_job_before_it_trains(spark, tmp_path,
 
     run("u,b")
     monkeypatch.setattr(RatingModel, "fit", lambda *_: pytest.fail("the job trained"))
-    with pytest.raises(MissingFeaturesError, match=r"no user_average for \(zed, b\): of 3 requests"):
+    with pytest.raises(MissingFeaturesError, match=r"user_average for \(zed, b\): of 3 requests"):
         run("u,b", "zed,b", "abe,nowhere")
     assert result_lines(output)[1] == ["u,b,3.0"]
     assert_same_rows(

@@ -48,11 +48,14 @@ def test_an_id_that_csv_cannot_hold_fails_before_the_old_result_goes(spark, tmp_
     assert result_lines(tmp_path)[1] == ["a,b,1.0"]
 
 
-@pytest.mark.parametrize("write", [writers.write_table, partial(writers.write_predictions, order_by=())])
+@pytest.mark.parametrize(
+    "write", [writers.write_table, partial(writers.write_predictions, order_by=())]
+)
 def test_a_write_that_fails_midway_leaves_the_earlier_result(spark, tmp_path, write):
     def predictions(last):
-        stars = F.when(F.col("id") == 39, last).otherwise(1.0).alias("prediction")
-        return spark.range(40, numPartitions=20).select(F.lit("u").alias("user_id"), F.lit("b").alias("business_id"), stars)
+        stars = F.when(F.col("id") == 39, last).otherwise(1.0)
+        answers = spark.range(40, numPartitions=20).select(F.lit("u"), F.lit("b"), stars)
+        return answers.toDF("user_id", "business_id", "prediction")
 
     def contents():
         return {file: file.read_bytes() for file in (tmp_path / "out").iterdir()}
