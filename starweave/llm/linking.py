@@ -45,6 +45,7 @@ class BucketJoin:
     parts: Callable[[DataFrame], DataFrame] | None = None
     """Repeats rows with a ``bucket`` and an ``id`` for each ``part``; items that link share one.
 
+    ``earlier`` lists some of the item's parts that come before this one, in an order common to all.
     With parts, all entries of an item must have the same facts.
     """
 
@@ -109,9 +110,10 @@ class BucketJoin:
         crowds = lookup(divided, mains.distinct(), "bucket").withColumn("bucket", F.col("main"))
         crowds = store(crowds.drop("main").dropDuplicates(list(entry)), "crowds")
         inside = lookup(members.select("group", "id"), crowds.select(*entry), "group")
-        parts = self.parts(inside).select(*entry, "part").distinct()
+        parts = self.parts(inside).select(*entry, "part", "earlier")
+        parts = parts.dropDuplicates([*entry, "part"])
         split = lookup(parts, crowds, entry).withColumn("bucket", F.xxhash64("bucket", "part"))
-        return divided.where(~is_crowded).unionByName(split.drop("part"))
+        return divided.where(~is_crowded).unionByName(split.drop("part"), allowMissingColumns=True)
 
     def _promising(self, divided: DataFrame) -> DataFrame:
         """The entries that may link with another, judged once for all that have the same facts.
@@ -127,6 +129,8 @@ class BucketJoin:
     def _open_group_pairs(self, divided: DataFrame) -> DataFrame:
         """The groups of different components that pass both filters, with their ``max_flips``."""
         once = F.col("is_main_2") | (F.col("label_1") < F.col("label_2"))
+        if "earlier" in divided.columns:
+            once &= ~F.arrays_overlap("earlier_1", "earlier_2").eqNullSafe(True)
         least = self._n_bits("(all_1[i] & ~any_2[i]) | (all_2[i] & ~any_1[i])")
         most = self.max_flips(F.col("facts_1"), F.col("facts_2"))
         met = self._meetings(divided.where(~F.col("is_main")), divided, once & (least <= most))
