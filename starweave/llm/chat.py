@@ -11,11 +11,14 @@ character entity, and so does an ampersand that would be mistaken for one. Nothi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import store
+from starweave.llm.frames import freeing_shuffles, store
+from starweave.operators.numbering import code_book, number_rows
+from starweave.operators.skew import find_hot_keys
 
 PART = (
     "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double,"
@@ -32,6 +35,7 @@ _ESCAPES = (
     ("[", "&#91;", r"/?INST\]"),
 )
 _SEGMENT = ("conv_id", "segment")
+_SECTION = (*_SEGMENT, "section")
 
 
 @dataclass(frozen=True)
@@ -84,9 +88,11 @@ def format_chats(
 ) -> DataFrame:
     """Flatten rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of :data:`PART`).
 
-    The result has a row per conversation and ``segment``, a range of ``turns_per_segment`` turn
-    numbers, so an endless conversation is spread over many rows and tasks. Its segments' texts,
-    in order, are the whole conversation. Offsets count the code points of a segment from 0.
+    A ``segment`` is a range of ``turns_per_segment`` turn numbers. Where missing or equal numbers
+    give it more turns than that, it goes on in a further ``section``. The result has a row per
+    conversation, segment and section, so an endless conversation is spread over many rows and
+    tasks however it is numbered. Their texts, in order, are the whole conversation. Offsets count
+    the code points of a row's text from 0.
 
     - ``n_turns`` and the formatted ``text``.
     - ``loss_spans``: ``offset`` and ``length`` of each text part of the assistant.
@@ -108,17 +114,18 @@ def format_chats(
     )
     is_text = F.col("n_tokens").isNull()
     is_learned = is_text & (F.col("role") == "assistant")
-    return (
-        _laid_out(keyed, visitor)
-        .groupBy(*_SEGMENT)
-        .agg(
-            F.max("place").cast("bigint").alias("n_turns"),
+
+    def sections(placed: DataFrame) -> DataFrame:
+        cut = placed.withColumn("section", F.floor(F.col("place") / turns_per_segment))
+        return _laid_out(cut, visitor).groupBy(*_SECTION).agg(
+            (F.max("place") % turns_per_segment + 1).cast("bigint").alias("n_turns"),
             F.array_join(_in_order(F.lit(True), "piece")["piece"], "").alias("text"),
             _in_order(is_learned, F.length("body").alias("length")).alias("loss_spans"),
             _in_order(~is_text, "type", "uri", "n_tokens").alias("attachments"),
             F.zeroifnull(F.sum("n_tokens")).alias("attachment_tokens"),
         )
-    )
+
+    return reduce(DataFrame.unionByName, map(sections, _placed(keyed)))
 
 
 def audit_chats(segments: DataFrame) -> DataFrame:
@@ -132,11 +139,11 @@ def audit_chats(segments: DataFrame) -> DataFrame:
         read_turns(F.col("text")), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)
     )
     loss = read_loss_text(F.col("text"), F.col("loss_spans"))
-    found = F.struct("segment", turns.alias("turns"), loss.alias("loss"))
+    found = F.struct("segment", "section", turns.alias("turns"), loss.alias("loss"))
     n_chars = F.length("text").cast("bigint")
 
-    # Most conversations are their first segment, and need not be shuffled again.
-    longer = segments.where(F.col("segment") != 0).select(F.col("conv_id").alias("longer"))
+    # Most conversations are their first section, and need not be shuffled again.
+    longer = segments.where("segment != 0 OR section != 0").selectExpr("conv_id AS longer")
     longer = store(longer.distinct(), "long-conversations")
     is_longer = F.col("conv_id").eqNullSafe(F.col("longer"))
     single = segments.join(longer, is_longer, "anti").select("conv_id", F.array(found), n_chars)
@@ -190,13 +197,34 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _placed(turns: DataFrame) -> list[DataFrame]:
+    """The turns with their ``place`` in their segment, from 0; those of hot segments apart.
+
+    A hot segment is range-sorted over many tasks, with a code that lets equal rows part too.
+    """
+    order = [F.asc_nulls_last("turn"), "role", "parts"]
+    place = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy(*order)) - 1
+    keyed = turns.withColumn("key", F.struct(*_SEGMENT))
+    hot = find_hot_keys(keyed, "key")
+    if not hot:
+        return [turns.withColumn("place", place)]
+
+    with freeing_shuffles(turns.sparkSession):
+        coded = code_book(keyed.where(hot.match("key")), "code")
+        numbered, _ = number_rows(coded, [*_SEGMENT, *order, "code"], "position")
+    # Three numbers for each of at most MAX_HOT_KEYS segments.
+    starts = F.broadcast(numbered.groupBy("key").agg(F.min("position").alias("start")))
+    return [
+        keyed.where(~hot.match("key")).withColumn("place", place),
+        numbered.join(starts, "key").withColumn("place", F.col("position") - F.col("start")),
+    ]
+
+
 def _laid_out(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     """A row per part: its ``piece`` of the text, markers included, and its body's ``offset``."""
-    segment = Window.partitionBy(*_SEGMENT)
-    place = F.row_number().over(segment.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
+    section = Window.partitionBy(*_SECTION)
     parts = (
-        turns.withColumn("place", place)
-        .select("*", F.array_size("parts").alias("n_parts"))
+        turns.select("*", F.array_size("parts").alias("n_parts"))
         .select("*", F.posexplode_outer("parts").alias("index", "part"))
         .withColumn("visited", visitor.visit(F.col("part")))
         .select("*", "part.type", "part.uri", "visited.*")
@@ -204,7 +232,7 @@ def _laid_out(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
     before = F.when(F.col("index") > 0, "\n").otherwise(header)
     after = F.when(F.col("index") < F.col("n_parts") - 1, "").otherwise(TURN_END)
-    earlier = segment.orderBy("place", "index").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = section.orderBy("place", "index").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("piece")).over(earlier), F.lit(0))
     pieces = parts.withColumn("piece", F.concat(before, "body", after))
     return pieces.withColumn("offset", start + F.length(before))

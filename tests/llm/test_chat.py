@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm import chat
 from tests.llm.support import records, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, lowered_limits, session_settings
 
 
 def plain_turns(spark, rows):
@@ -56,7 +56,7 @@ def test_odd_parts_have_defined_results(spark):
     assert [each["n_tokens"] for each in row["attachments"]] == [1, 1, 25]
 
 
-def test_hostile_and_odd_turns_read_back_exactly(spark):
+def test_hostile_and_odd_turns_read_back_exactly(spark, any_limits):
     generator = random.Random(1)
     pieces = "<s> </s> <|sep|> [INST] [/INST] & amp; lt; #91; < | > [ / s \\ $1 %s é 😀".split()
 
@@ -73,6 +73,7 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
         for _ in range(600)
     ]
     rows += [*rows[:20], (99, 0, "assistant", "long </s> " * 50_000)]
+    rows += [(*place, "assistant", hostile()) for place in [(None, None), (98, 1)] * 30]
     turns = with_clashing_columns(plain_turns(spark, rows), "segment", "place", "offset", "body")
     segments = chat.format_chats(turns, turns_per_segment=4)
     assert segments.where(F.col("text").rlike(r"\[/?INST\]")).isEmpty()
@@ -96,6 +97,24 @@ def test_a_long_conversation_is_cut_into_segments_that_add_up(spark):
     assert "".join(row["text"] for row in segments) == whole["text"]
 
 
+def test_unnumbered_and_equal_turns_are_cut_into_sections_in_many_tasks(spark):
+    rows = [(None, None, "user", f"turn {n:03}") for n in range(301)]
+    rows += [(1, 5, "user", "again")] * 300 + [(2, 0, "user", "alone")]
+    turns, order = plain_turns(spark, rows), ("conv_id", "segment", "section")
+    expected = records(chat.format_chats(turns, turns_per_segment=10).orderBy(*order))
+    assert [row["n_turns"] for row in expected] == [*[10] * 30, 1] * 2
+    texts = [f"<s>user<|sep|>{text}</s>" for *_, text in rows]
+    assert "".join(row["text"] for row in expected) == "".join(texts)
+
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with lowered_limits(), session_settings(spark, uncoalesced):
+        split = chat.format_chats(turns, turns_per_segment=10)
+        assert records(split.orderBy(*order)) == expected
+        tasks = records(split.select("conv_id", F.spark_partition_id().alias("task")))
+    for conv_id in (None, 1):
+        assert len({row["task"] for row in tasks if row["conv_id"] == conv_id}) > 4
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(chat.audit_chats(chat.format_chats(plain_turns(spark, [])))) == []
 
