@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.frames import bisect, store, unused_name
+from starweave.operators.skew import find_hot_keys, hot_among, lookup
 
 # The sweep is cut into at most this many key ranges, whose bounds are estimated from so many keys
 # each. Bounds only decide where keys are swept.
@@ -44,13 +45,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         for group in (1, 2)
     )
     located = pages.withColumns({"host": _lower_case(host), "path": path})
-    places = store(located.select("host", "path").distinct(), "places")
-    name = unused_name(located)
-    decided = _decisions(places, _canonical(rules)).select(F.struct("*").alias(name))
-    found = F.col(name)
-    same_place = (F.col("host") == found["host"]) & (F.col("path") == found["path"])
-    outcome = {"rule": found["rule"], "verdict": F.coalesce(found["verdict"], F.lit(default))}
-    return located.join(decided, same_place, "left").withColumns(outcome).drop(name)
+    places = store(located.groupBy("host", "path").count(), "places")
+    decided = _decisions(places.drop("count"), _canonical(rules))
+    place, name = F.struct("host", "path"), unused_name(located)
+    hot = hot_among(places.select(place, "count"))
+    if not hot:
+        return _judged(located, decided, default)
+
+    def among(rows: DataFrame, is_hot: bool) -> DataFrame:
+        return rows.withColumn(name, place).where(hot.match(name) == is_hot).drop(name)
+
+    # The pages of a hot place, such as all without a URL, are not shuffled: once the few decisions
+    # on them are written, Spark sees their size and broadcasts them.
+    few = store(among(decided, True), "hot-decisions")
+    others = _judged(among(located, False), decided, default)
+    return others.union(_judged(among(located, True), few, default))
 
 
 def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -92,6 +101,16 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     return swept.select(*points.columns, stack.alias("stack"))
 
 
+def _judged(located: DataFrame, decided: DataFrame, default: str) -> DataFrame:
+    """Add the ``rule`` and ``verdict`` that were decided for each page's host and path."""
+    name = unused_name(located)
+    found = F.col(name)
+    same_place = (F.col("host") == found["host"]) & (F.col("path") == found["path"])
+    outcome = {"rule": found["rule"], "verdict": F.coalesce(found["verdict"], F.lit(default))}
+    joined = located.join(decided.select(F.struct("*").alias(name)), same_place, "left")
+    return joined.withColumns(outcome).drop(name)
+
+
 def _decisions(places: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning ``rule`` and its ``verdict`` for each ``host`` and ``path`` that has one."""
     by_host = places.withColumn("key", _host_key(F.col("host")))
@@ -101,10 +120,10 @@ def _decisions(places: DataFrame, rules: DataFrame) -> DataFrame:
     innermost = enclosing_prefixes(by_path, rules).select(
         "host", "path", F.try_element_at("stack", F.lit(-1)).alias("prefix")
     )
+    innermost = store(innermost.where(F.col("prefix").isNotNull()), "innermost")
+    fitting = lookup(innermost, rules, "prefix", hot=find_hot_keys(innermost, "prefix"))
     precedence = F.struct(F.length("rule"), F.length("host_key"), "verdict", "rule")
-    winners = innermost.join(rules, "prefix").groupBy("host", "path").agg(
-        F.max(precedence).alias("winner")
-    )
+    winners = fitting.groupBy("host", "path").agg(F.max(precedence).alias("winner"))
     return winners.select("host", "path", "winner.rule", "winner.verdict")
 
 

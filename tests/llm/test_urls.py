@@ -2,6 +2,9 @@
 
 import random
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from starweave.llm.urls import enclosing_prefixes, judge_urls
 from tests.llm.support import with_clashing_columns
@@ -28,7 +31,7 @@ def expected_row(url, rules):
     return url, host, path, rule, verdict
 
 
-def test_nested_rules_equal_brute_force(spark):
+def test_nested_rules_equal_brute_force(spark, any_limits):
     generator = random.Random(1)
 
     def host(most):
@@ -54,6 +57,15 @@ def test_a_rule_fits_whole_labels_and_odd_rules_are_defined(spark):
     assert [found[url] for url in urls] == [("example.net", "allow"), *[(None, "block")] * 2]
 
 
+def test_the_pages_of_a_hot_url_stay_in_their_tasks(spark, tiny_limits):
+    url = F.when(F.col("id") % 2 == 0, "x://a.net/").alias("url")
+    rules = frame(spark, [("net", "/", "block")], "host string, path string, verdict string")
+    found = judge_urls(spark.range(400, numPartitions=4).select(url), rules)
+    per_task = Counter(tuples(found.select("url", "verdict", F.spark_partition_id())))
+    assert {key[:2] for key in per_task} == {("x://a.net/", "block"), (None, "allow")}
+    assert list(per_task.values()) == [50] * 8
+
+
 def test_a_stack_may_be_deeper_than_a_word_has_bits(spark):
     prefixes = ["a" * length for length in range(1, 150)] + ["ab", "b"]
     keys = ["", "a" * 64, "a" * 65 + "b", "a" * 200, "abc", "c"]
