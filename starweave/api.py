@@ -49,14 +49,16 @@ def predict_model_based(
     settings: TreeSettings = TreeSettings(),
     on_missing: OnMissing = "fill",
     gap_report: str | None = None,
+    n_folds: int | None = None,
 ) -> DataFrame:
     """Each request's four features, and its ``prediction`` by boosted trees on them.
 
     ``reviews`` has a ``user_id`` per review; ``businesses`` has ``stars`` and ``review_count`` for
-    each distinct ``business_id``.
+    each distinct ``business_id``. With ``n_folds``, the trees learn from user averages that leave
+    out the rating to be learned; requests still get the average of all the user's ratings.
     """
     ratings, requests = _usable(ratings), requests.where(has_ids())
-    features = FeatureTables.from_reviews(ratings, reviews, businesses)
+    features = FeatureTables.from_reviews(ratings, reviews, businesses, n_folds)
     features = features.checked(ratings, requests, on_missing, gap_report)
     model = fit_rating_model(ratings, features, settings)
     return score_rating_model(model, features, requests)

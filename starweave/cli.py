@@ -137,16 +137,25 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--strict", action="store_true", help="fail on a rejected line")
         return options
 
-    similar = file_job("similar-items", files.find_similar_items, "ratings_path")
-    similar.add_argument("--threshold", type=float, default=SIMILAR_FROM, help="(%(default)s)")
-    file_job("item-cf", files.predict_item_cf, "ratings_path", "requests_path")
-    for name, job in (("model-based", files.predict_model_based), ("hybrid", files.predict_hybrid)):
-        file_job(name, job, "folder", "requests_path").add_argument(
+    def model_job(name: str, job: Callable) -> argparse.ArgumentParser:
+        options = file_job(name, job, "folder", "requests_path")
+        options.add_argument(
             "--on-missing",
             choices=get_args(OnMissing),
             default="fill",
             help="what to do about a user or business without features (%(default)s)",
         )
+        return options
+
+    similar = file_job("similar-items", files.find_similar_items, "ratings_path")
+    similar.add_argument("--threshold", type=float, default=SIMILAR_FROM, help="(%(default)s)")
+    file_job("item-cf", files.predict_item_cf, "ratings_path", "requests_path")
+    model_job("model-based", files.predict_model_based).add_argument(
+        "--n-folds",
+        type=int,
+        help="train on user averages that leave out each rating's own fold, of so many",
+    )
+    model_job("hybrid", files.predict_hybrid)
     command("train", train, "data_dir", "model_path")
     command("score", score, "data_dir", "model_path", "output")
     command("backtest", backtest, "data_dir", "output")

@@ -83,6 +83,7 @@ def predict_model_based(
     quarantine: str | None = None,
     strict: bool = False,
     on_missing: OnMissing = "fill",
+    n_folds: int | None = None,
 ) -> DataFrame:
     """Train trees on a folder's ratings, reviews and businesses, and write their predictions."""
     ratings, reviews, businesses, requests = _read_inputs(
@@ -95,8 +96,9 @@ def predict_model_based(
         businesses=(readers.read_businesses, f"{folder}/{names.businesses}"),
         requests=(readers.read_pairs, requests_path),
     )
+    report = gap_report(output, quarantine)
     scored = api.predict_model_based(
-        ratings, reviews, businesses, requests, settings, on_missing, gap_report(output, quarantine)
+        ratings, reviews, businesses, requests, settings, on_missing, report, n_folds
     )
     return _deliver(scored, output)
 

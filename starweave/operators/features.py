@@ -39,6 +39,25 @@ def user_features_from_reviews(ratings: DataFrame, reviews: DataFrame) -> DataFr
     return user_mean_ratings(ratings).join(user_row_counts(reviews), "user_id")
 
 
+def user_features_by_fold(ratings: DataFrame, reviews: DataFrame, n_folds: int) -> DataFrame:
+    """:func:`user_features_from_reviews`, with the user's mean outside each :func:`fold_of_pair`.
+
+    These ``fold_averages`` come from the same aggregation, and are null where no rating is left.
+    """
+    if n_folds < 2:
+        raise ValueError(f"at least two folds are needed, not {n_folds}")
+    outside = [F.avg(F.when(fold_of_pair(n_folds) != n, F.col("stars"))) for n in range(n_folds)]
+    means = ratings.groupBy("user_id").agg(
+        F.avg("stars").alias("user_average"), F.array(*outside).alias("fold_averages")
+    )
+    return means.join(user_row_counts(reviews), "user_id")
+
+
+def fold_of_pair(n_folds: int) -> Column:
+    """A rating's fold. Repeated ratings of a pair share one, so none gives another away."""
+    return F.pmod(F.hash(*PAIR), F.lit(n_folds))
+
+
 def user_features_from_profiles(ratings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Users with both an account and ratings: the listed average, and the count of ratings."""
     return _listed_users(accounts).join(user_row_counts(ratings), "user_id")
@@ -62,13 +81,15 @@ def _listed_users(accounts: DataFrame) -> DataFrame:
 class FeatureTables:
     """User and business features, and the mean that stands in for a missing average.
 
-    Training and scoring go through the same :meth:`attach`, so they cannot drift apart.
+    Training and scoring go through the same joins and stand-ins, so they cannot drift apart.
     """
 
     users: DataFrame
     businesses: DataFrame
     fill_mean: float | None
     on_missing: OnMissing = "fill"
+    n_folds: int | None = None
+    """If given, ``users`` are :func:`user_features_by_fold` with so many folds."""
 
     def __post_init__(self) -> None:
         if self.on_missing not in get_args(OnMissing):
@@ -83,10 +104,21 @@ class FeatureTables:
 
     @classmethod
     def from_reviews(
-        cls, ratings: DataFrame, reviews: DataFrame, businesses: DataFrame
+        cls,
+        ratings: DataFrame,
+        reviews: DataFrame,
+        businesses: DataFrame,
+        n_folds: int | None = None,
     ) -> FeatureTables:
-        """Features with :func:`user_features_from_reviews`, which need no user accounts."""
-        return cls._build(ratings, user_features_from_reviews(ratings, reviews), businesses)
+        """Features with :func:`user_features_from_reviews`, which need no user accounts.
+
+        A training row's own stars are then part of its user's average, and the trees learn to trust
+        that average too much. With ``n_folds``, they are trained on that of the other folds.
+        """
+        if n_folds is None:
+            return cls._build(ratings, user_features_from_reviews(ratings, reviews), businesses)
+        users = user_features_by_fold(ratings, reviews, n_folds)
+        return replace(cls._build(ratings, users, businesses), n_folds=n_folds)
 
     @classmethod
     def _build(cls, ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> FeatureTables:
@@ -109,14 +141,20 @@ class FeatureTables:
 
         An id without features gets the overall mean and count 0, or fails the query.
         """
+        return self._joined(rows).select(*rows.columns, *self._filled())
 
-        def stand_in(name: str) -> Column:
-            if self.on_missing == "error":
-                return F.raise_error(F.format_string(f"no {name} for (%s, %s)", *PAIR))
-            return F.lit(self.fill_mean if name in AVERAGES else 0)
+    def attach_for_training(self, ratings: DataFrame) -> DataFrame:
+        """Like :meth:`attach`, but with folds, ``user_average`` leaves out the rating's own fold.
 
-        features = [F.coalesce(name, stand_in(name)).alias(name) for name in FEATURES]
-        return self._joined(rows).select(*rows.columns, *features)
+        A user who rated nothing outside it gets the overall mean, which is no missing feature.
+        """
+        if self.n_folds is None:
+            return self.attach(ratings)
+        outside = F.get("fold_averages", fold_of_pair(self.n_folds))
+        has_features = F.col("user_average").isNotNull()
+        average = F.when(has_features, F.coalesce(outside, F.lit(self.fill_mean)))
+        joined = self._joined(ratings).withColumn("user_average", average)
+        return joined.select(*ratings.columns, *self._filled())
 
     def gaps(self, ratings: DataFrame, requests: DataFrame) -> DataFrame:
         """The :data:`FEATURE_GAPS` of both sources, and which feature the ``first_lacks``.
@@ -167,6 +205,14 @@ class FeatureTables:
                 raise MissingFeaturesError("; ".join(complaints))
         return tables
 
+    def _filled(self) -> list[Column]:
+        def stand_in(name: str) -> Column:
+            if self.on_missing == "error":
+                return F.raise_error(F.format_string(f"no {name} for (%s, %s)", *PAIR))
+            return F.lit(self.fill_mean if name in AVERAGES else 0)
+
+        return [F.coalesce(name, stand_in(name)).alias(name) for name in FEATURES]
+
     def _joined(self, rows: DataFrame) -> DataFrame:
         hot = find_hot_keys(rows, *PAIR)
         joined = lookup(rows, self.users, "user_id", "left", hot)
