@@ -16,7 +16,7 @@ from itertools import batched, groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -53,6 +53,8 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
       count of turn numbers missing before the row.
     - ``n_rows`` is 1, but for the surplus copies of a repeated row, which share one deletion.
       ``cost`` covers them all.
+    - ``chunk`` numbers the stretch of rows that the edit lies in, which ``is_whole`` if it holds
+      the entire conversation. The result is partitioned by it.
 
     Null turns come first, and ties go by role and text. A null role or text is empty, and null ids
     form one conversation. Other columns are ignored, and an empty table gives no edits. No task
@@ -60,7 +62,6 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     """
     rows = _in_order(turns)
     notes = store(_examined(rows), "turn-notes")
-    examined = rows["position", "turn", "role", "text"].join(notes, "position")
     copies = notes.where("n_copies > 0").select(
         "position", F.lit(viterbi.DELETE_COPIES).alias("order"), F.lit("D").alias("edit")
     )
@@ -74,7 +75,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     price = F.coalesce(*[F.when(edit == name, cost) for name, cost in viterbi.EDIT_COSTS.items()])
     surcharge = F.when((edit != "D") & (fault == "truncated"), viterbi.TRUNCATION_COST).otherwise(0)
     due_role = F.when(F.col("state") == viterbi.AFTER_USER, "user").otherwise("assistant")
-    return steps.join(examined, "position").select(
+    return _beside_their_rows(steps, rows, notes).select(
         "conversation.conv_id",
         F.struct("position", "order").alias("step"),
         "edit",
@@ -86,6 +87,8 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
         F.when(is_own, F.col("gap")).otherwise(0).alias("gap"),
         n_rows.alias("n_rows"),
         (n_rows * price + surcharge).alias("cost"),
+        "chunk",
+        "is_whole",
     )
 
 
@@ -102,15 +105,15 @@ def summarise_repairs(plan: DataFrame, conversations: DataFrame) -> DataFrame:
     It counts the ``gaps`` (up to the largest bigint), the ``blank``, ``duplicate``, ``truncated``
     and ``illegal`` rows and the ``cost``, and has the edits in order as ``audit``, and the
     ``repaired_sha256`` of the repaired lines ``role:text``. A conversation without rows has zeros,
-    no edits and the digest of nothing. A digest cannot be split, so one task streams the chunks of
-    a conversation through it.
+    no edits and the digest of nothing. A conversation of one chunk is digested where it lies. A
+    digest cannot be split, so one task streams the chunks of a longer one through it.
     """
     limit_batches(plan.sparkSession)
     line = F.concat("new_role", F.lit(":"), F.coalesce("text", F.lit("")))
     separated = F.concat(F.when(F.col("new_turn") > 0, "\n").otherwise(""), line)
     letters = F.repeat("edit", F.col("n_rows").cast("int"))
     step = F.struct("step", letters.alias("audit"), separated.alias("line"))
-    chunks = plan.groupBy("conv_id", F.expr(f"step.position div {CHUNK_ROWS}").alias("chunk")).agg(
+    chunks = plan.groupBy("chunk", "conv_id", "is_whole").agg(
         F.sum("gap").alias("gaps"),
         *[F.sum(F.when(F.col("fault") == name, F.col("n_rows"))).alias(name) for name in FAULTS],
         F.sum(F.when(F.col("is_illegal"), F.col("n_rows"))).alias("illegal"),
@@ -120,7 +123,9 @@ def summarise_repairs(plan: DataFrame, conversations: DataFrame) -> DataFrame:
     joined = {name: F.array_join(f"steps.{name}", "").cast("binary") for name in ("audit", "line")}
     in_order = (
         chunks.withColumns(joined)
-        .drop("steps")
+        .withColumn("digest", F.when(F.col("is_whole"), F.sha2("line", 256)))
+        .withColumn("line", F.when(~F.col("is_whole"), F.col("line")))
+        .drop("steps", "is_whole")
         .unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "chunk")
@@ -141,12 +146,14 @@ def summarise_repairs(plan: DataFrame, conversations: DataFrame) -> DataFrame:
 
 def _summary(conv_id: object, chunks: Iterator[dict]) -> dict:
     counts, audit, digest = dict.fromkeys(_COUNTS, 0), bytearray(), hashlib.sha256()
+    finished = None
     for chunk in chunks:
         for name in _COUNTS:
             counts[name] = min(counts[name] + int(chunk[name] or 0), 2**63 - 1)
         audit += chunk["audit"] or b""
         digest.update(chunk["line"] or b"")
-    texts = {"audit": audit.decode(), "repaired_sha256": digest.hexdigest()}
+        finished = finished or chunk["digest"]
+    texts = {"audit": audit.decode(), "repaired_sha256": finished or digest.hexdigest()}
     return {"conv_id": conv_id, **counts, **texts}
 
 
@@ -197,6 +204,29 @@ def _examined(rows: DataFrame) -> DataFrame:
     )
 
 
+def _beside_their_rows(steps: DataFrame, rows: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each step with the row and the note at its position, partitioned by ``chunk``.
+
+    A join would scatter the texts by position, and whoever reads them in order would have to
+    shuffle them again. Here a row and its note sort just before their steps, which carry them on.
+    """
+    given = rows.select("position", F.struct("turn", "role", "text").alias("given"))
+    note = F.struct("conversation", "n_copies", "fault", "is_illegal", "gap").alias("note")
+    events = steps.unionByName(given, allowMissingColumns=True)
+    events = events.unionByName(notes.select("position", note), allowMissingColumns=True)
+    in_order = Window.partitionBy("chunk").orderBy("position", "order")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = {
+        name: F.last(name, ignorenulls=True).over(so_far) for name in ("given", "note", "is_whole")
+    }
+    return (
+        events.withColumn("chunk", F.expr(f"position div {CHUNK_ROWS}"))
+        .withColumns(carried)
+        .where(F.col("edit").isNotNull())
+        .select(*steps.columns, "chunk", "given.*", "note.*")
+    )
+
+
 def _cheapest_steps(notes: DataFrame) -> DataFrame:
     """Each edit's ``position`` and ``order``, and the ``state`` and ``n_turns`` it leads to."""
     limit_batches(notes.sparkSession)
@@ -210,7 +240,8 @@ def _cheapest_steps(notes: DataFrame) -> DataFrame:
 
     kind = "array<struct<row: int, order: int, edit: string, state: int, n_turns: bigint>>"
     steps = _per_chunk(viterbi.trace, kind)("symbols", "costs", "state", "n", "is_last")
-    traced = entered.select("start", steps.alias("steps")).select("start", F.inline("steps"))
+    traced = entered.select("start", is_whole.alias("is_whole"), steps.alias("steps"))
+    traced = traced.select("start", "is_whole", F.inline("steps"))
     return traced.withColumn("position", F.col("start") + F.col("row")).drop("start", "row")
 
 

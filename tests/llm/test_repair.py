@@ -130,7 +130,7 @@ def test_a_rerun_that_stops_early_equals_a_whole_one(symbols):
 def test_the_plan_shows_every_edit(spark):
     rows = [(7, 0, "system", "Be brief."), *[(7, 1, "user", "Hi!")] * 3, (7, 4, "user", "Hello.")]
     plan = plan_repairs(frame(spark, [*rows, (7, 5, "user", "And")], SCHEMA)).orderBy("step")
-    assert tuples(plan.drop("conv_id", "step", "text")) == [
+    assert tuples(plan.drop("conv_id", "step", "text", "chunk", "is_whole")) == [
         ("K", 0, "system", 0, "system", None, False, 0, 1, 0),
         ("K", 1, "user", 1, "user", None, False, 0, 1, 0),
         ("D", 1, "user", None, None, "duplicate", True, 0, 2, 4),
