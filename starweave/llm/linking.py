@@ -61,8 +61,10 @@ class BucketJoin:
         members = _members(items)
         entries, n_crowded = self._entries(members), math.inf
         while True:
-            members = self._merged(members, self._spokes(entries, members))
-            members = store(members.withColumn("group", F.xxhash64("signature", "label")), "groups")
+            merged = self._merged(members, self._spokes(entries, members))
+            if merged is members and n_crowded < math.inf:
+                break
+            members = store(merged.withColumn("group", F.xxhash64("signature", "label")), "groups")
             divided = _in_divided_buckets(self._entries(members))
             divided = store(lookup(divided, self._common_bits(members), "group"), "entries")
             entries = divided.where(~F.col("is_main") & (F.col("n_apart") > CROWD_SIZE))
@@ -162,10 +164,13 @@ class BucketJoin:
         return met.where(self.may_link(F.col("facts_1"), F.col("facts_2")) & also)
 
     def _merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``members`` with one label for the components that a true one of ``pairs`` joins."""
+        """``members`` with one label for the components that a true one of ``pairs`` joins.
+
+        If none is true, that is the very same DataFrame.
+        """
         apart = pairs.select("id_1", "id_2", "label_1", "label_2").where("label_1 != label_2")
-        links = self.verify(apart).selectExpr("label_1 AS id_1", "label_2 AS id_2")
-        return relabel(members, component_labels(store(links, "links")))
+        links = store(self.verify(apart).selectExpr("label_1 AS id_1", "label_2 AS id_2"), "links")
+        return members if links.isEmpty() else relabel(members, component_labels(links))
 
 
 def _members(items: DataFrame) -> DataFrame:
