@@ -25,6 +25,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(values, offsets - offsets[0])
 
+    @classmethod
+    def unpack(cls, packed: pa.Array, dtype: type) -> Ragged:
+        """The sequences of numbers that :meth:`pack` turned into bytes."""
+        data = cls.of_bytes(packed)
+        return cls(data.values.view(dtype), data.offsets // np.dtype(dtype).itemsize)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -77,6 +83,10 @@ class Ragged:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def pack(self) -> pa.Array:
+        """Each sequence as bytes, which Spark copies at once where it would walk a list."""
+        return Ragged(self.values.view(np.uint8), self.offsets * self.values.itemsize).to_binary()
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Running totals that start with 0."""
