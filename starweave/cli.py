@@ -28,7 +28,7 @@ from starweave.plans import (
 )
 from starweave.plans.inputs import load_features
 from starweave.session import build_session
-from starweave.sources.publishing import require_replaceable
+from starweave.sources.publishing import require_replaceable, roll_back
 from starweave.sources.scratch import scratch_scope
 from starweave.sources.tables import load_ratings, load_requests, load_table
 from starweave.sources.writers import require_apart, write_table
@@ -47,6 +47,7 @@ PATH_HELP = {
     "data_dir": "folder that holds the stored Parquet tables",
     "model_path": "folder of the saved model",
     "output": "folder for the result; an earlier result there is replaced",
+    "path": "folder of a result or a saved model",
 }
 
 # Job parameters that are given as one option per field.
@@ -160,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     command("score", score, "data_dir", "model_path", "output")
     command("backtest", backtest, "data_dir", "output")
     command("replay", replay, "data_dir", "output")
+    command("roll-back", roll_back, "path")
 
     query = commands.add_parser(
         "query",

@@ -40,20 +40,41 @@ def staged(
     a result must start as one of ``expected`` does.
     """
     require_replaceable(spark, path, expected)
-    parent, _, name = qualify(spark, path).rpartition("/")
-    versions = f"{parent}/_{name}.versions"
+    versions = _versions_folder(spark, path)
     draft = f"{versions}/staged-{uuid.uuid4().hex}"
     system, own_draft = locate(spark, draft)
     makes_versions = not system.exists(own_draft.getParent())
     try:
         yield draft
-        _swap(spark, draft, path, f"{versions}/replaced-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        _swap(spark, draft, path, f"{versions}/replaced-{_now()}")
     finally:
         system.delete(own_draft, True)
         if makes_versions and not list_names(spark, versions):
             system.delete(own_draft.getParent(), False)
 
 
+def roll_back(spark: SparkSession, path: str) -> None:
+    """Put back the result that was replaced last, and keep the present one as withdrawn.
+
+    Each call goes one result further back. This also restores a destination that is missing because
+    its job was killed between the two renames.
+    """
+    versions = _versions_folder(spark, path)
+    replaced = [name for name in list_names(spark, versions) if name.startswith("replaced-")]
+    if not replaced:
+        raise FileNotFoundError(f"{path} has no earlier result")
+    _swap(spark, f"{versions}/{replaced[-1]}", path, f"{versions}/withdrawn-{_now()}")
+
+
+def _versions_folder(spark: SparkSession, path: str) -> str:
+    parent, _, name = qualify(spark, path).rpartition("/")
+    return f"{parent}/_{name}.versions"
+
+
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def _swap(spark: SparkSession, draft: str, path: str, retired: str) -> None:
     system, location = locate(spark, path)
     if not system.exists(location):

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.cli import main
 from starweave.schemas import SIMILAR_ITEMS
 from starweave.session import concurrently
 from starweave.sources import publishing, pushdown, versioned, writers
@@ -85,6 +86,36 @@ def test_a_replaced_result_is_kept_and_a_failed_swap_is_undone(spark, tmp_path,
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("a", 2.0)]
 
 
+def test_rolling_back_goes_through_the_earlier_results_and_loses_none(spark, tmp_path):
+    output = f"{tmp_path}/out"
+    for value in (1.0, 2.0, 3.0):
+        writers.write_table(rows(spark, a=value), output)
+    for value in (2.0, 1.0):
+        main(["roll-back", output])
+        assert tuples(spark.read.parquet(output)) == [("a", value)]
+    with pytest.raises(FileNotFoundError, match="no earlier result"):
+        publishing.roll_back(spark, output)
+    withdrawn = map(str, (tmp_path / "_out.versions").iterdir())
+    assert sorted(value for _, value in tuples(spark.read.parquet(output, *withdrawn))) == [1, 2, 3]
+
+
+def test_rolling_back_restores_a_result_that_a_broken_swap_took_away(spark, tmp_path, monkeypatch):
+    output, rename = f"{tmp_path}/out", publishing.rename
+    writers.write_table(rows(spark, a=1.0), output)
+
+    def only_retiring(session, source, target):
+        if target == output:
+            raise OSError("name node away")
+        rename(session, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="name node away"):
+        patched.setattr(publishing, "rename", only_retiring)
+        writers.write_table(rows(spark, a=2.0), output)
+    assert not (tmp_path / "out").exists()
+    publishing.roll_back(spark, output)
+    assert tuples(spark.read.parquet(output)) == [("a", 1.0)]
+
+
 def test_a_writer_never_replaces_something_that_is_not_a_result(spark, tmp_path):
     write_lines(tmp_path / "notes.txt", ["keep me"])
     with pytest.raises(FileExistsError):
