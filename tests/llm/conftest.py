@@ -1,6 +1,6 @@
 import pytest
 
-from starweave.llm import components, linking
+from starweave.llm import components, lines, linking
 
 
 @pytest.fixture
@@ -21,3 +21,16 @@ def verified_pairs(monkeypatch):
 
     monkeypatch.setattr(linking.BucketJoin, "_merged", counting)
     return counts
+
+
+@pytest.fixture
+def spelled_lines(monkeypatch):
+    """Collects of how many lines the text is fetched for comparison."""
+    counts, spelled_out = [], lines._spelled_out
+
+    def counting(candidates, docs):
+        counts.append(candidates.count())
+        return spelled_out(candidates, docs)
+
+    monkeypatch.setattr(lines, "_spelled_out", counting)
+    return counts

@@ -71,3 +71,9 @@ def least_reachable(n_nodes, links):
 
 def id_order(doc_id):
     return doc_id is None, doc_id or 0
+
+
+def lines_around_a_phrase(count, max_words=150):
+    """Unrelated lines of 20 words or more, which all start with the same six long words."""
+    phrase = "international telecommunications infrastructure modernisation programme announcement"
+    return [f"{phrase} {prose(n, 14 + n % (max_words - 19))}" for n in range(count)]

@@ -8,7 +8,14 @@ import pytest
 import corpus_pipeline
 from starweave.llm.frames import store
 from starweave.llm.tables import load_corpus_table
-from tests.llm.support import odd_documents, prose, records, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    lines_around_a_phrase,
+    odd_documents,
+    prose,
+    records,
+    with_clashing_columns,
+)
 from tests.support import arrow_table, assert_same_rows, tuples
 
 CLEAN = range(60)
@@ -86,3 +93,10 @@ def test_odd_rows_come_through_a_stage(spark, tmp_path, name, stage):
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "is_lossless"] and result.isEmpty()
+
+
+def test_the_line_stage_does_not_fetch_lines_that_only_share_a_phrase(spark, spelled_lines):
+    rows = list(enumerate(lines_around_a_phrase(300)))
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), "")
+    assert_same_rows(kept, rows)
+    assert spelled_lines == [0]
