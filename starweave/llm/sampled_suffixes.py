@@ -9,15 +9,16 @@ every window, and the window is its seed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starweave.llm.ragged import Ragged, ranges, slices
+from starweave.llm.ragged import Ragged, offsets_of, ranges, slices
 from starweave.llm.words import GOLDEN, mix
 
 SHORTEST_WINDOW = 10
@@ -33,6 +34,8 @@ _MAX_MARGIN = 63
 # More runs than this are faster to sort anew than to merge.
 _FEW_RUNS = 4
 _MANY_ENTRIES = 4096
+# Parts of fewer entries stay plain. Text in UTF-8 never starts as a compressed part does.
+_FEW_ENTRIES = 32
 # Grams are ranked in 16 bits of hash above 16 bits of position.
 _WINDOWS_AT_ONCE = 2**15
 
@@ -97,22 +100,30 @@ class Suffixes:
         return joined[np.argsort(joined._seeds, kind="stable")]
 
     @classmethod
-    def unpacked(cls, window: int, margin: int, entries: bytes, places: bytes | None) -> Suffixes:
-        """The inverse of :meth:`packed`. Without places, the entries are from earlier batches."""
-        rows = np.frombuffer(zstandard.decompress(entries), np.uint8)
-        rows = rows.reshape(-1, margin + window + 2)
+    def unpacked(
+        cls, window: int, margin: int, entries: pa.Array, places: pa.Array | None
+    ) -> Suffixes:
+        """One array of :meth:`packed` parts. Without places, they are from earlier batches."""
+        is_plain = pc.invert(pc.starts_with(entries, zstandard.FRAME_HEADER))
+        rows = _joined(entries, is_plain).reshape(-1, margin + window + 2)
         if places is None:
-            return cls(window, rows, np.array([(0, 0, _EARLIER)], PLACE).repeat(len(rows)))
-        return cls(window, rows, np.frombuffer(zstandard.decompress(places), PLACE))
+            joined = cls(window, rows, np.array([(0, 0, _EARLIER)], PLACE).repeat(len(rows)))
+        else:
+            joined = cls(window, rows, _joined(places, is_plain).view(PLACE))
+        return joined._sorted() if len(entries) > 1 else joined
 
-    def packed(self) -> tuple[bytes, bytes | None]:
-        """The entries and their places, compressed. Entries of earlier batches have no places."""
+    def packed(self, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """The entries and the places of each part. Entries of earlier batches have no places."""
         # Entries share words rather than passages. Only among many is it worth looking for those.
-        effort = {"hash_log": 16, "min_match": 5} if len(self) > _MANY_ENTRIES else {"min_match": 7}
+        are_many = np.diff(offsets).max(initial=0) > _MANY_ENTRIES
+        effort = {"hash_log": 16, "min_match": 5} if are_many else {"min_match": 7}
         settings = zstandard.ZstdCompressionParameters.from_level(1, **effort)
         compress = zstandard.ZstdCompressor(compression_params=settings).compress
-        places = compress(self.places.tobytes()) if self._is_new.any() else None
-        return compress(self.entries.ravel()), places
+        entries, places = _cut(self.entries, offsets, compress), pa.nulls(len(offsets) - 1)
+        if self._is_new.any():
+            has_new = np.diff(offsets_of(self._is_new)[offsets]) > 0
+            places = pc.if_else(has_new, _cut(self.places, offsets, compress), None)
+        return entries, places
 
     def __len__(self) -> int:
         return len(self.entries)
@@ -121,15 +132,18 @@ class Suffixes:
         rows = np.flatnonzero(rows) if rows.dtype == bool else rows
         return Suffixes(self.window, self.entries.take(rows, axis=0), self.places.take(rows))
 
-    def by_shard(self, n_shards: int) -> Iterator[tuple[int, Suffixes]]:
-        """The array cut by a hash of the seeds. Doubling the shards splits each in two."""
+    def by_shard(self, n_shards: int) -> tuple[Suffixes, np.ndarray, np.ndarray]:
+        """The entries shard by shard, the shards that have any, and the offsets of their parts.
+
+        Shards go by a hash of the seeds. Doubling them splits each in two.
+        """
         hashes = np.zeros(len(self), np.uint64)
         for start in (*range(self._margin, self.window - 8, 8), self.window - 8):
             hashes = hashes * GOLDEN + self.entries[:, start : start + 8].view("<u8")[:, 0]
         shards = (mix(hashes) % np.uint64(n_shards)).view(np.int64)
         keys = np.sort(shards << 32 | np.arange(len(self)))
-        for part in np.split(keys, np.flatnonzero(np.diff(keys >> 32, prepend=-1)))[1:]:
-            yield int(part[0] >> 32), self[part & 0xFFFFFFFF]
+        starts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
+        return self[keys & 0xFFFFFFFF], keys[starts] >> 32, np.append(starts, len(self))
 
     def scanned_against(self, levels: Iterable[Suffixes]) -> Suffixes:
         """The entries that meet another of their seed, here or in the merge with some level."""
@@ -239,6 +253,27 @@ class Suffixes:
         return np.where(self._is_new, by_id, np.arange(-len(self), 0))
 
 
+def _cut(rows: np.ndarray, offsets: np.ndarray, compress: Callable[..., bytes]) -> pa.Array:
+    """The bytes of each part of ``rows``.
+
+    The more shards there are, the smaller the parts. Only those worth compressing are handled one
+    by one, so that the work follows the number of entries and not that of the parts.
+    """
+    data = Ragged(rows.ravel().view(np.uint8), offsets * rows[:1].nbytes)
+    is_large = np.diff(offsets) >= _FEW_ENTRIES
+    bounds = zip(data.offsets[:-1][is_large].tolist(), data.offsets[1:][is_large].tolist())
+    large = pa.array([compress(data.values[start:end]) for start, end in bounds], pa.large_binary())
+    return pc.replace_with_mask(data.to_binary(), pa.array(is_large), large)
+
+
+def _joined(parts: pa.Array, is_plain: pa.Array) -> np.ndarray:
+    """The bytes of parts that :func:`_cut` made, the plain ones first."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    plain = Ragged.of_bytes(parts.filter(is_plain)).values
+    large = map(decompress, Ragged.of_bytes(parts.filter(pc.invert(is_plain))))
+    return np.frombuffer(b"".join([plain, *large] if len(plain) else large), np.uint8)
+
+
 def _leads(padded: np.ndarray, n_windows: int, n_choices: int) -> np.ndarray:
     """The offset that each window picks: that of its least gram, modulo ``n_choices``."""
     leads, n_grams = np.empty(n_windows, np.uint8), 2 * n_choices

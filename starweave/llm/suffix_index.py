@@ -40,6 +40,8 @@ SHARDS_PER_BUCKET = 8
 # So much text is sorted at a time. Of it, at most so many texts send a seed to the seed's shard.
 RUN_BYTES = 2**21
 MAX_TEXTS_PER_SEED = 3
+# Small packed parts of earlier batches are scanned as one array, so many bytes of them at a time.
+SMALL_PARTS_BYTES = 2**18
 # A level is merged with the later ones unless it is this many times as large as they are.
 GROWTH = 1.5
 
@@ -229,10 +231,9 @@ class _Tasks:
                 firsts, copies = Suffixes.merged(arrays).split_copies()
                 number = None if splits else shard["shard"][0].as_py()
                 rows += [*self._packed(tier, firsts, number), *self._repeats(copies)]
-        if "repeats" not in shard.column_names:
-            return self._table(rows)
-        passed_on = shard.filter(shard["repeats"].is_valid()).cast(self.schema)
-        return pa.concat_tables([self._table(rows), passed_on])
+        if "repeats" in shard.column_names:
+            rows.append(shard.filter(shard["repeats"].is_valid()).cast(self.schema))
+        return self._table(rows)
 
     def scan_sparse(self, shard: pa.Table) -> pa.Table:
         """A batch's repeats, and the windows that must still meet the dense arrays."""
@@ -262,24 +263,32 @@ class _Tasks:
         """The arrays of one tier, or just those with places or those without."""
         margin = sparse_margin(self.window) if tier == "sparse" else 0
         has_places = f"{tier}_places" in shard.column_names
-        places = shard[f"{tier}_places"] if has_places else pa.nulls(len(shard), pa.binary())
-        for packed in zip(shard[tier], places):
-            if packed[0].is_valid and are_new in (None, packed[1].is_valid):
-                yield Suffixes.unpacked(self.window, margin, *(part.as_buffer() for part in packed))
-
-    def _spread(self, crowds: Suffixes) -> Iterator[dict]:
+        places = shard[f"{tier}_places"].combine_chunks() if has_places else pa.nulls(len(shard))
+        entries, is_new = shard[tier].combine_chunks(), places.is_valid()
+        if are_new is not False and is_new.true_count:
+            yield Suffixes.unpacked(self.window, margin, entries.filter(is_new), places.drop_null())
+        if are_new is not True:
+            earlier = entries.filter(places.is_null()).drop_null()
+            for some in text_parts(earlier, SMALL_PARTS_BYTES):
+                yield Suffixes.unpacked(self.window, margin, earlier[some], None)
+
+    def _spread(self, crowds: Suffixes) -> Iterator[pa.Table]:
         for windows in crowds.expanded():
             firsts, copies = windows.split_copies()
             yield from self._packed("dense", firsts)
             yield from self._repeats(copies)
 
-    def _packed(self, tier: str, array: Suffixes, home: int | None = None) -> Iterator[dict]:
+    def _packed(self, tier: str, array: Suffixes, home: int | None = None) -> Iterator[pa.Table]:
         """A row per shard, or just one if all entries are known to have the same ``home``."""
-        for shard, part in array.by_shard(self.n_shards) if home is None else [(home, array)]:
-            entries, places = part.packed()
-            yield {"shard": shard, tier: entries, f"{tier}_places": places}
+        if not len(array):
+            return
+        shards, offsets = [home], np.array([0, len(array)])
+        if home is None:
+            array, shards, offsets = array.by_shard(self.n_shards)
+        entries, places = array.packed(offsets)
+        yield self._rows(shards, {tier: entries, f"{tier}_places": places})
 
-    def _repeats(self, copies: Suffixes) -> Iterator[dict]:
+    def _repeats(self, copies: Suffixes) -> Iterator[pa.Table]:
         """A row with the spans that ``copies`` cover. Any shard will do to pass it on."""
         if not len(copies):
             return
@@ -290,10 +299,19 @@ class _Tasks:
         starts, ends = unite(origins + copies.places["start"], origins + copies.ends)
         rows, spans = starts >> 32, starts << 32 | ends & 0xFFFFFFFF
         repeats = {"doc_id": ids[rows], "text_hash": hashes[rows], "span": spans}
-        yield {"shard": int((ids[0] ^ hashes[0]) % self.n_shards), "repeats": repeats}
-
-    def _table(self, rows: Iterable[dict]) -> pa.Table:
-        return pa.Table.from_pylist(list(rows), self.schema)
+        listed = pa.array([repeats], self.schema.field("repeats").type)
+        yield self._rows([(ids[0] ^ hashes[0]) % self.n_shards], {"repeats": listed})
+
+    def _rows(self, shards: Sequence[int], columns: dict[str, pa.Array]) -> pa.Table:
+        given = {"shard": pa.array(shards), **columns}
+        arrays = [
+            given.get(field.name, pa.nulls(len(shards), field.type)).cast(field.type)
+            for field in self.schema
+        ]
+        return pa.Table.from_arrays(arrays, schema=self.schema)
+
+    def _table(self, rows: Iterable[pa.Table]) -> pa.Table:
+        return pa.concat_tables([self.schema.empty_table(), *rows]).combine_chunks()
 
 
 def _per_shard(rows: DataFrame, task: Callable[[pa.Table], pa.Table]) -> DataFrame:

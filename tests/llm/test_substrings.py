@@ -2,8 +2,11 @@
 
 import random
 from itertools import groupby
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+import zstandard
 
 from starweave.llm import sampled_suffixes, suffix_index
 from starweave.llm.substrings import cut_spans, dedup_substrings
@@ -138,3 +141,26 @@ def test_a_passage_in_every_document_does_not_crowd_a_shard(spark, tmp_path):
     sized = stored.selectExpr("shard", "length(coalesce(sparse, dense)) AS size")
     sizes = sorted(size for _, size in tuples(sized.groupBy("shard").sum("size")))
     assert len(sizes) >= 32 and sizes[-1] < 1.2 * sizes[0]
+
+
+@pytest.mark.parametrize("n_shards", [8, 300, 100_000])
+def test_packing_follows_the_entries_and_not_the_shards(monkeypatch, n_shards):
+    sizes, compressor = [], zstandard.ZstdCompressor()
+
+    def compress(data):
+        sizes.append(len(data))
+        return compressor.compress(data)
+
+    monkeypatch.setattr(zstandard, "ZstdCompressor", lambda **_: SimpleNamespace(compress=compress))
+    types = [pa.int32(), *[pa.binary()] * 4, pa.null()]
+    names = ["shard", "sparse", "sparse_places", "dense", "dense_places", "repeats"]
+    tasks = suffix_index._Tasks(50, n_shards, pa.schema(zip(names, types)))
+    text = prose("long", 20_000)
+    texts = pa.record_batch({"row": [{"doc_id": 1, "text_hash": 2}], "text": [text]})
+    (array,) = tasks._arrays(pa.Table.from_batches(tasks.sort([texts])), "sparse")
+    assert len(sizes) <= len(array) / 16
+    starts = []
+    for entry, start, end in zip(array.entries, array.places["start"], array.ends):
+        assert entry[entry[-2] :][: end - start].tobytes().decode() == text[start:end]
+        starts += range(start, end - 49)
+    assert sorted(starts) == list(range(len(text) - 49))
