@@ -1,5 +1,7 @@
 """Result files, versioned tables and scratch space."""
 
+import time
+from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from starweave.cli import main
 from starweave.schemas import SIMILAR_ITEMS
 from starweave.session import concurrently
-from starweave.sources import publishing, pushdown, versioned, writers
+from starweave.sources import publishing, pushdown, scratch, versioned, writers
 from starweave.sources.scratch import RollingTable, materialize, scratch_scope, shared_folder
 from starweave.sources.versioned import AppendTable, KeyedTable
 from tests.support import frame, result_lines, session_settings, stages_run, tuples, write_lines
@@ -217,3 +219,32 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark, table):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*")}
+
+    earlier = shuffle_files()
+    shuffled = rows(spark, a=1.0, b=2.0).repartition("key")
+    concurrently(spark, lambda: materialize(shuffled, "step"), lambda: table.replace(shuffled))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+
+
+def test_overlapping_blocks_free_shuffles_until_the_last_ends(spark):
+    def setting():
+        return spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(scratch.freeing_shuffles(spark))
+        second.enter_context(scratch.freeing_shuffles(spark))
+        first.close()
+        with scratch.keeping_shuffles(spark):
+            assert setting() == "false"
+        assert setting() == "true"
+    assert setting() == "false"
