@@ -77,3 +77,11 @@ def lines_around_a_phrase(count, max_words=150):
     """Unrelated lines of 20 words or more, which all start with the same six long words."""
     phrase = "international telecommunications infrastructure modernisation programme announcement"
     return [f"{phrase} {prose(n, 14 + n % (max_words - 19))}" for n in range(count)]
+
+
+def copies_by_a_common_run(count, n_copies):
+    """Lines that end in the same four words, then copies whose edits break all other runs."""
+    lines = [f"{prose(n, 12)} {prose('ending', 4)}".split() for n in range(count)]
+    for line in lines[:n_copies]:
+        lines.append([f"{word}x" if at in (3, 7, 11) else word for at, word in enumerate(line)])
+    return [" ".join(line) for line in lines]
