@@ -9,6 +9,7 @@ import corpus_pipeline
 from starweave.llm.frames import store
 from starweave.llm.tables import load_corpus_table
 from tests.llm.support import (
+    copies_by_a_common_run,
     documents,
     lines_around_a_phrase,
     odd_documents,
@@ -100,3 +101,9 @@ def test_the_line_stage_does_not_fetch_lines_that_only_share_a_phrase(spark, spe
     kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), "")
     assert_same_rows(kept, rows)
     assert spelled_lines == [0]
+
+
+def test_the_line_stage_drops_copies_that_share_only_a_common_run(spark):
+    rows = list(enumerate(copies_by_a_common_run(100, 8)))
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), "")
+    assert_same_rows(kept, rows[:100])
