@@ -107,3 +107,19 @@ def test_the_line_stage_drops_copies_that_share_only_a_common_run(spark):
     rows = list(enumerate(copies_by_a_common_run(100, 8)))
     kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), "")
     assert_same_rows(kept, rows[:100])
+
+
+def test_the_line_stage_drops_every_copy_at_the_edit_limit(spark):
+    """The edited words are the longest, so the runs that stay whole are the least telling."""
+    originals, copies = [], []
+    for length in (*range(12, 140), 255, 256, 300, 513, 1025, 1500):
+        words = prose(f"limit {length}", length).split()
+        for replacement in (["counterrevolutionary"], []):
+            words = words[::-1]
+            fifths = [(word, at % 5 == 4) for at, word in enumerate(words)]
+            originals.append([word * 4 if is_edited else word for word, is_edited in fifths])
+            parts = [replacement if is_edited else [word] for word, is_edited in fifths]
+            copies.append([word for part in parts for word in part])
+    rows = list(enumerate(map(" ".join, originals + copies)))
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), "")
+    assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(len(originals))])
