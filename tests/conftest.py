@@ -4,7 +4,7 @@ import pytest
 
 from starweave.session import build_session
 from tests.awkward import awkward_tables, learnable_tables
-from tests.support import lowered_limits, write_tables
+from tests.support import lowered_limits, session_settings, write_tables
 
 # The tests run many tiny queries, which the optimising compiler and a concurrent collector slow.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
@@ -53,6 +53,13 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan joins as for tables that are too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def tiny_limits():
     with lowered_limits():
