@@ -81,6 +81,27 @@ def rows_moved(spark, action):
     return result, sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 
+def bytes_moved(spark, action):
+    """What ``action`` returns, and how many bytes its Spark jobs shuffled or wrote."""
+    result, stages = stages_run(spark, action)
+    return result, sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
+
+
+def ratings_with_long_ids(spark):
+    """12,000 ratings of 600 users and businesses, and the bytes of all the ids that they carry."""
+
+    def long_id(number):
+        return " || ".join(f"sha2(concat({number}, '-{part}'), 512)" for part in range(8))
+
+    ratings = spark.range(12_000, numPartitions=1).selectExpr(
+        "id AS rating_id",
+        f"{long_id('id % 600')} AS user_id",
+        f"{long_id('600 + pmod(hash(id), 600)')} AS business_id",
+        "double(1 + pmod(hash(id, 1), 5)) AS stars",
+    )
+    return ratings, 12_000 * 2 * 1024
+
+
 def stages_run(spark, action):
     """What ``action`` returns, and the metrics of each stage of its Spark jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex

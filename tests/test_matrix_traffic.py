@@ -1,7 +1,9 @@
 """Building the rating matrix moves each rating no more often than it has to."""
 
+from pyspark.sql import functions as F
+
 from starweave.operators.matrix import RatingMatrix
-from tests.support import rows_moved
+from tests.support import bytes_moved, ratings_frame, ratings_with_long_ids, rows_moved, tuples
 
 
 def test_ratings_are_shuffled_once_per_id_and_written_once(spark, without_broadcasts):
@@ -14,3 +16,19 @@ def test_ratings_are_shuffled_once_per_id_and_written_once(spark, without_broadc
     matrix, n_moved = rows_moved(spark, lambda: RatingMatrix.of(ratings))
     assert matrix.cells.count() == 20_000
     assert n_moved < 3.5 * 20_000
+
+
+def test_ratings_are_shuffled_without_their_ids(spark, without_broadcasts):
+    ratings, id_bytes = ratings_with_long_ids(spark)
+    matrix, n_bytes = bytes_moved(spark, lambda: RatingMatrix.of(ratings))
+    assert matrix.cells.agg(F.sum("n_ratings")).first()[0] == 12_000
+    assert n_bytes < id_bytes / 2
+
+
+def test_ids_with_equal_hashes_stay_apart(spark, monkeypatch):
+    triples = [(f"u{n % 7}", f"b{n % 5}", float(n % 4)) for n in range(35)]
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns).cast("bigint") % 2)
+        matrix = RatingMatrix.of(ratings_frame(spark, triples))
+    cells = matrix.decode(matrix.cells)["user_id", "business_id", "stars"]
+    assert sorted(tuples(cells)) == sorted(triples)
