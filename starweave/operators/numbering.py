@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.operators.skew import HotKeys, find_hot_keys, lookup
+from starweave.operators.skew import HotKeys, hot_among, lookup
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize
 
@@ -66,21 +66,39 @@ class Encoded:
     """For each encoded column, its distinct ids with their ``code``."""
 
     @classmethod
-    def of(cls, rows: DataFrame, *columns: str) -> Encoded:
-        """Encode some id columns of ``rows``, which are read several times."""
-        hot, *books = concurrently(
-            rows.sparkSession,
-            partial(find_hot_keys, rows, *columns),
-            *[partial(code_book, rows.select(column).distinct(), "code") for column in columns],
-        )
-        coded = rows
-        for column, book in zip(columns, books):
-            coded = lookup(coded, book, column, hot=hot).drop(column)
-            coded = coded.withColumnRenamed("code", column)
-        coded = materialize(coded, "encoded")
-        return cls(coded, find_hot_keys(coded, *columns) if hot else hot, dict(zip(columns, books)))
-
-    def decode(self, rows: DataFrame, column: str) -> DataFrame:
-        """Put the ids back into one encoded column of ``rows``."""
-        named = lookup(rows.withColumnRenamed(column, "code"), self.books[column], "code")
-        return named.select(*rows.columns)
+    def of(cls, rows: DataFrame, *columns: str, ordered: Sequence[str] = ()) -> Encoded:
+        """Encode some id columns of ``rows``, which are read several times.
+
+        The codes of the ``ordered`` columns sort as their ids do. Rows with a null id are left out.
+        """
+
+        def book_of(column: str) -> tuple[DataFrame, Column]:
+            ids = rows.groupBy(column).agg(F.count("*").alias("n_rows"))
+            book = code_book(ids, "code", column if column in ordered else None)
+            return book, short_key(book, column)
+
+        made = concurrently(rows.sparkSession, *[partial(book_of, column) for column in columns])
+        books, keys = (dict(zip(columns, parts)) for parts in zip(*made))
+        hot = hot_among(*[book[name, "n_rows"] for book, key in made for name in (key, "code")])
+        coded = rows.withColumns(keys)
+        for column, book in books.items():
+            coded = lookup(coded, book.select(keys[column].alias(column), "code"), column, hot=hot)
+            coded = coded.drop(column).withColumnRenamed("code", column)
+        books = {column: book.drop("n_rows") for column, book in books.items()}
+        return cls(materialize(coded, "encoded"), hot, books)
+
+    def encode(self, rows: DataFrame, column: str, *holders: str) -> DataFrame:
+        """The reverse of :meth:`decode`, which leaves out the rows that have an unknown id."""
+        return _translate(rows, self.books[column].select(column, "code"), holders or [column])
+
+    def decode(self, rows: DataFrame, column: str, *holders: str) -> DataFrame:
+        """Put the ids back into one encoded ``column``, or into other ``holders`` of its codes."""
+        return _translate(rows, self.books[column].select("code", column), holders or [column])
+
+
+def _translate(rows: DataFrame, book: DataFrame, names: Sequence[str]) -> DataFrame:
+    """In the columns ``names``, replace values of the book's first column by its second."""
+    for name in names:
+        found = lookup(rows.withColumnRenamed(name, "_from"), book.toDF("_from", name), "_from")
+        rows = found.select(*rows.columns)
+    return rows

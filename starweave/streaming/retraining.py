@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.literals import small_table
@@ -11,6 +11,7 @@ from starweave.jobs.upserts import current_ratings, newer_changes, open_ratings_
 from starweave.operators.boosting import RatingModel, TrainingSet, TreeSettings, score_rating_model
 from starweave.operators.changes import MICROS_PER_DAY, micros, period_number
 from starweave.operators.features import FeatureTables
+from starweave.operators.numbering import Encoded
 from starweave.schemas import PAIR, TABLES
 from starweave.session import concurrently
 from starweave.sources.scratch import materialize, scratch_scope
@@ -23,6 +24,8 @@ HISTORY = (
 )
 FEED = f"{TABLES['rating_changes']}, period bigint"
 PERIOD_DAYS = 28
+# Up to this many waiting periods share one encoding of the ratings.
+PERIODS_AT_ONCE = 16
 
 
 def serving_model(spark: SparkSession, folder: str) -> RatingModel:
@@ -63,8 +66,8 @@ def retrain_rating_model(
     table = open_ratings_table(f"{folder}/ratings", ratings)
     history = AppendTable(spark, f"{folder}/history", HISTORY)
 
-    def train(rows: DataFrame) -> tuple[RatingModel, FeatureTables, int]:
-        features = FeatureTables.from_profiles(rows, accounts, businesses)
+    def train(rows: DataFrame, *profiles: DataFrame) -> tuple[RatingModel, FeatureTables, int]:
+        features = FeatureTables.from_profiles(rows, *profiles)
         training = TrainingSet.of(features.attach(rows), settings.grid)
         return RatingModel.fit(training, settings), features, training.n_rows
 
@@ -74,19 +77,39 @@ def retrain_rating_model(
             model.save(spark, f"{folder}/models/{version}")
         history.append(small_table(spark, [(version, *figures, promoted)], HISTORY), period)
 
-    def close(period: int) -> None:
+    def merge(period: int) -> DataFrame:
         received = feed.read().where(F.col("period") == period)
         deciding = materialize(newer_changes(table, received, period), "changes")
         table.merge(deciding, version=period)
-        recent = _most_recent(deciding.where(~F.col("is_deleted")), recent_share)
+        return deciding
+
+    def in_codes(periods: list[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Every rating that stands in some of the periods, and both profiles, under one code."""
+        rows = table.read(periods[0] - 1).withColumn("changed_at", F.lit(None))
+        for period in periods:
+            rows = rows.unionByName(merge(period))
+        coded = Encoded.of(rows.drop("change_id"), *PAIR)
+        users = coded.encode(accounts["user_id", "average_stars"], "user_id")
+        listed = coded.encode(businesses["business_id", "stars", "review_count"], "business_id")
+        return (
+            materialize(_with_ends(coded.rows), "rating-versions"),
+            materialize(users, "accounts"),
+            materialize(listed, "businesses"),
+        )
+
+    def close(period: int, versions: DataFrame, *profiles: DataFrame) -> None:
+        is_replaced = (F.col("replaced_in") <= period).eqNullSafe(True)
+        standing = versions.where(~F.col("is_deleted") & ~is_replaced).where(f"version <= {period}")
+        is_recent = _is_most_recent(standing, period, recent_share)
+        recent = standing.where(is_recent).select(*PAIR, "stars")
         n_recent = recent.count()
         if not n_recent:
             history.append(small_table(spark, [], HISTORY), period)
             return
-        others = current_ratings(table, period).join(recent, list(PAIR), "left_anti")
+        others = standing.where(~is_recent).select(*PAIR, "stars")
         (candidate, features, n_train), serving = concurrently(
             spark,
-            lambda: train(materialize(others, "training")),
+            lambda: train(others, *profiles),
             lambda: serving_model(spark, folder),
         )
 
@@ -98,9 +121,15 @@ def retrain_rating_model(
 
     def close_past_periods(with_latest: bool = False) -> None:
         waiting = feed.read().where(F.col("period") > history.last_version()).select("period")
-        for (period,) in sorted(waiting.distinct().collect())[: None if with_latest else -1]:
+        periods = sorted(row.period for row in waiting.distinct().collect())
+        periods = periods[: None if with_latest else -1]
+        for start in range(0, len(periods), PERIODS_AT_ONCE):
+            together = periods[start : start + PERIODS_AT_ONCE]
             with scratch_scope(spark):
-                close(period)
+                tables = in_codes(together)
+                for period in together:
+                    with scratch_scope(spark):
+                        close(period, *tables)
 
     def receive(batch: DataFrame, number: int) -> None:
         own, first_open = period_number(period_days * MICROS_PER_DAY), history.last_version() + 1
@@ -110,14 +139,21 @@ def retrain_rating_model(
             close_past_periods()
 
     if history.last_version() < 0:
-        first, _, n_train = train(current_ratings(table, 0))
+        first, _, n_train = train(current_ratings(table, 0), accounts, businesses)
         record(0, first, (n_train, 0, None, None), promoted=True)
     query = for_each_batch(changes, receive, feed.path, interval)
     return RunningJob([query], history.read, finish=lambda: close_past_periods(feed_has_ended))
 
 
-def _most_recent(upserts: DataFrame, share: float) -> DataFrame:
-    timed = upserts.withColumn("time", micros("changed_at"))
-    first, last = F.min("time"), F.max("time")
-    start = timed.agg(last - F.floor(share * (last - first))).first()[0]
-    return timed.where(F.col("time") >= F.lit(start)).select(*PAIR, "stars")
+def _with_ends(versions: DataFrame) -> DataFrame:
+    """Add ``replaced_in``, the pair's next version. Ranges keep a user's ratings side by side."""
+    following = F.lead("version").over(Window.partitionBy(*PAIR).orderBy("version"))
+    return versions.repartitionByRange(*PAIR).withColumn("replaced_in", following)
+
+
+def _is_most_recent(ratings: DataFrame, period: int, share: float) -> Column:
+    """Whether a rating is new in the period, and from the last ``share`` of the new ones' time."""
+    is_new, time = F.col("version") == period, micros("changed_at")
+    first, last = F.min(time), F.max(time)
+    start = ratings.where(is_new).agg(last - F.floor(share * (last - first))).first()[0]
+    return is_new & (time >= F.lit(start))
