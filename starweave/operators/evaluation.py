@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.literals import every_combination
@@ -40,13 +40,21 @@ class Split:
 
 def hold_out_last(ratings: DataFrame) -> Split:
     """Hold out the last rating of every user who has at least two. ``rating_id`` must be unique."""
-    last = (
-        ratings.groupBy("user_id")
-        .agg(F.max("rating_id").alias("rating_id"), (F.count("*") > 1).alias("is_held_out"))
-        .where("is_held_out")
-        .drop("user_id")
-    )
-    marked = materialize(ratings.join(last, "rating_id", "left"), "split")
+    if find_hot_keys(ratings, "user_id"):
+        last = (
+            ratings.groupBy("user_id")
+            .agg(F.max("rating_id").alias("rating_id"), (F.count("*") > 1).alias("is_held_out"))
+            .where("is_held_out")
+            .drop("user_id")
+        )
+        marked = ratings.join(last, "rating_id", "left")
+    else:
+        # This keeps a user's ratings side by side, where they compress and add up before a shuffle.
+        history = Window.partitionBy("user_id")
+        is_last = F.col("rating_id") == F.max("rating_id").over(history)
+        has_others = F.count("*").over(history) > 1
+        marked = ratings.withColumn("is_held_out", F.when(is_last & has_others, True))
+    marked = materialize(marked.select("rating_id", *marked.drop("rating_id").columns), "split")
     return Split(
         marked.where(F.col("is_held_out").isNull()).drop("is_held_out"),
         marked.where("is_held_out").drop("is_held_out"),
