@@ -31,6 +31,7 @@ from starweave.operators.skew import (
     lookup,
     restrict,
     running_sum,
+    spread,
     tiled_join,
 )
 from starweave.operators.stats import distinct_ids
@@ -194,9 +195,9 @@ def compare_band_widths(
     """Candidate volume and recall of each band width, measured against the exact join.
 
     Which single hashes a pair agrees in settles every width. Pairs that share a band of crowded
-    buckets only are counted in bitmaps. Any other pair meets in a small bucket, and is counted in
-    the task that joins the first of these. So no pair is ever shuffled, and those that are formed
-    grow only as the sets do. Equal signatures and identical sets are counted by arithmetic.
+    buckets only are counted in bitmaps. Any other pair meets in small buckets, which give it a bit
+    each. Their size is bounded, so the pairs that are formed grow only as the sets do. Equal
+    signatures and identical sets are counted by arithmetic.
     """
     signatures = materialize(minhash_signatures(members).drop("size"), "signatures")
     candidates, true_pairs = concurrently(
@@ -226,15 +227,25 @@ def _count_candidates(signatures: DataFrame, widths: Sequence[int]) -> DataFrame
         F.bit_or(F.when(~is_crowded, bit)).alias("small"),
     )
     marked = materialize(alike.join(masks, "id", "left").fillna(0), "marked-signatures")
-    in_small = _with_whole(marked).select("*", F.posexplode("signature").alias(*BUCKET))
+    # Small buckets tell their own agreement, so only a set in a crowded one takes its signature.
+    whole = F.when(F.col("crowded") != 0, F.col("whole"))
+    in_small = _with_whole(marked).withColumn("whole", whole)
+    in_small = in_small.select("*", F.posexplode("signature").alias(*BUCKET))
     in_small = in_small.where(F.col("small").bitwiseAND(bit) != 0).drop("signature")
     met = side(in_small, 1, *BUCKET).join(side(in_small, 2, *BUCKET), list(BUCKET))
-    meetings = met.where("id_1 < id_2").select("*", _agreement())
+    crowded_agreement = _agreement().bitwiseAND(F.expr("crowded_1 & crowded_2"))
+    meetings = met.where("id_1 < id_2").withColumns(
+        {"n": _pairs_between(), "crowded_agreement": crowded_agreement}
+    )
 
-    is_first = F.col("agreement").bitwiseAND(F.col("small_1")).bitwiseAND(bit - 1) == 0
-    pairs = meetings.select("agreement", F.when(is_first, _pairs_between()), "crowded_1")
-    pairs = _pairs_within(marked, "crowded").union(pairs)
-    pairs = pairs.selectExpr("*", "agreement & crowded AS crowded_agreement")
+    n_meetings = shared.where(~is_crowded).agg(F.expr("zeroifnull(sum(size - 1) / 2)")).first()[0]
+    pairs = (
+        spread(meetings, n_meetings, "id_1")
+        .groupBy("id_1", "id_2", "n", "crowded_agreement")
+        .agg(F.bit_or(bit).alias("small_agreement"))
+        .selectExpr("small_agreement | crowded_agreement", "n", "crowded_agreement")
+    )
+    pairs = _pairs_within(marked, "crowded AS crowded_agreement").union(pairs)
 
     def figures(width: int) -> dict[str, Column]:
         is_counted = _shares_a_band(width) & ~_shares_a_band(width, "crowded_agreement")

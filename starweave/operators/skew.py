@@ -159,6 +159,15 @@ def tasks_for(spark: SparkSession, n_rows: float) -> int:
     return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, n_rows: float, *keys: str) -> DataFrame:
+    """Partition about ``n_rows`` rows by ``keys`` that are not hot, ahead of grouping them.
+
+    Where a join yields many rows and few of them share a group, combining them before the shuffle
+    saves nothing. It spills a state for every row, and then sends that instead of the row.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *keys)
+
+
 def top_k(
     rows: DataFrame, group: str | Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from starweave.jobs.files import FileNames
 from starweave.operators.evaluation import Split, hold_out_last
 from starweave.operators.features import FeatureTables
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.numbering import Encoded
 from starweave.operators.sets import rater_sets
+from starweave.schemas import PAIR
 from starweave.session import concurrently
 from starweave.sources.scratch import scratch_path
 from starweave.sources.tables import load_ratings, load_table, restore_text_file
@@ -44,6 +47,13 @@ def load_rater_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rater_sets(load_table(spark, data_dir, "ratings"))
 
 
+def load_coded_rater_sets(spark: SparkSession, data_dir: str, ordered: str) -> Encoded:
+    """:func:`load_rater_sets` in codes, of which those of the ``ordered`` id sort as it does."""
+    pairs = load_table(spark, data_dir, "ratings").select(*PAIR)
+    coded = Encoded.of(pairs, *PAIR, ordered=[ordered])
+    return replace(coded, rows=rater_sets(coded.rows))
+
+
 def load_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
     """The matrix of all stored ratings."""
     return RatingMatrix.of(load_ratings(spark, data_dir))

@@ -10,7 +10,7 @@ from starweave.operators.nearest import top_similar_sets
 from starweave.operators.sets import history_sets, name_pair
 from starweave.operators.stats import latest_ratings
 from starweave.operators.threshold_join import similar_sets, similar_vectors
-from starweave.plans.inputs import load_rater_sets
+from starweave.plans.inputs import load_coded_rater_sets, load_rater_sets
 from starweave.schemas import SIMILAR_ITEMS
 from starweave.sources import writers
 from starweave.sources.scratch import materialize, scratch_path
@@ -70,7 +70,7 @@ def jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate volume and recall of five band widths."""
-    return minhash.compare_band_widths(load_rater_sets(spark, data_dir))
+    return minhash.compare_band_widths(load_coded_rater_sets(spark, data_dir, "user_id").rows)
 
 
 def exact_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
