@@ -46,5 +46,5 @@ def scaled_deviation(ticks: str, n_ratings: str, total_ticks: str) -> Column:
 def pearson_weight(x: str, y: str) -> Column:
     """Aggregate over the common raters' deviations: the weight, between 0 and 1."""
     product, norms = f"sum({x} * {y})", f"sqrt(sum({x} * {x}) * sum({y} * {y}))"
-    noise = f"{_relative_error('count(*)')} * {norms}"
+    noise = f"{_relative_error(f'count({x})')} * {norms}"
     return F.expr(f"if({product} > {noise}, least(try_divide({product}, {norms}), 1), 0)")

@@ -16,6 +16,7 @@ from starweave.functions.numbers import denoised
 from starweave.operators.matrix import CELL, RatingMatrix
 from starweave.operators.neighbours import (
     count_neighbours_of_rated,
+    has_short_histories,
     positive_neighbours,
     positive_neighbours_per_business,
     split_by_cost,
@@ -122,7 +123,9 @@ def gather_evidence(
     """Described requests, with ``n_neighbours`` and ``score`` for the open ones that have any."""
     described = describe_requests(matrix, requests)
     pairs = open_pairs(described, popular_above)
-    if popular_above <= FEW_RATERS:
+    if has_short_histories(matrix, pairs):
+        neighbours = positive_neighbours_per_business(matrix, pairs)
+    elif popular_above <= FEW_RATERS:
         neighbours = positive_neighbours(matrix, pairs)
     else:
         neighbours = _find_both_ways(matrix, *split_by_cost(matrix, pairs))

@@ -10,6 +10,7 @@ per request
 per business
     Compute all weights of the business once, which costs the summed histories of its raters, and
     look up the user's businesses. This suits a business that is much rated and much requested.
+    It takes fewer shuffles, so it also suits every business as long as histories are short.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 
 from starweave.functions.correlation import pearson_weight
 from starweave.operators.matrix import CELL, RatingMatrix
-from starweave.operators.pearson import CODE_PAIR, weights_touching
+from starweave.operators.pearson import CODE_PAIR
 from starweave.operators.sets import side
-from starweave.operators.skew import lookup, tiled_join
+from starweave.operators.skew import find_hot_keys, lookup, restrict, spread, tiled_join
 from starweave.sources.scratch import materialize
 
+# Histories are short while walking one for every rating and request takes this many rows per cell.
+WALKS_PER_CELL = 32
+
 
 def co_ratings(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Both ratings of every common rater, for the business pairs that unrated ``pairs`` need."""
@@ -48,14 +52,53 @@ def positive_neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
 
 def positive_neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The same rows as :func:`positive_neighbours`, found per business. Pairs may be rated."""
-    ends = {"low": F.least(*CODE_PAIR), "high": F.greatest(*CODE_PAIR)}
-    weights = weights_touching(matrix, pairs).where("weight > 0").drop("n_common")
-    histories = matrix.cells.selectExpr(
-        "user_code", "business_code AS other_code", "stars", "n_ratings"
+    raters = restrict(matrix.cells, pairs, "business_code", matrix.hot)
+    visits = raters.selectExpr(*CELL, "activity", "deviation AS x").unionByName(
+        pairs.select(*CELL, "activity"), allowMissingColumns=True
+    )
+    visits = materialize(visits, "raters-and-askers")
+    n_walked = visits.agg(F.zeroifnull(F.sum("activity"))).first()[0]
+    hot = find_hot_keys(visits, "business_code")
+    is_rater = F.col("x").isNotNull()
+    histories = matrix.cells.drop("activity").withColumnRenamed("business_code", "other_code")
+    walked = (
+        tiled_join(visits.drop("activity"), histories, "user_code")
+        .where("other_code != business_code")
+        .select(
+            "business_code",
+            "x",
+            F.when(~is_rater, F.struct("user_code", "stars", "n_ratings")).alias("asker"),
+            F.when(is_rater, F.col("deviation")).alias("y"),
+            "other_code",
+        )
     )
-    candidates = tiled_join(histories, pairs.select(*CELL), "user_code")
-    weighted = lookup(candidates.withColumns(ends), weights.toDF(*ends, "weight"), list(ends))
-    return weighted.drop(*ends)
+    weight = pearson_weight("x", "y").alias("weight")
+
+    def gather(rows: DataFrame, *place: str) -> DataFrame:
+        """Weigh pairs where their askers are. Unless both businesses are hot, those are few."""
+        groups = spread(rows, n_walked, *place).groupBy(*place, "other_code")
+        weights = groups.agg(weight, F.collect_list("asker").alias("askers")).where("weight > 0")
+        return weights.select(*CODE_PAIR, F.explode("askers").alias("asker"), "weight")
+
+    if not hot:
+        found = gather(walked, "business_code")
+    else:
+        is_hot = hot.match("business_code")
+        both_hot = is_hot & matrix.hot.match("other_code") if matrix.hot else F.lit(False)
+        pieces = walked.where(~both_hot).withColumn("piece", F.when(is_hot, F.col("other_code")))
+        weights = walked.where(both_hot & is_rater).groupBy(*CODE_PAIR).agg(weight)
+        askers = walked.where(both_hot & ~is_rater).select(*CODE_PAIR, "asker")
+        found = gather(pieces, "business_code", "piece").unionByName(
+            lookup(askers, weights.where("weight > 0"), CODE_PAIR, hot=matrix.hot)
+        )
+    return found.select("asker.user_code", *CODE_PAIR, "asker.stars", "asker.n_ratings", "weight")
+
+
+def has_short_histories(matrix: RatingMatrix, pairs: DataFrame) -> bool:
+    """Whether finding all neighbours per business stays in proportion to the matrix."""
+    cells = matrix.cells.select("activity", F.lit(WALKS_PER_CELL).alias("budget"))
+    walks = cells.union(pairs.select("activity", F.lit(0)))
+    return walks.agg(F.expr("zeroifnull(sum(budget - activity)) >= 0")).first()[0]
 
 
 def split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:

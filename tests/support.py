@@ -20,6 +20,7 @@ from starweave.operators import (
     intersection,
     minhash,
     nearest,
+    neighbours,
     skew,
     threshold_join,
     tiles,
@@ -41,6 +42,7 @@ def lowered_limits():
         patch.setattr(minhash, "MAX_BUCKET_SIZE", 3)
         patch.setattr(nearest, "PAIRS_PER_ROW", 1)
         patch.setattr(nearest, "SHORTLIST_FACTORS", (1, 2))
+        patch.setattr(neighbours, "WALKS_PER_CELL", 1)
         patch.setattr(threshold_join, "FEW_HOLDERS", 8)
         patch.setattr(tiles, "TILE_SIZE", 4)
         patch.setattr(tiles, "TILES_PER_BLOCK", 4)
@@ -102,6 +104,16 @@ def ratings_with_long_ids(spark):
     return ratings, 12_000 * 2 * 1024
 
 
+def ratings_in_towns(spark, n_towns, size):
+    """Towns of ``size`` users and businesses, where each user rated all but one business."""
+    return spark.range(n_towns * size * size, numPartitions=2).selectExpr(
+        "id AS rating_id",
+        f"concat('u', id div {size}) AS user_id",
+        f"concat('b', id div {size * size} * {size} + id % {size}) AS business_id",
+        "double(1 + pmod(hash(id), 5)) AS stars",
+    ).where("substr(user_id, 2) != substr(business_id, 2)")
+
+
 def stages_run(spark, action):
     """What ``action`` returns, and the metrics of each stage of its Spark jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
