@@ -21,6 +21,7 @@ from starweave.functions.correlation import (
 )
 from starweave.functions.validity import change_fault
 from starweave.operators.item_cf import apply_fallbacks
+from starweave.operators.numbering import Encoded
 from starweave.operators.sets import side
 from starweave.operators.skew import find_hot_keys, lookup, restrict, tiled_join
 from starweave.operators.stats import POPULAR_ABOVE, latest_ratings
@@ -66,7 +67,7 @@ def replay_requests(history: DataFrame, requests: DataFrame) -> DataFrame:
     ``requests`` has a distinct ``request_id``, both ids and ``requested_at``. The result has the
     ``n_user_ratings`` and ``n_business_ratings`` of that time, the ``rule`` and the ``prediction``.
     """
-    asked = requests.select(*_REQUEST, *PAIR)
+    history, asked = _in_codes(history, requests.select(*_REQUEST, *PAIR))
     margins = {
         ("user_id",): ("activity", "user_mean"),
         ("business_id",): ("popularity", "item_mean"),
@@ -91,6 +92,14 @@ def replay_requests(history: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _in_codes(history: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the same codes for their ids, which no answer needs back."""
+    history, is_request = history.drop("change_id"), F.col("is_request").isNotNull()
+    both = asked.withColumn("is_request", F.lit(True)).unionByName(history, True)
+    coded = Encoded.of(both, "business_id", "user_id").rows
+    return coded.where(~is_request)[history.columns], coded.where(is_request)[asked.columns]
+
+
 def _totals_at(history: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key and time ``asked``, the ``n`` ratings in force and their ``total`` in ticks."""
     own = restrict(history, asked, keys, find_hot_keys(history, *keys))
@@ -136,7 +145,7 @@ def _shared_histories(history: DataFrame, requests: DataFrame) -> DataFrame:
         lasts = f"valid_until{suffix} IS NULL OR valid_until{suffix} >= requested_at"
         return F.expr(has_begun) & F.expr(lasts)
 
-    versions = history.drop("change_id").withColumn("ticks", in_ticks("stars"))
+    versions = history.withColumn("ticks", in_ticks("stars"))
     lengths = materialize(history.groupBy("user_id").count(), "history-lengths")
     asking = requests.select(*_REQUEST, *PAIR).withColumnRenamed("user_id", "asker")
     raters = tiled_join(asking, versions, "business_id").where(in_force())
