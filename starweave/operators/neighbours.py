@@ -106,6 +106,8 @@ def split_by_cost(matrix: RatingMatrix, pairs: DataFrame) -> tuple[DataFrame, Da
 
     ``pairs`` also has ``known_stars``, which is null for an unrated pair.
     """
+    if has_short_histories(matrix, pairs):
+        return pairs.limit(0), pairs
     audiences = matrix.cells.groupBy("business_code").agg(
         F.sum("activity").alias("summed_activity"), F.avg("activity").alias("mean_activity")
     )
@@ -128,6 +130,8 @@ def count_neighbours_of_rated(matrix: RatingMatrix, pairs: DataFrame) -> DataFra
     the weight is positive just if their two deviations have the same sign. So their businesses are
     counted by sign, and the count is corrected for those that have further common raters.
     """
+    if pairs.isEmpty():
+        return pairs.select(*CELL, F.lit(0).cast("bigint").alias("n_neighbours"))
     signed = matrix.cells.selectExpr(*CELL, "deviation AS own_x", "signum(deviation) AS sign")
     alike = signed.groupBy("user_code", "sign").agg(F.expr("if(sign = 0, 0, count(*) - 1) AS n"))
     rated = materialize(pairs.join(signed, list(CELL)), "rated-requests")

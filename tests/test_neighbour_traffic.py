@@ -15,3 +15,7 @@ def shuffles_of_the_cells(spark, predict):
 
 def test_open_requests_need_three_shuffles(spark, without_broadcasts):
     assert shuffles_of_the_cells(spark, item_cf.predict_item_cf) < 3.8
+
+
+def test_the_strongest_neighbours_need_three_shuffles(spark, without_broadcasts):
+    assert shuffles_of_the_cells(spark, item_cf.predict_top_k_cf) < 3.8
