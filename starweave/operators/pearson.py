@@ -14,7 +14,7 @@ from starweave.operators.intersection import shared_members, with_sizes
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.measures import pearson_measure
 from starweave.operators.nearest import top_partners
-from starweave.operators.sets import join_on_members, mark_touched
+from starweave.operators.sets import join_on_members, mark_touched, score_all_pairs
 from starweave.sources.scratch import materialize
 
 ITEM_PAIR = ("business_id", "other_id")
@@ -69,7 +69,7 @@ def top_neighbour_codes(
 
 
 def _weigh_all(vectors: DataFrame) -> DataFrame:
-    return _weigh(join_on_members(vectors, vectors).where("id_1 < id_2"))
+    return score_all_pairs(vectors, _weigh)
 
 
 def _weigh(meetings: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ A set may be as large as the table. A pair of sets has the columns of both, suff
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.validity import has_ids
-from starweave.operators.skew import HotKeys, lookup, tiled_join
+from starweave.operators.skew import HotKeys, find_hot_keys, lookup, spread, tiled_join
 from starweave.sources.scratch import materialize
 
 # Two sets are similar from this Jaccard similarity on, inclusive.
@@ -49,6 +49,27 @@ def join_on_members(left: DataFrame, right: DataFrame, *also_on: str) -> DataFra
     return tiled_join(side(left, 1, *keys), side(right, 2, *keys), keys)
 
 
+def score_all_pairs(vectors: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every pair ``id_1 < id_2`` with a common member, as ``score`` reduces its meetings.
+
+    ``score`` groups rows of :func:`join_on_members` by both ids, and must not depend on which is
+    first. Most pairs meet only once, so meetings go as they are to the task of one of their sets.
+    That is never a hot set. Two hot sets meet often, and are combined before their shuffle.
+    """
+    hot = find_hot_keys(vectors, "id")
+    degrees = vectors.groupBy(F.hash("member")).count()
+    n_meetings = degrees.agg(F.expr("zeroifnull(sum(count / 2 * (count - 1)))")).first()[0]
+    in_order = F.col("id_1") < F.col("id_2")
+    if not hot:
+        return score(spread(join_on_members(vectors, vectors).where(in_order), n_meetings, "id_1"))
+    large, small = vectors.where(hot.match("id")), vectors.where(~hot.match("id"))
+    meetings = join_on_members(small, vectors).where(in_order | hot.match("id_2"))
+    pairs = score(spread(meetings, n_meetings, "id_1")).unionByName(
+        score(join_on_members(large, large).where(in_order))
+    )
+    return pairs.withColumns({"id_1": F.least("id_1", "id_2"), "id_2": F.greatest("id_1", "id_2")})
+
+
 def name_pair(pairs: DataFrame, id_name: str) -> DataFrame:
     """Name a pair's id columns after what they hold, such as ``business_id_1``."""
     return pairs.withColumnsRenamed({"id_1": f"{id_name}_1", "id_2": f"{id_name}_2"})
