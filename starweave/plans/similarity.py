@@ -118,8 +118,9 @@ def approx_cosine_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses grouped by chains of similar audiences, such as duplicate listings of a place."""
-    clustered = clusters.similar_set_clusters(load_rater_sets(spark, data_dir))
-    return clustered.withColumnRenamed("id", "business_id")
+    coded = load_coded_rater_sets(spark, data_dir, "business_id")
+    clustered = clusters.similar_set_clusters(coded.rows).withColumnRenamed("id", "business_id")
+    return coded.decode(clustered, "business_id", "cluster_id", "business_id")
 
 
 def item_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
