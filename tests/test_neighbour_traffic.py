@@ -19,3 +19,7 @@ def test_open_requests_need_three_shuffles(spark, without_broadcasts):
 
 def test_the_strongest_neighbours_need_three_shuffles(spark, without_broadcasts):
     assert shuffles_of_the_cells(spark, item_cf.predict_top_k_cf) < 3.8
+
+
+def test_a_high_popularity_limit_needs_three_shuffles(spark, without_broadcasts):
+    assert shuffles_of_the_cells(spark, lambda *given: item_cf.gather_evidence(*given, 1000)) < 3.8
