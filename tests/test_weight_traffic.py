@@ -22,3 +22,7 @@ def bytes_per_meeting(spark, weigh):
 
 def test_all_weights_come_from_narrow_meetings(spark, without_broadcasts):
     assert bytes_per_meeting(spark, pearson.pearson_weights) < 16
+
+
+def test_top_neighbours_come_from_narrow_meetings(spark, without_broadcasts):
+    assert bytes_per_meeting(spark, pearson.top_item_neighbours) < 16
