@@ -16,7 +16,6 @@ from starweave.functions.numbers import denoised
 from starweave.operators.matrix import CELL, RatingMatrix
 from starweave.operators.neighbours import (
     count_neighbours_of_rated,
-    has_short_histories,
     positive_neighbours,
     positive_neighbours_per_business,
     split_by_cost,
@@ -30,9 +29,6 @@ from starweave.sources.scratch import materialize
 DEFAULT_STARS = 2.5
 MIN_NEIGHBOURS = 2
 
-# Up to this many raters per business, finding neighbours per request is always cheap enough.
-FEW_RATERS = 50
-
 
 class Rule(IntEnum):
     """What answered a request. The first that applies wins."""
@@ -105,13 +101,13 @@ def open_pairs(described: DataFrame, popular_above: int = POPULAR_ABOVE) -> Data
     return _seen_pairs(described.where(is_open))
 
 
-def weighted_ratings(neighbours: DataFrame) -> DataFrame:
+def weighted_ratings(neighbours: DataFrame, *also_by: str) -> DataFrame:
     """Each pair's ``n_neighbours`` and ``score``, the weighted mean of their raw stars.
 
     A business that the user rated several times is a neighbour that many times.
     """
     weight = F.col("weight") * F.col("n_ratings")
-    return neighbours.groupBy(*CELL).agg(
+    return neighbours.groupBy(*CELL, *also_by).agg(
         F.sum("n_ratings").alias("n_neighbours"),
         (F.sum(F.col("stars") * weight) / F.sum(weight)).alias("score"),
     )
@@ -122,13 +118,7 @@ def gather_evidence(
 ) -> DataFrame:
     """Described requests, with ``n_neighbours`` and ``score`` for the open ones that have any."""
     described = describe_requests(matrix, requests)
-    pairs = open_pairs(described, popular_above)
-    if has_short_histories(matrix, pairs):
-        neighbours = positive_neighbours_per_business(matrix, pairs)
-    elif popular_above <= FEW_RATERS:
-        neighbours = positive_neighbours(matrix, pairs)
-    else:
-        neighbours = _find_both_ways(matrix, *split_by_cost(matrix, pairs))
+    neighbours = positive_neighbours_per_business(matrix, open_pairs(described, popular_above))
     return lookup(described, weighted_ratings(neighbours), CELL, "left")
 
 

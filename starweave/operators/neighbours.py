@@ -10,7 +10,8 @@ per request
 per business
     Compute all weights of the business once, which costs the summed histories of its raters, and
     look up the user's businesses. This suits a business that is much rated and much requested.
-    It takes fewer shuffles, so it also suits every business as long as histories are short.
+    It takes fewer shuffles, and searches long histories instead of walking them, so it also suits
+    every unrated pair.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.correlation import pearson_weight
+from starweave.operators.histories import walk_histories
 from starweave.operators.matrix import CELL, RatingMatrix
 from starweave.operators.pearson import CODE_PAIR
 from starweave.operators.sets import side
-from starweave.operators.skew import find_hot_keys, lookup, restrict, spread, tiled_join
+from starweave.operators.skew import find_hot_keys, lookup, restrict, spread
 from starweave.sources.scratch import materialize
 
 # Histories are short while walking one for every rating and request takes this many rows per cell.
@@ -57,20 +59,16 @@ def positive_neighbours_per_business(matrix: RatingMatrix, pairs: DataFrame) ->
         pairs.select(*CELL, "activity"), allowMissingColumns=True
     )
     visits = materialize(visits, "raters-and-askers")
-    n_walked = visits.agg(F.zeroifnull(F.sum("activity"))).first()[0]
     hot = find_hot_keys(visits, "business_code")
     is_rater = F.col("x").isNotNull()
-    histories = matrix.cells.drop("activity").withColumnRenamed("business_code", "other_code")
-    walked = (
-        tiled_join(visits.drop("activity"), histories, "user_code")
-        .where("other_code != business_code")
-        .select(
-            "business_code",
-            "x",
-            F.when(~is_rater, F.struct("user_code", "stars", "n_ratings")).alias("asker"),
-            F.when(is_rater, F.col("deviation")).alias("y"),
-            "other_code",
-        )
+    roles = {"asks": ~is_rater, "rates": is_rater}
+    walked, n_walked = walk_histories(visits.withColumns(roles), matrix.cells, matrix.hot)
+    walked = walked.select(
+        "business_code",
+        "x",
+        F.when(~is_rater, F.struct("user_code", "stars", "n_ratings")).alias("asker"),
+        F.when(is_rater, F.col("deviation")).alias("y"),
+        "other_code",
     )
     weight = pearson_weight("x", "y").alias("weight")
 

@@ -102,14 +102,17 @@ def restrict(
     return lookup(table, rows.select(*_names(on)).distinct(), on, "left_semi", hot)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], n_rows: float = 0
+) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
     Such a key is small going in and large coming out, which adaptive execution cannot see. Its
     rows are cut into blocks on each side, and every combination of two blocks is a join key of
-    its own. Both inputs are read twice, so they should be cheap to scan.
+    its own. Both inputs are read twice, so they should be cheap to scan. Given the ``n_rows`` that
+    come out, tasks are sized by those, and so need not spill them on the way to the next shuffle.
     """
-    keys = _names(on)
+    keys, spark = _names(on), left.sparkSession
     left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
     # Both sides must get the same plan, so rows are picked for the estimate by hash, not chance.
     one_in = max(TILE_ROWS // ROWS_PER_ESTIMATE, 1)
@@ -132,11 +135,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(F.col(f"_n{name}"), F.lit(1)) for name in (own, other))
-        return side.join(plan, "_key", "left").select(
+        tiled = side.join(plan, "_key", "left").select(
             *side.drop("_key").columns,
             _piece(side, n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
+        if tasks_for(spark, n_rows) == tasks_for(spark, 0):
+            return tiled
+        # Spark would shuffle a join's inputs again if they had fewer partitions than its own.
+        n_tasks = max(tasks_for(spark, n_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return tiled.repartition(n_tasks, *keys, "_left", "_right")
 
     joined = tiles(left, "_left", "_right").join(
         tiles(right, "_right", "_left"), [*keys, "_left", "_right"]

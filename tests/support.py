@@ -17,6 +17,7 @@ from starweave.operators import (
     clusters,
     collisions,
     copies,
+    histories,
     intersection,
     minhash,
     nearest,
@@ -39,6 +40,7 @@ def lowered_limits():
         patch.setattr(clusters, "N_HUBS", 1)
         patch.setattr(collisions, "TILE_SETS", 20)
         patch.setattr(copies, "MAX_COPIES", 20)
+        patch.setattr(histories, "SHORT_HISTORY", 2)
         patch.setattr(minhash, "MAX_BUCKET_SIZE", 3)
         patch.setattr(nearest, "PAIRS_PER_ROW", 1)
         patch.setattr(nearest, "SHORTLIST_FACTORS", (1, 2))
