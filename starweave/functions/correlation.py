@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Stars with up to six decimals are a whole number of ticks, and add up exactly.
@@ -43,8 +43,10 @@ def scaled_deviation(ticks: str, n_ratings: str, total_ticks: str) -> Column:
     return F.expr(f"if(abs({deviation}) > {noise}, {deviation}, 0)")
 
 
-def pearson_weight(x: str, y: str) -> Column:
-    """Aggregate over the common raters' deviations: the weight, between 0 and 1."""
-    product, norms = f"sum({x} * {y})", f"sqrt(sum({x} * {x}) * sum({y} * {y}))"
-    noise = f"{_relative_error(f'count({x})')} * {norms}"
-    return F.expr(f"if({product} > {noise}, least(try_divide({product}, {norms}), 1), 0)")
+def pearson_weight(x: str, y: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate over the common raters' deviations, or a window of them: the weight, 0 to 1."""
+    totals = map(F.expr, (f"sum({x} * {y})", f"sum({x} * {x})", f"sum({y} * {y})", f"count({x})"))
+    product, x_squares, y_squares, n_terms = (t if over is None else t.over(over) for t in totals)
+    norms = F.sqrt(x_squares * y_squares)
+    noise = F.least(n_terms + 2, F.lit(MAX_ERROR_UNITS)) * sys.float_info.epsilon * norms
+    return F.when(product > noise, F.least(F.try_divide(product, norms), F.lit(1))).otherwise(0)

@@ -15,11 +15,11 @@ from starweave.operators.boosting import fit_rating_model, score_rating_model
 from starweave.operators.changes import rating_events, request_events, with_outcomes
 from starweave.operators.factor_search import recommend_by_factors
 from starweave.operators.features import FeatureTables
+from starweave.operators.folds import gather_fold_evidence
 from starweave.operators.hybrid import fit_and_predict_hybrid
-from starweave.operators.item_cf import Rule, predict_item_cf
+from starweave.operators.item_cf import Rule, apply_fallbacks, predict_item_cf
 from starweave.operators.latent import FactorModel
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.numbering import Encoded
 from starweave.operators.recommend import recommend_top_items, rerank_by_hybrid
 from starweave.operators.skew import find_hot_keys, lookup
 from starweave.operators.stats import item_stats, overall_mean
@@ -87,19 +87,9 @@ def evaluate_item_cf(split: Split) -> DataFrame:
 
 
 def cross_validate_item_cf(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
-    """Collaborative filtering's error per ``fold``, each predicted from all the others.
-
-    Giving every id a number of its own per fold turns the training sets into disjoint parts of one
-    matrix, so that a single run serves every fold.
-    """
-    ratings = Encoded.of(ratings, *PAIR).rows
-    own_fold = F.pmod("rating_id", F.lit(n_folds)).cast("int")
-    per_fold = {key: F.col(key) * n_folds + F.col("fold") for key in PAIR}
-    copies = ratings.select("*", every_combination(fold=range(n_folds)))
-    training = copies.where(F.col("fold") != own_fold).withColumns(per_fold)
-    held_out = ratings.withColumn("fold", own_fold).withColumns(per_fold).drop("rating_id")
+    """Collaborative filtering's error per ``fold``, each predicted from all the others."""
     return (
-        predict_item_cf(RatingMatrix.of(training), held_out)
+        apply_fallbacks(gather_fold_evidence(ratings, n_folds))
         .groupBy("fold")
         .agg(
             F.count("*").alias("n_ratings"),

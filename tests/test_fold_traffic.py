@@ -1,7 +1,20 @@
-"""Cross-validation shuffles the ratings without their ids."""
+"""Cross-validation shuffles the ratings without their ids, and not once per fold."""
+
+import random
+
+from pyspark.sql import functions as F
 
 from starweave.operators.evaluation import cross_validate_item_cf
-from tests.support import bytes_moved, ratings_with_long_ids
+from starweave.plans.collaborative_sql import ERROR_BY_FOLD
+from starweave.sources.tables import load_ratings
+from tests.support import (
+    assert_matches_sql,
+    bytes_moved,
+    ratings_in_towns,
+    ratings_with_long_ids,
+    rows_moved,
+    write_tables,
+)
 
 
 def test_folds_are_formed_on_codes(spark, without_broadcasts):
@@ -9,3 +22,22 @@ def test_folds_are_formed_on_codes(spark, without_broadcasts):
     folds, n_bytes = bytes_moved(spark, lambda: cross_validate_item_cf(ratings, 2).collect())
     assert [fold.n_ratings for fold in folds] == [6000, 6000]
     assert n_bytes < id_bytes
+
+
+def test_histories_are_walked_once_for_all_folds(spark, without_broadcasts):
+    ratings = ratings_in_towns(spark, 40, 12).withColumn("rating_id", F.xxhash64("rating_id"))
+    folds, n_moved = rows_moved(spark, lambda: cross_validate_item_cf(ratings).collect())
+    assert sum(fold.n_weighted for fold in folds) > ratings.count() / 2
+    # One walk takes 10 rows per rating.
+    assert n_moved < 30 * ratings.count()
+
+
+def test_repeats_and_prolific_users_count_in_their_own_folds(spark, any_limits, tmp_path):
+    draw, sizes = random.Random(3), [150, 60, 30] + [5] * 40
+    users = [f"u{user}" for user, size in enumerate(sizes) for _ in range(size)]
+    pairs = [(user, f"b{int(60 * draw.random() ** 2)}") for user in users] + [("u3", "b50")] * 14
+    numbers = draw.sample(range(-2000, 2000), len(pairs))
+    ratings = [(n, *pair, draw.randint(2, 10) / 2) for n, pair in zip(numbers, pairs)]
+    folder = write_tables(tmp_path, {"ratings": ratings})
+    errors = cross_validate_item_cf(load_ratings(spark, folder)).toArrow()
+    assert_matches_sql(errors, ERROR_BY_FOLD, folder)
