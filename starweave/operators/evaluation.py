@@ -20,6 +20,7 @@ from starweave.operators.hybrid import fit_and_predict_hybrid
 from starweave.operators.item_cf import Rule, apply_fallbacks, predict_item_cf
 from starweave.operators.latent import FactorModel
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.numbering import with_short_keys
 from starweave.operators.recommend import recommend_top_items, rerank_by_hybrid
 from starweave.operators.skew import find_hot_keys, lookup
 from starweave.operators.stats import item_stats, overall_mean
@@ -185,6 +186,10 @@ def compare_predictors(
     split: Split, reviews: DataFrame, accounts: DataFrame, businesses: DataFrame
 ) -> DataFrame:
     """Every predictor's error on the same ratings, for popular, niche and all businesses."""
+    # No id reaches the report, so all steps can work on shorter keys.
+    tables = (split.training, split.held_out, reviews[["user_id"]], accounts, businesses)
+    training, held_out, reviews, accounts, businesses = with_short_keys(tables, *PAIR)
+    split = Split(training, held_out)
 
     def by_reviews() -> DataFrame:
         features = FeatureTables.from_reviews(split.training, reviews, businesses)

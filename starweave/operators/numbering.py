@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,23 @@ def short_key(book: DataFrame, column: str) -> Column:
     return hashed if (column, "string") in book.dtypes and collisions.isEmpty() else F.col(column)
 
 
+def with_short_keys(tables: Sequence[DataFrame], *columns: str) -> list[DataFrame]:
+    """The tables with a :func:`short_key` in place of each id in ``columns``, without a join.
+
+    Two keys are equal just if their ids are, in whichever of the tables they stand.
+    """
+
+    def key_of(column: str) -> Column:
+        ids = [table.select(column) for table in tables if column in table.columns]
+        return short_key(reduce(lambda first, second: first.union(second), ids).distinct(), column)
+
+    keys = concurrently(tables[0].sparkSession, *[partial(key_of, column) for column in columns])
+    return [
+        table.withColumns({name: key for name, key in zip(columns, keys) if name in table.columns})
+        for table in tables
+    ]
+
+
 @dataclass(frozen=True)
 class Encoded:
     """Rows whose string ids are replaced by 64-bit codes, for algorithms that join them many times.
