@@ -45,10 +45,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     """
     random = np.random.default_rng(training.seed)
     weights = network.initial_weights(random)
-    sample = labelled_sample(docs, labels, training)
-    if len(sample):
-        chunks = network.cut_chunks(Ragged.of_bytes(sample["text"].combine_chunks()))
-        _descend(weights, chunks, sample["quality"].to_numpy(), training, random)
+    _descend(weights, labelled_sample(docs, labels, training), training, random)
+    # Arrow would keep the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
     return weights
 
 
@@ -90,21 +89,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> p
     draws = [draw for (draw, _), total in zip(sizes, totals) if total <= training.max_bytes]
     is_drawn = F.col("draw") <= draws[-1] if draws else F.lit(False)
     sample = rows.where(is_drawn & (F.octet_length("text") <= training.max_bytes))
-    return sample.toArrow().sort_by("draw")
+    table = sample.toArrow()
+    # Slices share their texts with the table, which sorting it would copy twice.
+    in_order = [table.slice(row, 1) for row in np.argsort(table["draw"].to_numpy(), kind="stable")]
+    return pa.concat_tables(in_order or [table])
 
 
 def _descend(
-    weights: Weights,
-    chunks: Ragged,
-    labels: np.ndarray,
-    training: Training,
-    random: np.random.Generator,
+    weights: Weights, sample: pa.Table, training: Training, random: np.random.Generator
 ) -> None:
-    """Change ``weights`` in place by Adam with decoupled decay and a falling learning rate."""
+    """Change ``weights`` in place by Adam with decoupled decay and a falling learning rate.
+
+    Texts are cut into chunks only for their step, as cutting takes several times their size.
+    """
+    if not len(sample):
+        return
+    texts, labels = sample["text"], sample["quality"].to_numpy()
     moments = [(np.zeros(each.shape), np.zeros(each.shape)) for each in weights]
     for step in range(1, training.n_steps + 1):
         rows = random.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
-        slopes = network.gradient(weights, chunks.take(rows), labels[rows])
+        drawn = Ragged.of_bytes(pa.array([texts[row] for row in rows]))
+        slopes = network.gradient(weights, network.cut_chunks(drawn), labels[rows])
         rate = training.learning_rate * (1 - (step - 1) / training.n_steps)
         for values, slope, (mean, square) in zip(weights, slopes, moments):
             mean += 0.1 * (slope - mean)

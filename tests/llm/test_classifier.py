@@ -1,5 +1,6 @@
 """The byte-level network has the right gradient, reads whole texts and learns made-up labels."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -109,6 +110,19 @@ def test_a_training_step_reads_every_chunk_of_a_long_text(spark, monkeypatch):
     assert np.array_equal(seen[0].values, chunks_of([text]).values)
 
 
+def test_training_makes_no_copy_of_the_whole_sample(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat(md5(string(id)), 128) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    tracemalloc.start()
+    try:
+        fit_quality(docs, labels, Training(n_steps=2, batch_rows=2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # The sample itself may arrive as Python bytes.
+    assert peak < 2 * 2000 * 32 * 128
+
+
 def test_held_out_texts_are_classified_and_odd_ones_get_scores(corpus, weights):
     scored = records(score_quality(with_clashing_columns(corpus[0], "score", "predicted"), weights))
     assert len(scored) == 300 + len(odd_documents())
