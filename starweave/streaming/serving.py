@@ -2,7 +2,7 @@
 
 Predictions are appended to ``<folder>/predictions``, and requests that lack an id to
 ``<folder>/quarantine``. The rating matrix and the features are prepared once, and each batch
-works on just the part of them that it needs.
+works on just the part of them that it needs, unless it is so large that it needs much of them.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ from starweave.streaming.runner import RunningJob, append_to, for_each_batch
 
 MODEL_READY = "model-ready"
 
+# A batch is large from this many requests per user. With the raters of its businesses it then
+# involves so many of them that cutting out their part would move more than it saves.
+LARGE_BATCH = 0.1
+
 
 def serve_item_cf(
     requests: DataFrame, ratings: DataFrame, folder: str, interval: str | None = None
@@ -34,7 +38,7 @@ def serve_item_cf(
     matrix = RatingMatrix.of(ratings)
 
     def predict(batch: DataFrame) -> DataFrame:
-        return predict_item_cf(matrix.around(batch), batch)
+        return predict_item_cf(matrix if _is_large(batch, matrix) else matrix.around(batch), batch)
 
     return _serve(requests, predict, CF_PREDICTIONS, folder, interval)
 
@@ -64,11 +68,17 @@ def serve_hybrid(
     model, matrix = concurrently(spark, load_or_train, lambda: RatingMatrix.of(ratings))
 
     def predict(batch: DataFrame) -> DataFrame:
+        if _is_large(batch, matrix):
+            return predict_hybrid(matrix, model, features, batch)
         return predict_hybrid(matrix.around(batch), model, features.around(batch), batch)
 
     return _serve(requests, predict, HYBRID_PREDICTIONS, folder, interval)
 
 
+def _is_large(batch: DataFrame, matrix: RatingMatrix) -> bool:
+    return batch.count() >= LARGE_BATCH * matrix.users.count()
+
+
 def _serve(
     requests: DataFrame,
     predict: Callable[[DataFrame], DataFrame],
